@@ -23,6 +23,10 @@ def settled_scores(measures: DataFrame) -> DataFrame:
     return cells.agg(F.max("score").alias("score")).where("score IS NOT NULL")
 
 
+def _provider_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(F.count_distinct("provider_ccn").alias("providers"))
+
+
 def measure_score_trend(measures: DataFrame) -> DataFrame:
     """Each score beside the provider's previous one on that measure, skipping absent and suppressed vintages."""
     series = Window.partitionBy("provider_ccn", *MEASURE).orderBy("vintage")
@@ -55,17 +59,20 @@ def measure_percentile_ranks(measures: DataFrame) -> DataFrame:
 def measure_lifecycle(measures: DataFrame, survey: DataFrame) -> DataFrame:
     """Every measure with the vintages it ran for, and whether it was added, retired or reworded."""
     columns = [*MEASURE, "measure_name", "provider_ccn", "vintage"]
+    rows = measures.select(columns).union(survey.select(columns))
+    # Three distinct counts in one aggregate would triple every row; two of them need only a tiny distinct set.
     catalog = (
-        measures.select(columns)
-        .union(survey.select(columns))
+        rows.drop("provider_ccn")
+        .distinct()
         .groupBy(MEASURE)
         .agg(
             F.min("vintage").alias("first_vintage"),
             F.max("vintage").alias("last_vintage"),
             F.count_distinct("vintage").alias("vintage_count"),
-            F.count_distinct("provider_ccn").alias("providers"),
             F.count_distinct("measure_name").alias("name_count"),
         )
+        .join(_provider_counts(rows, MEASURE), MEASURE)
+        .select(*MEASURE, "first_vintage", "last_vintage", "vintage_count", "providers", "name_count")
     )
     domain = Window.partitionBy("measure_domain")
     return catalog.withColumns(
@@ -124,9 +131,10 @@ def suppression_by_reason(measures: DataFrame, footnotes: DataFrame) -> DataFram
 
 def survey_score_rollup(survey: DataFrame) -> DataFrame:
     """National survey results per measure and vintage, weighted by completed surveys, and what was withheld."""
-    return survey.groupBy("vintage", "measure_id").agg(
+    keys = ["vintage", "measure_id"]
+    # Providers are counted apart, since a distinct count would carry all these sums through the shuffle per provider.
+    results = survey.groupBy(keys).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("provider_ccn").alias("providers"),
         weighted_mean("star_rating", "completed_surveys").alias("weighted_stars"),
         weighted_mean("answer_percent", "completed_surveys").alias("weighted_percent"),
         weighted_mean("linear_mean_value", "completed_surveys").alias("weighted_linear_mean"),
@@ -135,6 +143,7 @@ def survey_score_rollup(survey: DataFrame) -> DataFrame:
         F.count_if(flag_suppressed("completed_surveys", "completed_surveys_footnote")).alias("suppressed_counts"),
         F.count_if(flag_suppressed("response_rate_percent", "response_rate_footnote")).alias("suppressed_rates"),
     )
+    return results.join(_provider_counts(survey, keys), keys).select(*keys, "row_count", "providers", *results.columns[3:])
 
 
 def heavy_survey_keys(survey: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

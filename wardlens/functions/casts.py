@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
-MONTH_DAY_YEAR = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
+MONTH_DAY_YEAR = r"^\d\d?/\d\d?/\d{4}\z"
 
 
 def trim_text(column: Column | str) -> Column:
@@ -37,7 +37,9 @@ def try_long(column: Column | str) -> Column:
 def try_date(column: Column | str) -> Column:
     """A yyyy-MM-dd or month/day/year date; null for other text and for impossible dates."""
     text = trim_text(column)
-    iso = F.regexp_replace(text, MONTH_DAY_YEAR, "$3-$1-$2")
+    month, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    iso = F.concat_ws("-", year, month, day)
     return F.when(text.rlike(MONTH_DAY_YEAR), iso).when(text.rlike(ISO_DATE), text).try_cast("date")
 
 

@@ -33,8 +33,8 @@ NULL_WORDS = (
     "null",
 )
 
-# Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+# Atomic groups and possessive loops keep matching linear, and off the stack, however long a field is.
+FIELD = r'(?>(?:"[^"]*")*+[^,\r\n]*)'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 FIRST_RECORD = rf"^[\r\n]*+({RECORD})"
 ENDS_INSIDE_QUOTES = r'^(?:(?:"[^"]*+")++,|[^,"]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
@@ -73,15 +73,16 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
-def split_fields(record: Column | str, null_words: tuple[str, ...] = ()) -> Column:
-    """The unquoted fields of a record, null where a field is one of `null_words`."""
+def split_fields(record: str, null_words: tuple[str, ...] = ()) -> Column:
+    """The unquoted fields of a record, null where a field is one of `null_words`, quoted or not."""
+    nulls = [*null_words, *[f'"{word}"' for word in null_words]]
 
-    def unquote(field: Column) -> Column:
+    def value(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+        return F.when(field.isin(nulls), None).when(field.like('"%"'), inner).otherwise(field)
 
-    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1), unquote)
-    return F.transform(fields, lambda field: F.when(~field.isin(*null_words), field)) if null_words else fields
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.transform(F.when(F.col(record).contains('"'), around_quotes).otherwise(F.split(record, ",")), value)
 
 
 def records_fit(text: Column | str, width: Column) -> Column:

@@ -21,7 +21,10 @@ def normalize_key(column: Column | str, width: int = KEY_WIDTH) -> Column:
     It is more forgiving than `clean_key`, so a profile can promise matches that the models then lose.
     """
     bare = F.regexp_replace(column, _EXPORT_DAMAGE, "")
-    return F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0")
+    repaired = F.lpad(bare, F.greatest(F.length(bare), F.lit(width)), "0")
+    # Most keys need only padding, and recognizing them costs a fraction of the repair.
+    is_plain = F.rlike(column, F.lit(rf"^\w{{1,{width}}}\z"))
+    return F.when(is_plain, F.lpad(column, width, "0")).otherwise(repaired)
 
 
 def surrogate_key(*columns: str, null_token: str = "<null>") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from wardlens.functions import csv_text
-from wardlens.runtime import local_table, pin
+from wardlens.runtime import local_table, pin, spread
 from wardlens.sources.storage import qualified, read_table
 
 FILE_TABLE_SCHEMA = (
@@ -37,7 +37,7 @@ _CSV_TREE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 def open_delivery(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The pieces of every CSV file in a folder tree or, if `location` ends in '.parquet', in a file table."""
     if location.rstrip("/").endswith(".parquet"):
-        return file_pieces(read_file_table(spark, location))
+        return file_pieces(spread(read_file_table(spark, location), "file_id"))
 
     labels = _path_labels(qualified(spark, location))
     listing = spark.read.format("binaryFile").options(**_CSV_TREE).load(location)

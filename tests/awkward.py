@@ -9,7 +9,7 @@ from tests.support import VINTAGES
 from wardlens.sources.raw import RAW_TABLES
 
 KEYS = [f"{number:06d}" for number in range(10001, 10030)]
-ODD_KEYS = ["10002", " 10003 ", "10004.0", "010005-01", "010006\t", " 010007", "01a008", "01A008", "", "  ", None]
+ODD_KEYS = ["10002", " 10003 ", "10004.0", "010005-01", "010006\t", "\u00a0010007", "01a008", "01A008", "", "  ", None]
 NUMBERS = ["1", "2.5", " 12.25 ", "0", "-3.5", "1.25E+02", "+4", ".5", "7.", "40", "40"]
 COUNTS = ["1", "2", "3", "4", "5", "11", "12.0", "2.5", "0.5", "0.4", "0", "-3", " 6 ", "1e1"]
 JUNK = ["Not Available", "", " ", "1,234", "$12.50", "71%", "<11", "NaN", "Infinity", "1d", "1_0", "\t5", "1e999", None]

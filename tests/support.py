@@ -17,9 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wardlens.functions.csv_text import NULL_WORDS
 from wardlens.queries.statements import with_models
 from wardlens.sources.deliveries import FILE_TABLE_SCHEMA
-from wardlens.sources.raw import RAW_TABLES
+from wardlens.sources.raw import CHARGES, RAW_TABLES, SNAPSHOT_TABLES
 
 V1, V2, V3, V4 = VINTAGES = ("2023-01-06", "2024-01-31", "2025-02-19", "2026-02-25")
+TABLE_OF_FILE = {table.file_name: table.name for table in SNAPSHOT_TABLES}
 
 
 def _add_part(folder, name, table):
@@ -90,7 +91,8 @@ def rows(table):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | int)]
-    return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float | int)]
+    numbers = [value for value in row if isinstance(value, float | int)]
+    return exact, [float(f"{value:.9g}") if isinstance(value, float) else value for value in numbers]
 
 
 def assert_same_rows(actual, expected, slack=None):
@@ -141,6 +143,20 @@ def named_records(content, digit_prefix="C_"):
     return [dict(zip(names, record, strict=True)) for record in records]
 
 
+def loaded_records(data_dir):
+    """The column names and the records of each raw table, worked out without Spark."""
+    columns, records = collections.defaultdict(set), collections.defaultdict(list)
+    for file in read_file_rows(data_dir, "snapshot_files"):
+        if table := TABLE_OF_FILE.get(file["file_name"]):
+            columns[table] |= {"VINTAGE", *safe_names(parse_csv(file["file_bytes"])[0], "C_")}
+            records[table] += [record | {"VINTAGE": file["vintage"]} for record in named_records(file["file_bytes"])]
+    for file in read_file_rows(data_dir, "charge_files"):
+        year = file["file_name"][file["file_name"].index("20") :][:4]
+        columns[CHARGES.name] |= {"RELEASE_YEAR", *safe_names(parse_csv(file["file_bytes"])[0], "")}
+        records[CHARGES.name] += [record | {"RELEASE_YEAR": year} for record in named_records(file["file_bytes"], "")]
+    return columns, records
+
+
 def final_plan(df):
     """The physical plan as it was run."""
     df.collect()

@@ -31,7 +31,15 @@ POOLS = {
     "hospital_ownership": ["Government - County", "GOVERNMENT", "Non-Government", "Intertribal", "Private", None],
     "emergency_services": ["Yes"] * 6 + ["No"],
     "measure_id": ["MORT_A", "mort_b", " READM_A ", "readm_b", "X_MORT", "SHARED", "", None],
-    "hcahps_measure_id": ["H_STAR_RATING", "h_star_rating", "H_HSP_RATING_STAR_RATING", "H_X_STAR-RATING", "H_RECMND_DY", "H_STARRATING", None],
+    "hcahps_measure_id": [
+        "H_STAR_RATING",
+        "h_star_rating",
+        "H_HSP_RATING_STAR_RATING",
+        "H_X_STAR-RATING",
+        "H_RECMND_DY",
+        "H_STARRATING",
+        None,
+    ],
     "drg_cd": ["039"] * 4 + ["39", " 101 ", "101", "202", "303", "", None],
     "release_year": ["2021", "2023", "2024", "2024", " 2024", "2024.0", "soon"],
     "vintage": VINTAGES,
@@ -58,7 +66,9 @@ def raw_tables(seed=7):
     tables = {}
     for name, table in RAW_TABLES.items():
         pools = {column: _pool(column) for column in table.schema.names}
-        drawn = [{column: chance.choice(pool) for column, pool in pools.items()} for _ in range(ROW_COUNTS.get(name, 600))]
+        drawn = [
+            {column: chance.choice(pool) for column, pool in pools.items()} for _ in range(ROW_COUNTS.get(name, 600))
+        ]
         tables[name] = drawn + drawn[:10] * 3
     # A vintage that only one measure source has, and a roster vintage in which no row has a key.
     tables["infections"] += [{**row, "vintage": "2024-08-01"} for row in tables["infections"][:20]]

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All hospitals, names and amounts in the tests are made up."""
 
+import collections
 import csv
 import datetime
 import io
@@ -44,7 +45,9 @@ def write_raw(folder, **tables):
 def append_files(folder, name, files):
     """Add rows, given as dicts, to a file table."""
     arrival = {"arrived_at": datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)}
-    _add_part(folder, name, pa.Table.from_pylist([arrival | file for file in files], to_arrow_schema(FILE_TABLE_SCHEMA)))
+    _add_part(
+        folder, name, pa.Table.from_pylist([arrival | file for file in files], to_arrow_schema(FILE_TABLE_SCHEMA))
+    )
     return f"{folder}/{name}.parquet"
 
 
@@ -59,7 +62,13 @@ def write_tree(folder, files):
 
 
 def provider(key, vintage=V4, stars=None, owner=None, **more):
-    return {"facility_id": key, "vintage": vintage, "hospital_overall_rating": stars, "hospital_ownership": owner, **more}
+    return {
+        "facility_id": key,
+        "vintage": vintage,
+        "hospital_overall_rating": stars,
+        "hospital_ownership": owner,
+        **more,
+    }
 
 
 def measure(key, measure_id, score, vintage=V4, **more):
@@ -109,7 +118,9 @@ def assert_same_rows(actual, expected, slack=None):
 
 def read_file_rows(data_dir, name):
     """The CSV files of a file table, as dicts."""
-    return [file for file in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() if file["file_name"].endswith(".csv")]
+    return [
+        file for file in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() if file["file_name"].endswith(".csv")
+    ]
 
 
 def decode(content):
@@ -157,6 +168,16 @@ def loaded_records(data_dir):
     return columns, records
 
 
+def write_loaded(folder, data_dir):
+    """Write the raw tables that the file tables in `data_dir` should load as."""
+    _, records = loaded_records(data_dir)
+    tables = {
+        table: [{name.lower(): value for name, value in record.items()} for record in found]
+        for table, found in records.items()
+    }
+    return write_raw(folder, **tables)
+
+
 def final_plan(df):
     """The physical plan as it was run."""
     df.collect()

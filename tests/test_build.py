@@ -1,7 +1,19 @@
 import datetime
 from pathlib import Path
 
-from tests.support import V3, V4, append_files, assert_same_rows, charge, duck, loaded_records, measure, provider, rows, write_raw
+from tests.support import (
+    V3,
+    V4,
+    append_files,
+    assert_same_rows,
+    charge,
+    duck,
+    measure,
+    provider,
+    rows,
+    write_loaded,
+    write_raw,
+)
 from wardlens.jobs.build import build_gated
 from wardlens.jobs.end_to_end import load_and_build
 from wardlens.jobs.refresh import refresh_facts
@@ -16,7 +28,9 @@ def _data_files(folder):
 
 def _raw(folder, roster):
     overpaid = charge("1", 10, 100, avg_mdcr_pymt_amt="150")
-    return write_raw(folder, hospital_general_info=roster, infections=[measure("2", "HAI", "1")], inpatient_charges=[overpaid])
+    return write_raw(
+        folder, hospital_general_info=roster, infections=[measure("2", "HAI", "1")], inpatient_charges=[overpaid]
+    )
 
 
 def test_the_gate_stops_at_errors_but_not_at_warnings(spark, tmp_path):
@@ -24,7 +38,10 @@ def test_the_gate_stops_at_errors_but_not_at_warnings(spark, tmp_path):
     sound = build_gated(spark, _raw(tmp_path / "sound", [provider("1", stars="3")]), out_dir)
     assert not sound.checks.failed
     assert sound.checks.report.count() == 33
-    assert rows(sound.summary.where("status != 'pass'")) == [("int_provider_costs", "warn", 1, 2, 1, 0), ("fct_quality", "warn", 1, 4, 1, 0)]
+    assert rows(sound.summary.where("status != 'pass'")) == [
+        ("int_provider_costs", "warn", 1, 2, 1, 0),
+        ("fct_quality", "warn", 1, 4, 1, 0),
+    ]
 
     earlier = _data_files(f"{out_dir}/dim_provider.parquet")
     summary = models.build_with_test_gate(spark, _raw(tmp_path / "faulty", [provider("1", stars="6")] * 2), out_dir)
@@ -40,13 +57,13 @@ def test_the_gate_stops_at_errors_but_not_at_warnings(spark, tmp_path):
 
 
 def test_files_give_the_same_findings_as_their_records_in_raw_tables(spark, tiny_dir, tmp_path):
-    _, records = loaded_records(tiny_dir)
-    lowered = {table: [{name.lower(): value for name, value in record.items()} for record in found] for table, found in records.items()}
-    raw_dir, out_dir = write_raw(tmp_path / "raw", **lowered), str(tmp_path / "out")
+    raw_dir, out_dir = write_loaded(tmp_path / "raw", tiny_dir), str(tmp_path / "out")
 
     headline = files.files_to_findings(spark, tiny_dir, out_dir)
 
-    assert_same_rows(headline, duck(raw_dir, "SELECT * FROM cost_vs_quality_findings"), slack={4: 0.0101, 5: 0.0101, 6: 0.00101})
+    assert_same_rows(
+        headline, duck(raw_dir, "SELECT * FROM cost_vs_quality_findings"), slack={4: 0.0101, 5: 0.0101, 6: 0.00101}
+    )
     stored = {
         "data_test_report": "models/check_report",
         "safety_net_quality_gap": "findings/safety_net_quality_gap",
@@ -65,7 +82,12 @@ def test_a_rebuild_keeps_nothing_of_the_run_before(spark, tmp_path):
         [
             {"file_id": 1, "vintage": V3, "file_name": ROSTER.file_name, "file_bytes": b"Facility ID\n1\n2\n"},
             {"file_id": 2, "vintage": V4, "file_name": ROSTER.file_name, "file_bytes": b"Facility ID\n2\n"} | late,
-            {"file_id": 3, "vintage": V4, "file_name": INFECTIONS.file_name, "file_bytes": b"Facility ID,Measure ID\n2,HAI"} | late,
+            {
+                "file_id": 3,
+                "vintage": V4,
+                "file_name": INFECTIONS.file_name,
+                "file_bytes": b"Facility ID,Measure ID\n2,HAI",
+            } | late,
         ],
     )
     charges = append_files(tmp_path, "charge_files", [])
@@ -86,7 +108,9 @@ def test_a_refresh_replaces_only_the_delivered_vintages(spark, tmp_path):
         return sorted(rows(stored.select("vintage", "measure_id")))
 
     assert load("nothing") == []
-    assert load("first", infections=[measure("1", "OLD", "1", V3), measure("1", "WRONG", "1", V4)]) == [(V3, "OLD"), (V4, "WRONG")]
+    assert load(
+        "first", infections=[measure("1", "OLD", "1", V3), measure("1", "WRONG", "1", V4)]
+    ) == [(V3, "OLD"), (V4, "WRONG")]
     untouched = _data_files(f"{out_dir}/fct_quality.parquet/vintage_date={V3}")
     for attempt in ("corrected", "repeated"):
         assert load(attempt, spending_per_patient=[measure("1", "RIGHT", "1", V4)]) == [(V3, "OLD"), (V4, "RIGHT")]

@@ -27,7 +27,9 @@ def _stored(spark, path, *columns):
 
 
 def test_run_writes_the_findings(spark, home):
-    assert _stored(spark, home / "out/findings/cost_vs_quality_findings.parquet", "avg_charge", "avg_stars") == [(100, 2), (900, 4)]
+    assert _stored(
+        spark, home / "out/findings/cost_vs_quality_findings.parquet", "avg_charge", "avg_stars"
+    ) == [(100, 2), (900, 4)]
 
 
 def test_failed_checks_set_the_exit_code(spark, home):

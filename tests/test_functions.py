@@ -16,7 +16,24 @@ from wardlens.functions.keys import clean_key, normalize_key, surrogate_key
 from wardlens.runtime import local_table
 
 JULY_FIRST = datetime.date(2021, 7, 1)
-NOT_NUMBERS = ["Not Available", "", " ", "1,234", "$12.50", "1d", "1f", "NaN", "Infinity", "0x10", "\t5", "5\n", ".", "1e", "٣", None]
+NOT_NUMBERS = [
+    "Not Available",
+    "",
+    " ",
+    "1,234",
+    "$12.50",
+    "1d",
+    "1f",
+    "NaN",
+    "Infinity",
+    "0x10",
+    "\t5",
+    "5\n",
+    ".",
+    "1e",
+    "٣",
+    None,
+]
 
 READINGS = {
     trim_text: {"  a b ": "a b", "  ": "", "\ta\u00a0": "\ta\u00a0", None: None},
@@ -39,8 +56,17 @@ READINGS = {
     }
     | dict.fromkeys(NOT_NUMBERS),
     try_date: dict.fromkeys(["2021-07-01", "07/01/2021", " 7/1/2021 "], JULY_FIRST)
-    | dict.fromkeys(["02/30/2021", "13/01/2021", "2021-7-1", "7/1/21", "2021", "2021-07-01 10:00", "Q3 2021", "", None]),
-    clean_key: {"10001": "010001", " 10001 ": "010001", "10001.0": "10001.", "1234567": "123456", " ": "000000", None: None},
+    | dict.fromkeys(
+        ["02/30/2021", "13/01/2021", "2021-7-1", "7/1/21", "2021", "2021-07-01 10:00", "Q3 2021", "", None]
+    ),
+    clean_key: {
+        "10001": "010001",
+        " 10001 ": "010001",
+        "10001.0": "10001.",
+        "1234567": "123456",
+        " ": "000000",
+        None: None,
+    },
     normalize_key: {
         "10001": "010001",
         "\u00a010001.0\t": "010001",
@@ -89,7 +115,11 @@ def test_surrogate_key_keeps_the_place_of_a_null(spark):
 @pytest.mark.parametrize(
     ("header", "prefix", "expected"),
     [
-        (["City/Town", "30-day rate", "%%", " Région_(interne) "], "C_", ["CITY_TOWN", "C_30_DAY_RATE", "UNNAMED", "RÉGION_INTERNE"]),
+        (
+            ["City/Town", "30-day rate", "%%", " Région_(interne) "],
+            "C_",
+            ["CITY_TOWN", "C_30_DAY_RATE", "UNNAMED", "RÉGION_INTERNE"],
+        ),
         (["30-day rate", "", ""], "", ["30_DAY_RATE", "UNNAMED", "UNNAMED_1"]),
         (["A B", "A/B", "a-b"], "", ["A_B", "A_B_1", "A_B_2"]),
         (["A", "A", "A_1", "A_2", "A"], "", ["A", "A_1", "A_1_1", "A_2", "A_3"]),
@@ -105,7 +135,7 @@ def _parsed(spark, texts):
         "id", F.explode(csv_text.split_records("text")).alias("record")
     )
     tables = [[] for _ in texts]
-    for index, fields in rows(records.select("id", csv_text.split_fields("record"))):
+    for index, fields in rows(records.select("id", F.transform(csv_text.split_fields("record"), csv_text.unquote))):
         tables[index].append(fields)
     return tables
 
@@ -114,7 +144,10 @@ def test_csv_text_round_trips_whatever_python_writes(spark):
     chance, tables, texts = random.Random(3), [], []
     for _ in range(300):
         table = [
-            ["".join(chance.choices('a ,""\n\r\\#é\U0001f3e5\0 ', k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
+            [
+                "".join(chance.choices('a ,""\n\r\\#é\U0001f3e5\0 ', k=chance.randrange(5)))
+                for _ in range(chance.randint(1, 4))
+            ]
             for _ in range(chance.randint(1, 4))
         ]
         text = io.StringIO(newline="")

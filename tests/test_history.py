@@ -15,7 +15,14 @@ EXPECTED = [("000001", D1, D3, 3), ("000001", D3, None, 4), ("000002", D1, D2, N
 
 @pytest.fixture
 def roster(spark, tmp_path):
-    rosters = [provider("1", V1, "3"), provider("1", V2, "3"), provider("1", V2, "2"), provider("1", V3, "4"), provider("2", V1), provider("2", V3)]
+    rosters = [
+        provider("1", V1, "3"),
+        provider("1", V2, "3"),
+        provider("1", V2, "2"),
+        provider("1", V3, "4"),
+        provider("2", V1),
+        provider("2", V3),
+    ]
     return stg_provider(spark, write_raw(tmp_path / "raw", hospital_general_info=rosters))
 
 
@@ -55,9 +62,13 @@ def test_upserts_replace_whole_keys_compact_and_skip_unfinished_versions(spark,
     table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_every=3)
     assert rows(table.read()) == []
 
-    for version, changes in enumerate([[("a", 0), ("a", 0), (None, 0)], [("a", 1), ("b", 1)], [(None, 2), ("b", 2), ("b", 2)], [("c", 3)]]):
+    for version, changes in enumerate(
+        [[("a", 0), ("a", 0), (None, 0)], [("a", 1), ("b", 1)], [(None, 2), ("b", 2), ("b", 2)], [("c", 3)]]
+    ):
         table.upsert(local_table(spark, changes, schema), version)
-    unfinished = local_table(spark, [("a", 4)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished = local_table(spark, [("a", 4)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unfinished.parquet(str(tmp_path / "000000000004-changes"))
 
     before = [("a", 1), (None, 2), ("b", 2), ("b", 2)]

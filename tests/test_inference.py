@@ -17,7 +17,9 @@ def test_regression_equals_numpy_least_squares(spark, small_dir, mart_table):
     mart, expected = mart_table.to_pandas(), []
     for metric in QUALITY_METRICS:
         used = mart[mart[metric].notna() & (mart.weighted_avg_charge > 0)]
-        design = np.column_stack([np.ones(len(used)), np.log(used.weighted_avg_charge), np.log(used.total_discharges), used.is_safety_net])
+        design = np.column_stack(
+            [np.ones(len(used)), np.log(used.weighted_avg_charge), np.log(used.total_discharges), used.is_safety_net]
+        )
         coefficients, (residual,), *_ = np.linalg.lstsq(design, used[metric])
         expected.append((metric, len(used), *coefficients, 1 - residual / len(used) / used[metric].var(ddof=0)))
     assert_same_rows(findings.outcome_charge_regression(spark, small_dir), expected)
@@ -33,8 +35,12 @@ def test_a_fit_that_is_not_unique_is_null(spark, mart_table, column, value):
 
 
 def test_a_constant_metric_has_a_fit_but_no_r_squared(spark, mart_table):
-    fits = inference.outcome_charge_regression(spark.createDataFrame(mart_table).withColumn("avg_mortality_rate", F.lit(0.1)))
-    assert_same_rows(fits.where("metric = 'avg_mortality_rate'").drop("metric", "hospitals"), [(0.1, 0.0, 0.0, 0.0, None)])
+    fits = inference.outcome_charge_regression(
+        spark.createDataFrame(mart_table).withColumn("avg_mortality_rate", F.lit(0.1))
+    )
+    assert_same_rows(
+        fits.where("metric = 'avg_mortality_rate'").drop("metric", "hospitals"), [(0.1, 0.0, 0.0, 0.0, None)]
+    )
 
 
 def _check_intervals(intervals, mart):
@@ -60,4 +66,6 @@ def test_copies_are_resampled_independently_and_order_does_not_matter(spark, spl
 def test_an_empty_quartile_gives_null_gaps(spark, mart_table):
     mart = spark.createDataFrame(mart_table)
     for kept in ("charge_quartile < 4", "false"):
-        assert [row[2:] for row in rows(inference.quartile_gap_bootstrap(mart.where(kept)))] == [(0, None, None, None)] * 5
+        assert [
+            row[2:] for row in rows(inference.quartile_gap_bootstrap(mart.where(kept)))
+        ] == [(0, None, None, None)] * 5

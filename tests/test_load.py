@@ -43,8 +43,10 @@ def test_a_folder_tree_is_stacked_by_column_name(spark, tmp_path):
     tree = write_tree(
         tmp_path / "in box+1",
         {
-            f"{V1}/{ROSTER.file_name}": 'Facility ID,City,Vintage\r\n010001,Zoé,own\r\n\r\n010002,"NA"'.encode("latin-1"),
-            f"{V2}/7/{ROSTER.file_name}": '﻿City/Town,Facility_ID\n"a ""b"",\nZoé",010003\n NA \n'.encode(),
+            f"{V1}/{ROSTER.file_name}": 'Facility ID,City,Vintage\r\n010001,Zoé,own\r\n\r\n010002,"NA"'.encode(
+                "latin-1"
+            ),
+            f"{V2}/7/{ROSTER.file_name}": '\ufeffCity/Town,Facility_ID\n"a ""b"",\nZoé",010003\n NA \n'.encode(),
             f"{V2}/8/{ROSTER.file_name}": b"Facility ID,30-Day Note\n",
             f"{V2}/{FOOTNOTES.file_name}": b"Footnote,Footnote Text",
             f"{V2}/Bed_Counts.csv": b"Beds\n1,2,3\n",
@@ -63,15 +65,23 @@ def test_a_folder_tree_is_stacked_by_column_name(spark, tmp_path):
             (None, None, " NA ", None, V2),
         ],
     )
-    assert_same_rows(load.audit_tables(spark, loaded), [(ROSTER.name, 4, 5), (FOOTNOTES.name, 0, 3), ("TOTAL", 4, None)])
-    assert spark.read.parquet(str(tmp_path / "raw" / f"{FOOTNOTES.name}.parquet")).columns == ["FOOTNOTE", "FOOTNOTE_TEXT", "VINTAGE"]
+    assert_same_rows(
+        load.audit_tables(spark, loaded), [(ROSTER.name, 4, 5), (FOOTNOTES.name, 0, 3), ("TOTAL", 4, None)]
+    )
+    assert spark.read.parquet(
+        str(tmp_path / "raw" / f"{FOOTNOTES.name}.parquet")
+    ).columns == ["FOOTNOTE", "FOOTNOTE_TEXT", "VINTAGE"]
 
 
 def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
     raw_dir, header = str(tmp_path / "raw"), b"Rndrng_Prvdr_CCN\n"
-    load.load_charges(spark, write_tree(tmp_path / "first", {"c_2022.csv": header + b"1", "c_2023.csv": header + b"2"}), raw_dir)
+    load.load_charges(
+        spark, write_tree(tmp_path / "first", {"c_2022.csv": header + b"1", "c_2023.csv": header + b"2"}), raw_dir
+    )
     load.load_charges(spark, write_tree(tmp_path / "second", {"x_2023_rev2025.csv": header + b"3"}), raw_dir)
-    assert rows(read_raw(spark, raw_dir, CHARGES).select(CHARGES.key, "drg_cd", "release_year")) == [("3", None, "2023")]
+    assert rows(
+        read_raw(spark, raw_dir, CHARGES).select(CHARGES.key, "drg_cd", "release_year")
+    ) == [("3", None, "2023")]
 
 
 @pytest.mark.parametrize(
@@ -130,4 +140,6 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
 )
 def test_a_large_file_that_cannot_be_split_safely_is_refused(spark, tmp_path, content, complaint):
     with pytest.raises(Exception, match=complaint):
-        load.stack_release_years(open_delivery(spark, write_tree(tmp_path, {"c_2024.csv": content}), whole_file_bytes=1))
+        load.stack_release_years(
+            open_delivery(spark, write_tree(tmp_path, {"c_2024.csv": content}), whole_file_bytes=1)
+        )

@@ -90,15 +90,30 @@ def test_the_dimension_holds_only_the_latest_roster(warehouse):
 
 def test_a_footnote_gets_the_text_of_its_own_vintage(warehouse):
     assert_same_rows(
-        warehouse["fct_quality"].where("score IS NULL").select("provider_ccn", "vintage", "is_suppressed", "footnote_text"),
-        [("010002", V2, True, "old scope"), ("010002", V4, True, "new scope"), ("010003", V4, True, None), ("010004", V4, False, None)],
+        warehouse["fct_quality"].where("score IS NULL").select(
+            "provider_ccn", "vintage", "is_suppressed", "footnote_text"
+        ),
+        [
+            ("010002", V2, True, "old scope"),
+            ("010002", V4, True, "new scope"),
+            ("010003", V4, True, None),
+            ("010004", V4, False, None),
+        ],
     )
 
 
 def test_the_mart_weights_charges_and_breaks_ties_by_key(warehouse):
     assert_same_rows(
-        warehouse["mart_cost_vs_quality"].select("provider_ccn", "weighted_avg_charge", "weighting_gap", "charge_quartile"),
-        [("010001", 175, -25, 1), ("010002", 300, 0, 1), ("010003", 300, 0, 2), ("010004", 400, 400, 3), ("010005", 500, 0, 4)],
+        warehouse["mart_cost_vs_quality"].select(
+            "provider_ccn", "weighted_avg_charge", "weighting_gap", "charge_quartile"
+        ),
+        [
+            ("010001", 175, -25, 1),
+            ("010002", 300, 0, 1),
+            ("010003", 300, 0, 2),
+            ("010004", 400, 400, 3),
+            ("010005", 500, 0, 4),
+        ],
     )
 
 
@@ -128,6 +143,11 @@ def test_a_topic_seen_only_in_the_middle_quartiles_is_listed_last(warehouse):
 
 def test_renamed_columns_merge_and_absent_ones_are_null(spark):
     raw = local_table(
-        spark, [("1", " ", "New", V1), ("2", None, " New ", V2)], "FACILITY_ID string, CITY string, CITY_TOWN string, VINTAGE string"
+        spark, [
+            ("1", " ", "New", V1),
+            ("2", None, " New ", V2),
+        ], "FACILITY_ID string, CITY string, CITY_TOWN string, VINTAGE string"
     )
-    assert rows(stg_provider(raw).select("city", "county", "overall_star_rating")) == [("", None, None), ("New", None, None)]
+    assert rows(
+        stg_provider(raw).select("city", "county", "overall_star_rating")
+    ) == [("", None, None), ("New", None, None)]

@@ -38,10 +38,14 @@ def _best_effects(observations):
 @pytest.mark.parametrize("data_dir", DATA_DIRS)
 def test_price_effects_reach_the_least_squares_optimum(spark, request, data_dir):
     data_dir = request.getfixturevalue(data_dir)
-    observations = rows(duck(data_dir, f"SELECT provider_ccn, drg_code, ln(avg_submitted_charge), discharges {LATEST_ROWS} AND avg_submitted_charge > 0"))
-    sizes = duck(data_dir, f"SELECT provider_ccn, count(DISTINCT drg_code), sum(discharges)::BIGINT {LATEST_ROWS} AND avg_submitted_charge > 0 GROUP BY 1")
-    effects = _best_effects(observations)
-    assert_same_rows(learning.provider_price_effects(spark, data_dir), [(*row, float(np.exp(effects[row[0]]))) for row in rows(sizes)])
+    priced = f"{LATEST_ROWS} AND avg_submitted_charge > 0"
+    observations = duck(data_dir, f"SELECT provider_ccn, drg_code, ln(avg_submitted_charge), discharges {priced}")
+    sizes = duck(data_dir, f"SELECT provider_ccn, count(DISTINCT drg_code), sum(discharges)::INT {priced} GROUP BY 1")
+    effects = _best_effects(rows(observations))
+    assert_same_rows(
+        learning.provider_price_effects(spark, data_dir),
+        [(*row, float(np.exp(effects[row[0]]))) for row in rows(sizes)],
+    )
 
 
 @pytest.mark.parametrize("max_direct_items", [0, 100])
@@ -97,8 +101,8 @@ def test_peer_clusters_are_stable_and_numbered_by_charge(spark, request, data_di
     clustered = rows(learning.provider_peer_clusters(spark, data_dir))
     logs = "ln(COLUMNS(['total_discharges', 'drg_count', 'weighted_avg_charge', 'weighted_avg_medicare_payment']))"
     standardized = f"""SELECT provider_ccn, ({logs} - avg({logs}) OVER ()) / stddev_pop({logs}) OVER ()
-                       FROM (SELECT provider_ccn, total_discharges, drg_count, COLUMNS('^weighted') FROM int_provider_costs
-                             QUALIFY release_year = max(release_year) OVER ())
+                       FROM (SELECT provider_ccn, total_discharges, drg_count, COLUMNS('^weighted')
+                             FROM int_provider_costs QUALIFY release_year = max(release_year) OVER ())
                        WHERE COLUMNS(* EXCLUDE (provider_ccn)) > 0"""
     assert_same_rows([row[:-1] for row in clustered], duck(data_dir, standardized))
 
@@ -113,7 +117,9 @@ def test_clusters_do_not_depend_on_the_input_order(spark):
     chance = random.Random(8)
     points = [(key, chance.random(), chance.random()) for key in range(80)]
     first, second = (
-        cluster_points(local_table(spark, ordered, "key int, x double, y double"), "key", ["x", "y"], 5, "x") for ordered in (points, points[::-1])
+        cluster_points(
+            local_table(spark, ordered, "key int, x double, y double"), "key", ["x", "y"], 5, "x"
+        ) for ordered in (points, points[::-1])
     )
     assert_same_rows(first, second)
 
@@ -121,9 +127,13 @@ def test_clusters_do_not_depend_on_the_input_order(spark):
 @pytest.mark.parametrize("values", [[3.0], [3.0, 1.0], [0.0, 0.001, 0.002, 5.0, 1e6]])
 def test_each_of_few_distinct_points_gets_its_own_cluster(spark, values):
     points = local_table(spark, enumerate(values + values[:1] * 200), "key int, x double")
-    assert set(rows(cluster_points(points, "key", ["x"], 5, "x").select("cluster", "x"))) == set(enumerate(sorted(values), 1))
+    assert set(
+        rows(cluster_points(points, "key", ["x"], 5, "x").select("cluster", "x"))
+    ) == set(enumerate(sorted(values), 1))
 
 
-@pytest.mark.parametrize("query", [learning.provider_price_effects, learning.similar_case_mix_peers, learning.provider_peer_clusters])
+@pytest.mark.parametrize(
+    "query", [learning.provider_price_effects, learning.similar_case_mix_peers, learning.provider_peer_clusters]
+)
 def test_no_charges_give_no_rows(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []

@@ -27,7 +27,10 @@ def _rmse(errors):
 
 def test_star_predictions_beat_the_mean_on_the_newest_vintage(spark, small_dir):
     labels, scored = duck(small_dir, LABELS).to_pandas(), learning.star_rating_model(spark, small_dir).toArrow()
-    assert_same_rows(scored.drop(["predicted_stars"]), duck(small_dir, f"SELECT provider_ccn, stars FROM ({LABELS}) WHERE vintage = '{V4}'"))
+    assert_same_rows(
+        scored.drop(["predicted_stars"]),
+        duck(small_dir, f"SELECT provider_ccn, stars FROM ({LABELS}) WHERE vintage = '{V4}'"),
+    )
     scored = scored.to_pandas()
     assert scored.predicted_stars.between(1, 5).all()
     rated, training_mean = scored.dropna(), labels[labels.vintage < V4].stars.mean()
@@ -37,7 +40,9 @@ def test_star_predictions_beat_the_mean_on_the_newest_vintage(spark, small_dir):
 def test_the_newest_ratings_change_no_prediction(spark, awkward_dir):
     roster, *evidence = _inputs(spark, awkward_dir)
     rerated = roster.withColumn("overall_star_rating", F.expr(f"IF(vintage = '{V4}', 1, overall_star_rating)"))
-    before, after = (rows(predict_star_ratings(version, *evidence).drop("actual_stars")) for version in (roster, rerated))
+    before, after = (
+        rows(predict_star_ratings(version, *evidence).drop("actual_stars")) for version in (roster, rerated)
+    )
     assert_same_rows(before, after)
     assert all(1 <= stars <= 5 for _, stars in before)
 
@@ -82,7 +87,8 @@ def test_hidden_scores_are_estimated_better_than_by_the_mean(spark, small_dir):
 
 
 def test_every_suppressed_cell_gets_one_estimate(spark, awkward_dir):
-    cells = f"SELECT {', '.join(CELL)} FROM int_quality_measures GROUP BY ALL HAVING bool_or(is_suppressed) AND count(score) = 0"
+    cells = f"""SELECT {", ".join(CELL)} FROM int_quality_measures
+                GROUP BY ALL HAVING bool_or(is_suppressed) AND count(score) = 0"""
     assert_same_rows(learning.suppressed_score_estimates(spark, awkward_dir).select(CELL), duck(awkward_dir, cells))
 
 
@@ -93,4 +99,7 @@ def test_filling_in_estimates_adds_the_hospitals_without_reported_scores(spark,
         inpatient_charges=[charge("1", 10, 100), charge("2", 10, 200)],
         complications_deaths=[measure("1", "MORT_A", "12"), measure("2", "MORT_A", "Not Available", footnote="1")],
     )
-    assert rows(learning.suppression_bias_by_quartile(spark, raw_dir)) == [(1, 1, None, None, 0, 12, 12, 0), (2, 1, None, None, 0, None, 12, 1)]
+    assert rows(learning.suppression_bias_by_quartile(spark, raw_dir)) == [
+        (1, 1, None, None, 0, 12, 12, 0),
+        (2, 1, None, None, 0, None, 12, 1),
+    ]

@@ -1,6 +1,19 @@
 import collections
-
-from tests.support import V1, V2, V3, append_files, assert_same_rows, decode, parse_csv, read_file_rows, rows, safe_names, write_tree
+import datetime
+
+from tests.support import (
+    V1,
+    V2,
+    V3,
+    append_files,
+    assert_same_rows,
+    decode,
+    parse_csv,
+    read_file_rows,
+    rows,
+    safe_names,
+    write_tree,
+)
 from wardlens.analyses.files import KEY_HEADERS
 from wardlens.jobs.profile import profile_deliveries
 from wardlens.queries import files
@@ -16,11 +29,35 @@ def _key_column(file):
     return name, [value.strip().removesuffix(".0").rjust(6, "0") for value in values if value is not None]
 
 
+def test_missing_and_late_files_are_reported(spark, tmp_path):
+    def arrival(vintage, name, days):
+        arrived_at = datetime.datetime.fromisoformat(f"{vintage}T23:00Z") + datetime.timedelta(days)
+        return {"vintage": vintage, "file_name": name, "arrived_at": arrived_at}
+
+    arrivals = [arrival(V1, ROSTER.file_name, days) for days in (0, 30, 31)] + [arrival(V2, "Bed_Counts.csv", 99)]
+    append_files(tmp_path, "snapshot_files", arrivals)
+    report = rows(files.delivery_completeness(spark, str(tmp_path)))
+    report.remove((V1, ROSTER.name, 3, 1, 31, False))
+    assert [row[2:] for row in report] == [(0, 0, None, True)] * 13
+
+
 def test_one_bad_byte_decides_the_encoding_of_the_whole_file(spark, tmp_path):
     mark, accent = b"\xef\xbb\xbf", "é".encode()
-    contents = [b"", b"abc", accent + "\U0001f3e5".encode(), mark + accent, accent + b"\xe9", mark + b"\xe9", b"\xed\xa0\x80"]
+    contents = [
+        b"",
+        b"abc",
+        accent + "\U0001f3e5".encode(),
+        mark + accent,
+        accent + b"\xe9",
+        mark + b"\xe9",
+        b"\xed\xa0\x80",
+    ]
     append_files(tmp_path, "charge_files", [{"file_id": 0, "file_name": "notes.txt", "file_bytes": b"x"}])
-    append_files(tmp_path, "snapshot_files", [{"file_id": n, "file_name": "f.csv", "file_bytes": c} for n, c in enumerate(contents)])
+    append_files(
+        tmp_path,
+        "snapshot_files",
+        [{"file_id": n, "file_name": "f.csv", "file_bytes": c} for n, c in enumerate(contents)],
+    )
     assert sorted(rows(files.file_encoding_report(spark, str(tmp_path)).drop("source"))) == [
         (0, "utf-8", 0, 0, 0),
         (1, "utf-8", 3, 3, 0),
@@ -76,7 +113,9 @@ def test_side_outputs_are_written_skipped_and_replaced(spark, tmp_path):
         f"{V2}/{ROSTER.file_name}": b"Provider ID\n2.0\n000003\n3\n",
         f"{V3}/{ROSTER.file_name}": b"Provider ID,Facility_ID\n9,1\n9,2\n9,3\n9,N/A\n",
     }
-    charges = write_tree(tmp_path / "charges", {"z_2023.csv": b"Rndrng_Prvdr_CCN\n1\n", "a_2024.csv": b"Rndrng_Prvdr_CCN\n3\n4\n"})
+    charges = write_tree(
+        tmp_path / "charges", {"z_2023.csv": b"Rndrng_Prvdr_CCN\n1\n", "a_2024.csv": b"Rndrng_Prvdr_CCN\n3\n4\n"}
+    )
     out_dir = str(tmp_path / "out")
 
     outputs = profile_deliveries(spark, write_tree(tmp_path / "three", rosters), charges, out_dir)

@@ -12,7 +12,11 @@ from wardlens.runtime import local_table
 
 _chance = random.Random(11)
 SKEWED = [
-    (_chance.choice(["hot"] * 6 + ["a", "b", None]), _chance.choice([None, 7.0, _chance.randrange(99) / 4]), _chance.randint(1, 9))
+    (
+        _chance.choice(["hot"] * 6 + ["a", "b", None]),
+        _chance.choice([None, 7.0, _chance.randrange(99) / 4]),
+        _chance.randint(1, 9),
+    )
     for _ in range(503)
 ] + [("lone", 1.0, 1)]
 
@@ -26,7 +30,10 @@ def skewed(split_spark):
 def test_buckets_equal_ntile(skewed, buckets, group):
     order = ["value", "weight", "team"]
     window = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
-    assert_same_rows(quantile_buckets(skewed, order, buckets, "bucket", group), skewed.withColumn("bucket", F.ntile(buckets).over(window)))
+    assert_same_rows(
+        quantile_buckets(skewed, order, buckets, "bucket", group),
+        skewed.withColumn("bucket", F.ntile(buckets).over(window)),
+    )
 
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(split_spark):
@@ -43,5 +50,8 @@ def test_exact_quantiles_equal_a_sorted_list(skewed, weight):
     for team, value, copies in SKEWED:
         if value is not None:
             values[team] += [value] * (copies if weight else 1)
-    expected = [(team, *[sorted(found)[-(-share * len(found) // 1) - 1] for share in shares.values()]) for team, found in values.items()]
+    expected = [
+        (team, *[sorted(found)[-(-share * len(found) // 1) - 1] for share in shares.values()])
+        for team, found in values.items()
+    ]
     assert_same_rows(exact_quantiles(skewed, ["team"], "value", shares, weight), expected)

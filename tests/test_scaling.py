@@ -21,7 +21,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    base = session.range(100_000, numPartitions=10).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    base = session.range(100_000, numPartitions=10).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload"
+    )
     lookup = session.range(100_000).groupBy(F.col("id").alias("key")).count()
 
     placed = rows(lookup_join(base, lookup, ["key"], "left").select("payload", "count", F.spark_partition_id()))
@@ -33,7 +35,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):
 def test_the_latest_snapshot_prunes_partitions(spark, tmp_path):
     table = local_table(spark, enumerate(VINTAGES), "id int, vintage string")
     stored = write_table(table, str(tmp_path / "table"), ["vintage"])
-    assert re.search(r"PartitionFilters: \[[^\]]*vintage#\d+ = Subquery", final_plan(latest_snapshot(stored, "vintage")))
+    assert re.search(
+        r"PartitionFilters: \[[^\]]*vintage#\d+ = Subquery", final_plan(latest_snapshot(stored, "vintage"))
+    )
 
 
 def test_scans_read_only_the_columns_that_a_result_needs(spark, tiny_dir):
@@ -44,7 +48,12 @@ def test_scans_read_only_the_columns_that_a_result_needs(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [findings.cost_vs_quality_findings, charges.charge_outliers, models.provider_outcome_metrics, files.stack_roster_files],
+    [
+        findings.cost_vs_quality_findings,
+        charges.charge_outliers,
+        models.provider_outcome_metrics,
+        files.stack_roster_files,
+    ],
 )
 def test_plans_force_no_broadcast_and_need_no_python(split_spark, tiny_dir, query):
     assert not re.findall("Broadcast|Cartesian|Python|InArrow", final_plan(query(split_spark, tiny_dir)))

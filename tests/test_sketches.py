@@ -25,7 +25,9 @@ def test_distinct_counts(spark, data_dir):
 
 def test_key_overlaps(spark, data_dir):
     exact = duck(data_dir, "SELECT * FROM key_overlaps WHERE charge_providers > 0 AND roster_providers > 0")
-    for estimate, truth in zip(sorted(rows(audits.approx_join_coverage(spark, data_dir))), sorted(rows(exact)), strict=True):
+    for estimate, truth in zip(
+        sorted(rows(audits.approx_join_coverage(spark, data_dir))), sorted(rows(exact)), strict=True
+    ):
         assert estimate[:2] == truth[:2] and estimate[2:] == pytest.approx(truth[2:], rel=0.03)
         assert estimate[4] <= min(estimate[2:4])
 
@@ -36,9 +38,13 @@ def test_charge_quantiles(spark, data_dir):
         if year is not None and value is not None:
             by_year[year].append(value)
     estimates = rows(charges.approx_charge_quantiles(spark, data_dir))
-    assert {row[:3] for row in estimates} == {(year, q, len(values)) for year, values in by_year.items() for q in (0.25, 0.5, 0.75)}
+    assert {row[:3] for row in estimates} == {
+        (year, q, len(values)) for year, values in by_year.items() for q in (0.25, 0.5, 0.75)
+    }
     for year, quantile, count, estimate in estimates:
-        positions = [place for place, value in enumerate(sorted(by_year[year]), 1) if value == pytest.approx(estimate, rel=1e-12)]
+        positions = [
+            place for place, value in enumerate(sorted(by_year[year]), 1) if value == pytest.approx(estimate, rel=1e-12)
+        ]
         assert min(abs(place - quantile * count) for place in positions) <= 0.001 * count + 1
 
 

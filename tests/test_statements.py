@@ -12,7 +12,12 @@ QUERIES = {name: query for name, query in sorted(query_catalog().items()) if nam
 
 # Rounded from sums of doubles, so a value that lies halfway may go either way.
 ROUNDING_STEPS = {"weighting_gap": 0.01, "avg_readmission": 0.01, "avg_mortality": 0.01, "avg_spending_ratio": 0.001}
-ROUNDED_QUERIES = {"mart_cost_vs_quality", "cost_vs_quality_findings", "findings_by_release_year"}
+ROUNDED_QUERIES = {
+    "mart_cost_vs_quality",
+    "cost_vs_quality_findings",
+    "findings_by_release_year",
+    "case_mix_adjusted_findings",
+}
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
@@ -22,7 +27,10 @@ def answers(request, spark, split_spark):
     session = split_spark if request.param == "awkward_dir" else spark
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(6) as pool:
-        yield data_dir, {name: pool.submit(lambda query: query(session, data_dir).toArrow(), QUERIES[name]) for name in sorted(selected)}
+        yield data_dir, {
+            name: pool.submit(lambda query: query(session, data_dir).toArrow(), QUERIES[name])
+            for name in sorted(selected)
+        }
         pool.shutdown(cancel_futures=True)
 
 
@@ -31,7 +39,9 @@ def test_query_matches_its_statement(answers, name):
     data_dir, pending = answers
     expected, actual = duck(data_dir, f"SELECT * FROM {name}"), pending[name].result()
 
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     steps = ROUNDING_STEPS if name in ROUNDED_QUERIES else {}
     slack = {position: 1.01 * steps[column] for position, column in enumerate(actual.column_names) if column in steps}
     assert_same_rows(actual, expected, slack)

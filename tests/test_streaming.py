@@ -6,7 +6,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import TABLE_OF_FILE, V1, V2, V3, V4, append_files, append_raw, assert_same_rows, duck, parse_csv, provider, read_file_rows, write_raw
+from tests.support import (
+    TABLE_OF_FILE,
+    V1,
+    V2,
+    V3,
+    V4,
+    append_files,
+    append_raw,
+    assert_same_rows,
+    duck,
+    parse_csv,
+    provider,
+    read_file_rows,
+    write_raw,
+)
 from wardlens.queries import streams
 from wardlens.sources.raw import MEASURE_TABLES, ROSTER, read_raw, read_raw_as_stored
 from wardlens.sources.upserts import UpsertTable
@@ -37,7 +51,11 @@ def test_a_resumed_stream_equals_the_batch_model(spark, tmp_path, monkeypatch, q
     tables = awkward.raw_tables()
     for name in sources:
         random.Random(1).shuffle(tables[name])
-    raw_dir = write_raw(tmp_path / "raw", footnote_crosswalk=tables["footnote_crosswalk"], **{name: tables[name][::2] for name in sources})
+    raw_dir = write_raw(
+        tmp_path / "raw",
+        footnote_crosswalk=tables["footnote_crosswalk"],
+        **{name: tables[name][::2] for name in sources},
+    )
     out_dir = str(tmp_path / "out")
     query(spark, raw_dir, out_dir)
 
@@ -59,7 +77,10 @@ def test_the_dimension_is_current_after_every_batch(spark, tmp_path):
     ]
     for batch in arrivals:
         append_raw(raw_dir, hospital_general_info=batch)
-        assert_same_rows(streams.stream_dim_provider(spark, raw_dir, str(tmp_path / "out")), duck(raw_dir, "SELECT * FROM dim_provider"))
+        assert_same_rows(
+            streams.stream_dim_provider(spark, raw_dir, str(tmp_path / "out")),
+            duck(raw_dir, "SELECT * FROM dim_provider"),
+        )
 
 
 def test_ingest_stores_each_file_as_python_reads_it(spark, tiny_dir):
@@ -74,7 +95,11 @@ def test_ingest_stores_each_file_as_python_reads_it(spark, tiny_dir):
 
 def test_ingest_takes_each_file_once_and_keeps_new_columns(spark, tmp_path, monkeypatch):
     def deliver(file_id, vintage, content):
-        append_files(tmp_path, "snapshot_files", [{"file_id": file_id, "vintage": vintage, "file_name": ROSTER.file_name, "file_bytes": content}])
+        append_files(
+            tmp_path,
+            "snapshot_files",
+            [{"file_id": file_id, "vintage": vintage, "file_name": ROSTER.file_name, "file_bytes": content}],
+        )
         return streams.stream_snapshot_ingest(spark, str(tmp_path), raw_dir)
 
     raw_dir = str(tmp_path / "raw")
@@ -85,5 +110,7 @@ def test_ingest_takes_each_file_once_and_keeps_new_columns(spark, tmp_path, monk
     audit = deliver(3, V1, b"Review Flag,Facility ID\nyes,02\nN/A,03\n")
 
     assert_same_rows(audit.drop("table_name"), [(1, V2, 0, 0, 0), (2, V2, 1, 1, 2), (3, V1, 2, 3, 7)])
-    assert_same_rows(read_raw(spark, raw_dir, ROSTER).select("facility_id", "vintage"), [("01", V2), ("02", V1), ("03", V1)])
+    assert_same_rows(
+        read_raw(spark, raw_dir, ROSTER).select("facility_id", "vintage"), [("01", V2), ("02", V1), ("03", V1)]
+    )
     assert set(read_raw_as_stored(spark, raw_dir, ROSTER).columns) == {"FACILITY_ID", "STATE", "REVIEW_FLAG", "vintage"}

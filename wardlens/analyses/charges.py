@@ -12,7 +12,7 @@ from wardlens.operators.ranking import exact_quantiles, quantile_buckets
 from wardlens.operators.sketches import approx_quantiles
 from wardlens.operators.snapshots import latest_snapshot, shift_label, timeline
 from wardlens.plans.marts import QUARTILES
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 DRG_YEAR = ["release_year", "drg_code"]
 PROVIDER_YEAR = ["provider_ccn", "release_year"]
@@ -23,11 +23,6 @@ def priced_rows(charges: DataFrame) -> DataFrame:
     return require_keys(charges, *DRG_YEAR).where("avg_submitted_charge > 0")
 
 
-def _volume_and_billed(charges: DataFrame, *keys: str) -> DataFrame:
-    billed = weighted_total("avg_submitted_charge", "discharges")
-    return charges.groupBy(*keys).agg(F.sum("discharges").alias("volume"), billed.alias("billed"))
-
-
 def weighting_distortion(charges: DataFrame) -> DataFrame:
     """Per diagnosis group, how far the plain mean of hospital averages strays from the weighted mean."""
     error = "try_divide(100 * (unweighted_avg_charge - weighted_avg_charge), weighted_avg_charge)"
@@ -60,7 +55,7 @@ def charge_outliers(charges: DataFrame, spreads: float = 3) -> DataFrame:
     charge, lower, upper = map(F.col, ["avg_submitted_charge", *shares])
     margin = spreads * (upper - lower)
     return (
-        lookup_join(rows, quartiles.where(upper > lower), DRG_YEAR)
+        lookup_join(rows, measured(quartiles.where(upper > lower)), DRG_YEAR)
         .withColumn("side", F.when(charge > upper + margin, "high").when(charge < lower - margin, "low"))
         .where("side IS NOT NULL")
     )
@@ -103,7 +98,8 @@ def top_drgs_per_provider(charges: DataFrame, top: int = 3) -> DataFrame:
 def case_mix_charge_index(charges: DataFrame) -> DataFrame:
     """Each provider's charges against what its own cases would be billed at national prices."""
     rows = priced_rows(charges)
-    national = _volume_and_billed(rows, *DRG_YEAR)
+    billed = weighted_total("avg_submitted_charge", "discharges")
+    national = measured(rows.groupBy(DRG_YEAR).agg(F.sum("discharges").alias("volume"), billed.alias("billed")))
     prices = national.selectExpr(*DRG_YEAR, "billed / volume AS national_price")
     years = national.groupBy("release_year").agg(F.expr("sum(billed) / sum(volume) AS national_mean"))
     providers = (
@@ -111,7 +107,7 @@ def case_mix_charge_index(charges: DataFrame) -> DataFrame:
         .groupBy(PROVIDER_YEAR)
         .agg(
             F.sum("discharges").alias("total_discharges"),
-            weighted_total("avg_submitted_charge", "discharges").alias("observed_charges"),
+            billed.alias("observed_charges"),
             weighted_total("national_price", "discharges").alias("expected_charges"),
         )
     )
@@ -185,15 +181,10 @@ def approx_charge_quantiles(costs: DataFrame) -> DataFrame:
 
 def payment_exceeds_charge(costs: DataFrame, providers: DataFrame) -> DataFrame:
     """The provider-years that were paid more than they billed, with name and ownership where known."""
-    overpaid = pin(costs.where("payment_to_charge_ratio > 1"))
+    amounts = ["total_submitted_charges", "total_medicare_payment", "payment_to_charge_ratio"]
+    overpaid = measured(costs.where("payment_to_charge_ratio > 1").select(*PROVIDER_YEAR, *amounts))
     described = providers.select("provider_ccn", "provider_name", "hospital_ownership", "is_safety_net")
     # One outer join could not split a provider that the dimension repeats very often; these two joins can.
     known = lookup_join(described, overpaid, ["provider_ccn"])
     unknown = lookup_join(overpaid, providers.select("provider_ccn").distinct(), ["provider_ccn"], "anti")
-    return known.unionByName(unknown, allowMissingColumns=True).select(
-        *PROVIDER_YEAR,
-        *described.columns[1:],
-        "total_submitted_charges",
-        "total_medicare_payment",
-        "payment_to_charge_ratio",
-    )
+    return known.unionByName(unknown, allowMissingColumns=True).select(*PROVIDER_YEAR, *described.columns[1:], *amounts)

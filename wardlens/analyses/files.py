@@ -5,8 +5,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.casts import try_date
+from wardlens.functions.csv_text import field_value, is_null_word
 from wardlens.functions.keys import normalize_key
 from wardlens.sources.deliveries import decode_files
+from wardlens.sources.raw import SNAPSHOT_TABLES
 from wardlens.sources.stacking import header_fields, header_names, scan_records
 
 # The headers that the provider key goes by, in order of preference.
@@ -36,6 +39,31 @@ def _key_position() -> Column:
     return F.array_position(header_fields(), key_header()).cast("int") - 1
 
 
+def delivery_completeness(files: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per vintage and raw table: its files, how many came late, and whether it `is_missing` altogether.
+
+    A load skips a missing kind without complaint, and the mart then shows nulls for that domain.
+    """
+    delay = F.floor(F.unix_seconds("arrived_at") / 86_400) - F.unix_date(try_date("vintage"))
+    delivered = files.groupBy("vintage", "file_name").agg(
+        F.count("*").alias("files"),
+        F.count_if(delay > late_after_days).alias("late_files"),
+        F.max(delay).alias("delay"),
+    )
+    kinds = F.create_map(*[F.lit(part) for table in SNAPSHOT_TABLES for part in (table.name, table.file_name)])
+    own = "FILTER (WHERE file_name = expected_name)"
+    return (
+        delivered.select("*", F.explode(kinds).alias("table_name", "expected_name"))
+        .groupBy("vintage", "table_name")
+        .agg(
+            F.expr(f"coalesce(sum(files) {own}, 0) AS file_count"),
+            F.expr(f"coalesce(sum(late_files) {own}, 0) AS late_files"),
+            F.expr(f"max(delay) {own} AS longest_delay_days"),
+        )
+        .withColumn("is_missing", F.col("file_count") == 0)
+    )
+
+
 def encoding_report(files: DataFrame) -> DataFrame:
     """Each file's encoding, and its length in bytes, characters and characters beyond ASCII."""
     return decode_files(files).select(
@@ -50,19 +78,18 @@ def encoding_report(files: DataFrame) -> DataFrame:
 def header_map(pieces: DataFrame, digit_prefix: str = "") -> DataFrame:
     """Each header field of each file, with its position from 1 and the column name that it loads as."""
     pairs = F.arrays_zip(header_fields().alias("raw_header"), header_names(digit_prefix).alias("column_name"))
-    return (
-        pieces.select("file_id", "header")
-        .distinct()
-        .select("file_id", F.posexplode(pairs))
-        .selectExpr("file_id", "pos + 1L AS position", "col.*")
-    )
+    fields = pieces.where("is_first").select("file_id", F.posexplode(pairs))
+    return fields.selectExpr("file_id", "pos + 1L AS position", "col.*")
 
 
 def file_keys(pieces: DataFrame, *keep: str) -> DataFrame:
     """The `provider_key` of every record of the files that have a key column, whatever its header."""
-    keyed = pieces.withColumn("key_at", _key_position()).where("key_at IS NOT NULL")
-    return scan_records(keyed, "key_at", *keep).select(
-        *keep, normalize_key(F.get("fields", "key_at")).alias("provider_key")
+    keyed = pieces.withColumn("key_at", _key_position()).withColumn("body", F.expr("nvl2(key_at, body, '')"))
+    return (
+        scan_records(keyed, "key_at", *keep)
+        .withColumn("field", F.get("fields", "key_at"))
+        .withColumn("value", field_value(F.col("field")))
+        .select(*keep, normalize_key("value").alias("provider_key"))
     )
 
 
@@ -83,23 +110,26 @@ def profile_files(pieces: DataFrame) -> DataFrame:
     Files are measured one by one because, once stacked, a renamed column would look entirely null.
     """
     cells = scan_records(pieces.withColumn("key_at", _key_position()), "file_id", "key_at").selectExpr(
-        "file_id", "key_at", "posexplode(fields) AS (position, value)"
+        "file_id", "key_at", "posexplode(fields) AS (position, field)"
     )
-    key = F.when(F.col("position") == F.col("key_at"), normalize_key("value"))
+    field, position = F.col("field"), F.col("position")
+    key = F.when(position == F.col("key_at"), field_value(field))
+    # Besides the nulls, one cell per record is enough to count the records and their keys.
     contents = (
-        cells.groupBy("file_id", "position")
-        .agg(F.count("*").alias("cells"), F.count("value").alias("filled"), F.count_distinct(key).alias("keys"))
-        .groupBy("file_id")
+        cells.where(is_null_word(field) | (position == F.expr("coalesce(key_at, 0)")))
+        .select("file_id", "position", is_null_word(field).alias("is_null"), key.alias("key"))
+        .groupBy("file_id", "position")
         .agg(
-            F.max("cells").alias("records"),
-            F.max("keys").alias("keys"),
-            F.count("*").alias("columns_reached"),
-            F.min("filled").alias("least_filled"),
+            F.count("*").alias("cells"),
+            F.count_if("is_null").alias("nulls"),
+            F.count_distinct(normalize_key("key")).alias("keys"),
         )
+        .groupBy("file_id")
+        .agg(F.max("cells").alias("records"), F.max("nulls").alias("most_nulls"), F.max("keys").alias("keys"))
+    )
+    described = pieces.where("is_first").withColumns(
+        {"column_count": F.size(header_fields()), "key_column": key_header()}
     )
-    headers = pieces.select("file_id", "file_path", "vintage", "file_name", "header").distinct()
-    described = headers.withColumns({"column_count": F.size(header_fields()), "key_column": key_header()})
-    most_nulls = "records - IF(columns_reached < column_count, 0, least_filled)"
     return described.join(contents, "file_id", "left").selectExpr(
         "file_id",
         "vintage",
@@ -108,6 +138,6 @@ def profile_files(pieces: DataFrame) -> DataFrame:
         "bigint(column_count) AS column_count",
         "key_column",
         "coalesce(keys, 0) AS distinct_keys",
-        f"coalesce(round(100D * ({most_nulls}) / records, 1), 0) AS worst_null_pct",
+        "coalesce(round(100D * most_nulls / records, 1), 0) AS worst_null_pct",
         "file_path",
     )

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import weighted_mean
 from wardlens.operators.joins import enrich_left, lookup_join
-from wardlens.operators.ranking import order_report
+from wardlens.operators.ranking import order_report, quantile_buckets
 from wardlens.operators.snapshots import latest_snapshot
-from wardlens.plans.marts import QUALITY_METRICS, QUARTILES, charge_cohorts
+from wardlens.plans.marts import PROVIDER_ATTRIBUTES, QUALITY_METRICS, QUARTILES, charge_cohorts
+from wardlens.runtime import pin
 
 CHEAPEST, DEAREST = QUARTILES[0], QUARTILES[-1]
 
@@ -22,6 +23,7 @@ STAR_MEASURE = r"(?is)STAR.RATING\z"
 # Each reported mean: the mart column it averages, and the decimals it is shown with.
 REPORTED_MEANS = {
     "avg_charge": ("weighted_avg_charge", 0),
+    "avg_charge_index": ("charge_index", 3),
     "avg_stars": ("overall_star_rating", 2),
     "avg_readmission": ("avg_readmission_rate", 2),
     "avg_mortality": ("avg_mortality_rate", 2),
@@ -56,6 +58,33 @@ def findings_by_release_year(costs: DataFrame, providers: DataFrame, outcomes: D
     return _compare(yearly_marts, ["release_year", "charge_quartile"], HEADLINE_MEANS)
 
 
+def case_mix_adjusted_findings(mart: DataFrame, charge_indexes: DataFrame) -> DataFrame:
+    """The headline with quartiles cut by the case-mix adjusted `charge_index` instead of the plain charge.
+
+    It separates hospitals that charge more for the same care from those that only treat dearer cases.
+    """
+    keys = ["provider_ccn", "release_year"]
+    # Rounded, so that summation noise decides no tie.
+    indexed = pin(lookup_join(mart, charge_indexes.selectExpr(*keys, "round(charge_index, 9) AS charge_index"), keys))
+    cohorts = quantile_buckets(indexed, ["charge_index", *PROVIDER_ATTRIBUTES], len(QUARTILES), "index_quartile")
+    return _compare(cohorts, ["index_quartile"], ["avg_charge_index", *HEADLINE_MEANS])
+
+
+def payment_by_charge_quartile(mart: DataFrame) -> DataFrame:
+    """What each charge quartile bills and is paid per discharge: how much of a higher list price is ever paid."""
+    quartiles = (
+        mart.dropna(subset=["weighted_avg_charge", "weighted_avg_medicare_payment"])
+        .groupBy("charge_quartile")
+        .agg(
+            F.count("*").alias("hospitals"),
+            weighted_mean("weighted_avg_charge", "total_discharges").alias("charge_per_discharge"),
+            weighted_mean("weighted_avg_medicare_payment", "total_discharges").alias("payment_per_discharge"),
+        )
+        .withColumn("paid_share", F.try_divide("payment_per_discharge", "charge_per_discharge"))
+    )
+    return order_report(quartiles, "charge_quartile")
+
+
 def safety_net_quality_gap(mart: DataFrame) -> DataFrame:
     """The ratings of safety-net and other hospitals in each of the mart's quartiles."""
     return _compare(mart, ["is_safety_net", "charge_quartile"], ["avg_charge", "avg_stars"])

@@ -9,7 +9,7 @@ from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import cumulative_weights
 from wardlens.operators.sketches import heavy_hitters
 from wardlens.plans.intermediate import flag_suppressed
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 MEASURE = ["measure_domain", "measure_id"]
 
@@ -45,7 +45,7 @@ def measure_percentile_ranks(measures: DataFrame) -> DataFrame:
     ranks = steps.selectExpr(*peers, "score", "group_weight AS peer_count", "weight_through - weight_at AS lower")
     lower_middle, upper_middle = (f"min(IF(2 * weight_through {op} group_weight, score, NULL))" for op in (">=", ">"))
     medians = steps.groupBy(peers).agg(F.expr(f"{lower_middle} / 2 + {upper_middle} / 2 AS national_median"))
-    return lookup_join(scores, lookup_join(ranks, medians, peers), [*peers, "score"]).selectExpr(
+    return lookup_join(scores, measured(lookup_join(ranks, medians, peers)), [*peers, "score"]).selectExpr(
         *peers,
         "provider_ccn",
         "score",
@@ -83,6 +83,26 @@ def measure_lifecycle(measures: DataFrame, survey: DataFrame) -> DataFrame:
     )
 
 
+def stale_measurement_periods(measures: DataFrame) -> DataFrame:
+    """The scores whose period ended before the one most providers report for that measure and vintage.
+
+    They are carried over from an earlier period, yet the mart compares them with current ones.
+    """
+    peers = ["vintage", *MEASURE]
+    dated = measures.select("provider_ccn", *MEASURE, "vintage", "score", "measurement_end")
+    usual = (
+        dated.groupBy(*peers, "measurement_end")
+        .agg(F.count("measurement_end").alias("filings"))
+        .groupBy(peers)
+        .agg(F.max(F.struct("filings", "measurement_end"))["measurement_end"].alias("usual_end"))
+    )
+    return (
+        lookup_join(dated, measured(usual), peers)
+        .where("score IS NOT NULL AND measurement_end < usual_end")
+        .withColumn("days_behind", F.datediff("usual_end", "measurement_end").cast("bigint"))
+    )
+
+
 def measure_drift(survey: DataFrame) -> DataFrame:
     """How many survey measures there are in each vintage, in all and per provider."""
     reported = survey.select("vintage", "provider_ccn", "measure_id").distinct()
@@ -143,7 +163,9 @@ def survey_score_rollup(survey: DataFrame) -> DataFrame:
         F.count_if(flag_suppressed("completed_surveys", "completed_surveys_footnote")).alias("suppressed_counts"),
         F.count_if(flag_suppressed("response_rate_percent", "response_rate_footnote")).alias("suppressed_rates"),
     )
-    return results.join(_provider_counts(survey, keys), keys).select(*keys, "row_count", "providers", *results.columns[3:])
+    return results.join(_provider_counts(survey, keys), keys).select(
+        *keys, "row_count", "providers", *results.columns[3:]
+    )
 
 
 def heavy_survey_keys(survey: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:

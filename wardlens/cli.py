@@ -47,7 +47,9 @@ LOCATIONS = {
 
 def query_catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ready-made query by name."""
-    modules = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+    modules = [
+        importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)
+    ]
     return {
         name: function
         for module in modules
@@ -106,7 +108,9 @@ def analyse(spark: SparkSession, raw_dir: str, models_dir: str, out_dir: str) ->
     _show(write_findings(spark, build.attach(spark, raw_dir, models_dir), out_dir))
 
 
-def run_all(spark: SparkSession, snapshots: str, charges: str, out_dir: str, arrived_before: datetime.datetime | None) -> None:
+def run_all(
+    spark: SparkSession, snapshots: str, charges: str, out_dir: str, arrived_before: datetime.datetime | None
+) -> None:
     """Load, build, check and analyse in one go. Failed checks are shown but do not fail the run."""
     run = run_end_to_end(spark, snapshots, charges, out_dir, arrived_before)
     _verdict(run.checks)
@@ -169,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", check, "raw_dir", "models_dir")
     command("analyse", analyse, "raw_dir", "models_dir", "out_dir")
     command("run", run_all, "snapshots", "charges", "out_dir").add_argument(
-        "--arrived-before", type=datetime.datetime.fromisoformat, help="use only the files that had arrived by this time"
+        "--arrived-before", type=datetime.datetime.fromisoformat, help="ignore files that arrived from this time on"
     )
     command("refresh-facts", refresh, "raw_dir", "models_dir").add_argument("vintage", nargs="+", help="yyyy-MM-dd")
     command("history", history, "raw_dir", "out_dir").add_argument(
@@ -185,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog = dict(sorted(query_catalog().items()))
     listing = "\n".join(f"  {name:30} {function.__doc__}" for name, function in catalog.items())
-    querying = command("query", query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    querying = command(
+        "query", query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     querying.add_argument("name", choices=catalog, metavar="name", help="one of the queries below")
     querying.add_argument("data_dir", help="folder of the raw tables or the file tables")
     ad_hoc = command("sql", sql, "raw_dir", "models_dir")

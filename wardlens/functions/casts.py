@@ -7,12 +7,21 @@ numbers ("1d", "NaN"), and it spares a caught exception for each of the many "No
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-WHOLE_NUMBER = r"^[+-]?\d+\z"
+NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+WHOLE_NUMBER = r"^\d+\z"
 ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 MONTH_DAY_YEAR = r"^\d\d?/\d\d?/\d{4}\z"
 
 
+def _as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _is_no_word(text: Column) -> Column:
+    """A first test that is cheaper than any pattern: spaces, signs and digits sort before all letters."""
+    return text < "A"
+
+
 def trim_text(column: Column | str) -> Column:
     """Text without outer spaces. Tabs and no-break spaces stay, and a blank becomes '', not null."""
     return F.trim(column)
@@ -20,18 +29,19 @@ def trim_text(column: Column | str) -> Column:
 
 def try_double(column: Column | str) -> Column:
     """Decimal text with optional sign, fraction and exponent as a double; null if it overflows."""
-    text = trim_text(column)
+    text = _as_column(column)
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    return F.when(_is_no_word(text) & text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def try_long(column: Column | str) -> Column:
     """Decimal text as a 64-bit integer, rounded half away from zero; null if it overflows."""
-    text = trim_text(column)
+    text = _as_column(column)
     # Rounding "1e-999999999" as a decimal would first write out all of its digits.
     vanishing = F.abs(text.try_cast("double")) < 0.1
     rounded = F.when(vanishing, 0).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")).when(text.rlike(NUMBER), rounded)
+    value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")).when(text.rlike(NUMBER), rounded)
+    return F.when(_is_no_word(text), value)
 
 
 def try_date(column: Column | str) -> Column:
@@ -45,6 +55,6 @@ def try_date(column: Column | str) -> Column:
 
 def snapshot_date(column: Column | str) -> Column:
     """The date of a yyyy-MM-dd snapshot label. A bad label misplaces a whole snapshot, so it fails the job."""
-    label = F.col(column) if isinstance(column, str) else column
+    label = _as_column(column)
     complaint = F.format_string("Snapshot label '%s' is not a yyyy-MM-dd date", label)
     return F.coalesce(F.when(label.rlike(ISO_DATE), label.try_cast("date")), F.raise_error(complaint))

@@ -73,16 +73,26 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
-def split_fields(record: str, null_words: tuple[str, ...] = ()) -> Column:
-    """The unquoted fields of a record, null where a field is one of `null_words`, quoted or not."""
-    nulls = [*null_words, *[f'"{word}"' for word in null_words]]
+def split_fields(record: str) -> Column:
+    """The fields of a record as they are written, quotes included."""
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(F.col(record).contains('"'), around_quotes).otherwise(F.split(record, ","))
 
-    def value(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin(nulls), None).when(field.like('"%"'), inner).otherwise(field)
 
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.transform(F.when(F.col(record).contains('"'), around_quotes).otherwise(F.split(record, ",")), value)
+def unquote(field: Column) -> Column:
+    """A written field without its enclosing quotes, and with doubled quotes made single."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def is_null_word(field: Column) -> Column:
+    """True for a written field that stands for no value, whether it is quoted or not."""
+    return field.isin(*NULL_WORDS, *[f'"{word}"' for word in NULL_WORDS])
+
+
+def field_value(field: Column) -> Column:
+    """The value that a written field stands for."""
+    return F.when(~is_null_word(field), unquote(field))
 
 
 def records_fit(text: Column | str, width: Column) -> Column:

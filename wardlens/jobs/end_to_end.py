@@ -14,6 +14,7 @@ from wardlens.analyses import findings
 from wardlens.jobs.build import CheckRun, build_models, check_models
 from wardlens.jobs.load import load_raw_tables, write_raw_tables
 from wardlens.plans.warehouse import Warehouse
+from wardlens.runtime import concurrently
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.raw import RAW_TABLES, empty_raw
 from wardlens.sources.storage import write_tables
@@ -59,5 +60,9 @@ def run_end_to_end(
 ) -> Run:
     """Load, build, check and analyse. Failed checks are recorded but hold nothing back."""
     warehouse = load_and_build(spark, snapshots, charges, out_dir, arrived_before)
-    checks = check_models(spark, warehouse, f"{out_dir}/models")
-    return Run(warehouse, checks, write_findings(spark, warehouse, f"{out_dir}/findings"))
+    checks, analyses = concurrently(
+        spark,
+        lambda: check_models(spark, warehouse, f"{out_dir}/models"),
+        lambda: write_findings(spark, warehouse, f"{out_dir}/findings"),
+    )
+    return Run(warehouse, checks, analyses)

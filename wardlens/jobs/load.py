@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import concurrently, local_table, run_together
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.raw import CHARGES, RAW_TABLES, SNAPSHOT_TABLES
 from wardlens.sources.stacking import stack_files, validated_columns
@@ -73,9 +73,8 @@ def load_charges(spark: SparkSession, location: str, raw_dir: str) -> dict[str,
 def load_raw_tables(snapshots: DataFrame, charges: DataFrame, raw_dir: str) -> dict[str, DataFrame]:
     """Load two opened deliveries. A fault in either leaves all stored tables as they were."""
     spark = snapshots.sparkSession
-    stackers = [lambda: stack_vintages(snapshots), lambda: stack_release_years(charges)]
-    snapshot_tables, charge_tables = run_together(spark, lambda stack: stack(), stackers)
-    return write_raw_tables(spark, snapshot_tables | charge_tables, raw_dir)
+    vintages, years = concurrently(spark, lambda: stack_vintages(snapshots), lambda: stack_release_years(charges))
+    return write_raw_tables(spark, vintages | years, raw_dir)
 
 
 def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

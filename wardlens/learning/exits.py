@@ -37,7 +37,7 @@ def predict_exits(roster: DataFrame, measures: DataFrame, survey: DataFrame) ->
 
     reporting = (
         standard_scores(measures.where(known), survey.where(known))
-        .groupBy(PROVIDER_VINTAGE)
+        .cells.groupBy(PROVIDER_VINTAGE)
         .agg(F.expr(f"array({', '.join(_REPORTING_FEATURES)}) AS reported"))
     )
     features = [*_ROSTER_FEATURES, *[f"reported[{index}]" for index in range(len(_REPORTING_FEATURES))]]

@@ -1,5 +1,7 @@
 """What the predictive models share: measures on one scale, and linear scoring inside the JVM."""
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
@@ -9,21 +11,28 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import lookup_join
 from wardlens.plans.rules import MEASURE_DOMAINS
 from wardlens.plans.staging import EXPERIENCE_DOMAIN
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 DOMAINS = (*MEASURE_DOMAINS, EXPERIENCE_DOMAIN)
 PROVIDER_VINTAGE = ["provider_ccn", "vintage"]
+SIGNAL_VINTAGE = ["signal", "vintage"]
 
 # Standard scores are cut off here, so that a slipped decimal point cannot dominate a fit.
 MAX_Z = 4
 
 
-def standard_scores(measures: DataFrame, survey: DataFrame) -> DataFrame:
-    """One row per provider, vintage and measure or survey item, with its value as a standard score `z`.
+class StandardScores(NamedTuple):
+    """Measures on one scale. A `signal` is a measure or survey item, whatever the case of its id."""
 
-    `signal` names the measure whatever the case of its id. Values are standardized among the same signal's of
-    the same vintage, so no row depends on another vintage. `cases` is the number of patients behind a value.
-    """
+    cells: DataFrame
+    """Per provider, vintage and measure: its `value`, standard score `z`, `cases` behind it and `is_suppressed`."""
+
+    norms: DataFrame
+    """Per vintage and signal: the `reported_count`, and the mean, deviation and range of the reported values."""
+
+
+def standard_scores(measures: DataFrame, survey: DataFrame) -> StandardScores:
+    """Standardize each value among those of its signal and vintage, so that no row depends on another vintage."""
     cell = [*PROVIDER_VINTAGE, "measure_domain", "measure_id"]
     answer = "coalesce(star_rating, answer_percent, linear_mean_value)"
     cells = pin(
@@ -35,18 +44,19 @@ def standard_scores(measures: DataFrame, survey: DataFrame) -> DataFrame:
             F.max("cases").alias("cases"),
             F.expr("bool_or(is_suppressed) AND count(value) = 0 AS is_suppressed"),
         )
-        .withColumn("signal", F.expr("concat(measure_domain, ':', upper(measure_id))"))
-    )
-    norms = cells.groupBy("vintage", "signal").agg(
-        F.avg("value").alias("reported_mean"),
-        F.stddev_pop("value").alias("reported_deviation"),
-        F.min("value").alias("reported_min"),
-        F.max("value").alias("reported_max"),
-    )
-    z = "coalesce(try_divide(value - reported_mean, reported_deviation), 0)"
-    return lookup_join(cells, norms, ["vintage", "signal"]).withColumn(
-        "z", F.expr(f"nvl2(value, greatest(-{MAX_Z}, least({MAX_Z}, {z})), NULL)")
+    ).withColumn("signal", F.xxhash64("measure_domain", F.upper("measure_id")))
+    norms = measured(
+        cells.groupBy(SIGNAL_VINTAGE).agg(
+            F.count("value").alias("reported_count"),
+            F.avg("value").alias("reported_mean"),
+            F.stddev_pop("value").alias("reported_deviation"),
+            F.min("value").alias("reported_min"),
+            F.max("value").alias("reported_max"),
+        )
     )
+    z = "IF(reported_deviation > 0, (value - reported_mean) / reported_deviation, 0)"
+    clipped = f"nvl2(value, greatest(-{MAX_Z}, least({MAX_Z}, {z})), NULL) AS z"
+    return StandardScores(lookup_join(cells, norms, SIGNAL_VINTAGE).selectExpr(*cells.columns, clipped), norms)
 
 
 def domain_means() -> list[str]:

@@ -4,7 +4,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.learning.features import DOMAINS, PROVIDER_VINTAGE, as_examples, domain_means, linear_score, standard_scores
+from wardlens.learning.features import (
+    DOMAINS,
+    PROVIDER_VINTAGE,
+    as_examples,
+    domain_means,
+    linear_score,
+    standard_scores,
+)
 from wardlens.runtime import pin
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
@@ -25,11 +32,11 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
     )
     is_past = F.col("vintage") < F.lit(roster.agg(F.max("vintage")).collect()[0][0])
 
-    scores = standard_scores(measures, survey).where("value IS NOT NULL")
-    reach = scores.where(is_past).groupBy("signal").count().orderBy(F.desc("count"), "signal")
-    signals = [row.signal for row in reach.limit(OWN_WEIGHTS).collect()]
-    zeros = F.array_repeat(F.lit(0.0), len(signals) + len(DOMAINS))
-    rows = pin(labels.join(_inputs(scores, signals), PROVIDER_VINTAGE, "left").withColumn("inputs", F.coalesce("inputs", zeros)))
+    cells, norms = standard_scores(measures, survey)
+    reach = norms.where(is_past).groupBy("signal").agg(F.sum("reported_count").alias("reach")).where("reach > 0")
+    signals = [row.signal for row in reach.orderBy(F.desc("reach"), "signal").limit(OWN_WEIGHTS).collect()]
+    inputs = F.coalesce("inputs", F.array_repeat(F.lit(0.0), len(signals) + len(DOMAINS)))
+    rows = pin(labels.join(_inputs(cells, signals), PROVIDER_VINTAGE, "left").withColumn("inputs", inputs))
 
     training = rows.where(is_past & F.isnotnull("actual_stars"))
     least, greatest = training.agg(F.min("actual_stars"), F.max("actual_stars")).collect()[0]
@@ -41,9 +48,19 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
     return rows.where(~is_past).select("provider_ccn", "actual_stars", predicted.alias("predicted_stars"))
 
 
-def _inputs(scores: DataFrame, signals: list[str]) -> DataFrame:
+def _inputs(cells: DataFrame, signals: list[int]) -> DataFrame:
     """Per provider and vintage, an array of its standard scores on `signals`, then its domain means."""
-    slot = F.array_position(F.lit(signals).cast("array<string>"), F.col("signal"))
-    own = [f"avg(IF(slot = {number}, z, NULL))" for number in range(1, len(signals) + 1)]
-    inputs = ", ".join(f"coalesce({mean}, 0)" for mean in [*own, *domain_means()])
-    return scores.withColumn("slot", slot).groupBy(PROVIDER_VINTAGE).agg(F.expr(f"array({inputs}) AS inputs"))
+    slot = F.array_position(F.lit(signals).cast("array<bigint>"), F.col("signal"))
+    # Sorting makes the choice repeatable where two spellings of an id fill one slot.
+    own = f"transform(array_repeat(0, {len(signals)}), (_, i) -> get(zs, int(array_position(slots, i + 1)) - 1))"
+    return (
+        cells.where("z IS NOT NULL")
+        .withColumn("slot", slot)
+        .groupBy(PROVIDER_VINTAGE)
+        .agg(
+            F.expr("sort_array(collect_list(IF(slot > 0, struct(slot, z), NULL))) AS scored"),
+            F.expr(f"array({', '.join(domain_means())}) AS domains"),
+        )
+        .selectExpr(*PROVIDER_VINTAGE, "domains", "scored.slot AS slots", "scored.z AS zs")
+        .selectExpr(*PROVIDER_VINTAGE, f"transform(concat({own}, domains), z -> coalesce(z, 0)) AS inputs")
+    )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.learning.features import standard_scores
+from wardlens.learning.features import SIGNAL_VINTAGE, standard_scores
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import enrich_left, lookup_join
 from wardlens.operators.ranking import order_report
 from wardlens.operators.statistics import least_squares
 from wardlens.plans.marts import provider_outcome_metrics
 from wardlens.plans.staging import EXPERIENCE_DOMAIN
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 EVIDENCE = ("other_years", "same_domain", "other_domains", "experience", "rating")
 RIDGE = 5.0
@@ -24,15 +24,8 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
     is about the `reported_mean`. Estimates stay within the reported range, and are null where nobody reported
     the measure in that vintage. The error is that of reported scores, so it understates that of small hospitals.
     """
-    ratings = roster.where("overall_star_rating BETWEEN 1 AND 5").groupBy("provider_ccn")
-    cells = pin(
-        lookup_join(
-            _with_evidence(standard_scores(measures, survey)),
-            ratings.agg(F.expr("avg(overall_star_rating) - 3 AS rating")),
-            ["provider_ccn"],
-            "left",
-        ).fillna(0, ["rating"])
-    )
+    scores = standard_scores(measures, survey)
+    cells = pin(_with_evidence(scores.cells, roster))
     # Cells with and without another year's score get separate fits, as the other evidence weighs differently.
     regime = ["signal", "has_other_years"]
     reported = cells.where("z IS NOT NULL")
@@ -40,7 +33,8 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
     fits = least_squares(reported.where("has_other_years").union(blinded), regime, "z", EVIDENCE, RIDGE)
 
     z = "coalesce(intercept + " + " + ".join(f"{name}_coef * {name}" for name in EVIDENCE) + ", 0)"
-    return lookup_join(cells.where("is_suppressed"), fits, regime, "left").selectExpr(
+    suppressed = lookup_join(cells.where("is_suppressed"), scores.norms, SIGNAL_VINTAGE)
+    return lookup_join(suppressed, measured(fits), regime, "left").selectExpr(
         "provider_ccn",
         "measure_domain",
         "measure_id",
@@ -48,44 +42,68 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
         f"greatest(reported_min, least(reported_max, reported_mean + reported_deviation * {z})) AS estimated_score",
         "reported_deviation * sqrt(coalesce(residual_variance, 1)) AS standard_error",
         "reported_mean",
-        "signal_count - own_count AS other_years_scored",
-        "clinical_count - signal_count AS other_measures_scored",
+        "other_years_scored",
+        "other_measures_scored",
     )
 
 
-def _with_evidence(scores: DataFrame) -> DataFrame:
-    """Each clinical cell with the mean standard score of widening circles of the provider's other cells."""
-    clinical = f"measure_domain != '{EXPERIENCE_DOMAIN}'"
-    circles = {
-        "signal": ("z", "provider_ccn, measure_domain, signal"),
-        "domain": ("z", "provider_ccn, measure_domain"),
-        "clinical": (f"IF({clinical}, z, NULL)", "provider_ccn"),
-        "provider": ("z", "provider_ccn"),
-    }
+def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each clinical cell with what is known of its provider apart from that cell."""
+    is_survey = F.col("measure_domain") == EXPERIENCE_DOMAIN
+    ratings = roster.where("overall_star_rating BETWEEN 1 AND 5").selectExpr(
+        "provider_ccn", "overall_star_rating - 3 AS stars"
+    )
+    reputation = (
+        union_drifting([cells.where(is_survey).select("provider_ccn", "z"), ratings])
+        .groupBy("provider_ccn")
+        .agg(F.expr("sum(z) / (count(z) + 1) AS experience"), F.avg("stars").alias("rating"))
+    )
+
     # Cells are already one per measure and vintage, so these windows stay small even for a much-repeated provider.
-    totals = scores.repartition("provider_ccn").selectExpr(
-        "*",
-        "coalesce(z, 0) AS own_sum",
-        "nvl2(z, 1L, 0L) AS own_count",
-        *[
-            f"coalesce({total}({value}) OVER (PARTITION BY {keys}), 0) AS {circle}_{total}"
-            for circle, (value, keys) in circles.items()
-            for total in ("sum", "count")
-        ],
+    nesting = ["provider_ccn", "measure_domain", "signal"]
+    circles = {"signal": nesting, "domain": nesting[:2], "provider": nesting[:1]}
+    totals = (
+        cells.where(~is_survey)
+        .repartition("provider_ccn")
+        .sortWithinPartitions(nesting)
+        .selectExpr(
+            "*",
+            "coalesce(z, 0) AS own_sum",
+            "nvl2(z, 1L, 0L) AS own_count",
+            *[
+                f"coalesce({total}(z) OVER (PARTITION BY {', '.join(keys)}), 0) AS {circle}_{total}"
+                for circle, keys in circles.items()
+                for total in ("sum", "count")
+            ],
+        )
+    )
+
+    def mean_between(inner: str, outer: str) -> str:
+        # The added 1 pulls a mean of few cells towards the average.
+        return f"({outer}_sum - {inner}_sum) / ({outer}_count - {inner}_count + 1)"
+
+    return totals.join(reputation, "provider_ccn", "left").selectExpr(
+        *nesting,
+        "measure_id",
+        "vintage",
+        "z",
+        "is_suppressed",
+        f"{mean_between('own', 'signal')} AS other_years",
+        f"{mean_between('signal', 'domain')} AS same_domain",
+        f"{mean_between('domain', 'provider')} AS other_domains",
+        "coalesce(experience, 0) AS experience",
+        "coalesce(rating, 0) AS rating",
+        "signal_count > own_count AS has_other_years",
+        "signal_count - own_count AS other_years_scored",
+        "provider_count - signal_count AS other_measures_scored",
     )
-    # The added 1 pulls a mean of few cells towards the average.
-    rings = {
-        name: F.expr(f"({outer}_sum - {inner}_sum) / ({outer}_count - {inner}_count + 1)")
-        for name, inner, outer in zip(EVIDENCE, ["own", *circles], circles, strict=False)
-    }
-    return totals.where(clinical).withColumns({**rings, "has_other_years": F.expr("signal_count > own_count")})
 
 
 def suppression_bias_by_quartile(cohorts: DataFrame, facts: DataFrame, estimates: DataFrame) -> DataFrame:
     """Readmission and mortality per charge quartile, as reported and with suppressed scores filled in."""
     reported = facts.select("provider_ccn", "measure_domain", "measure_id", "vintage", "score")
     estimated = estimates.withColumnRenamed("estimated_score", "score").select(reported.columns)
-    versions = {"reported": reported, "completed": union_drifting([reported, pin(estimated)])}
+    versions = {"reported": reported, "completed": reported.union(estimated)}
     outcomes = [
         provider_outcome_metrics(scores).selectExpr(
             "provider_ccn", f"avg_readmission_rate AS {name}_readmission", f"avg_mortality_rate AS {name}_mortality"

@@ -1,8 +1,10 @@
 """Declarative data checks: each yields its violations as a DataFrame, and a report counts them."""
 
 from abc import ABC, abstractmethod
+from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import concurrently, local_table
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -178,16 +180,20 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
 
     The checks of a model that need no grouping or join share one scan, and all scans run side by side.
     """
-    counters = {check: check.failure_count() for check in checks}
-    scans = []
-    for model in dict.fromkeys(check.model for check in checks):
-        fused = [check for check in checks if check.model == model and counters[check] is not None]
-        scans.append(([model, *fused], tables[model].agg(F.count("*"), *[counters[check] for check in fused])))
-    scans += [([check], check.violations(tables).agg(F.count("*"))) for check in checks if counters[check] is None]
-
-    counts = {}
-    for counted in run_together(spark, lambda scan: zip(scan[0], scan[1].collect()[0], strict=True), scans):
-        counts.update(counted)
+    counters = {check: counter for check in checks if (counter := check.failure_count()) is not None}
+
+    def scan_model(model: str) -> dict[str | Check, int]:
+        fused = [check for check in counters if check.model == model]
+        totals = tables[model].agg(F.count("*"), *[counters[check] for check in fused]).collect()[0]
+        return dict(zip([model, *fused], totals, strict=True))
+
+    def scan_alone(check: Check) -> dict[str | Check, int]:
+        return {check: check.violations(tables).count()}
+
+    # Models that come last in a build have the longest chains of jobs, so they start first.
+    scans = [partial(scan_model, model) for model in reversed(dict.fromkeys(check.model for check in checks))]
+    scans += [partial(scan_alone, check) for check in checks if check not in counters]
+    counts = ChainMap(*concurrently(spark, *scans))
     return [CheckResult(check, counts[check.model], counts[check]) for check in checks]
 
 

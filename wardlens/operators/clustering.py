@@ -4,14 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.operators.statistics import varies
 from wardlens.runtime import pin
 
-ROWS_PER_PARTITION = 500_000
-MAX_SEEDS = 20
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 250_000
+MAX_ATTEMPTS = 20
+SETTLED_SHARE = 0.99
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,7 +31,8 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cluster_points(df: DataFrame, key: str, features: Sequence[str], clusters: int, number_by: str) -> DataFrame:
     """Add each row's `cluster`, numbered from 1 by ascending mean of `number_by`.
 
-    No cluster is left empty unless there are fewer distinct points than clusters.
+    No cluster is left empty unless there are fewer distinct points than clusters, and at least 99% of the
+    rows are nearest to the mean of their own cluster.
     """
     rows, distinct = df.agg(F.count("*"), F.count_distinct(*features)).collect()[0]
     wanted = min(clusters, distinct)
@@ -37,12 +40,22 @@ def cluster_points(df: DataFrame, key: str, features: Sequence[str], clusters: i
         return df.withColumn("cluster", F.lit(1).cast("bigint"))
 
     # Seeding draws per partition and in row order, so both are made to depend on the data alone.
-    arranged = pin(df.repartition(rows // ROWS_PER_PARTITION + 1, key).sortWithinPartitions(key))
+    arranged = pin(df.repartition(MIN_PARTITIONS + rows // ROWS_PER_PARTITION, key).sortWithinPartitions(key))
     points = arranged.withColumn("features", array_to_vector(F.array(*features)))
-    for seed in range(MAX_SEEDS):
-        assigned = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=300, tol=2e-3).fit(points).transform(points)
-        means = sorted((mean, found) for found, mean in assigned.groupBy("prediction").avg(number_by).collect())
-        if len(means) == wanted:
-            order = F.lit([found for _, found in means])
-            return assigned.select(*df.columns, F.array_position(order, F.col("prediction")).alias("cluster"))
-    raise RuntimeError(f"K-means left a cluster empty with each of {MAX_SEEDS} seeds")
+    for attempt in range(MAX_ATTEMPTS):
+        kmeans = KMeans(k=wanted, seed=attempt, initSteps=2 + attempt, maxIter=300, tol=0.01 / 10**attempt)
+        assigned = kmeans.fit(points).transform(points)
+        means = assigned.groupBy("prediction").agg(*[F.avg(name).alias(name) for name in features]).collect()
+        means.sort(key=lambda mean: (mean[number_by], mean.prediction))
+        cluster = F.array_position(F.lit([mean.prediction for mean in means]), F.col("prediction"))
+        numbered = assigned.select(*df.columns, cluster.alias("cluster"))
+        if len(means) == wanted and _settled_rows(numbered, features, means) >= SETTLED_SHARE * rows:
+            return numbered
+    raise RuntimeError(f"K-means found no {wanted} settled clusters in {MAX_ATTEMPTS} attempts")
+
+
+def _settled_rows(numbered: DataFrame, features: Sequence[str], means: Sequence[Row]) -> int:
+    """The number of rows that are no nearer to another cluster's mean than to their own."""
+    squares = (" + ".join(f"pow({name} - ({mean[name]}D), 2)" for name in features) for mean in means)
+    distances = numbered.withColumn("distances", F.expr(f"array({', '.join(squares)})"))
+    return distances.where("distances[int(cluster) - 1] = array_min(distances)").count()

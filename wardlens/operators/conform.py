@@ -19,9 +19,9 @@ READER_OF_TYPE: dict[str, Reader] = {
 
 
 @cache
-def read_column(reader: Reader, source: str) -> Column:
+def read_column(reader: Reader, source: str, name: str | None = None) -> Column:
     """`reader` applied to a column. Building an expression takes many JVM calls, so each is built once."""
-    return reader(source)
+    return reader(source).alias(name or source)
 
 
 def require_keys(df: DataFrame, *keys: str) -> DataFrame:
@@ -71,10 +71,10 @@ def conform_to_schema(
     def value(name: str, kind: str) -> Column:
         source = sources.get(name, name)
         if name in constants or source.lower() not in present:
-            return F.lit(constants.get(name)).cast(kind)
-        return read_column(readers.get(name) or READER_OF_TYPE[kind], source)
+            return F.lit(constants.get(name)).cast(kind).alias(name)
+        return read_column(readers.get(name) or READER_OF_TYPE[kind], source, name)
 
-    return df.select([value(name, kind).alias(name) for name, kind in schema.items()])
+    return df.select([value(name, kind) for name, kind in schema.items()])
 
 
 def union_drifting(frames: Iterable[DataFrame]) -> DataFrame:

@@ -43,10 +43,16 @@ def two_way_effects(
         lookup_join(cells, solved, ["item"])
         .withColumn("rest", F.expr("value - item_effect"))
         .groupBy("unit", "connected_set")
-        .agg(F.count("*").alias("items"), F.sum("weight").alias("weight"), weighted_mean("rest", "weight").alias("effect"))
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("weight").alias("weight"),
+            weighted_mean("rest", "weight").alias("effect"),
+        )
     )
     centres = units.groupBy("connected_set").agg(weighted_mean("effect", "weight").alias("centre"))
-    return lookup_join(units, centres, ["connected_set"]).selectExpr("unit", "items", "weight", "effect - centre AS effect")
+    return lookup_join(units, centres, ["connected_set"]).selectExpr(
+        "unit", "items", "weight", "effect - centre AS effect"
+    )
 
 
 def _net_of_unit_means(cells: DataFrame, column: str) -> DataFrame:
@@ -89,7 +95,11 @@ def _solve_iteratively(cells: DataFrame, system: DataFrame) -> DataFrame:
     def total(df: DataFrame, term: str) -> float:
         return df.agg(F.expr(f"sum({term})")).collect()[0][0]
 
-    state = pin(system.selectExpr("item", "item_weight", "0D AS item_effect", "net AS residual", "net / item_weight AS direction"))
+    state = pin(
+        system.selectExpr(
+            "item", "item_weight", "0D AS item_effect", "net AS residual", "net / item_weight AS direction"
+        )
+    )
     misfit = total(state, "residual * residual / item_weight")
     # The second term stops the search from chasing rounding noise where there is nothing to explain.
     goal = RELATIVE_RESIDUAL**2 * (misfit + 1e-6 * total(state, "item_weight"))

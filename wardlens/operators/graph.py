@@ -67,5 +67,7 @@ def groups_by_shared_token(df: DataFrame, member: str, token: str) -> DataFrame:
         holdings.select(member)
         .distinct()
         .join(linked, member, "left")
-        .select(member, F.coalesce("group_id", member).alias("group_id"), F.expr("coalesce(group_size, 1) AS group_size"))
+        .select(
+            member, F.coalesce("group_id", member).alias("group_id"), F.expr("coalesce(group_size, 1) AS group_size")
+        )
     )

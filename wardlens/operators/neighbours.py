@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import matches_within_blocks, matches_within_tile
-from wardlens.runtime import pin, run_together
+from wardlens.runtime import concurrently, pin
 
 BLOCK_SIZE = 256
 TILE_SIZE = 2048
@@ -48,10 +48,10 @@ def nearest_neighbours(
         return pin(_merge([_block_matches(vectors, orderings, block_size, count), *earlier], count))
 
     used = FIRST_ORDERINGS
-    best, found = run_together(
+    best, found = concurrently(
         df.sparkSession,
-        lambda step: step(),
-        [lambda: on_sample(_exact_matches(sample, AUDITED_KEYS, vectors, size, count)), lambda: search(range(used))],
+        lambda: on_sample(_exact_matches(sample, AUDITED_KEYS, vectors, size, count)),
+        lambda: search(range(used)),
     )
     while on_sample(found) < quality * best:
         if 2 * used * block_size >= size:
@@ -80,7 +80,9 @@ def _unit_vectors(df: DataFrame, key: str, feature: str, weight: str) -> DataFra
             F.expr("max(holders) - 1 AS sure_peers"),
         )
         .where("sure_peers > 0")
-        .selectExpr("key", "shared.feature AS features", "transform(shared.weight, w -> w / length) AS weights", "sure_peers")
+        .selectExpr(
+            "key", "shared.feature AS features", "transform(shared.weight, w -> w / length) AS weights", "sure_peers"
+        )
     )
 
 
@@ -115,7 +117,9 @@ def _exact_matches(askers: DataFrame, asker_count: int, vectors: DataFrame, size
     tiles = placed(askers, True, f"pmod(hash(key), {rows})", f"explode(sequence(0, {columns - 1}))").union(
         placed(vectors, False, f"explode(sequence(0, {rows - 1}))", f"pmod(hash(key), {columns})")
     )
-    scored = tiles.groupBy("row", "column").applyInArrow(lambda tile: matches_within_tile(tile, count), _match_schema(vectors))
+    scored = tiles.groupBy("row", "column").applyInArrow(
+        lambda tile: matches_within_tile(tile, count), _match_schema(vectors)
+    )
     return _keep_best(scored, count)
 
 

@@ -1,6 +1,6 @@
 """Column profiles per snapshot. Each reads its table once, however many columns it has."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +75,24 @@ def drifting_definitions(lookup: DataFrame, code: str, text: str, label: str) ->
     return texts.withColumn("definitions", F.count("*").over(Window.partitionBy(code))).where("definitions > 1")
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Per `label`: its distinct keys, those repeated as exact copies, those with conflicting rows, and the surplus."""
+    # A hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
+    return (
+        df.select(*keys, F.col(label).cast("string").alias("label"), content.alias("content"))
+        .groupBy(*keys, "label")
+        .agg(F.count("*").alias("filings"), F.expr("min(content) != max(content) AS differ"))
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.expr("count_if(filings > 1 AND NOT differ) AS copied_keys"),
+            F.count_if("differ").alias("conflicting_keys"),
+            F.expr("sum(filings - 1) AS surplus_rows"),
+        )
+    )
+
+
 def unreadable_values(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The `column_name` and `raw_value` of every cell that the tolerant reader of its type turns into null."""
     lost = [

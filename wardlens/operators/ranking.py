@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup_join
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 
 def _ascending(columns: Sequence[str]) -> list[Column]:
@@ -53,7 +53,7 @@ def number_rows(df: DataFrame, order: Sequence[str], group: Sequence[str] = ())
     numbered = numbered.withColumn("_group", F.struct(*group))
     spans = numbered.groupBy("_group").agg(F.min("position").alias("_start"), F.count("*").alias("group_size"))
     return (
-        lookup_join(numbered, spans, ["_group"])
+        lookup_join(numbered, measured(spans), ["_group"])
         .withColumn("position", F.expr("position - _start + 1"))
         .drop("_group", "_start")
     )
@@ -73,36 +73,42 @@ def quantile_buckets(
     return number_rows(df, order, group).select(*df.columns, bucket.alias(name))
 
 
-def cumulative_weights(df: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """The distribution of `value` in each group: one row per distinct value.
-
-    `weight_at` is the weight of the rows with that value, `weight_through` that of the rows with at most
-    that value, and `group_weight` that of the whole group. Without `weight`, every row weighs 1.
-    """
+def _slices(df: DataFrame, group: Sequence[str], value: str, weight: str | None) -> tuple[DataFrame, DataFrame]:
+    """The distinct values with their `_slice`, a group's part of one range, and the weight before each slice."""
     steps = df.groupBy(*group, value).agg((F.sum(weight) if weight else F.count("*")).alias("weight_at"))
-    ranges = pin(
-        steps.repartitionByRange(*_ascending([*group, value])).withColumn(
-            "_slice", F.struct(F.spark_partition_id().alias("_range"), *group)
-        )
+    ranged = steps.repartitionByRange(*_ascending([*group, value]))
+    values = pin(
+        ranged.select(F.struct(F.spark_partition_id().alias("_range"), *group).alias("_slice"), value, "weight_at")
     )
+
     whole_group = Window.partitionBy(*[f"_slice.{name}" for name in group])
-    up_to_slice = whole_group.orderBy("_slice._range")
     slices = (
-        ranges.groupBy("_slice")
+        values.groupBy("_slice")
         .agg(F.sum("weight_at").alias("_weight"))
-        .select(
-            "_slice",
-            (F.sum("_weight").over(up_to_slice) - F.col("_weight")).alias("_earlier"),
-            F.sum("_weight").over(whole_group).alias("group_weight"),
-        )
+        .withColumn("_earlier", F.sum("_weight").over(whole_group.orderBy("_slice._range")) - F.col("_weight"))
+        .withColumn("group_weight", F.sum("_weight").over(whole_group))
     )
-    up_to_value = Window.partitionBy("_slice").orderBy(_ascending([value]))
-    through = F.col("_earlier") + F.sum("weight_at").over(up_to_value)
-    return ranges.join(slices, "_slice").select(
-        *group, value, "weight_at", through.alias("weight_through"), "group_weight"
+    return values, slices
+
+
+def _accumulate(values: DataFrame, slices: DataFrame, value: str) -> DataFrame:
+    through = F.col("_earlier") + F.sum("weight_at").over(Window.partitionBy("_slice").orderBy(_ascending([value])))
+    return (
+        values.join(slices, "_slice")
+        .select("_slice.*", value, "weight_at", through.alias("weight_through"), "group_weight")
+        .drop("_range")
     )
 
 
+def cumulative_weights(df: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """The distribution of `value` in each group: one row per distinct value.
+
+    `weight_at` is the weight of the rows with that value, `weight_through` that of the rows with at most
+    that value, and `group_weight` that of the whole group. Without `weight`, every row weighs 1.
+    """
+    return _accumulate(*_slices(df, group, value, weight), value)
+
+
 def exact_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -110,14 +116,22 @@ def exact_quantiles(
     shares: Mapping[str, Fraction],
     weight: str | None = None,
 ) -> DataFrame:
-    """Per group and named share, the smallest value up to which that share of the weight lies.
+    """Per group and named share, the smallest value up to which that share of the positive weights lies.
 
     Nothing is interpolated, and shares are compared as exact fractions. Null values are left out.
     """
 
-    def first_reaching(share: Fraction) -> Column:
-        reached = F.expr(f"weight_through * {share.denominator}BD >= group_weight * {share.numerator}BD")
-        return F.min(F.when(reached, F.col(value)))
+    def compared(amount: str, operator: str, share: Fraction) -> str:
+        return f"({amount}) * {share.denominator}BD {operator} group_weight * {share.numerator}BD"
 
-    steps = cumulative_weights(df.where(F.col(value).isNotNull()), group, value, weight)
-    return steps.groupBy(*group).agg(*[first_reaching(share).alias(name) for name, share in shares.items()])
+    values, slices = _slices(df.where(F.isnotnull(value)), group, value, weight)
+    # Only the slices in which some share is reached have to be sorted.
+    decisive = " OR ".join(
+        f"{compared('_earlier', '<=', share)} AND {compared('_earlier + _weight', '>=', share)}"
+        for share in shares.values()
+    )
+    firsts = [
+        F.min(F.when(F.expr(compared("weight_through", ">=", share)), F.col(value))).alias(name)
+        for name, share in shares.items()
+    ]
+    return _accumulate(values, measured(slices.where(decisive)), value).groupBy(*group).agg(*firsts)

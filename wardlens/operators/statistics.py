@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import cumulative_weights, number_rows
-from wardlens.runtime import pin, spread
+from wardlens.runtime import measured, pin, spread
 
 # A feature is redundant if the earlier ones leave less than this share of its variance unexplained.
 COLLINEAR_SHARE = 1e-10
@@ -36,9 +36,11 @@ def correlations(df: DataFrame, group: Sequence[str], x: str, y: str, rank_decim
     pairs = pin(df.dropna(subset=[x, y]).select(*group, x, y).withColumns(rounded))
     values = pairs.unpivot(list(group), list(rounded), "_side", "_value")
     steps = cumulative_weights(values, [*group, "_side"], "_value")
-    ranks = pin(steps.selectExpr(*group, "_side", "_value", "weight_through - (weight_at - 1) / 2 AS _rank"))
+    ranks = measured(steps.selectExpr(*group, "_side", "_value", "weight_through - (weight_at - 1) / 2 AS _rank"))
     for name, side in zip((x, y), rounded, strict=True):
-        side_ranks = ranks.where(F.col("_side") == side).selectExpr(*group, f"_value AS {side}", f"_rank AS {name}_rank")
+        side_ranks = ranks.where(F.col("_side") == side).selectExpr(
+            *group, f"_value AS {side}", f"_rank AS {name}_rank"
+        )
         pairs = lookup_join(pairs, side_ranks, [*group, side])
     return pairs.groupBy(*group).agg(
         F.count("*").alias("pairs"),
@@ -114,5 +116,7 @@ def poisson_resamples(df: DataFrame, resamples: int, seed: int = 0) -> DataFrame
         spread(number_rows(df, df.columns), "position")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("_uniform", F.expr(uniform))
-        .selectExpr(*df.columns, "resample", f"CASE WHEN resample = 0 THEN 1 {poisson} ELSE {len(_POISSON_CDF)} END AS draws")
+        .selectExpr(
+            *df.columns, "resample", f"CASE WHEN resample = 0 THEN 1 {poisson} ELSE {len(_POISSON_CDF)} END AS draws"
+        )
     )

@@ -146,13 +146,19 @@ def charge_cohorts(costs: DataFrame, providers: DataFrame, within: Sequence[str]
     return quantile_buckets(pin(billing), order, len(QUARTILES), "charge_quartile", within)
 
 
-def provider_mart(costs: DataFrame, providers: DataFrame, *metrics: DataFrame) -> DataFrame:
-    """The charge cohorts of the latest year, with any number of per-provider metric tables beside them."""
-    mart = enrich_left(charge_cohorts(latest_snapshot(costs, "release_year"), providers), metrics, ["provider_ccn"])
+def latest_cohorts(costs: DataFrame, providers: DataFrame) -> DataFrame:
+    """The charge cohorts of the latest year: the rows of the provider mart."""
+    return charge_cohorts(latest_snapshot(costs, "release_year"), providers)
+
+
+def with_metrics(cohorts: DataFrame, *metrics: DataFrame) -> DataFrame:
+    """Charge cohorts with any number of per-provider metric tables beside them, in the mart's column order."""
+    mart = enrich_left(cohorts, metrics, ["provider_ccn"])
     last = ["charge_quartile", "release_year"]
     return mart.selectExpr(*[name for name in mart.columns if name not in last], *last)
 
 
 def mart_cost_vs_quality(costs: DataFrame, providers: DataFrame, facts: DataFrame, survey: DataFrame) -> DataFrame:
     """Latest-year charges beside current ratings, outcomes and patient experience."""
-    return provider_mart(costs, providers, provider_outcome_metrics(facts), patient_experience_pivot(survey))
+    metrics = provider_outcome_metrics(facts), patient_experience_pivot(survey)
+    return with_metrics(latest_cohorts(costs, providers), *metrics)

@@ -15,6 +15,7 @@ from wardlens.operators.checks import (
 )
 from wardlens.plans import staging
 from wardlens.plans.marts import QUALITY_TIERS, QUARTILES
+from wardlens.plans.warehouse import MEASURE_MODELS
 
 CheckType = TypeVar("CheckType", bound=Check)
 
@@ -27,7 +28,15 @@ MEASURE_DOMAINS = (
     staging.INFECTIONS_DOMAIN,
     staging.SPENDING_DOMAIN,
 )
-MEASURE_GRAIN = ("provider_ccn", "measure_id", "vintage")
+
+# What one row of each staging model should stand for. The snapshot label comes last.
+GRAINS = {
+    "stg_provider": ("provider_ccn", "vintage"),
+    **dict.fromkeys([*MEASURE_MODELS, "stg_hcahps"], ("provider_ccn", "measure_id", "vintage")),
+    "stg_footnotes": ("footnote_code", "vintage"),
+    "stg_inpatient_charges": ("provider_ccn", "drg_code", "release_year"),
+}
+ENFORCED_GRAINS = ("stg_provider", "stg_complications_deaths", "stg_unplanned_visits", "stg_footnotes")
 
 REQUIRED_COLUMNS = {
     "stg_provider": ("provider_ccn", "vintage"),
@@ -50,10 +59,7 @@ CHECKS: Sequence[Check] = (
     Unique("fct_quality", "quality_measure_key"),
     Unique("dim_provider", "provider_ccn"),
     Unique("mart_cost_vs_quality", "provider_ccn"),
-    UniqueCombination("stg_provider", ("provider_ccn", "vintage")),
-    UniqueCombination("stg_complications_deaths", MEASURE_GRAIN),
-    UniqueCombination("stg_unplanned_visits", MEASURE_GRAIN),
-    UniqueCombination("stg_footnotes", ("footnote_code", "vintage")),
+    *[UniqueCombination(model, GRAINS[model]) for model in ENFORCED_GRAINS],
     AcceptedValues("stg_provider", "vintage", KNOWN_VINTAGES),
     AcceptedValues("int_quality_measures", "measure_domain", MEASURE_DOMAINS),
     AcceptedValues("dim_provider", "quality_tier", QUALITY_TIERS),

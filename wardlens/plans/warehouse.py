@@ -1,5 +1,6 @@
 """The models by name, and a warehouse that derives them from raw tables on demand."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.plans import intermediate, marts, staging
+from wardlens.runtime import concurrently, pin
 from wardlens.sources.raw import RAW_TABLES, RawTable, empty_raw, read_raw
 
 
@@ -58,6 +60,7 @@ class Warehouse(Mapping[str, DataFrame]):
     def __init__(self, open_raw: Callable[[RawTable], DataFrame]) -> None:
         self._open_raw = open_raw
         self._frames: dict[str, DataFrame] = {}
+        self._locks = {name: threading.Lock() for name in (*RAW_TABLES, *MODELS)}
 
     @classmethod
     def open(cls, spark: SparkSession, raw_dir: str) -> "Warehouse":
@@ -65,25 +68,28 @@ class Warehouse(Mapping[str, DataFrame]):
         return cls(lambda table: read_raw(spark, raw_dir, table))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if name in RAW_TABLES:
-                self._frames[name] = self._open_raw(RAW_TABLES[name])
-            else:
-                self._frames[name] = MODELS[name].build(*[self[source] for source in MODELS[name].inputs])
-        return self._frames[name]
+        with self._locks[name]:
+            if name not in self._frames:
+                self._frames[name] = self._plan(name)
+            return self._frames[name]
+
+    def _plan(self, name: str) -> DataFrame:
+        if name in RAW_TABLES:
+            return self._open_raw(RAW_TABLES[name])
+        return MODELS[name].build(*[self[source] for source in MODELS[name].inputs])
 
     def __setitem__(self, name: str, stored: DataFrame) -> None:
         """Stand a stored table in for a model, so that the models built after it read the table."""
         self._frames[name] = stored
 
     def __contains__(self, name: object) -> bool:
-        return name in RAW_TABLES or name in MODELS
+        return name in self._locks
 
     def __iter__(self) -> Iterator[str]:
-        return iter([*RAW_TABLES, *MODELS])
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(RAW_TABLES) + len(MODELS)
+        return len(self._locks)
 
     def outcomes(self) -> DataFrame:
         """The latest outcome metrics per provider."""
@@ -93,9 +99,14 @@ class Warehouse(Mapping[str, DataFrame]):
         """The latest patient experience values per provider."""
         return marts.patient_experience_pivot(self["stg_hcahps"])
 
-    def mart_with(self, *metrics: DataFrame) -> DataFrame:
-        """The rows of the provider mart with only the given metrics, for analyses that need no others."""
-        return marts.provider_mart(self["int_provider_costs"], self["dim_provider"], *metrics)
+    def provider_mart(self, outcomes: bool = False, experience: bool = False) -> DataFrame:
+        """The provider mart with only the metrics that an analysis asks for. Its parts are computed side by side."""
+        parts = [lambda: marts.latest_cohorts(self["int_provider_costs"], self["dim_provider"])]
+        if outcomes:
+            parts.append(lambda: pin(self.outcomes()))
+        if experience:
+            parts.append(lambda: pin(self.experience()))
+        return marts.with_metrics(*concurrently(self["inpatient_charges"].sparkSession, *parts))
 
 
 def model_schema(spark: SparkSession, name: str) -> StructType:

@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from wardlens.jobs.build import check_models
 from wardlens.operators import checks
 from wardlens.operators.conform import stack_named, union_drifting
-from wardlens.plans.rules import CheckType, checks_of_type
+from wardlens.operators.profile import repeated_keys
+from wardlens.plans.rules import GRAINS, CheckType, checks_of_type
 from wardlens.plans.warehouse import Warehouse
 from wardlens.runtime import local_table, scratch_folder
 
 
-def _models(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The models to check. No check reads the mart's quality metrics, and they add no rows, so they are left off."""
-    warehouse = Warehouse.open(spark, data_dir)
-    warehouse["mart_cost_vs_quality"] = warehouse.mart_with()
-    return warehouse
-
-
 def _per_check(declared: Iterable[CheckType], details: Callable[[CheckType], DataFrame]) -> DataFrame:
     return union_drifting(
         details(check).select(F.lit(check.model).alias("model"), F.lit(check.column_name).alias("column_name"), "*")
@@ -29,12 +23,12 @@ def _per_check(declared: Iterable[CheckType], details: Callable[[CheckType], Dat
 
 def data_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all 33 checks, store the report, and return each check's failures and status."""
-    return check_models(spark, _models(spark, data_dir), out_dir or scratch_folder(spark, "checks")).report
+    return check_models(spark, Warehouse.open(spark, data_dir), out_dir or scratch_folder(spark, "checks")).report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows checked and failed by each not-null check. The view `null_<model>_<column>` has the failed rows."""
-    warehouse, declared = _models(spark, data_dir), checks_of_type(checks.NotNull)
+    warehouse, declared = Warehouse.open(spark, data_dir), checks_of_type(checks.NotNull)
     for check in declared:
         check.violations(warehouse).createOrReplaceTempView(f"null_{check.model}_{check.column}")
     rows = [
@@ -46,9 +40,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated values in the columns that should be unique."""
-    warehouse = _models(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return _per_check(
-        checks_of_type(checks.Unique), lambda check: check.violations(warehouse).withColumnRenamed(check.column, "value")
+        checks_of_type(checks.Unique), lambda check: check.violations(warehouse).withColumnRenamed(
+            check.column, "value"
+        )
     )
 
 
@@ -63,7 +59,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value found in the columns that have a list of accepted values, and whether it is on the list."""
-    warehouse = _models(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
 
     def found(check: checks.AcceptedValues) -> DataFrame:
         counts = checks.count_values(warehouse[check.model].where(F.isnotnull(check.column)), check.column)
@@ -81,7 +77,10 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = check.violations(warehouse)
         label = "vintage" if "vintage" in rows.columns else "release_year"
         return rows.selectExpr(
-            f"'{check.severity}' AS severity", "provider_ccn", f"string({label}) AS label", f"double({check.column}) AS value"
+            f"'{check.severity}' AS severity",
+            "provider_ccn",
+            f"string({label}) AS label",
+            f"double({check.column}) AS value",
         )
 
     return _per_check(checks_of_type(checks.AcceptedRange), outside)
@@ -92,3 +91,10 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     (check,) = checks_of_type(checks.Relationship)
     orphans = check.violations(Warehouse.open(spark, data_dir))
     return orphans.select("quality_measure_key", "provider_ccn", "measure_domain", "measure_id", "vintage")
+
+
+def refiling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeated keys of each staging model are harmless copies, and how many disagree with themselves."""
+    warehouse = Warehouse.open(spark, data_dir)
+    repeats = {model: repeated_keys(warehouse[model], keys, label) for model, (*keys, label) in GRAINS.items()}
+    return stack_named(repeats, "model")

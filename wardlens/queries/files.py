@@ -27,6 +27,11 @@ def _pieces(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return open_delivery(spark, table_path(data_dir, source))
 
 
+def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of file each vintage lacks, and how many of the others arrived late."""
+    return files.delivery_completeness(read_file_table(spark, table_path(data_dir, SNAPSHOT_FILES)))
+
+
 def file_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's encoding, decided for the file as a whole, with its byte and character counts."""
     reports = {

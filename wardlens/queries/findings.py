@@ -2,69 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.analyses import findings, inference
+from wardlens.analyses import charges, findings, inference
+from wardlens.operators.snapshots import latest_snapshot
 from wardlens.plans.warehouse import Warehouse
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse.open(spark, data_dir)["mart_cost_vs_quality"]
+def _mart(spark: SparkSession, data_dir: str, **metrics: bool) -> DataFrame:
+    return Warehouse.open(spark, data_dir).provider_mart(**metrics)
 
 
 def cost_vs_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline: do dearer hospitals have better ratings, readmission, mortality and spending?"""
-    warehouse = Warehouse.open(spark, data_dir)
-    return findings.cost_vs_quality_findings(warehouse.mart_with(warehouse.outcomes()))
+    return findings.cost_vs_quality_findings(_mart(spark, data_dir, outcomes=True))
 
 
 def findings_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline for every charge year."""
     warehouse = Warehouse.open(spark, data_dir)
-    return findings.findings_by_release_year(warehouse["int_provider_costs"], warehouse["dim_provider"], warehouse.outcomes())
+    return findings.findings_by_release_year(
+        warehouse["int_provider_costs"], warehouse["dim_provider"], warehouse.outcomes()
+    )
+
+
+def case_mix_adjusted_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline with hospitals ranked by what they charge for the same care."""
+    warehouse = Warehouse.open(spark, data_dir)
+    indexes = charges.case_mix_charge_index(latest_snapshot(warehouse["stg_inpatient_charges"], "release_year"))
+    return findings.case_mix_adjusted_findings(warehouse.provider_mart(outcomes=True), indexes)
+
+
+def payment_by_charge_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each charge quartile bills and is paid per discharge."""
+    return findings.payment_by_charge_quartile(_mart(spark, data_dir))
 
 
 def safety_net_quality_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star ratings of safety-net and other hospitals at each charge level."""
-    return findings.safety_net_quality_gap(Warehouse.open(spark, data_dir).mart_with())
+    return findings.safety_net_quality_gap(_mart(spark, data_dir))
 
 
 def safety_net_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stars, with the safety-net flag as rows and the charge quartiles as columns."""
-    return findings.safety_net_crosstab(Warehouse.open(spark, data_dir).mart_with())
+    return findings.safety_net_crosstab(_mart(spark, data_dir))
 
 
 def patient_experience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey topics behind the gap in patient experience between the cheapest and dearest hospitals."""
     warehouse = Warehouse.open(spark, data_dir)
-    return findings.patient_experience_breakdown(warehouse.mart_with(), warehouse["stg_hcahps"])
+    return findings.patient_experience_breakdown(warehouse.provider_mart(), warehouse["stg_hcahps"])
 
 
 def experience_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient experience stars and the share who would recommend, per charge quartile."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return findings.experience_by_quartile(warehouse.mart_with(warehouse.experience()))
+    return findings.experience_by_quartile(_mart(spark, data_dir, experience=True))
 
 
 def regional_cost_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and quality by state and safety-net status, with subtotals and a national total."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return findings.regional_rollup(warehouse.mart_with(warehouse.outcomes()))
+    return findings.regional_rollup(_mart(spark, data_dir, outcomes=True))
 
 
 def quartile_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in charges and in each quality metric from the cheapest quartile to the dearest."""
-    return findings.quartile_change(_mart(spark, data_dir))
+    return findings.quartile_change(_mart(spark, data_dir, outcomes=True, experience=True))
 
 
 def cost_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely charges and each quality metric move together."""
-    return inference.cost_quality_correlation(_mart(spark, data_dir))
+    return inference.cost_quality_correlation(_mart(spark, data_dir, outcomes=True, experience=True))
 
 
 def outcome_charge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each quality metric moves with charges, at equal size and safety-net status."""
-    return inference.outcome_charge_regression(_mart(spark, data_dir))
+    return inference.outcome_charge_regression(_mart(spark, data_dir, outcomes=True, experience=True))
 
 
 def quartile_gap_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals around the quality gaps between the dearest and the cheapest quartile."""
-    return inference.quartile_gap_bootstrap(_mart(spark, data_dir))
+    return inference.quartile_gap_bootstrap(_mart(spark, data_dir, outcomes=True, experience=True))

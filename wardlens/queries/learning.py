@@ -45,4 +45,4 @@ def suppression_bias_by_quartile(spark: SparkSession, data_dir: str) -> DataFram
     """Readmission and mortality per charge quartile, with and without estimates for the suppressed scores."""
     warehouse = Warehouse.open(spark, data_dir)
     estimates = suppressed.estimate_suppressed_scores(*_evidence(warehouse))
-    return suppressed.suppression_bias_by_quartile(warehouse.mart_with(), warehouse["fct_quality"], estimates)
+    return suppressed.suppression_bias_by_quartile(warehouse.provider_mart(), warehouse["fct_quality"], estimates)

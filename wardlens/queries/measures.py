@@ -32,6 +32,11 @@ def measure_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.measure_percentile_ranks(int_quality_measures(spark, data_dir))
 
 
+def stale_measurement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that cover an earlier period than most others of their measure and vintage."""
+    return measures.stale_measurement_periods(int_quality_measures(spark, data_dir))
+
+
 def suppression_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppressed scores per footnote reason."""
     return measures.suppression_by_reason(int_quality_measures(spark, data_dir), stg_footnotes(spark, data_dir))

@@ -2,7 +2,8 @@ WITH cohorts AS (
     SELECT *, unnest(['all', 'safety_net', 'other']) AS cohort FROM mart_metrics WHERE place > 1
 ), pairs AS (
     SELECT cohort, metric,
-           (cohort = 'all' OR is_safety_net = (cohort = 'safety_net')) AND value + weighted_avg_charge IS NOT NULL AS counted,
+           (cohort = 'all' OR is_safety_net = (cohort = 'safety_net'))
+               AND value + weighted_avg_charge IS NOT NULL AS counted,
            if(counted, weighted_avg_charge, NULL) AS x, if(counted, value, NULL) AS y
     FROM cohorts
 ), ranked AS (

@@ -1,6 +1,7 @@
 -- The key columns of every row of every model.
 SELECT 'stg_provider' AS model, provider_ccn, vintage FROM stg_provider
-UNION ALL BY NAME SELECT 'stg_complications_deaths' AS model, provider_ccn, measure_id, vintage FROM stg_complications_deaths
+UNION ALL BY NAME
+SELECT 'stg_complications_deaths' AS model, provider_ccn, measure_id, vintage FROM stg_complications_deaths
 UNION ALL BY NAME SELECT 'stg_unplanned_visits' AS model, provider_ccn, measure_id, vintage FROM stg_unplanned_visits
 UNION ALL BY NAME SELECT 'stg_infections' AS model, provider_ccn, measure_id FROM stg_infections
 UNION ALL BY NAME SELECT 'stg_spending_per_patient' AS model, provider_ccn FROM stg_spending_per_patient

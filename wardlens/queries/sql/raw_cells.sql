@@ -1,7 +1,8 @@
 -- One row per cell of the raw tables, other than the label.
 SELECT *
 FROM (
-    SELECT 'hospital_general_info', * FROM hospital_general_info UNPIVOT INCLUDE NULLS (v FOR c IN (* EXCLUDE (vintage)))
+    SELECT 'hospital_general_info', *
+    FROM hospital_general_info UNPIVOT INCLUDE NULLS (v FOR c IN (* EXCLUDE (vintage)))
     UNION ALL
     SELECT 'complications_deaths', * FROM complications_deaths UNPIVOT INCLUDE NULLS (v FOR c IN (* EXCLUDE (vintage)))
     UNION ALL

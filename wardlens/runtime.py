@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -50,6 +50,18 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write a derived lookup to the shared folder and read it back, so that Spark knows its true size.
+
+    Spark then broadcasts it if it is below the broadcast threshold, and otherwise joins by shuffle. Left
+    unmeasured, an aggregate of a large table counts as large, and the other side is shuffled in any case.
+    """
+    spark = lookup.sparkSession
+    path = scratch_folder(spark, "lookup")
+    lookup.write.parquet(path)
+    return spark.read.schema(lookup.schema).parquet(path)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give costly per-row work to all cores. An input with enough partitions is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -65,6 +77,11 @@ def run_together(
         return [future.result() for future in running]
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run different independent Spark actions side by side, and return their results in order."""
+    return run_together(spark, lambda action: action(), actions)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few summary rows as a DataFrame. They travel as Arrow, which starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

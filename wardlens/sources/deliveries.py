@@ -5,7 +5,7 @@ A delivery is a folder tree, or a Parquet table with one row per file (`file_id`
 
 Either kind opens as a DataFrame of *pieces*. A piece has its file's `file_id`, `file_path`, `file_name`,
 `vintage` and `arrived_at`, the file's `header` record, and a `body` of whole records as decoded text. A file
-of ordinary size is one piece. A larger one is read block by block and becomes many.
+of ordinary size is one piece. A larger one is read block by block and becomes many, of which one `is_first`.
 """
 
 import re
@@ -78,6 +78,7 @@ def file_pieces(files: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         csv_text.first_record("text").alias("header"),
         csv_text.after_first_record("text").alias("body"),
+        F.lit(True).alias("is_first"),
     )
 
 
@@ -131,21 +132,24 @@ def _block_pieces(text_lines: DataFrame) -> DataFrame:
             "line",
             "odd",
             f"odd_before + sum(odd) {so_far} - odd AS odd_before",
-            f"IF(block = header_block AND count_if(filled) {so_far} = 1, '', text) AS text",
+            f"block = header_block AND filled AND count_if(filled) {so_far} = 1 AS is_header",
+            "text",
         )
+        .withColumn("text", F.expr("IF(is_header, '', text)"))
     )
     spans_lines = F.expr("odd = 1 OR odd_before % 2 = 1")
     stray_quote = F.expr("odd_before % 2 = 0") & ~F.col("text").rlike(csv_text.ENDS_INSIDE_QUOTES)
     body = F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n') AS body")
     file = ("url", "arrived_at", "header")
-    runs = placed.where(~spans_lines).groupBy(*file, "block", F.expr(f"line DIV {LINES_PER_PIECE}")).agg(body)
+    piece = (body, F.bool_or("is_header").alias("is_first"))
+    runs = placed.where(~spans_lines).groupBy(*file, "block", F.expr(f"line DIV {LINES_PER_PIECE}")).agg(*piece)
     spanning = (
         placed.where(spans_lines)
         .withColumn("text", _unless(stray_quote, "has a quote inside an unquoted field", F.col("text")))
         .groupBy(*file, F.expr("odd_before DIV 2"))
-        .agg(body)
+        .agg(*piece)
     )
-    return runs.select(*file, "body").union(spanning.select(*file, "body"))
+    return runs.select(*file, "body", "is_first").union(spanning.select(*file, "body", "is_first"))
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:

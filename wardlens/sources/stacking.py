@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.csv_text import NULL_WORDS, records_fit, split_fields, split_records
+from wardlens.functions.csv_text import field_value, records_fit, split_fields, split_records, unquote
 from wardlens.functions.headers import column_names
 
 MAX_COLUMNS = 10_000
@@ -22,7 +22,7 @@ def _fail(complaint: str) -> Column:
 @cache
 def header_fields() -> Column:
     """The unquoted fields of a piece's header; none for a file without a header."""
-    return F.when(F.col("header") == "", F.array()).otherwise(split_fields("header"))
+    return F.when(F.col("header") == "", F.array()).otherwise(F.transform(split_fields("header"), unquote))
 
 
 @cache
@@ -32,20 +32,26 @@ def header_names(digit_prefix: str = "") -> Column:
 
 
 @cache
-def _record_fields() -> Column:
-    return split_fields("record", NULL_WORDS)
+def _field_values() -> Column:
+    return F.transform("fields", field_value)
 
 
 def scan_records(pieces: DataFrame, *keep: str) -> DataFrame:
-    """One row per record, with the piece columns in `keep` and its `fields`, null words nulled.
+    """One row per record, with the piece columns in `keep` and its `fields` as they are written.
 
-    A record may have fewer fields than its header; one with more fails the job.
+    A record with fewer fields than its header is filled up with empty ones. One with more fails the job.
     """
+    fields, lacking = F.col("fields"), F.expr("width - size(fields)")
+    complete = (
+        F.when(lacking == 0, fields)
+        .when(lacking > 0, F.concat(fields, F.array_repeat(F.lit(""), lacking)))
+        .otherwise(_fail(_LONG_RECORD))
+    )
     return (
         pieces.withColumn("width", F.size(header_fields()))
         .withColumn("record", F.explode(split_records("body")))
-        .withColumn("fields", _record_fields())
-        .select(*keep, F.when(F.expr("size(fields) > width"), _fail(_LONG_RECORD)).otherwise(F.col("fields")).alias("fields"))
+        .withColumn("fields", split_fields("record"))
+        .select(*keep, complete.alias("fields"))
     )
 
 
@@ -86,7 +92,8 @@ def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str],
     kept = {name.upper() for name in keep}
     columns = [name for name in columns if name.upper() not in kept]
     positions = ", ".join(f"int(array_position(names, '{name.upper()}')) - 1" for name in columns)
-    located = pieces.withColumn("names", header_names(digit_prefix)).withColumn("at", F.expr(f"array({positions})"))
-    return scan_records(located, "at", *keep).selectExpr(
-        *[f"get(fields, at[{index}]) AS `{name}`" for index, name in enumerate(columns)], *keep
+    named = pieces.withColumn("names", header_names(digit_prefix))
+    records = scan_records(named.withColumn("at", F.expr(f"array({positions})")), "at", *keep)
+    return records.withColumn("values", _field_values()).selectExpr(
+        *[f"get(values, at[{index}]) AS `{name}`" for index, name in enumerate(columns)], *keep
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.conform import union_drifting
 from wardlens.plans.intermediate import roll_up_costs
 from wardlens.plans.marts import survey_headlines
 from wardlens.plans.staging import stg_hcahps, stg_inpatient_charges
@@ -40,12 +39,11 @@ class RunningAggregate:
 def running_costs(raw_charges: DataFrame) -> DataFrame:
     """The provider-year costs in a form that a stream can compute.
 
-    A stream cannot count distinct values. Instead, the first sighting of each code at a provider and year
-    adds one marker row without amounts, and the rollup counts the markers. No state row holds a set.
+    A stream cannot count distinct values, so the state keeps each provider-year's set of codes. That set is
+    bounded by the catalog of diagnosis groups, however many rows arrive, and is combined before the shuffle.
     """
-    charges = stg_inpatient_charges(raw_charges)
-    first_sightings = charges.select("provider_ccn", "release_year", "drg_code").dropDuplicates()
-    return roll_up_costs(union_drifting([charges.drop("drg_code"), first_sightings]), F.count("drg_code"))
+    drg_count = F.size(F.collect_set("drg_code")).cast("bigint")
+    return roll_up_costs(stg_inpatient_charges(raw_charges), drg_count)
 
 
 def running_survey_pivot(raw_survey: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def audit_ingested_files(spark: SparkSession, raw_dir: str) -> DataFrame:
         return records.selectExpr(
             "_file_id AS file_id",
             "1 AS row_count",
-            f"size(array_compact(array({', '.join(fields)}))) AS filled_count",
-            f"length(concat_ws('', {', '.join([*fields, 'NULL'])})) AS char_count",
+            f"{' + '.join(f'nvl2({field}, 1L, 0L)' for field in fields) or 0} AS filled_count",
+            f"{' + '.join(f'coalesce(length({field}), 0L)' for field in fields) or 0} AS char_count",
         )
 
     schema, ledger_path = StructType.fromDDL(LEDGER_SCHEMA), table_path(raw_dir, LEDGER)

@@ -9,6 +9,7 @@ from tests.support import TABLE_OF_FILE, V1, V2, assert_same_rows, loaded_record
 from wardlens.jobs import load
 from wardlens.queries import files
 from wardlens.sources.deliveries import open_delivery
+from wardlens.sources.large_files import WHOLE_FILE_SETTING
 from wardlens.sources.raw import CHARGES, FOOTNOTES, ROSTER, SURVEY, read_raw
 
 
@@ -73,6 +74,23 @@ def test_a_folder_tree_is_stacked_by_column_name(spark, tmp_path):
     ).columns == ["FOOTNOTE", "FOOTNOTE_TEXT", "VINTAGE"]
 
 
+def test_any_text_survives_a_load(spark, tmp_path):
+    chance, text = random.Random(9), io.StringIO(newline="")
+    alphabet = 'a ,""\n\r\t\\#é\U0001f3e5\0\ufeff\u2028'
+    records = [
+        ["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(chance.randint(1, 3))]
+        for _ in range(4000)
+    ]
+    csv.writer(text).writerows([["A", "B", "C"], *records[::2]])
+    csv.writer(text, quoting=csv.QUOTE_ALL).writerows(records[1::2])
+    content = (text.getvalue() + '5" pipe,a""b,c"').encode()
+
+    loaded = load.load_charges(spark, write_tree(tmp_path / "in", {"c_2024.csv": content}), str(tmp_path / "raw"))
+    assert rows(loaded[CHARGES.name].select("A", "B", "C")) == [
+        tuple(record.values()) for record in named_records(content)
+    ]
+
+
 def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
     raw_dir, header = str(tmp_path / "raw"), b"Rndrng_Prvdr_CCN\n"
     load.load_charges(
@@ -91,6 +109,7 @@ def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
         ("c_2024.csv", b"", "c_2024.csv has no header"),
         ("c_2024.csv", b"\xef\xbb\xbf\r\n\n", "c_2024.csv has no header"),
         ("c_2024.csv", b"A,B\n1,2\n1,2,\n", "c_2024.csv has a record with more fields"),
+        ("c_2024.csv", "A,B\n\uffff,2\n".encode(), "c_2024.csv holds the noncharacter"),
     ],
 )
 def test_a_bad_file_fails_the_load_before_anything_is_overwritten(spark, tmp_path, name, content, complaint):
@@ -111,6 +130,7 @@ def test_an_empty_delivery_loads_nothing(spark, tmp_path):
 def small_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    session.conf.set(WHOLE_FILE_SETTING, "15")
     return session
 
 
@@ -124,7 +144,7 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
         contents[name] = text.getvalue().encode(encoding)
     contents["small_2024.csv"] = b"Right,Id\nr,1\n"
 
-    pieces = open_delivery(small_blocks, write_tree(tmp_path, contents), whole_file_bytes=100)
+    pieces = open_delivery(small_blocks, write_tree(tmp_path, contents))
     stacked = load.stack_release_years(pieces)[CHARGES.name].select("ID", "LEFT", "RIGHT", "RELEASE_YEAR")
     expected = [
         (record["ID"], record.get("LEFT"), record["RIGHT"], name[-8:-4])
@@ -136,10 +156,11 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [(b'A,B\n5" pipe,x\n6" pipe,y\n', "quote inside an unquoted field"), (b'A,B\n"open,x\n', "unmatched quote")],
+    [
+        (b'A,B\n5" pipe,x\n6" pipe,y\n', "quote inside an unquoted field"),
+        (b'A,B\n"never closed,x\n', "unmatched quote"),
+    ],
 )
-def test_a_large_file_that_cannot_be_split_safely_is_refused(spark, tmp_path, content, complaint):
+def test_a_large_file_that_cannot_be_split_safely_is_refused(small_blocks, tmp_path, content, complaint):
     with pytest.raises(Exception, match=complaint):
-        load.stack_release_years(
-            open_delivery(spark, write_tree(tmp_path, {"c_2024.csv": content}), whole_file_bytes=1)
-        )
+        open_delivery(small_blocks, write_tree(tmp_path, {"c_2024.csv": content}))

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import VINTAGES, final_plan, rows
-from wardlens.operators.joins import lookup_join
+from wardlens.operators.joins import enrich_left
 from wardlens.operators.snapshots import latest_snapshot
 from wardlens.queries import charges, files, findings, models
 from wardlens.runtime import local_table, pin, shared_folder
 from wardlens.sources.storage import write_table
 
 
-def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):
+def test_a_hot_key_is_split_in_a_chain_of_joins_to_aggregates(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
@@ -24,9 +24,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):
     base = session.range(100_000, numPartitions=10).selectExpr(
         "IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload"
     )
-    lookup = session.range(100_000).groupBy(F.col("id").alias("key")).count()
+    keys = session.range(100_000).groupBy(F.col("id").alias("key"))
 
-    placed = rows(lookup_join(base, lookup, ["key"], "left").select("payload", "count", F.spark_partition_id()))
+    placed = rows(enrich_left(base, [keys.count(), keys.max("id")], ["key"]).select("*", F.spark_partition_id()))
 
     assert len(placed) == 100_000
     assert max(collections.Counter(task for *_, task in placed).values()) <= 15_000

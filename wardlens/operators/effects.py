@@ -7,14 +7,14 @@ the same system by joins and aggregates, and no matrix is formed.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import weighted_mean
 from wardlens.operators.graph import groups_by_shared_token
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import component_roots, gram_entries
-from wardlens.runtime import local_table, pin
+from wardlens.runtime import local_table, measured, pin
 
 # A dense matrix over this many items takes 128 MB.
 MAX_DIRECT_ITEMS = 4096
@@ -65,7 +65,8 @@ def _net_of_unit_means(cells: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame, system: list) -> DataFrame:
+def _solve_directly(cells: DataFrame, system: list[Row]) -> DataFrame:
+    """The normal equations. What is collected grows with the checked number of items, not with the units."""
     items = [row["item"] for row in system]
     links = (
         cells.groupBy("unit")
@@ -95,7 +96,7 @@ def _solve_iteratively(cells: DataFrame, system: DataFrame) -> DataFrame:
     def total(df: DataFrame, term: str) -> float:
         return df.agg(F.expr(f"sum({term})")).collect()[0][0]
 
-    state = pin(
+    state = measured(
         system.selectExpr(
             "item", "item_weight", "0D AS item_effect", "net AS residual", "net / item_weight AS direction"
         )
@@ -108,7 +109,7 @@ def _solve_iteratively(cells: DataFrame, system: DataFrame) -> DataFrame:
             sets = groups_by_shared_token(cells, "item", "unit").selectExpr("item", "group_id AS connected_set")
             return state.select("item", "item_effect").join(sets, "item")
         along = lookup_join(cells, state.select("item", "direction"), ["item"])
-        state = pin(state.join(_net_of_unit_means(along, "direction").select("item", "net"), "item"))
+        state = measured(state.join(_net_of_unit_means(along, "direction").select("item", "net"), "item"))
         step = misfit / total(state, "direction * net")
         state = state.withColumns(
             {

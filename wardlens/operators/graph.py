@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import local_roots
-from wardlens.runtime import pin
+from wardlens.runtime import measured, pin
 
 
 def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-    return pin(ordered.where("left != right").distinct())
+    return measured(ordered.where("left != right").distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, steps = _simplified(edges), []
     while not edges.isEmpty():
         priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(steps))) for end in ("left", "right")}
-        roots = pin(
+        roots = measured(
             edges.withColumns(priorities)
             .mapInArrow(local_roots, f"node {node_type}, root {node_type}, priority bigint")
             .groupBy("node")
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = steps.pop() if steps else edges.toDF("node", "root")
     while steps:
-        components = pin(_relabel(steps.pop(), "root", components))
+        components = measured(_relabel(steps.pop(), "root", components))
     return components
 
 

@@ -1,5 +1,6 @@
 """Joins of a large table, in which one key may hold much of the rows, to a table with few rows per key."""
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -12,19 +13,22 @@ def lookup_join(
 ) -> DataFrame:
     """An equi-join, with an optional further SQL `condition`, whose hot keys adaptive execution can split.
 
-    Spark splits a skewed join only if both sides come straight out of a shuffle. A lookup that was just
-    aggregated by `keys` would skip its shuffle and leave the hot key to one task. Joining on a hash of the
-    keys as well restores that shuffle. Nothing is hinted: Spark broadcasts the lookup only if it measures
-    below the broadcast threshold.
+    Spark splits a skewed join only if both sides come straight out of a shuffle and no later step relies on
+    its partitioning. A lookup that was just aggregated by `keys`, or a second join on them, would therefore
+    leave the hot key to one task. Joining on a hash of the keys as well, seeded differently for each lookup,
+    gives every join a partitioning of its own. Nothing is hinted: Spark broadcasts the lookup only if it
+    measures below the broadcast threshold.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     ours, theirs = [f"`{key}`" for key in aliases], [f"`{alias}`" for alias in aliases.values()]
+    seed = zlib.crc32(",".join(lookup.columns).encode())
     terms = [
-        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
+        f"xxhash64({seed}, {', '.join(ours)}) = xxhash64({seed}, {', '.join(theirs)})",
         *[f"{left} = {right}" for left, right in zip(ours, theirs, strict=True)],
         f"({condition})",
     ]
-    return base.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how).drop(*aliases.values())
+    joined = base.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
+    return joined.drop(*aliases.values())
 
 
 def enrich_left(base: DataFrame, lookups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

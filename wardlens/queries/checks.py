@@ -14,6 +14,13 @@ from wardlens.plans.warehouse import Warehouse
 from wardlens.runtime import local_table, scratch_folder
 
 
+def _with_bare_mart(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The models, with the mart's quality metrics left off. They add no rows, and no check reads them."""
+    warehouse = Warehouse.open(spark, data_dir)
+    warehouse["mart_cost_vs_quality"] = warehouse.provider_mart()
+    return warehouse
+
+
 def _per_check(declared: Iterable[CheckType], details: Callable[[CheckType], DataFrame]) -> DataFrame:
     return union_drifting(
         details(check).select(F.lit(check.model).alias("model"), F.lit(check.column_name).alias("column_name"), "*")
@@ -40,7 +47,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated values in the columns that should be unique."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = _with_bare_mart(spark, data_dir)
     return _per_check(
         checks_of_type(checks.Unique), lambda check: check.violations(warehouse).withColumnRenamed(
             check.column, "value"
@@ -59,7 +66,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value found in the columns that have a list of accepted values, and whether it is on the list."""
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = _with_bare_mart(spark, data_dir)
 
     def found(check: checks.AcceptedValues) -> DataFrame:
         counts = checks.count_values(warehouse[check.model].where(F.isnotnull(check.column)), check.column)

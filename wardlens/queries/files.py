@@ -11,8 +11,7 @@ from wardlens.operators.conform import stack_named
 from wardlens.operators.profile import text_volume
 from wardlens.runtime import scratch_folder
 from wardlens.sources.deliveries import open_delivery, read_file_table
-from wardlens.sources.raw import CHARGES, ROSTER, empty_raw, read_raw
-from wardlens.sources.stacking import stack_files
+from wardlens.sources.raw import CHARGES, ROSTER, declared_columns, empty_raw
 from wardlens.sources.storage import table_path
 
 SNAPSHOT_FILES, CHARGE_FILES = "snapshot_files", "charge_files"
@@ -51,7 +50,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all roster files, with renamed and reordered columns aligned by name."""
     rosters = _pieces(spark, data_dir, SNAPSHOT_FILES).where(F.col("file_name") == ROSTER.file_name)
-    return stack_files(rosters, ROSTER.columns, [ROSTER.label], load.DIGIT_PREFIX)
+    return declared_columns(load.stack_vintages(rosters).get(ROSTER.name, empty_raw(spark, ROSTER)), ROSTER)
 
 
 def extract_provider_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +73,8 @@ def load_snapshot_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def load_charge_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the charge files, and return the stored records with the columns that the models read."""
-    raw_dir = out_dir or scratch_folder(spark, "raw")
-    loaded = load.load_charges(spark, table_path(data_dir, CHARGE_FILES), raw_dir)
-    return read_raw(spark, raw_dir, CHARGES) if loaded else empty_raw(spark, CHARGES)
+    loaded = load.load_charges(spark, table_path(data_dir, CHARGE_FILES), out_dir or scratch_folder(spark, "raw"))
+    return declared_columns(loaded.get(CHARGES.name, empty_raw(spark, CHARGES)), CHARGES)
 
 
 def load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

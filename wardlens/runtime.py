@@ -50,16 +50,16 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Write a derived lookup to the shared folder and read it back, so that Spark knows its true size.
+def measured(df: DataFrame) -> DataFrame:
+    """Like `pin`, but as a written table, so that Spark knows its true size.
 
-    Spark then broadcasts it if it is below the broadcast threshold, and otherwise joins by shuffle. Left
+    A lookup is then broadcast if it is below the broadcast threshold, and otherwise joined by shuffle. Left
     unmeasured, an aggregate of a large table counts as large, and the other side is shuffled in any case.
+    Loops need this too: a checkpoint keeps its size estimate, which every further join multiplies.
     """
-    spark = lookup.sparkSession
-    path = scratch_folder(spark, "lookup")
-    lookup.write.parquet(path)
-    return spark.read.schema(lookup.schema).parquet(path)
+    path = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

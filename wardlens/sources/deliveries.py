@@ -10,12 +10,13 @@ of ordinary size is one piece. A larger one is read block by block and becomes m
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from wardlens.functions import csv_text
-from wardlens.runtime import local_table, pin, spread
+from wardlens.runtime import local_table, pin, scratch_folder, spread
+from wardlens.sources.large_files import WHOLE_FILE_SETTING, cut_into_pieces
 from wardlens.sources.storage import qualified, read_table
 
 FILE_TABLE_SCHEMA = (
@@ -28,17 +29,18 @@ FILE_TABLE_SCHEMA = (
 )
 FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
 
+# The size in bytes up to which one task holds a whole file, unless the session sets another.
 WHOLE_FILE_BYTES = 64 << 20
-LINES_PER_PIECE = 4096
 
 _CSV_TREE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
-def open_delivery(spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def open_delivery(spark: SparkSession, location: str) -> DataFrame:
     """The pieces of every CSV file in a folder tree or, if `location` ends in '.parquet', in a file table."""
     if location.rstrip("/").endswith(".parquet"):
         return file_pieces(spread(read_file_table(spark, location), "file_id"))
 
+    whole_file_bytes = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
     labels = _path_labels(qualified(spark, location))
     listing = spark.read.format("binaryFile").options(**_CSV_TREE).load(location)
     files = listing.selectExpr(
@@ -49,8 +51,8 @@ def open_delivery(spark: SparkSession, location: str, whole_file_bytes: int = WH
     if files.where(F.col("length") > whole_file_bytes).isEmpty():
         return pieces
     lines = spark.read.options(**_CSV_TREE).text(location, lineSep="\n")
-    large = _block_pieces(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
-    return pieces.unionByName(large.withColumns(labels).drop("url"))
+    large = cut_into_pieces(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
+    return pieces.unionByName(_stored_once(large.withColumns(labels).drop("url")))
 
 
 def read_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -105,77 +107,9 @@ def _empty_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def _block_pieces(text_lines: DataFrame) -> DataFrame:
-    """Cut large files into pieces, with one task per block of a file rather than one per file.
-
-    A record that spans lines starts and ends on a line with an odd number of quotes. Counting those lines
-    from the start of the file therefore tells each line whether it is part of such a record, and of which.
-    """
-    lines = text_lines.selectExpr(
-        "_metadata.file_path AS url",
-        "_metadata.file_modification_time AS arrived_at",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "binary(value) AS content",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-        r"value NOT IN ('', '\r') AS filled",
-    )
-    so_far = "OVER (PARTITION BY url, block ORDER BY line)"
-    placed = (
-        lines.join(pin(_describe_blocks(lines)), ["url", "block"])
-        .withColumn("text", csv_text.decode_text(F.col("content"), F.col("encoding")))
-        .selectExpr(
-            "url",
-            "arrived_at",
-            "header",
-            "block",
-            "line",
-            "odd",
-            f"odd_before + sum(odd) {so_far} - odd AS odd_before",
-            f"block = header_block AND filled AND count_if(filled) {so_far} = 1 AS is_header",
-            "text",
-        )
-        .withColumn("text", F.expr("IF(is_header, '', text)"))
-    )
-    spans_lines = F.expr("odd = 1 OR odd_before % 2 = 1")
-    stray_quote = F.expr("odd_before % 2 = 0") & ~F.col("text").rlike(csv_text.ENDS_INSIDE_QUOTES)
-    body = F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n') AS body")
-    file = ("url", "arrived_at", "header")
-    piece = (body, F.bool_or("is_header").alias("is_first"))
-    runs = placed.where(~spans_lines).groupBy(*file, "block", F.expr(f"line DIV {LINES_PER_PIECE}")).agg(*piece)
-    spanning = (
-        placed.where(spans_lines)
-        .withColumn("text", _unless(stray_quote, "has a quote inside an unquoted field", F.col("text")))
-        .groupBy(*file, F.expr("odd_before DIV 2"))
-        .agg(*piece)
-    )
-    return runs.select(*file, "body", "is_first").union(spanning.select(*file, "body", "is_first"))
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """What each block must know of its whole file: encoding, header, and the odd lines before the block."""
-    blocks = lines.groupBy("url", "block").agg(
-        F.expr("bool_and(is_valid_utf8(string(content))) AS valid"),
-        F.expr("sum(odd) AS odd"),
-        F.expr("min(struct(block, line, odd, content)) FILTER (WHERE filled) AS first"),
-    )
-    file = Window.partitionBy("url")
-    described = blocks.select(
-        "url",
-        "block",
-        F.when(F.bool_and("valid").over(file), csv_text.UTF8).otherwise(csv_text.LATIN1).alias("encoding"),
-        (F.sum("odd").over(file.orderBy("block")) - F.col("odd")).alias("odd_before"),
-        F.sum("odd").over(file).alias("odd_in_file"),
-        F.min("first").over(file).alias("first"),
-    )
-    header = csv_text.first_record(csv_text.decode_text(F.col("first.content"), F.col("encoding")))
-    header = _unless(F.expr("first.odd = 1"), "has a line break in its header", F.coalesce(header, F.lit("")))
-    header = _unless(F.expr("odd_in_file % 2 = 1"), "has an unmatched quote", header)
-    return described.select(
-        "url", "block", "encoding", "odd_before", header.alias("header"), F.expr("first.block AS header_block")
-    )
-
-
-def _unless(broken: Column, complaint: str, value: Column) -> Column:
-    message = F.format_string(f"%s {complaint}, so it cannot be split; raise whole_file_bytes to read it", "url")
-    return F.when(broken, F.raise_error(message)).otherwise(value)
+def _stored_once(pieces: DataFrame) -> DataFrame:
+    """Keep the pieces of large files in the shared folder, since cutting them again would repeat a shuffle."""
+    path = scratch_folder(pieces.sparkSession, "pieces")
+    # Small row groups bound the text that a reader unpacks at once.
+    pieces.write.option("parquet.block.size", 8 << 20).partitionBy("file_name").parquet(path)
+    return read_table(pieces.sparkSession, path, pieces.schema)

@@ -123,6 +123,14 @@ def read_all_as_stored(spark: SparkSession, raw_dir: str) -> dict[RawTable, Data
     return dict(zip(RAW_TABLES.values(), frames, strict=True))
 
 
+def declared_columns(loaded: DataFrame, table: RawTable) -> DataFrame:
+    """The columns of loaded rows that models read, in lower case; null where no file delivered them."""
+    present = {name.lower() for name in loaded.columns}
+    return loaded.selectExpr(
+        *[f"{name if name in present else 'string(NULL)'} AS {name}" for name in table.schema.names]
+    )
+
+
 def empty_raw(spark: SparkSession, table: RawTable) -> DataFrame:
     """A raw table without rows."""
     return local_table(spark, [], table.schema)

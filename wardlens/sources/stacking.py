@@ -6,13 +6,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.csv_text import field_value, records_fit, split_fields, split_records, unquote
+from wardlens.functions.csv_text import NULL_WORDS, records_fit, split_fields, split_records, unquote
 from wardlens.functions.headers import column_names
 
 MAX_COLUMNS = 10_000
 
+# Without the second option, the parser takes a NUL inside quotes for an escape character.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _NO_HEADER = "%s has no header"
 _LONG_RECORD = "%s has a record with more fields than its header"
+_NONCHARACTER = "%s holds the noncharacter U+FFFF, at which Spark's parser would cut its record short"
 
 
 def _fail(complaint: str) -> Column:
@@ -31,15 +35,11 @@ def header_names(digit_prefix: str = "") -> Column:
     return column_names(header_fields(), digit_prefix)
 
 
-@cache
-def _field_values() -> Column:
-    return F.transform("fields", field_value)
-
-
 def scan_records(pieces: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with the piece columns in `keep` and its `fields` as they are written.
 
-    A record with fewer fields than its header is filled up with empty ones. One with more fails the job.
+    This suits a look at a few fields, as it needs no earlier pass and unquotes nothing. A record with fewer
+    fields than its header is filled up with empty ones. One with more fails the job.
     """
     fields, lacking = F.col("fields"), F.expr("width - size(fields)")
     complete = (
@@ -65,6 +65,7 @@ def validated_columns(pieces: DataFrame, table: Column, digit_prefix: str = "")
     checked = (
         F.when(F.size(names) == 0, _fail(_NO_HEADER))
         .when(~records_fit("body", F.size(names)), _fail(_LONG_RECORD))
+        .when(F.col("body").contains("\uffff"), _fail(_NONCHARACTER))
         .otherwise(names)
     )
     found = (
@@ -85,15 +86,23 @@ def validated_columns(pieces: DataFrame, table: Column, digit_prefix: str = "")
 
 
 def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str], digit_prefix: str = "") -> DataFrame:
-    """One row per record with `columns`, found by header name, followed by the piece columns in `keep`.
+    """One row per record with the files' `validated_columns`, followed by the piece columns in `keep`.
 
-    A column that a file lacks is null. A column in `keep` takes the place of a file's own of that name.
+    Values follow their header. Null words, and columns that a file lacks, are null. A column in `keep` takes
+    the place of a file's own of that name.
     """
-    kept = {name.upper() for name in keep}
-    columns = [name for name in columns if name.upper() not in kept]
-    positions = ", ".join(f"int(array_position(names, '{name.upper()}')) - 1" for name in columns)
-    named = pieces.withColumn("names", header_names(digit_prefix))
-    records = scan_records(named.withColumn("at", F.expr(f"array({positions})")), "at", *keep)
-    return records.withColumn("values", _field_values()).selectExpr(
-        *[f"get(values, at[{index}]) AS `{name}`" for index, name in enumerate(columns)], *keep
+    wanted = [name for name in columns if name not in keep]
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in wanted)
+    # Spark's parser is several times slower on a record that is narrower than the schema.
+    padding = F.expr(f"repeat(',', {len(columns) + 1} - size(names))")
+    schema = ", ".join(f"field_{position} string" for position in range(len(columns) + 1))
+    null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
+    return (
+        pieces.withColumn("names", header_names(digit_prefix))
+        .withColumns({"at": F.expr(f"array({positions})"), "padding": padding})
+        .withColumn("record", F.explode(split_records("body")))
+        .withColumn("parsed", F.from_csv(F.concat("record", "padding"), schema, _DIALECT))
+        .selectExpr("array(parsed.*) AS fields", "at", *keep)
+        .selectExpr(*[f"get(fields, at[{index}]) AS `{name}`" for index, name in enumerate(wanted)], *keep)
+        .selectExpr(*[f"IF(`{name}` IN ({null_words}), NULL, `{name}`) AS `{name}`" for name in wanted], *keep)
     )

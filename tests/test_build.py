@@ -108,6 +108,7 @@ def test_a_refresh_replaces_only_the_delivered_vintages(spark, tmp_path):
         return sorted(rows(stored.select("vintage", "measure_id")))
 
     assert load("nothing") == []
+    models.fct_quality(spark, str(tmp_path / "nothing"), out_dir)
     assert load(
         "first", infections=[measure("1", "OLD", "1", V3), measure("1", "WRONG", "1", V4)]
     ) == [(V3, "OLD"), (V4, "WRONG")]

@@ -53,7 +53,6 @@ def test_sql_sees_views_and_stored_marts(spark, home):
         ("analyse {0}/out/raw {0}/out/models {0}/findings", "safety_net_quality_gap"),
         (f"refresh-facts {{0}}/out/raw {{0}}/refreshed {V4}", V4),
         ("history {0}/out/raw {0}/history", V3),
-        ("reconcile {0}/out/raw {0}/dropped", "null_key"),
         ("query null_profile {0}/out/raw", "HOSPITAL_OVERALL_RATING"),
     ],
 )
@@ -67,6 +66,18 @@ def test_a_stream_reads_the_partitioned_raw_tables_of_a_load(spark, home):
     assert _stored(spark, home / "streamed/fct_quality.parquet", "score", "vintage") == [(0.5, V4)]
 
 
+def test_streams_chain_from_a_folder_of_files_to_an_exported_dimension(spark, home):
+    assert main(["stream", "files", f"{home}/snapshots", f"{home}/ingested"]) == 0
+    assert main(["stream", "providers", f"{home}/ingested", f"{home}/streamed"]) == 0
+    assert main(["export", "providers", f"{home}/streamed", f"{home}/dimension"]) == 0
+    assert _stored(spark, home / "dimension", "provider_ccn", "quality_tier") == [("000001", "High"), ("000002", "Low")]
+
+
+def test_reconcile_keeps_dropped_rows_as_they_were_loaded(spark, home):
+    assert main(["reconcile", f"{home}/out/raw", f"{home}/dropped"]) == 0
+    assert _stored(spark, home / "dropped/infections_dropped.parquet", "*") == [(None, "HAI", "1", V4, "null_key")]
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -2,12 +2,15 @@ import csv
 import datetime
 import hashlib
 import io
+import itertools
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, safe_names
+from tests.support import assert_same_rows, rows, safe_names
 from wardlens.functions import csv_text
 from wardlens.functions.arithmetic import div0, total_per_weight, weighted_mean
 from wardlens.functions.casts import snapshot_date, trim_text, try_date, try_double, try_long
@@ -89,6 +92,17 @@ def test_text_readers(spark, reader, ansi):
     assert dict(rows(texts.select("text", reader("text")))) == READINGS[reader]
 
 
+def test_every_short_text_of_number_characters_reads_as_its_grammar_says(spark):
+    texts = ["".join(characters) for size in range(1, 6) for characters in itertools.product("5.e+- ", repeat=size)]
+    expected = []
+    for text in texts:
+        number = float(text) if re.fullmatch(r" *[+-]?(5+\.?5*|\.5+)(e[+-]?5+)? *", text) else math.inf
+        whole = int(math.copysign(abs(number) + 0.5, number)) if abs(number) < 2**63 else None
+        expected.append((text, number if math.isfinite(number) else None, whole))
+    table = local_table(spark, zip(texts), "text string").repartition(1)
+    assert_same_rows(table.select("text", try_double("text"), try_long("text")), expected)
+
+
 @pytest.mark.parametrize("label", ["2023-02-30", "2023-1-6", "latest", " 2023-01-06"])
 def test_a_bad_snapshot_label_fails_the_job(spark, label):
     with pytest.raises(Exception, match="is not a yyyy-MM-dd date"):

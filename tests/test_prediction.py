@@ -73,6 +73,15 @@ def test_models_without_anything_to_learn_from(spark, tmp_path, empty_dir):
         assert rows(query(spark, empty_dir)) == []
 
 
+def test_without_any_measures_the_models_predict_the_training_mean(spark, tmp_path):
+    first = [provider(key, V1, stars) for key, stars in zip("1234", "2244", strict=True)]
+    raw_dir = write_raw(
+        tmp_path, hospital_general_info=[*first, provider("1", V2, "2"), provider("3", V2, "4"), provider("1", V3)]
+    )
+    assert_same_rows(learning.star_rating_model(spark, raw_dir), [("000001", None, 3.0)])
+    assert_same_rows(learning.provider_exit_model(spark, raw_dir), [("000001", False, 0.5), ("000003", True, 0.5)])
+
+
 def test_hidden_scores_are_estimated_better_than_by_the_mean(spark, small_dir):
     roster, measures, survey = _inputs(spark, small_dir)
     hidden = F.isnotnull("score") & (F.pmod(F.xxhash64(*CELL), 10) == 0)

@@ -60,7 +60,11 @@ def test_a_resumed_stream_equals_the_batch_model(spark, tmp_path, monkeypatch, q
     query(spark, raw_dir, out_dir)
 
     append_raw(raw_dir, **{name: tables[name][1::2] for name in sources})
-    if query is not streams.stream_fct_quality:
+    if query is streams.stream_fct_quality:
+        query(spark, raw_dir, out_dir)
+        for commit_record in (tmp_path / "out/progress/fct_quality/commits").glob("*1*"):
+            commit_record.unlink()
+    else:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             _crash_after(patch, UpsertTable, "upsert")
             query(spark, raw_dir, out_dir)

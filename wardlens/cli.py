@@ -4,6 +4,7 @@ import argparse
 import datetime
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlens import queries
 from wardlens.jobs import build, load
 from wardlens.jobs.end_to_end import run_end_to_end, write_findings
-from wardlens.jobs.history import update_history
+from wardlens.jobs.history import history_table, update_history
 from wardlens.jobs.profile import profile_deliveries
 from wardlens.jobs.reconcile import reconcile_staging
 from wardlens.jobs.refresh import refresh_facts
@@ -35,6 +36,13 @@ STREAMS = {
     "experience": aggregates.SURVEY_PIVOT.start,
 }
 
+UPSERTED_TABLES = {
+    "providers": providers.dimension_table,
+    "costs": aggregates.PROVIDER_COSTS.table,
+    "experience": aggregates.SURVEY_PIVOT.table,
+    "history": history_table,
+}
+
 _DELIVERY = "folder of CSV files, or a file table ending in .parquet"
 LOCATIONS = {
     "snapshots": f"{_DELIVERY}; one subfolder per vintage",
@@ -140,6 +148,11 @@ def stream(spark: SparkSession, name: str, source: str, out_dir: str, every: str
     STREAMS[name](spark, source, out_dir, Pace(every)).awaitTermination()
 
 
+def export(spark: SparkSession, name: str, kept_in: str, path: str) -> None:
+    """Write the current rows of a table that a stream or the history job keeps as one plain Parquet table."""
+    _show({name: write_table(UPSERTED_TABLES[name](spark, kept_in).read(), path)})
+
+
 def query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     """Run one ready-made query."""
     result = query_catalog()[name](spark, data_dir)
@@ -183,10 +196,15 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = command("stream", stream)
     streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("source", help="the file table for 'files'; otherwise the folder of the raw tables")
+    streaming.add_argument("source", help="the delivery for 'files'; otherwise the folder of the raw tables")
     streaming.add_argument("out_dir", help=LOCATIONS["out_dir"])
     streaming.add_argument("--every", help="interval between batches, such as '5 minutes'")
 
+    exporting = command("export", export)
+    exporting.add_argument("name", choices=UPSERTED_TABLES)
+    exporting.add_argument("kept_in", help="the out_dir of the stream or the history job")
+    exporting.add_argument("path", help="where to write the table")
+
     catalog = dict(sorted(query_catalog().items()))
     listing = "\n".join(f"  {name:30} {function.__doc__}" for name, function in catalog.items())
     querying = command(
@@ -204,4 +222,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
     arguments = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return arguments.pop("action")(build_session(), **arguments) or 0

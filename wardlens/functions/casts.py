@@ -7,7 +7,8 @@ numbers ("1d", "NaN"), and it spares a caught exception for each of the many "No
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+# Among texts of only these characters, Spark's casts accept exactly the decimal numbers.
+NUMBER_CHARACTERS = r"^[0-9.eE+\- ]+\z"
 WHOLE_NUMBER = r"^\d+\z"
 ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 MONTH_DAY_YEAR = r"^\d\d?/\d\d?/\d{4}\z"
@@ -31,7 +32,7 @@ def try_double(column: Column | str) -> Column:
     """Decimal text with optional sign, fraction and exponent as a double; null if it overflows."""
     text = _as_column(column)
     value = text.try_cast("double")
-    return F.when(_is_no_word(text) & text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    return F.when(_is_no_word(text) & text.rlike(NUMBER_CHARACTERS) & (F.abs(value) < float("inf")), value)
 
 
 def try_long(column: Column | str) -> Column:
@@ -40,7 +41,7 @@ def try_long(column: Column | str) -> Column:
     # Rounding "1e-999999999" as a decimal would first write out all of its digits.
     vanishing = F.abs(text.try_cast("double")) < 0.1
     rounded = F.when(vanishing, 0).otherwise(text.try_cast("decimal(38,0)").try_cast("bigint"))
-    value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")).when(text.rlike(NUMBER), rounded)
+    value = F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")).when(text.rlike(NUMBER_CHARACTERS), rounded)
     return F.when(_is_no_word(text), value)
 
 

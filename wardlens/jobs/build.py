@@ -1,5 +1,6 @@
 """Publishing the models, as session views and stored tables, and checking them."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from wardlens.plans.warehouse import MODELS, Warehouse
 from wardlens.runtime import local_table, run_together
 from wardlens.sources.storage import read_table, table_path, write_table
 
+log = logging.getLogger(__name__)
+
 SKIPPED = "skipped"
 REPORT_TABLE = "check_report"
 VIOLATIONS_TABLE = "check_violations"
@@ -101,6 +104,10 @@ class CheckRun:
 
 
 def _record(spark: SparkSession, results: Sequence[CheckResult], out_dir: str) -> CheckRun:
+    for check, _, failures in results:
+        if failures:
+            level = logging.ERROR if check.severity == ERROR else logging.WARNING
+            log.log(level, "%s on %s (%s) failed %d times", check.check_type, check.model, check.column_name, failures)
     report = quality_report(spark, results).coalesce(1)
     return CheckRun(results, write_table(report, table_path(out_dir, REPORT_TABLE)))
 

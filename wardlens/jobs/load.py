@@ -3,17 +3,20 @@
 All files are checked before anything is written, and nothing is trimmed, typed or deduplicated.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.runtime import concurrently, local_table, run_together
 from wardlens.sources.deliveries import open_delivery
-from wardlens.sources.raw import CHARGES, RAW_TABLES, SNAPSHOT_TABLES
+from wardlens.sources.raw import CHARGES, RAW_TABLES, SNAPSHOT_TABLES, RawTable
 from wardlens.sources.stacking import stack_files, validated_columns
 from wardlens.sources.storage import table_path, write_table
 
+log = logging.getLogger(__name__)
+
 # Put before snapshot column names that would start with a digit. Charge files get none.
 DIGIT_PREFIX = "C_"
 YEAR_IN_NAME = r"20\d\d"
@@ -60,21 +63,29 @@ def write_raw_tables(spark: SparkSession, tables: Mapping[str, DataFrame], raw_d
     return dict(zip(tables, run_together(spark, write, tables), strict=True))
 
 
+def _load(
+    spark: SparkSession, tables: Mapping[str, DataFrame], expected: Iterable[RawTable], raw_dir: str
+) -> dict[str, DataFrame]:
+    if absent := [table.name for table in expected if table.name not in tables]:
+        log.warning("No files were delivered for %s", ", ".join(absent))
+    return write_raw_tables(spark, tables, raw_dir)
+
+
 def load_snapshots(spark: SparkSession, location: str, raw_dir: str) -> dict[str, DataFrame]:
     """Load a delivery of snapshot files. A kind without any file is skipped."""
-    return write_raw_tables(spark, stack_vintages(open_delivery(spark, location)), raw_dir)
+    return _load(spark, stack_vintages(open_delivery(spark, location)), SNAPSHOT_TABLES, raw_dir)
 
 
 def load_charges(spark: SparkSession, location: str, raw_dir: str) -> dict[str, DataFrame]:
     """Load a delivery of yearly charge files."""
-    return write_raw_tables(spark, stack_release_years(open_delivery(spark, location)), raw_dir)
+    return _load(spark, stack_release_years(open_delivery(spark, location)), [CHARGES], raw_dir)
 
 
 def load_raw_tables(snapshots: DataFrame, charges: DataFrame, raw_dir: str) -> dict[str, DataFrame]:
     """Load two opened deliveries. A fault in either leaves all stored tables as they were."""
     spark = snapshots.sparkSession
     vintages, years = concurrently(spark, lambda: stack_vintages(snapshots), lambda: stack_release_years(charges))
-    return write_raw_tables(spark, vintages | years, raw_dir)
+    return _load(spark, vintages | years, RAW_TABLES.values(), raw_dir)
 
 
 def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,21 @@
 """Profiling deliveries before they are loaded."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.analyses import audits, files
 from wardlens.jobs.load import release_year
 from wardlens.operators.snapshots import latest_snapshot, list_labels
-from wardlens.runtime import local_table, pin, run_together
+from wardlens.runtime import concurrently, local_table, pin, run_together
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.storage import exists, table_path, write_table, write_tables
 
-SIDE_OUTPUTS = ("roster_churn", "roster_stability", "join_coverage")
+log = logging.getLogger(__name__)
+
+FILE_PROFILE = "file_profile"
+CHURN, STABILITY, COVERAGE = SIDE_OUTPUTS = ("roster_churn", "roster_stability", "join_coverage")
 
 
 def profile_deliveries(spark: SparkSession, snapshots: str, charges: str | None, out_dir: str) -> dict[str, DataFrame]:
@@ -20,27 +25,43 @@ def profile_deliveries(spark: SparkSession, snapshots: str, charges: str | None,
     and charge files. A side output that is skipped keeps no rows from an earlier run.
     """
     pieces = open_delivery(spark, snapshots).where(F.isnotnull("vintage"))
-    key_sets = [_key_set(pieces.where(files.is_roster()), "vintage")]
-    if charges is not None and exists(spark, charges):
-        dated = open_delivery(spark, charges).withColumn("release_year", release_year())
-        key_sets.append(_key_set(latest_snapshot(dated, "release_year"), "release_year"))
-    roster, *billing = run_together(spark, pin, key_sets)
-
-    outputs = {"file_profile": files.profile_files(pieces)}
-    vintages = list_labels(roster, "vintage")
-    if len(vintages) > 1:
-        outputs["roster_churn"] = audits.roster_churn(roster)
-        outputs["roster_stability"] = audits.roster_stability(roster)
-    if vintages and billing and not billing[0].isEmpty():
-        outputs["join_coverage"] = audits.join_coverage(billing[0], roster)
+    charge_pieces = open_delivery(spark, charges) if charges is not None and exists(spark, charges) else None
+    profile, side_outputs = concurrently(
+        spark,
+        lambda: write_table(files.profile_files(pieces), table_path(out_dir, FILE_PROFILE)),
+        lambda: write_tables(spark, _compare_keys(pieces.where(files.is_roster()), charge_pieces), out_dir),
+    )
 
-    for path in (table_path(out_dir, name) for name in SIDE_OUTPUTS if name not in outputs):
-        if exists(spark, f"{path}/_SUCCESS"):
-            write_table(local_table(spark, [], spark.read.parquet(path).schema), path)
-    return write_tables(spark, outputs, out_dir)
+    for name in SIDE_OUTPUTS:
+        if name not in side_outputs:
+            log.info("Skipped %s, whose input is missing", name)
+            _empty_if_present(spark, table_path(out_dir, name))
+    if COVERAGE in side_outputs and (coverage := side_outputs[COVERAGE].first()).low_match_warning:
+        log.warning("Only %.1f%% of the billing providers are on the roster; check their keys", coverage.match_pct)
+    return {FILE_PROFILE: profile, **side_outputs}
+
+
+def _compare_keys(rosters: DataFrame, charges: DataFrame | None) -> dict[str, DataFrame]:
+    key_sets = [_key_set(rosters, "vintage")]
+    if charges is not None:
+        newest = latest_snapshot(charges.withColumn("release_year", release_year()), "release_year")
+        key_sets.append(_key_set(newest, "release_year"))
+    roster_keys, *charge_keys = run_together(rosters.sparkSession, pin, key_sets)
+
+    outputs, vintages = {}, list_labels(roster_keys, "vintage")
+    if len(vintages) > 1:
+        outputs |= {CHURN: audits.roster_churn(roster_keys), STABILITY: audits.roster_stability(roster_keys)}
+    if vintages and charge_keys and not charge_keys[0].isEmpty():
+        outputs[COVERAGE] = audits.join_coverage(charge_keys[0], roster_keys)
+    return outputs
 
 
 def _key_set(pieces: DataFrame, label: str) -> DataFrame:
     """The distinct keys per label. A null key stands for each keyed file, so that empty snapshots count."""
     labels = pieces.where(files.key_header().isNotNull()).select(label)
     return files.file_keys(pieces, label).unionByName(labels, allowMissingColumns=True).distinct()
+
+
+def _empty_if_present(spark: SparkSession, path: str) -> None:
+    if exists(spark, f"{path}/_SUCCESS"):
+        write_table(local_table(spark, [], spark.read.parquet(path).schema), path)

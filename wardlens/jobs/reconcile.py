@@ -22,6 +22,7 @@ def with_drop_reason(raw: DataFrame, table: RawTable) -> DataFrame:
     if table == CHARGES:
         reason = reason.when(~is_positive_count("tot_dschrgs"), bad_discharges)
     if table == FOOTNOTES:
+        # The lookup has a few dozen rows per vintage however many providers there are, so a window is safe.
         copies = Window.partitionBy(table.label, *map(trim_text, table.columns)).orderBy(*table.columns)
         reason = reason.when(F.row_number().over(copies) > 1, merged_repeats)
     stored = {name.lower() for name in raw.columns}

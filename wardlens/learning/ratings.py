@@ -49,13 +49,17 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
 
 
 def _inputs(cells: DataFrame, signals: list[int]) -> DataFrame:
-    """Per provider and vintage, an array of its standard scores on `signals`, then its domain means."""
+    """Per provider and vintage, an array of its standard scores on `signals`, then its domain means.
+
+    Cells are already one per measure, so combining them before the shuffle would save nothing.
+    """
     slot = F.array_position(F.lit(signals).cast("array<bigint>"), F.col("signal"))
     # Sorting makes the choice repeatable where two spellings of an id fill one slot.
     own = f"transform(array_repeat(0, {len(signals)}), (_, i) -> get(zs, int(array_position(slots, i + 1)) - 1))"
     return (
-        cells.where("z IS NOT NULL")
-        .withColumn("slot", slot)
+        cells.where("value IS NOT NULL")
+        .select(*PROVIDER_VINTAGE, "measure_domain", "z", slot.alias("slot"))
+        .repartition(*PROVIDER_VINTAGE)
         .groupBy(PROVIDER_VINTAGE)
         .agg(
             F.expr("sort_array(collect_list(IF(slot > 0, struct(slot, z), NULL))) AS scored"),

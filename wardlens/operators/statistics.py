@@ -78,10 +78,10 @@ def least_squares(
 
     # Gauss-Jordan elimination on the covariance matrix, one projection per pivot. It leaves the coefficients
     # and the residual variance in the target's column. A null pivot turns all of them null.
-    indexes = range(len(names))
+    indexes, enough_rows = range(len(names)), f"observations > {0 if ridge else last}"
     matrix = moments.selectExpr("*", *[initial(i, j) for i in indexes for j in indexes])
     for k in range(last):
-        pivot = f"IF(cell_{k}_{k} > {COLLINEAR_SHARE} * cov_{k}_{k}, cell_{k}_{k}, NULL)"
+        pivot = f"IF({enough_rows} AND cell_{k}_{k} > {COLLINEAR_SHARE} * cov_{k}_{k}, cell_{k}_{k}, NULL)"
         matrix = matrix.withColumns(
             {
                 f"cell_{i}_{j}": F.expr(

@@ -32,25 +32,27 @@ FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
 # The size in bytes up to which one task holds a whole file, unless the session sets another.
 WHOLE_FILE_BYTES = 64 << 20
 
-_CSV_TREE = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+CSV_TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+
+def is_file_table(location: str) -> bool:
+    """Whether a delivery is a table of files and not a folder tree."""
+    return location.rstrip("/").endswith(".parquet")
 
 
 def open_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """The pieces of every CSV file in a folder tree or, if `location` ends in '.parquet', in a file table."""
-    if location.rstrip("/").endswith(".parquet"):
+    """The pieces of every CSV file in a folder tree or a file table."""
+    if is_file_table(location):
         return file_pieces(spread(read_file_table(spark, location), "file_id"))
 
     whole_file_bytes = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    labels = _path_labels(qualified(spark, location))
-    listing = spark.read.format("binaryFile").options(**_CSV_TREE).load(location)
-    files = listing.selectExpr(
-        "_metadata.file_path AS url", "modificationTime AS arrived_at", "length", "content AS file_bytes"
-    )
-    ordinary = files.where(F.col("length") <= whole_file_bytes).unionByName(_empty_files(listing))
-    pieces = file_pieces(ordinary.withColumns(labels))
+    listing = spark.read.format("binaryFile").options(**CSV_TREE_OPTIONS).load(location)
+    files, labels = tree_files(listing, location), _path_labels(spark, location)
+    ordinary = files.where(F.col("length") <= whole_file_bytes)
+    pieces = file_pieces(ordinary.unionByName(_empty_files(listing).withColumns(labels)))
     if files.where(F.col("length") > whole_file_bytes).isEmpty():
         return pieces
-    lines = spark.read.options(**_CSV_TREE).text(location, lineSep="\n")
+    lines = spark.read.options(**CSV_TREE_OPTIONS).text(location, lineSep="\n")
     large = cut_into_pieces(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
     return pieces.unionByName(_stored_once(large.withColumns(labels).drop("url")))
 
@@ -66,6 +68,14 @@ def csv_files(file_table: DataFrame) -> DataFrame:
     return file_table.where("endswith(file_name, '.csv')").withColumn("file_path", path)
 
 
+def tree_files(binary_scan: DataFrame, root: str) -> DataFrame:
+    """A `binaryFile` scan of a folder tree in the shape of a file table."""
+    files = binary_scan.selectExpr(
+        "_metadata.file_path AS url", "modificationTime AS arrived_at", "length", "content AS file_bytes"
+    )
+    return files.withColumns(_path_labels(binary_scan.sparkSession, root))
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Add each file's `encoding` and its decoded `text`."""
     content = F.col("file_bytes")
@@ -84,9 +94,9 @@ def file_pieces(files: DataFrame) -> DataFrame:
     )
 
 
-def _path_labels(root: str) -> dict[str, Column]:
+def _path_labels(spark: SparkSession, root: str) -> dict[str, Column]:
     """What a file's `url` below `root` says about it. Filters on these columns skip files unread."""
-    depth = len(re.findall("[^/]+", root))
+    depth = len(re.findall("[^/]+", qualified(spark, root)))
     relative = F.regexp_replace("url", rf"^([^/]+/+){{{depth}}}", "")
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     return {

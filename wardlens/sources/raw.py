@@ -8,33 +8,46 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wardlens.runtime import local_table, run_together
 from wardlens.sources.storage import read_table, table_path
 
+# The name under which each snapshot table is published.
+FILE_NAMES = {
+    "hospital_general_info": "Hospital_General_Information.csv",
+    "complications_deaths": "Complications_and_Deaths-Hospital.csv",
+    "unplanned_visits": "Unplanned_Hospital_Visits-Hospital.csv",
+    "infections": "Healthcare_Associated_Infections-Hospital.csv",
+    "spending_per_patient": "Medicare_Hospital_Spending_Per_Patient-Hospital.csv",
+    "hcahps": "HCAHPS-Hospital.csv",
+    "footnote_crosswalk": "Footnote_Crosswalk.csv",
+}
+
 
 @dataclass(frozen=True)
 class RawTable:
     """A raw table and the columns that models read from it. The stored table may have more, or lack some."""
 
     name: str
-    file_name: str | None
     columns: tuple[str, ...]
     key: str = "facility_id"
     measure: str | None = None
     label: str = "vintage"
 
+    @property
+    def file_name(self) -> str:
+        return FILE_NAMES[self.name]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, StringType()) for name in (*self.columns, self.label)])
 
 
-def _measure_table(name: str, file_name: str, *extras: str) -> RawTable:
+def _measure_table(name: str, *extras: str) -> RawTable:
     columns = ("facility_id", "measure_id", "measure_name", "score", *extras, "footnote", "start_date", "end_date")
-    return RawTable(name, file_name, columns, measure="measure_id")
+    return RawTable(name, columns, measure="measure_id")
 
 
 _RATE_COLUMNS = ("denominator", "lower_estimate", "higher_estimate", "compared_to_national")
 
 ROSTER = RawTable(
     "hospital_general_info",
-    "Hospital_General_Information.csv",
     (
         "facility_id",
         "facility_name",
@@ -53,15 +66,12 @@ ROSTER = RawTable(
         "hospital_overall_rating",
     ),
 )
-COMPLICATIONS = _measure_table("complications_deaths", "Complications_and_Deaths-Hospital.csv", *_RATE_COLUMNS)
-VISITS = _measure_table(
-    "unplanned_visits", "Unplanned_Hospital_Visits-Hospital.csv", *_RATE_COLUMNS, "number_of_patients_returned"
-)
-INFECTIONS = _measure_table("infections", "Healthcare_Associated_Infections-Hospital.csv", "compared_to_national")
-SPENDING = _measure_table("spending_per_patient", "Medicare_Hospital_Spending_Per_Patient-Hospital.csv")
+COMPLICATIONS = _measure_table("complications_deaths", *_RATE_COLUMNS)
+VISITS = _measure_table("unplanned_visits", *_RATE_COLUMNS, "number_of_patients_returned")
+INFECTIONS = _measure_table("infections", "compared_to_national")
+SPENDING = _measure_table("spending_per_patient")
 SURVEY = RawTable(
     "hcahps",
-    "HCAHPS-Hospital.csv",
     (
         "facility_id",
         "hcahps_measure_id",
@@ -81,10 +91,9 @@ SURVEY = RawTable(
     ),
     measure="hcahps_measure_id",
 )
-FOOTNOTES = RawTable("footnote_crosswalk", "Footnote_Crosswalk.csv", ("footnote", "footnote_text"), key="footnote")
+FOOTNOTES = RawTable("footnote_crosswalk", ("footnote", "footnote_text"), key="footnote")
 CHARGES = RawTable(
     "inpatient_charges",
-    None,
     (
         "rndrng_prvdr_ccn",
         "drg_cd",

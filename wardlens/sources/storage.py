@@ -1,5 +1,6 @@
 """Parquet tables in a folder, on any file system that Spark can reach. Table `t` lies at `<folder>/t.parquet`."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from wardlens.runtime import local_table, run_together
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,6 +71,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     if partition_by and not any("=" in name for name in list_names(spark, path)):
         # A partitioned write of no rows leaves no file that would keep the columns.
         local_table(spark, [], df.schema).write.parquet(path, "append")
+    log.info("Wrote %s", path)
     return read_table(spark, path, df.schema)
 
 

@@ -1,5 +1,6 @@
 """Streams that keep raw tables and models up to date as files and rows arrive.
 
 No row is ever too late, so there are no watermarks. Each stream keeps its progress under its output folder
-and resumes from there after a stop, without losing or doubling rows.
+and resumes from there after a stop, without losing or doubling rows. Sources must only grow: a table that
+a batch load overwrites would be taken in again as new files.
 """

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardlens.sources.raw import RawTable
@@ -25,15 +25,18 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would ignore those written over a week before the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=pace.bytes_per_batch, maxFileAge="36500d")
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The rows of a Parquet table, as a stream of the files that are added to it."""
     if is_file(spark, path):
         # The file source accepts folders and patterns, but not the path of a single file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", pace.bytes_per_batch)
-    # By default the source ignores files that were written over a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(path).selectExpr(*schema.names)
+    return file_reader(spark, pace).schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_raw_stream(spark: SparkSession, raw_dir: str, table: RawTable, pace: Pace) -> DataFrame:

@@ -12,20 +12,38 @@ from pyspark.sql.types import StructType
 from wardlens.jobs.load import snapshot_kinds, stack_vintages
 from wardlens.operators.conform import union_drifting
 from wardlens.runtime import local_table, run_together
-from wardlens.sources.deliveries import FILE_TABLE_SCHEMA, csv_files, file_pieces
+from wardlens.sources.deliveries import (
+    CSV_TREE_OPTIONS,
+    FILE_TABLE_SCHEMA,
+    csv_files,
+    file_pieces,
+    is_file_table,
+    tree_files,
+)
 from wardlens.sources.raw import SNAPSHOT_TABLES
 from wardlens.sources.storage import exists, read_table, table_path, write_table
-from wardlens.streaming.base import CATCH_UP, Pace, read_stream, start
+from wardlens.streaming.base import CATCH_UP, Pace, file_reader, read_stream, start
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LEDGER = "ingested_files"
 LEDGER_SCHEMA = "file_id bigint, table_name string, vintage string"
 
 
-def start_snapshot_ingest(spark: SparkSession, file_table: str, raw_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Stream the rows of a file table into the raw tables. Columns that only later files bring are kept."""
+def _arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
+    if is_file_table(location):
+        return csv_files(read_stream(spark, location, FILE_TABLE_SCHEMA, pace))
+    reader = file_reader(spark, pace).format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**CSV_TREE_OPTIONS)
+    return tree_files(reader.load(location), location)
+
+
+def start_snapshot_ingest(spark: SparkSession, location: str, raw_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Stream a growing delivery into the raw tables. Columns that only later files bring are kept.
+
+    A task holds one whole file at a time, so files of gigabytes are a case for the batch load.
+    """
 
     def append(files: DataFrame, batch_id: int) -> None:
-        pieces = file_pieces(csv_files(files)).withColumn("_file_id", F.col("file_id"))
+        pieces = file_pieces(files).withColumn("_file_id", F.col("file_id"))
         ledger = snapshot_kinds(pieces).select("file_id", "table_name", "vintage")
         tables = {**stack_vintages(pieces, keep=["_file_id"]), LEDGER: ledger}
 
@@ -36,7 +54,7 @@ def start_snapshot_ingest(spark: SparkSession, file_table: str, raw_dir: str, pa
 
         run_together(files.sparkSession, write, tables)
 
-    files = read_stream(spark, file_table, FILE_TABLE_SCHEMA, pace)
+    files = _arriving_files(spark, location, pace)
     return start(files.writeStream.foreachBatch(append), raw_dir, "snapshot_ingest", pace)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import V1, V2, V3, V4, assert_same_rows, charge, duck, measure, provider, rows, write_raw
 from wardlens.learning.exits import predict_exits
 from wardlens.learning.ratings import predict_star_ratings
-from wardlens.learning.suppressed import estimate_suppressed_scores
+from wardlens.learning.suppressed import RIDGE, estimate_suppressed_scores
 from wardlens.plans.warehouse import Warehouse
 from wardlens.queries import learning
 
@@ -101,6 +101,19 @@ def test_every_suppressed_cell_gets_one_estimate(spark, awkward_dir):
     assert_same_rows(learning.suppressed_score_estimates(spark, awkward_dir).select(CELL), duck(awkward_dir, cells))
 
 
+def test_an_estimate_and_its_bias_equal_the_ridge_solution(spark, tmp_path):
+    scores = [measure(str(key), "MORT_A", str(key), vintage) for key in range(1, 21) for vintage in (V3, V4)]
+    scores[-1] = measure("20", "MORT_A", "Not Available", V4, footnote="1")
+    (estimate,) = learning.suppressed_score_estimates(spark, write_raw(tmp_path, complications_deaths=scores)).collect()
+
+    earlier, later = ((values - values.mean()) / values.std() for values in (np.arange(1, 21), np.arange(1, 20)))
+    other_year, own = np.concatenate([later, earlier[:19]]) / 2, np.concatenate([earlier[:19], later])
+    centred = other_year - other_year.mean()
+    z = own.mean() + centred @ own / (centred @ centred + RIDGE) * (earlier[19] / 2 - other_year.mean())
+    assert (estimate.reported_mean, estimate.estimated_score) == pytest.approx((10, 10 + z * np.arange(1, 20).std()))
+    assert estimate.suppression_bias == pytest.approx(10 - (19 * 10 + estimate.estimated_score) / 20)
+
+
 def test_filling_in_estimates_adds_the_hospitals_without_reported_scores(spark, tmp_path):
     raw_dir = write_raw(
         tmp_path,

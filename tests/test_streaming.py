@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the order of arrival, also when a batch is written and then repeated."""
 
+import functools
 import random
 
 import pytest
@@ -15,6 +16,7 @@ from tests.support import (
     append_files,
     append_raw,
     assert_same_rows,
+    charge,
     duck,
     parse_csv,
     provider,
@@ -24,7 +26,8 @@ from tests.support import (
 from wardlens.queries import streams
 from wardlens.sources.raw import MEASURE_TABLES, ROSTER, read_raw, read_raw_as_stored
 from wardlens.sources.upserts import UpsertTable
-from wardlens.streaming import ingest
+from wardlens.streaming import aggregates, ingest
+from wardlens.streaming.base import Pace
 
 
 def _crash_after(patch, owner, name):
@@ -71,6 +74,19 @@ def test_a_resumed_stream_equals_the_batch_model(spark, tmp_path, monkeypatch, q
     assert_same_rows(query(spark, raw_dir, out_dir), duck(raw_dir, f"SELECT * FROM {query.__name__}"))
 
 
+def test_a_backlog_is_committed_in_steps_and_compacted(spark, tmp_path, monkeypatch):
+    raw_dir, out_dir = write_raw(tmp_path / "raw"), str(tmp_path / "out")
+    for amount in (100, 200, 400):
+        append_raw(raw_dir, inpatient_charges=[charge("1", 10, amount), charge(str(amount), 1, amount, year="soon")])
+    monkeypatch.setattr(aggregates, "UpsertTable", functools.partial(UpsertTable, compact_every=2))
+
+    aggregates.PROVIDER_COSTS.start(spark, raw_dir, out_dir, Pace(bytes_per_batch=1)).awaitTermination()
+
+    table = aggregates.PROVIDER_COSTS.table(spark, out_dir)
+    assert len(table.commit_times()) == 4
+    assert_same_rows(table.read(), duck(raw_dir, "SELECT * FROM int_provider_costs"))
+
+
 def test_the_dimension_is_current_after_every_batch(spark, tmp_path):
     raw_dir = write_raw(tmp_path / "raw")
     arrivals = [

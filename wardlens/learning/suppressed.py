@@ -23,6 +23,8 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
     provider's other years, other measures, patient survey and star rating. With no such evidence, the estimate
     is about the `reported_mean`. Estimates stay within the reported range, and are null where nobody reported
     the measure in that vintage. The error is that of reported scores, so it understates that of small hospitals.
+
+    `suppression_bias` is how far the measure's reported mean lies above its mean with all estimates filled in.
     """
     scores = standard_scores(measures, survey)
     cells = pin(_with_evidence(scores.cells, roster))
@@ -34,16 +36,24 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
 
     z = "coalesce(intercept + " + " + ".join(f"{name}_coef * {name}" for name in EVIDENCE) + ", 0)"
     suppressed = lookup_join(cells.where("is_suppressed"), scores.norms, SIGNAL_VINTAGE)
-    return lookup_join(suppressed, measured(fits), regime, "left").selectExpr(
+    estimates = lookup_join(suppressed, measured(fits), regime, "left").withColumn(
+        "estimated_score",
+        F.expr(f"greatest(reported_min, least(reported_max, reported_mean + reported_deviation * {z}))"),
+    )
+    bias = estimates.groupBy(SIGNAL_VINTAGE).agg(
+        F.expr("sum(reported_mean - estimated_score) / (max(reported_count) + count(*)) AS suppression_bias")
+    )
+    return lookup_join(estimates, measured(bias), SIGNAL_VINTAGE).selectExpr(
         "provider_ccn",
         "measure_domain",
         "measure_id",
         "vintage",
-        f"greatest(reported_min, least(reported_max, reported_mean + reported_deviation * {z})) AS estimated_score",
+        "estimated_score",
         "reported_deviation * sqrt(coalesce(residual_variance, 1)) AS standard_error",
-        "reported_mean",
         "other_years_scored",
         "other_measures_scored",
+        "reported_mean",
+        "suppression_bias",
     )
 
 

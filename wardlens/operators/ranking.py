@@ -39,6 +39,7 @@ def number_rows(df: DataFrame, order: Sequence[str], group: Sequence[str] = ())
         )
     )
 
+    # One row per range is collected. Row ids are consecutive in a range, so one shift turns them into positions.
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_row"), F.count("*")).collect())
     shifts, total = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
     for index, first_row, size in sizes:

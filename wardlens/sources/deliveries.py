@@ -30,7 +30,7 @@ FILE_TABLE_SCHEMA = (
 FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
 
 # The size in bytes up to which one task holds a whole file, unless the session sets another.
-WHOLE_FILE_BYTES = 64 << 20
+WHOLE_FILE_BYTES = 32 << 20
 
 CSV_TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 

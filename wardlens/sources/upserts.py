@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
-from wardlens.runtime import local_table
+from wardlens.runtime import local_table, pin
 from wardlens.sources.storage import exists, list_names, modified_at, read_table
 
 FULL, CHANGES = "full", "changes"
@@ -46,7 +46,9 @@ class UpsertTable:
         if 0 < len(chain) < self.compact_every and not exists(self.spark, self._folder(version, FULL)):
             self._write(changes, version, CHANGES)
         else:
-            self.replace(self._merge([*[self._load(*folder) for folder in chain], changes]), version)
+            # The merge reads the changes twice, which a stream's stateful batch must be spared.
+            layers = [*[self._load(*folder) for folder in chain], pin(changes) if chain else changes]
+            self.replace(self._merge(layers), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Replace all stored rows."""

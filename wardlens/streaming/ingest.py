@@ -39,7 +39,8 @@ def _arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame
 def start_snapshot_ingest(spark: SparkSession, location: str, raw_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Stream a growing delivery into the raw tables. Columns that only later files bring are kept.
 
-    A task holds one whole file at a time, so files of gigabytes are a case for the batch load.
+    A task holds one whole file at a time, so files of gigabytes are a case for the batch load. A
+    malformed file stops the stream before its batch writes anything; correct the file and start again.
     """
 
     def append(files: DataFrame, batch_id: int) -> None:

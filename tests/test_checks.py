@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import rows
 from wardlens.operators import checks
+from wardlens.queries.checks import check_not_null
 from wardlens.runtime import local_table
 
 EXPECTED_FAILURES = {
@@ -37,6 +38,12 @@ def test_each_type_of_check_catches_its_defect(tables, results):
     assert {check: check.violations(tables).count() for check in EXPECTED_FAILURES} == EXPECTED_FAILURES
 
 
+def test_the_rows_behind_each_not_null_check_can_be_queried(spark, empty_dir):
+    session = spark.newSession()
+    views = {f"null_{model}_{column}" for model, column, *_ in rows(check_not_null(session, empty_dir))}
+    assert len(views) == 18 and all(map(session.catalog.tableExists, views))
+
+
 def test_only_errors_fail_the_verdict(results):
     assert [checks.verdict(results[start:]) for start in (0, -2, -1)] == ["error", "warn", "pass"]
     assert checks.verdict([]) == "pass"

@@ -44,6 +44,12 @@ def test_sql_sees_views_and_stored_marts(spark, home):
     assert _stored(spark, home / "answer", "*") == [("High", 0.5)]
 
 
+def test_saving_never_overwrites_an_existing_path(home):
+    with pytest.raises(Exception, match="already exists"):
+        main(["query", "stg_provider", f"{home}/out/raw", "--save", f"{home}/charges"])
+    assert (home / "charges/ip_2024.csv").exists()
+
+
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [

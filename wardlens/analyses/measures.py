@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import weighted_mean
-from wardlens.functions.casts import trim_text
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import cumulative_weights
 from wardlens.operators.sketches import heavy_hitters
@@ -124,7 +123,7 @@ def measure_drift(survey: DataFrame) -> DataFrame:
 def suppression_by_reason(measures: DataFrame, footnotes: DataFrame) -> DataFrame:
     """Suppressed scores per vintage, domain and footnote reason. A cell such as '1, 22' counts under both."""
     domain = ["vintage", "measure_domain"]
-    reasons = F.array_distinct(F.transform(F.split("footnote_code", ","), trim_text))
+    reasons = F.array_distinct(F.split("footnote_code", " *, *"))
     counts = (
         measures.where("is_suppressed")
         .select(*domain, "provider_ccn", F.explode(reasons).alias("reason_code"))

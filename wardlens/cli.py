@@ -21,7 +21,7 @@ from wardlens.jobs.refresh import refresh_facts
 from wardlens.plans.warehouse import Warehouse
 from wardlens.session import build_session
 from wardlens.sources.raw import read_all_as_stored, read_raw
-from wardlens.sources.storage import write_table
+from wardlens.sources.storage import read_table
 from wardlens.streaming import aggregates, facts, ingest, providers
 from wardlens.streaming.base import Pace
 
@@ -72,6 +72,14 @@ def _show(tables: Mapping[str, DataFrame]) -> None:
         table.show(SHOWN_ROWS, truncate=48)
 
 
+def _saved(result: DataFrame, path: str | None) -> DataFrame:
+    """The result as written to `path`, if one is given. An existing path is refused, never overwritten."""
+    if path is None:
+        return result
+    result.write.parquet(path)
+    return read_table(result.sparkSession, path, result.schema)
+
+
 def _verdict(run: build.CheckRun) -> int:
     _show({"checks that did not pass": run.report.where("status != 'pass'")})
     return CHECKS_FAILED if run.failed else 0
@@ -150,20 +158,20 @@ def stream(spark: SparkSession, name: str, source: str, out_dir: str, every: str
 
 def export(spark: SparkSession, name: str, kept_in: str, path: str) -> None:
     """Write the current rows of a table that a stream or the history job keeps as one plain Parquet table."""
-    _show({name: write_table(UPSERTED_TABLES[name](spark, kept_in).read(), path)})
+    _show({name: _saved(UPSERTED_TABLES[name](spark, kept_in).read(), path)})
 
 
 def query(spark: SparkSession, name: str, data_dir: str, save: str | None) -> None:
     """Run one ready-made query."""
     result = query_catalog()[name](spark, data_dir)
-    _show({name: write_table(result, save) if save else result})
+    _show({name: _saved(result, save)})
 
 
 def sql(spark: SparkSession, raw_dir: str, models_dir: str, statement: str, save: str | None) -> None:
     """Run a Spark SQL statement on built models, which it can name directly."""
     build.attach(spark, raw_dir, models_dir)
     result = spark.sql(statement)
-    _show({"result": write_table(result, save) if save else result})
+    _show({"result": _saved(result, save)})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     exporting = command("export", export)
     exporting.add_argument("name", choices=UPSERTED_TABLES)
     exporting.add_argument("kept_in", help="the out_dir of the stream or the history job")
-    exporting.add_argument("path", help="where to write the table")
+    exporting.add_argument("path", help="new path to write the table to")
 
     catalog = dict(sorted(query_catalog().items()))
     listing = "\n".join(f"  {name:30} {function.__doc__}" for name, function in catalog.items())
@@ -215,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     ad_hoc = command("sql", sql, "raw_dir", "models_dir")
     ad_hoc.add_argument("statement")
     for arguments in (querying, ad_hoc):
-        arguments.add_argument("--save", help="path to write the whole result to, as Parquet")
+        arguments.add_argument("--save", help="new path to write the whole result to, as Parquet")
     return parser
 
 

@@ -20,7 +20,7 @@ from wardlens.operators.checks import (
 )
 from wardlens.plans.rules import CHECKS
 from wardlens.plans.warehouse import MODELS, Warehouse
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import local_table, run_each
 from wardlens.sources.storage import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -29,13 +29,15 @@ SKIPPED = "skipped"
 REPORT_TABLE = "check_report"
 VIOLATIONS_TABLE = "check_violations"
 
-# The models of one step do not depend on each other.
-BUILD_STEPS = (
-    [name for name, model in MODELS.items() if model.layer == "staging"],
-    [name for name, model in MODELS.items() if model.layer == "intermediate"],
-    ["dim_provider", "fct_quality"],
-    ["mart_cost_vs_quality"],
-)
+
+def build_steps() -> list[list[str]]:
+    """The models in their declared order, in steps of one layer whose models do not depend on each other."""
+    steps: list[list[str]] = []
+    for name, model in MODELS.items():
+        if not steps or any(other in model.inputs or MODELS[other].layer != model.layer for other in steps[-1]):
+            steps.append([])
+        steps[-1].append(name)
+    return steps
 
 
 def store_model(warehouse: Warehouse, name: str, out_dir: str) -> DataFrame:
@@ -46,16 +48,19 @@ def store_model(warehouse: Warehouse, name: str, out_dir: str) -> DataFrame:
 
 def publish(spark: SparkSession, warehouse: Warehouse, names: Sequence[str], out_dir: str) -> None:
     """Store the marts among independent models, and make each model queryable by its name."""
-    tables = [name for name in names if MODELS[name].materialization == "table"]
-    run_together(spark, lambda name: store_model(warehouse, name, out_dir), tables)
-    for name in names:
+
+    def publish_one(name: str) -> None:
+        if MODELS[name].materialization == "table":
+            store_model(warehouse, name, out_dir)
         warehouse[name].createOrReplaceTempView(name)
 
+    run_each(spark, publish_one, names)
+
 
 def build_models(spark: SparkSession, raw_dir: str, out_dir: str) -> Warehouse:
     """Build and publish all models from the raw tables. No check holds one back."""
     warehouse = Warehouse.open(spark, raw_dir)
-    for step in BUILD_STEPS:
+    for step in build_steps():
         publish(spark, warehouse, step, out_dir)
     return warehouse
 
@@ -84,7 +89,7 @@ def describe_models(spark: SparkSession) -> DataFrame:
 
     return local_table(
         spark,
-        run_together(spark, describe, MODELS),
+        run_each(spark, describe, MODELS).values(),
         """model string, layer string, materialization string,
            row_count bigint, column_count bigint, provider_count bigint""",
     )
@@ -144,7 +149,7 @@ def build_gated(spark: SparkSession, raw_dir: str, out_dir: str, checks: Sequenc
     def is_sound(name: str) -> bool:
         return name not in MODELS or (name in built and verdict(built[name]) != ERROR)
 
-    for step in BUILD_STEPS:
+    for step in build_steps():
         ready = [name for name in step if all(map(is_sound, MODELS[name].inputs))]
         publish(spark, warehouse, ready, out_dir)
         built.update({name: [] for name in ready})

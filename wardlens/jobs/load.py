@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.runtime import concurrently, local_table, run_together
+from wardlens.runtime import concurrently, local_table, run_each
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.raw import CHARGES, RAW_TABLES, SNAPSHOT_TABLES, RawTable
 from wardlens.sources.stacking import stack_files, validated_columns
@@ -39,12 +39,12 @@ def stack_vintages(pieces: DataFrame, keep: Sequence[str] = ()) -> dict[str, Dat
     """The rows of each raw table that has snapshot files, labelled `VINTAGE`, with the piece columns in `keep`."""
     known = snapshot_kinds(pieces).withColumnRenamed("vintage", "VINTAGE")
     columns = validated_columns(known, F.col("table_name"), DIGIT_PREFIX)
-    return {
-        name: stack_files(
-            known.where(F.col("file_name") == RAW_TABLES[name].file_name), names, ["VINTAGE", *keep], DIGIT_PREFIX
-        )
-        for name, names in columns.items()
-    }
+
+    def stack(table: str) -> DataFrame:
+        own_files = known.where(F.col("file_name") == RAW_TABLES[table].file_name)
+        return stack_files(own_files, columns[table], ["VINTAGE", *keep], DIGIT_PREFIX)
+
+    return run_each(pieces.sparkSession, stack, columns)
 
 
 def stack_release_years(pieces: DataFrame) -> dict[str, DataFrame]:
@@ -60,7 +60,7 @@ def write_raw_tables(spark: SparkSession, tables: Mapping[str, DataFrame], raw_d
     def write(name: str) -> DataFrame:
         return write_table(tables[name], table_path(raw_dir, name), [RAW_TABLES[name].label.upper()])
 
-    return dict(zip(tables, run_together(spark, write, tables), strict=True))
+    return run_each(spark, write, tables)
 
 
 def _load(
@@ -90,6 +90,7 @@ def load_raw_tables(snapshots: DataFrame, charges: DataFrame, raw_dir: str) -> d
 
 def audit_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows and columns of each loaded table, and the rows of all as 'TOTAL'."""
-    rows = run_together(spark, lambda name: (name, tables[name].count(), len(tables[name].columns)), tables)
-    total = ("TOTAL", sum(count for _, count, _ in rows), None)
+    counts = run_each(spark, lambda name: tables[name].count(), tables)
+    rows = [(name, count, len(tables[name].columns)) for name, count in counts.items()]
+    total = ("TOTAL", sum(counts.values()), None)
     return local_table(spark, [*rows, total], "table_name string, row_count bigint, column_count bigint")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.analyses import audits, files
 from wardlens.jobs.load import release_year
 from wardlens.operators.snapshots import latest_snapshot, list_labels
-from wardlens.runtime import concurrently, local_table, pin, run_together
+from wardlens.runtime import concurrently, local_table, pin
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.storage import exists, table_path, write_table, write_tables
 
@@ -42,11 +42,11 @@ def profile_deliveries(spark: SparkSession, snapshots: str, charges: str | None,
 
 
 def _compare_keys(rosters: DataFrame, charges: DataFrame | None) -> dict[str, DataFrame]:
-    key_sets = [_key_set(rosters, "vintage")]
+    scans = [lambda: _key_set(rosters, "vintage")]
     if charges is not None:
         newest = latest_snapshot(charges.withColumn("release_year", release_year()), "release_year")
-        key_sets.append(_key_set(newest, "release_year"))
-    roster_keys, *charge_keys = run_together(rosters.sparkSession, pin, key_sets)
+        scans.append(lambda: _key_set(newest, "release_year"))
+    roster_keys, *charge_keys = concurrently(rosters.sparkSession, *scans)
 
     outputs, vintages = {}, list_labels(roster_keys, "vintage")
     if len(vintages) > 1:
@@ -58,8 +58,8 @@ def _compare_keys(rosters: DataFrame, charges: DataFrame | None) -> dict[str, Da
 
 def _key_set(pieces: DataFrame, label: str) -> DataFrame:
     """The distinct keys per label. A null key stands for each keyed file, so that empty snapshots count."""
-    labels = pieces.where(files.key_header().isNotNull()).select(label)
-    return files.file_keys(pieces, label).unionByName(labels, allowMissingColumns=True).distinct()
+    labels = pieces.groupBy(label).agg(F.count(files.key_header()).alias("keyed")).where("keyed > 0").select(label)
+    return pin(files.file_keys(pieces, label).unionByName(labels, allowMissingColumns=True).distinct())
 
 
 def _empty_if_present(spark: SparkSession, path: str) -> None:

@@ -7,7 +7,7 @@ from wardlens.functions.casts import snapshot_date
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.snapshots import list_labels
 from wardlens.plans.warehouse import MODELS, Warehouse
-from wardlens.runtime import local_table
+from wardlens.runtime import concurrently, local_table
 from wardlens.sources.raw import MEASURE_TABLES
 from wardlens.sources.storage import read_table, replace_partitions, table_path, write_table
 
@@ -23,8 +23,10 @@ def refresh_facts(delivered: Warehouse, out_dir: str) -> DataFrame:
     facts = delivered[FACT_MODEL.name]
     spark, path = facts.sparkSession, table_path(out_dir, FACT_MODEL.name)
     (partition,) = FACT_MODEL.partition_by
-    replace_partitions(facts, path, [partition])
-    for date in _vintages_without_facts(delivered):
+    _, emptied = concurrently(
+        spark, lambda: replace_partitions(facts, path, [partition]), lambda: _vintages_without_facts(delivered)
+    )
+    for date in emptied:
         write_table(local_table(spark, [], facts.drop(partition).schema), f"{path}/{partition}={date}")
     return read_table(spark, path, facts.schema)
 

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -68,18 +69,16 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one independent Spark action per item side by side, and return their results in order."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run different independent Spark actions side by side, and return their results in order."""
-    return run_together(spark, lambda action: action(), actions)
+def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """Run one action for each item side by side, and return the results by item."""
+    return dict(zip(items, concurrently(spark, *[partial(action, item) for item in items]), strict=True))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

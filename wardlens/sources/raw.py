@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import local_table, run_each
 from wardlens.sources.storage import read_table, table_path
 
 # The name under which each snapshot table is published.
@@ -128,8 +128,7 @@ def read_raw_as_stored(spark: SparkSession, raw_dir: str, table: RawTable) -> Da
 
 def read_all_as_stored(spark: SparkSession, raw_dir: str) -> dict[RawTable, DataFrame]:
     """All raw tables as stored."""
-    frames = run_together(spark, lambda table: read_raw_as_stored(spark, raw_dir, table), RAW_TABLES.values())
-    return dict(zip(RAW_TABLES.values(), frames, strict=True))
+    return run_each(spark, lambda table: read_raw_as_stored(spark, raw_dir, table), RAW_TABLES.values())
 
 
 def declared_columns(loaded: DataFrame, table: RawTable) -> DataFrame:

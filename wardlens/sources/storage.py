@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import local_table, run_each
 
 log = logging.getLogger(__name__)
 
@@ -77,8 +77,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Create or overwrite independent tables side by side, and return them as stored."""
-    stored = run_together(spark, lambda name: write_table(tables[name], table_path(folder, name)), tables)
-    return dict(zip(tables, stored, strict=True))
+    return run_each(spark, lambda name: write_table(tables[name], table_path(folder, name)), tables)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

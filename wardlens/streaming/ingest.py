@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from wardlens.jobs.load import snapshot_kinds, stack_vintages
 from wardlens.operators.conform import union_drifting
-from wardlens.runtime import local_table, run_together
+from wardlens.runtime import local_table, run_each
 from wardlens.sources.deliveries import (
     CSV_TREE_OPTIONS,
     FILE_TABLE_SCHEMA,
@@ -53,7 +53,7 @@ def start_snapshot_ingest(spark: SparkSession, location: str, raw_dir: str, pace
             if not exists(spark, f"{path}/_SUCCESS"):
                 write_table(tables[name], path)
 
-        run_together(files.sparkSession, write, tables)
+        run_each(files.sparkSession, write, tables)
 
     files = _arriving_files(spark, location, pace)
     return start(files.writeStream.foreachBatch(append), raw_dir, "snapshot_ingest", pace)
@@ -78,7 +78,7 @@ def audit_ingested_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = ("row_count", "filled_count", "char_count")
     nothing = ledger.selectExpr("file_id", *[f"0 AS {name}" for name in counts])
     totals = (
-        union_drifting([nothing, *run_together(spark, measure, paths)])
+        union_drifting([nothing, *run_each(spark, measure, paths).values()])
         .groupBy("file_id")
         .agg(*[F.sum(name).alias(name) for name in counts])
     )

@@ -11,6 +11,7 @@ from wardlens.queries import files
 from wardlens.sources.deliveries import open_delivery
 from wardlens.sources.large_files import WHOLE_FILE_SETTING
 from wardlens.sources.raw import CHARGES, FOOTNOTES, ROSTER, SURVEY, read_raw
+from wardlens.sources.stacking import csv_scan
 
 
 def _declared(records, table):
@@ -91,6 +92,12 @@ def test_any_text_survives_a_load(spark, tmp_path):
     ]
 
 
+def test_files_of_any_kind_can_be_scanned_without_loading_them(spark, tmp_path):
+    pieces = open_delivery(spark, write_tree(tmp_path, {"a.csv": b"Beds,File Path\n007,x\n", "b/c.csv": b"Ward\nB\n"}))
+    assert_same_rows(csv_scan(pieces), [("007", None, "a.csv"), (None, "B", "b/c.csv")])
+    assert rows(csv_scan(pieces.where("file_name = 'absent.csv'"))) == []
+
+
 def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
     raw_dir, header = str(tmp_path / "raw"), b"Rndrng_Prvdr_CCN\n"
     load.load_charges(

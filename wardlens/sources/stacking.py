@@ -91,7 +91,7 @@ def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str],
     Values follow their header. Null words, and columns that a file lacks, are null. A column in `keep` takes
     the place of a file's own of that name.
     """
-    wanted = [name for name in columns if name not in keep]
+    wanted = [name for name in columns if name not in map(str.upper, keep)]
     positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in wanted)
     # Spark's parser is several times slower on a record that is narrower than the schema.
     padding = F.expr(f"repeat(',', {len(columns) + 1} - size(names))")
@@ -106,3 +106,9 @@ def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str],
         .selectExpr(*[f"get(fields, at[{index}]) AS `{name}`" for index, name in enumerate(wanted)], *keep)
         .selectExpr(*[f"IF(`{name}` IN ({null_words}), NULL, `{name}`) AS `{name}`" for name in wanted], *keep)
     )
+
+
+def csv_scan(pieces: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
+    """Any opened delivery as one all-text table, for files that belong to no raw table."""
+    columns = validated_columns(pieces, F.lit("all"))
+    return stack_files(pieces, columns["all"], keep) if columns else pieces.select(*keep)

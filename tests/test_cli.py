@@ -1,3 +1,5 @@
+"""The commands, on a delivery that is made up for the tests."""
+
 import pytest
 
 from tests.support import V3, V4, rows, write_tree

@@ -1,3 +1,5 @@
+"""Column expressions. The damaged texts here are made up for the tests."""
+
 import csv
 import datetime
 import hashlib

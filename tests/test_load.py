@@ -1,3 +1,5 @@
+"""Loading CSV files. The malformed and oddly encoded files here are made up for the tests."""
+
 import collections
 import csv
 import io
@@ -6,6 +8,7 @@ import random
 import pytest
 
 from tests.support import TABLE_OF_FILE, V1, V2, assert_same_rows, loaded_records, named_records, rows, write_tree
+from wardlens.analyses.files import profile_files
 from wardlens.jobs import load
 from wardlens.queries import files
 from wardlens.sources.deliveries import open_delivery
@@ -159,6 +162,7 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
         for record in named_records(content)
     ]
     assert_same_rows(stacked, expected)
+    assert_same_rows(profile_files(pieces).select("row_count", "column_count"), [(201, 3), (201, 3), (1, 2)])
 
 
 @pytest.mark.parametrize(

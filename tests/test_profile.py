@@ -1,3 +1,5 @@
+"""Profiling CSV files. The invalid byte sequences here are made up for the tests."""
+
 import collections
 import datetime
 

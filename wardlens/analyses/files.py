@@ -1,13 +1,12 @@
 """What delivered files look like before they are loaded: encodings, headers, keys and gaps."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.casts import try_date
 from wardlens.functions.csv_text import field_value, is_null_word
 from wardlens.functions.keys import normalize_key
+from wardlens.runtime import built_once
 from wardlens.sources.deliveries import decode_files
 from wardlens.sources.raw import SNAPSHOT_TABLES
 from wardlens.sources.stacking import header_fields, header_names, scan_records
@@ -29,7 +28,7 @@ def is_roster() -> Column:
     return F.col("file_name").contains(ROSTER_NAME_PART)
 
 
-@cache
+@built_once
 def key_header() -> Column:
     """The header of a file's key column; null if it has none."""
     return F.get(F.array_intersect(F.lit(list(KEY_HEADERS)), header_fields()), 0)
@@ -42,7 +41,7 @@ def _key_position() -> Column:
 def delivery_completeness(files: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per vintage and raw table: its files, how many came late, and whether it `is_missing` altogether.
 
-    A load skips a missing kind without complaint, and the mart then shows nulls for that domain.
+    A load silently skips a kind that one vintage lacks, and the mart then shows nulls for that domain.
     """
     delay = F.floor(F.unix_seconds("arrived_at") / 86_400) - F.unix_date(try_date("vintage"))
     delivered = files.groupBy("vintage", "file_name").agg(

@@ -7,7 +7,7 @@ from wardlens.functions.keys import KEY_WIDTH
 from wardlens.operators.graph import groups_by_shared_token
 from wardlens.operators.history import change_feed
 from wardlens.operators.joins import as_of_join
-from wardlens.operators.snapshots import greatest_row, latest_snapshot, timeline
+from wardlens.operators.snapshots import greatest_row, latest_label, latest_snapshot, timeline
 
 TRACKED_COLUMNS = (
     "provider_name",
@@ -43,7 +43,7 @@ def facts_with_provider_as_of(facts: DataFrame, roster: DataFrame) -> DataFrame:
 def unmatched_charge_providers(costs: DataFrame, roster: DataFrame) -> DataFrame:
     """The latest year's billing providers that the mart loses: 'exited' from the roster, or 'never_listed'."""
     last_seen = roster.groupBy("provider_ccn").agg(F.max("vintage").alias("last_seen_vintage"))
-    latest_vintage = roster.agg(F.max("vintage")).scalar()
+    latest_vintage = latest_label(roster, "vintage")
     return (
         latest_snapshot(costs, "release_year")
         .select("provider_ccn", "total_discharges", "total_submitted_charges")

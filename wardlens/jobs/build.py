@@ -113,6 +113,7 @@ def _record(spark: SparkSession, results: Sequence[CheckResult], out_dir: str) -
         if failures:
             level = logging.ERROR if check.severity == ERROR else logging.WARNING
             log.log(level, "%s on %s (%s) failed %d times", check.check_type, check.model, check.column_name, failures)
+    log.info("Verdict of %d checks: %s", len(results), verdict(results))
     report = quality_report(spark, results).coalesce(1)
     return CheckRun(results, write_table(report, table_path(out_dir, REPORT_TABLE)))
 

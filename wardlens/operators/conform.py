@@ -1,12 +1,13 @@
 """Bringing all-text tables of differing shapes into one typed shape."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.casts import trim_text, try_date, try_double, try_long
+from wardlens.runtime import built_once
 
 Reader = Callable[[str], Column]
 
@@ -18,9 +19,9 @@ READER_OF_TYPE: dict[str, Reader] = {
 }
 
 
-@cache
+@built_once
 def read_column(reader: Reader, source: str, name: str | None = None) -> Column:
-    """`reader` applied to a column. Building an expression takes many JVM calls, so each is built once."""
+    """`reader` applied to a column, which keeps its name unless it is given another."""
     return reader(source).alias(name or source)
 
 

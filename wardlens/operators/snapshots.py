@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 MAX_LABELS = 100_000
 
 
-def latest_snapshot(df: DataFrame, label: str) -> DataFrame:
-    """The rows of the greatest label in the whole table, not each key's own latest.
+def latest_label(df: DataFrame, label: str) -> Column:
+    """The table's greatest label as a scalar subquery, which Spark can use to prune partitions and row groups."""
+    return df.agg(F.max(label)).scalar()
 
-    The maximum is a scalar subquery, which Spark uses to prune partitions and row groups.
-    """
-    return df.where(F.col(label) == df.agg(F.max(label)).scalar())
+
+def latest_snapshot(df: DataFrame, label: str) -> DataFrame:
+    """The rows of the greatest label in the whole table, not each key's own latest."""
+    return df.where(F.col(label) == latest_label(df, label))
 
 
 def first_seen(df: DataFrame, key: str, date: str) -> DataFrame:
@@ -94,22 +96,22 @@ def latest_key_overlap(left: DataFrame, right: DataFrame, key: str, left_label:
     One row with both labels, `left_keys`, `right_keys`, `matched`, `match_pct` (of the left keys),
     `left_only` and `right_only`; none if either table is empty.
     """
-    sides = [
-        latest_snapshot(left, left_label).select(key, F.col(left_label).alias("left_label")),
-        latest_snapshot(right, right_label).select(key, F.col(right_label).alias("right_label")),
-    ]
-    labels = [F.max(name).alias(name) for name in ("left_label", "right_label")]
-    on_left, on_right = (F.expr(f"`{key}` IS NOT NULL AND {side}_label IS NOT NULL") for side in ("left", "right"))
+    left_keys = latest_snapshot(left, left_label).select(key, F.lit(True).alias("is_left"))
+    right_keys = latest_snapshot(right, right_label).select(key, F.lit(False).alias("is_left"))
     return (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
+        left_keys.union(right_keys)
+        .where(F.isnotnull(key))
         .groupBy(key)
-        .agg(*labels)
+        .agg(F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right"))
         .agg(
-            *labels,
-            F.count_if(on_left).alias("left_keys"),
-            F.count_if(on_right).alias("right_keys"),
-            F.count_if(on_left & on_right).alias("matched"),
+            F.count_if("on_left").alias("left_keys"),
+            F.count_if("on_right").alias("right_keys"),
+            F.expr("count_if(on_left AND on_right) AS matched"),
+        )
+        .select(
+            latest_label(left, left_label).alias("left_label"),
+            latest_label(right, right_label).alias("right_label"),
+            "*",
         )
         .dropna(subset=["left_label", "right_label"])
         .selectExpr(

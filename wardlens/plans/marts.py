@@ -141,8 +141,8 @@ def charge_cohorts(costs: DataFrame, providers: DataFrame, within: Sequence[str]
         "round(unweighted_avg_charge - weighted_avg_charge, 2) AS weighting_gap",
         "release_year",
     )
-    # A floating-point sum that a retried task adds up in another order could move a row to another range.
     order = ["weighted_avg_charge", *PROVIDER_ATTRIBUTES]
+    # Pinned, because a sum that a retried task adds up in another order could move its row to another range.
     return quantile_buckets(pin(billing), order, len(QUARTILES), "charge_quartile", within)
 
 

@@ -3,14 +3,14 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial, wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +81,17 @@ def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Colle
     return dict(zip(items, concurrently(spark, *[partial(action, item) for item in items]), strict=True))
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember a column expression for as long as its JVM context lives. Building one takes many JVM calls."""
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def column(*arguments: Hashable) -> Column:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return column
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few summary rows as a DataFrame. They travel as Arrow, which starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,13 +1,13 @@
 """Stacking CSV files whose headers differ into one all-text table, in one scan and without a shuffle."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.csv_text import NULL_WORDS, records_fit, split_fields, split_records, unquote
 from wardlens.functions.headers import column_names
+from wardlens.runtime import built_once
 
 MAX_COLUMNS = 10_000
 
@@ -23,13 +23,13 @@ def _fail(complaint: str) -> Column:
     return F.raise_error(F.format_string(complaint, "file_path"))
 
 
-@cache
+@built_once
 def header_fields() -> Column:
     """The unquoted fields of a piece's header; none for a file without a header."""
     return F.when(F.col("header") == "", F.array()).otherwise(F.transform(split_fields("header"), unquote))
 
 
-@cache
+@built_once
 def header_names(digit_prefix: str = "") -> Column:
     """The column names of a piece's header."""
     return column_names(header_fields(), digit_prefix)

@@ -50,7 +50,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

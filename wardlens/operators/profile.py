@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.quoting import identifier, literal
 from wardlens.operators.conform import READER_OF_TYPE, read_column
 
 
 def fill_counts(df: DataFrame, label: str) -> DataFrame:
     """Per `label` and `column_name`: the `row_count`, the `filled_count`, and the label's `least_filled`."""
-    counts = ", ".join(f"'{name}', count(`{name}`)" for name in df.columns if name != label)
+    counts = ", ".join(f"{literal(name)}, count({identifier(name)})" for name in df.columns if name != label)
     return (
         df.groupBy(F.col(label).alias("label"))
         .agg(F.count("*").alias("row_count"), F.expr(f"map({counts}) AS filled"))
@@ -26,8 +27,8 @@ def fill_counts(df: DataFrame, label: str) -> DataFrame:
 def text_volume(df: DataFrame, label: str) -> DataFrame:
     """Per label and `column_name`, the label included: `row_count`, `filled_count` and `char_count`."""
     volumes = ", ".join(
-        f"""named_struct('column_name', '{name}', 'row_count', count(*), 'filled_count', count(`{name}`),
-                         'char_count', coalesce(sum(length(`{name}`)), 0))"""
+        f"""struct({literal(name)} AS column_name, count(*) AS row_count, count({identifier(name)}) AS filled_count,
+                   coalesce(sum(length({identifier(name)})), 0) AS char_count)"""
         for name in df.columns
     )
     return df.groupBy(label).agg(F.expr(f"array({volumes}) AS volumes")).select(label, F.inline("volumes"))
@@ -99,7 +100,7 @@ def unreadable_values(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         F.when(read_column(READER_OF_TYPE[kind], name).isNull(), F.col(name)).alias(name)
         for name, kind in types.items()
     ]
-    cells = ", ".join(f"'{name}', `{name}`" for name in types)
+    cells = ", ".join(f"{literal(name)}, {identifier(name)}" for name in types)
     return (
         df.select(lost)
         .selectExpr(f"stack({len(types)}, {cells}) AS (column_name, raw_value)")

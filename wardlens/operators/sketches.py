@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.quoting import identifier, literal
 from wardlens.operators.snapshots import timeline
 
 # 2^14 registers or samples give a standard error of about 0.8%.
@@ -16,13 +17,14 @@ ALL_LABELS = "ALL"
 
 def distinct_sketches(df: DataFrame, label: str) -> DataFrame:
     """Per `label` and `column_name`, the exact `filled_count` and a HyperLogLog `sketch` of the values."""
-    # The sketch would skip empty strings, so it is given hashes.
-    sketches = ", ".join(
-        f"""named_struct('column_name', '{name}', 'filled_count', count(`{name}`),
-                         'sketch', hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {SKETCH_BITS}))"""
-        for name in df.columns
-        if name != label
-    )
+
+    def sketch_of(name: str) -> str:
+        value = identifier(name)
+        # The sketch would skip empty strings, so it is given hashes.
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        return f"struct({literal(name)} AS column_name, count({value}) AS filled_count, {sketch} AS sketch)"
+
+    sketches = ", ".join(sketch_of(name) for name in df.columns if name != label)
     return (
         df.groupBy(F.col(label).alias("label"))
         .agg(F.expr(f"array({sketches}) AS sketches"))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlens.functions.quoting import identifier
 from wardlens.runtime import local_table, run_each
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = spark.read.schema(schema).parquet(path)
     if stored.columns == schema.names:
         return stored
-    return stored.selectExpr(*[f"`{name}`" for name in schema.names])
+    return stored.selectExpr(*map(identifier, schema.names))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

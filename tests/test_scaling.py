@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import VINTAGES, final_plan, rows
 from wardlens.operators.joins import enrich_left
+from wardlens.operators.ranking import number_rows
 from wardlens.operators.snapshots import latest_snapshot
 from wardlens.queries import charges, files, findings, models
 from wardlens.runtime import local_table, pin, shared_folder
@@ -59,6 +60,16 @@ def test_plans_force_no_broadcast_and_need_no_python(split_spark, tiny_dir, quer
     assert not re.findall("Broadcast|Cartesian|Python|InArrow", final_plan(query(split_spark, tiny_dir)))
 
 
+def test_ranks_stay_right_when_all_shuffle_output_is_lost(split_spark):
+    scrambled = split_spark.range(20_011, numPartitions=4).selectExpr("id * 7919 % 20011 AS value")
+    numbered = number_rows(scrambled, ["value"])
+
+    environment = split_spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert numbered.where("position = value + 1").count() == 20_011
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     checkpointed = pin(spark.range(3))._jdf.queryExecution().analyzed().rdd()
     assert shared_folder(spark) in checkpointed.getCheckpointFile().get()

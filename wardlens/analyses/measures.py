@@ -60,9 +60,9 @@ def measure_lifecycle(measures: DataFrame, survey: DataFrame) -> DataFrame:
     columns = [*MEASURE, "measure_name", "provider_ccn", "vintage"]
     rows = measures.select(columns).union(survey.select(columns))
     # Three distinct counts in one aggregate would triple every row; two of them need only a tiny distinct set.
+    # It is pinned, or the optimizer would drop it as redundant.
     catalog = (
-        rows.drop("provider_ccn")
-        .distinct()
+        pin(rows.drop("provider_ccn").distinct())
         .groupBy(MEASURE)
         .agg(
             F.min("vintage").alias("first_vintage"),

@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-The package is pickled by value, so executors need NumPy, PyArrow, xxhash and tokenizers but no copy of it.
+The package is pickled by value, so executors need NumPy, PyArrow, xxhash and tokenizers but no copy of it. Models
+have a fixed greatest size and travel inside the functions that use them, which Spark broadcasts.
 """
 
 import sys

@@ -1,5 +1,6 @@
 """Batches of texts as NumPy arrays of characters, for work inside tasks."""
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -9,13 +10,18 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 17
 
 
+def slices_of_size(lengths: pa.Array, size: int) -> list[slice]:
+    """Consecutive runs of rows whose lengths add up to about `size`. A longer row is never cut."""
+    through = np.cumsum(lengths.fill_null(0).to_numpy() + 1, dtype=np.int64)
+    starts = np.flatnonzero(np.diff(through // size, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in itertools.pairwise([*starts, len(lengths)])]
+
+
 def text_chunks(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
-    """The texts in order, in lists small enough for the processor's cache. A longer text is never cut."""
+    """The texts in order, in lists small enough for the processor's cache."""
     for texts in batches:
-        through = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-        starts = np.flatnonzero(np.diff(through // CHUNK_BYTES, prepend=-1))
-        for start, count in zip(starts, np.diff(starts, append=len(texts)), strict=True):
-            yield texts.slice(start, count).to_pylist()
+        for part in slices_of_size(pc.binary_length(texts), CHUNK_BYTES):
+            yield texts[part].to_pylist()
 
 
 class Characters:

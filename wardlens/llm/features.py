@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlens.llm.characters import Characters, high_bits, scramble, text_chunks
@@ -90,15 +90,13 @@ def hashed_counts(occurrences: Iterable[Occurrences], bits: int) -> SparseRows:
     return SparseRows(cells >> bits, cells & (1 << bits) - 1, counts)
 
 
-def linear_score(spark: SparkSession, text: str, featurize: Featurizer, weights: np.ndarray) -> Column:
+def linear_score(text: str, featurize: Featurizer, weights: np.ndarray) -> Column:
     """The sparse dot product of the weights with the features of each whole text; null counts as empty."""
-    shared = spark.sparkContext.broadcast((featurize, weights))
 
     @F.arrow_udf("double")
     def dot_products(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        features_of, weight_of = shared.value
         for texts in text_chunks(batches):
-            rows, features, values = features_of(texts)
-            yield pa.array(np.bincount(rows, weight_of[features] * values, len(texts)), pa.float64())
+            rows, features, values = featurize(texts)
+            yield pa.array(np.bincount(rows, weights[features] * values, len(texts)), pa.float64())
 
     return dot_products(text_or_empty(text))

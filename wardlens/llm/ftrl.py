@@ -78,17 +78,13 @@ def follow_leader(shard: pa.Table, state: np.ndarray, problem: LinearProblem, se
 
 
 def _mixed(dealt: DataFrame, shards: int, state: np.ndarray, problem: LinearProblem, settings: Ftrl) -> np.ndarray:
-    shared = dealt.sparkSession.sparkContext.broadcast((state, problem))
-
     def train(shard: pa.Table) -> pa.Table:
-        start, task = shared.value
-        change = follow_leader(shard.sort_by("turn"), start, task, settings) - start
+        change = follow_leader(shard.sort_by("turn"), state, problem, settings) - state
         (places,) = change.any(axis=0).nonzero()
         return pa.table({"place": places, "z": change[0, places], "n": change[1, places]})
 
     changes = dealt.groupBy("shard").applyInArrow(train, "place bigint, z double, n double")
     places, *sums = (column.to_numpy() for column in changes.groupBy("place").sum("z", "n").toArrow().columns)
-    shared.unpersist()
     mixed = state.copy()
     mixed[:, places] += np.array(sums) / shards
     return mixed

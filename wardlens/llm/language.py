@@ -143,11 +143,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
     language by name, with score 0. A text that is null or has no letter is `und` with score 0, and so is every
     text if nothing was learned. Repeated rows stay, and columns named like the two results are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(shared.value.predict, text_chunks(batches))
+        yield from map(filters.predict, text_chunks(batches))
 
     found = free_name(docs, "found")
     predicted = docs.withColumn(found, predict(text_or_empty(text)))

@@ -57,8 +57,8 @@ def fit_quality_model(
     return QualityModel(weights.astype(np.float32), float(intercept) + PRIOR_LOG_ODDS)
 
 
-def _probability(docs: DataFrame, model: QualityModel, text: str) -> Column:
-    return 1 / (1 + F.exp(-model.bias - linear_score(docs.sparkSession, text, quality_features, model.weights)))
+def _probability(model: QualityModel, text: str) -> Column:
+    return 1 / (1 + F.exp(-model.bias - linear_score(text, quality_features, model.weights)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
@@ -67,7 +67,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     Nothing is shuffled. Null and empty texts have no features and get the score of the bias alone. Repeated rows
     stay, and columns named like the two results are replaced.
     """
-    scored = docs.withColumn("score", _probability(docs, model, text))
+    scored = docs.withColumn("score", _probability(model, text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -75,4 +75,4 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
     """The rows that `score_quality` accepts, with their columns unchanged."""
-    return docs.where(_probability(docs, model, text) >= threshold)
+    return docs.where(_probability(model, text) >= threshold)

@@ -1,11 +1,13 @@
 """The general operators on tables that have nothing to do with hospitals, with results worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows
 from wardlens.operators import profile, sketches, snapshots
+from wardlens.operators.checks import Relationship
 from wardlens.operators.history import change_feed
-from wardlens.operators.joins import as_of_join
+from wardlens.operators.joins import as_of_join, enrich_left
 from wardlens.runtime import local_table
 
 ODD_NAME = "Buyer's `note`.\\"
@@ -59,3 +61,12 @@ def test_profiles_take_any_column_name_and_count_blanks_as_values(spark):
     assert (1, ODD_NAME, 4, 3, 4) in rows(profile.text_volume(notes, "week"))
     estimates = sketches.distinct_sketches(notes, "week").select("column_name", F.hll_sketch_estimate("sketch"))
     assert rows(estimates) == [(ODD_NAME, 2)]
+
+
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(12, 2)", "string"])
+def test_keys_of_different_types_match(spark, other_type):
+    orders = spark.range(5).selectExpr("int(id) AS item")
+    prices = spark.range(1, 9).selectExpr(f"CAST(id AS {other_type}) AS item", "10 * id AS price")
+    assert_same_rows(enrich_left(orders, [prices], ["item"]), [(0, None), (1, 10), (2, 20), (3, 30), (4, 40)])
+    orphans = Relationship("orders", "item", "prices", "item").violations({"orders": orders, "prices": prices})
+    assert rows(orphans) == [(0,)]

@@ -17,10 +17,16 @@ def lookup_join(
     its partitioning. A lookup that was just aggregated by `keys`, or a second join on them, would therefore
     leave the hot key to one task. Joining on a hash of the keys as well, seeded differently for each lookup,
     gives every join a partitioning of its own. Nothing is hinted: Spark broadcasts the lookup only if it
-    measures below the broadcast threshold.
+    measures below the broadcast threshold. Keys of different types are compared in their common type.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    ours, theirs = [f"`{key}`" for key in aliases], [f"`{alias}`" for alias in aliases.values()]
+    our_types, their_types = ({name.lower(): kind for name, kind in side.dtypes} for side in (base, lookup))
+
+    def widened(column: str, own_type: str, other_type: str) -> str:
+        return f"`{column}`" if own_type == other_type else f"coalesce(`{column}`, CAST(NULL AS {other_type}))"
+
+    ours = [widened(key, our_types[key.lower()], their_types[key.lower()]) for key in keys]
+    theirs = [widened(aliases[key], their_types[key.lower()], our_types[key.lower()]) for key in keys]
     seed = zlib.crc32(",".join(lookup.columns).encode())
     terms = [
         f"xxhash64({seed}, {', '.join(ours)}) = xxhash64({seed}, {', '.join(theirs)})",

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, duck, rows
+from wardlens.operators import neighbours
 from wardlens.operators.clustering import cluster_points
 from wardlens.operators.effects import two_way_effects
 from wardlens.operators.neighbours import nearest_neighbours
@@ -48,22 +49,22 @@ def test_price_effects_reach_the_least_squares_optimum(spark, request, data_dir)
     )
 
 
-@pytest.mark.parametrize("max_direct_items", [0, 100])
-def test_both_solvers_handle_chains_and_separate_sets(spark, max_direct_items):
+def test_effects_are_found_along_chains_and_in_separate_sets(spark):
     chance = random.Random(4)
     chain = [(f"u{n}", f"i{n + step}") for n in range(4) for step in (0, 1)]
     cells = [*chain, ("u9", "i0"), ("u9", "i2"), ("x", "p"), ("y", "p"), ("y", "p"), ("alone", "q"), ("alone", "r")]
     observations = [(*cell, chance.gauss(10, 1), chance.choice([1, 30, 900])) for cell in cells]
     df = local_table(spark, observations, "who string, what string, level double, cases bigint")
-    fitted = two_way_effects(df, "who", "what", "level", "cases", max_direct_items)
+    fitted = two_way_effects(df, "who", "what", "level", "cases")
     assert dict(rows(fitted.select("unit", "effect"))) == pytest.approx(_best_effects(observations), abs=1e-6)
 
 
 def _share_of_best(entries, found, count=5):
     """Check every returned match, and give the share of the best possible total similarity that they reach."""
     keys, features, weights = zip(*entries, strict=True)
-    (names, by_key), (_, by_feature) = _indicators(keys), _indicators(features)
-    vectors = (by_key.T * weights) @ by_feature
+    (names, by_key), (codes, by_feature) = (np.unique(labels, return_inverse=True) for labels in (keys, features))
+    vectors = np.zeros((len(names), len(codes)))
+    np.add.at(vectors, (by_key, by_feature), weights)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     exact = vectors @ vectors.T
     np.fill_diagonal(exact, 0)
@@ -95,6 +96,21 @@ def test_the_search_widens_until_it_reaches_the_asked_quality(spark, quality):
     assert _share_of_best(entries, found) >= quality - 1e-9
 
 
+def test_the_work_per_key_stays_about_level_as_flat_profiles_double(spark, monkeypatch):
+    chance, steps, block_matches = random.Random(7), collections.Counter(), neighbours._block_matches
+    for size in (2000, 4000):
+
+        def counted(*arguments, size=size):
+            steps[size] += 1
+            return block_matches(*arguments)
+
+        monkeypatch.setattr(neighbours, "_block_matches", counted)
+        entries = [(key, code, chance.randint(11, 14)) for key in range(size) for code in chance.sample(range(200), 12)]
+        df = local_table(spark, entries, "who int, what int, amount int")
+        assert _share_of_best(entries, rows(nearest_neighbours(df, "who", "what", "amount", 5, block_size=64))) >= 0.95
+    assert steps[4000] <= steps[2000] + 1 <= 5
+
+
 @pytest.mark.parametrize("data_dir", DATA_DIRS)
 def test_peer_clusters_are_stable_and_numbered_by_charge(spark, request, data_dir):
     data_dir = request.getfixturevalue(data_dir)

@@ -47,6 +47,17 @@ def test_the_newest_ratings_change_no_prediction(spark, awkward_dir):
     assert all(1 <= stars <= 5 for _, stars in before)
 
 
+def test_stars_are_learned_from_the_least_reported_of_hundreds_of_measures(spark, tmp_path):
+    cells = [(str(key), vintage) for key in range(12) for vintage in (V3, V4)]
+    stars = {str(key): 1 + key % 5 for key in range(10)}
+    common = [measure(key, f"M{number}", "1", vintage) for key, vintage in cells for number in range(400)]
+    telling = [measure(key, "RARE", str(stars[key]), vintage) for key, vintage in cells if key in stars]
+    roster = [provider(key, vintage, str(stars.get(key))) for key, vintage in cells]
+    raw_dir = write_raw(tmp_path, hospital_general_info=roster, infections=common + telling)
+    rated = learning.star_rating_model(spark, raw_dir).dropna().toPandas()
+    assert len(rated) == 10 and _rmse(rated.actual_stars - rated.predicted_stars) < 0.05
+
+
 def test_exit_probabilities_rank_the_leavers_higher(spark, medium_dir):
     scored = learning.provider_exit_model(spark, medium_dir).toArrow()
     truth = f"SELECT provider_ccn, max(vintage) = '{V3}' FROM stg_provider GROUP BY 1 HAVING bool_or(vintage = '{V3}')"

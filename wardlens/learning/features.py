@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +68,7 @@ def as_examples(rows: DataFrame, label: str) -> DataFrame:
     return rows.select(array_to_vector(F.col("inputs")).alias("features"), F.col(label).cast("double").alias("label"))
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+def linear_score(model: LogisticRegressionModel) -> Column:
     """A fitted model's linear term over the array column `inputs`.
 
     The weights are rounded, because their last digits depend on the order in which tasks finished.

@@ -1,30 +1,25 @@
 """Learning the overall star rating from outcomes and surveys, to score the hospitals that have none."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlens.learning.features import (
-    DOMAINS,
-    PROVIDER_VINTAGE,
-    as_examples,
-    domain_means,
-    linear_score,
-    standard_scores,
-)
-from wardlens.runtime import pin
+from wardlens.learning.features import DOMAINS, PROVIDER_VINTAGE, domain_means, standard_scores
+from wardlens.operators.joins import lookup_join
+from wardlens.operators.ranking import number_rows
+from wardlens.runtime import measured, pin
 
 LOWEST_STARS, HIGHEST_STARS = 1, 5
 
-# The most reported measures get a weight of their own. All measures count through their domain's mean.
-OWN_WEIGHTS = 256
-
 
 def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFrame) -> DataFrame:
     """The `actual_stars` and `predicted_stars` of every provider in the latest roster.
 
-    A ridge regression on standard scores is trained on the earlier vintages only. A missing measure counts as
-    average, so a provider without any gets about the mean rating. Predictions are null without training labels.
+    A ridge regression on standard scores is trained on the earlier vintages only. Every measure has a weight of its
+    own, and also counts through its domain's mean. A missing one counts as average, so a provider without any gets
+    about the mean rating. Predictions are null without training labels.
     """
     rating = F.col("overall_star_rating")
     labels = roster.groupBy(PROVIDER_VINTAGE).agg(
@@ -33,38 +28,55 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
     is_past = F.col("vintage") < F.lit(roster.agg(F.max("vintage")).collect()[0][0])
 
     cells, norms = standard_scores(measures, survey)
-    reach = norms.where(is_past).groupBy("signal").agg(F.sum("reported_count").alias("reach")).where("reach > 0")
-    signals = [row.signal for row in reach.orderBy(F.desc("reach"), "signal").limit(OWN_WEIGHTS).collect()]
-    inputs = F.coalesce("inputs", F.array_repeat(F.lit(0.0), len(signals) + len(DOMAINS)))
-    rows = pin(labels.join(_inputs(cells, signals), PROVIDER_VINTAGE, "left").withColumn("inputs", inputs))
+    seen = norms.where(is_past & (F.col("reported_count") > 0)).select("signal").distinct()
+    slots = measured(number_rows(seen, ["signal"]).selectExpr("signal", f"int(position) - 1 + {len(DOMAINS)} AS slot"))
+    inputs = labels.join(_inputs(cells, slots), PROVIDER_VINTAGE, "left")
+    rows = pin(inputs.withColumn("inputs", F.coalesce("inputs", F.array())))
 
     training = rows.where(is_past & F.isnotnull("actual_stars"))
     least, greatest = training.agg(F.min("actual_stars"), F.max("actual_stars")).collect()[0]
     if least == greatest:
         predicted = F.lit(least).cast("double")
     else:
-        model = LinearRegression(regParam=0.01, standardization=False).fit(as_examples(training, "actual_stars"))
-        predicted = F.greatest(F.lit(LOWEST_STARS), F.least(F.lit(HIGHEST_STARS), linear_score(model)))
+        model = _fit(training, len(DOMAINS) + slots.count())
+        predicted = F.greatest(F.lit(LOWEST_STARS), F.least(F.lit(HIGHEST_STARS), _linear_score(model)))
     return rows.where(~is_past).select("provider_ccn", "actual_stars", predicted.alias("predicted_stars"))
 
 
-def _inputs(cells: DataFrame, signals: list[int]) -> DataFrame:
-    """Per provider and vintage, an array of its standard scores on `signals`, then its domain means.
+def _inputs(cells: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per provider and vintage, its `inputs` as pairs of `slot` and value `z`: the domain means, then its measures.
 
     Cells are already one per measure, so combining them before the shuffle would save nothing.
     """
-    slot = F.array_position(F.lit(signals).cast("array<bigint>"), F.col("signal"))
-    # Sorting makes the choice repeatable where two spellings of an id fill one slot.
-    own = f"transform(array_repeat(0, {len(signals)}), (_, i) -> get(zs, int(array_position(slots, i + 1)) - 1))"
+    means = ", ".join(f"struct({slot} AS slot, coalesce({mean}, 0) AS z)" for slot, mean in enumerate(domain_means()))
+    own = "sort_array(collect_list(nvl2(slot, struct(slot, z), NULL)))"
     return (
-        cells.where("value IS NOT NULL")
-        .select(*PROVIDER_VINTAGE, "measure_domain", "z", slot.alias("slot"))
+        lookup_join(cells.where("value IS NOT NULL"), slots, ["signal"], "left")
         .repartition(*PROVIDER_VINTAGE)
+        # Two spellings of an id fill one slot.
+        .groupBy(*PROVIDER_VINTAGE, "measure_domain", "signal", "slot")
+        .agg(F.avg("z").alias("z"))
         .groupBy(PROVIDER_VINTAGE)
-        .agg(
-            F.expr("sort_array(collect_list(IF(slot > 0, struct(slot, z), NULL))) AS scored"),
-            F.expr(f"array({', '.join(domain_means())}) AS domains"),
-        )
-        .selectExpr(*PROVIDER_VINTAGE, "domains", "scored.slot AS slots", "scored.z AS zs")
-        .selectExpr(*PROVIDER_VINTAGE, f"transform(concat({own}, domains), z -> coalesce(z, 0)) AS inputs")
+        .agg(F.expr(f"concat(array({means}), {own}) AS inputs"))
     )
+
+
+def _fit(training: DataFrame, size: int) -> LinearRegressionModel:
+    # Spark leaves a constant input out of the penalty and then fails to solve. One row of next to no weight varies all.
+    all_ones = f"transform(sequence(0, {size - 1}), slot -> struct(slot, 1D AS z))"
+    spare = training.sparkSession.range(1, numPartitions=1).selectExpr(all_ones, f"{LOWEST_STARS}", "1e-12")
+    examples = training.selectExpr("inputs", "actual_stars AS label", "1D AS weight").union(spare)
+    regression = LinearRegression(weightCol="weight", regParam=0.01, standardization=False)
+    return regression.fit(examples.withColumn("features", _sparse_vector(size)))
+
+
+def _sparse_vector(size: int) -> Column:
+    """The `inputs` as a sparse vector. JSON is the only way to build one without leaving the JVM."""
+    fields = F.expr(f"struct(struct(0 AS type, {size} AS size, inputs.slot AS indices, inputs.z AS values) AS vector)")
+    return F.from_json(F.to_json(fields), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _linear_score(model: LinearRegressionModel) -> Column:
+    """The weights are rounded, because their last digits depend on the order in which tasks finished."""
+    weights = ", ".join(f"{weight:.6f}D" for weight in model.coefficients.toArray())
+    return F.expr(f"aggregate(inputs, {model.intercept:.6f}D, (total, x) -> total + x.z * array({weights})[x.slot])")

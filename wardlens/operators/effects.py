@@ -1,30 +1,28 @@
 """Two-way fixed effects: weighted least squares of a value on one effect per unit and one per item.
 
 Given the item effects, a unit's effect is just a weighted mean. Substituting it leaves a linear system over
-the items alone, whose matrix is the Laplacian of the graph that links items through shared units. With few
-items, tasks add that matrix up in one pass and it is solved directly. With more, conjugate gradients solve
-the same system by joins and aggregates, and no matrix is formed.
+the items alone, whose matrix is the Laplacian of the graph that links items through shared units. Conjugate
+gradients solve it without ever forming that matrix. Each step is one pass over the units, which stay where they
+are; only one number per item travels.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import weighted_mean
 from wardlens.operators.graph import groups_by_shared_token
 from wardlens.operators.joins import lookup_join
-from wardlens.operators.kernels import component_roots, gram_entries
-from wardlens.runtime import local_table, measured, pin
+from wardlens.operators.kernels import laplacian_product
+from wardlens.operators.ranking import number_rows
+from wardlens.runtime import concurrently, measured, pin
 
-# A dense matrix over this many items takes 128 MB.
-MAX_DIRECT_ITEMS = 4096
-RELATIVE_RESIDUAL = 1e-9
+RELATIVE_RESIDUAL = 1e-11
 MAX_ITERATIONS = 10_000
 
 
-def two_way_effects(
-    df: DataFrame, unit: str, item: str, value: str, weight: str, max_direct_items: int = MAX_DIRECT_ITEMS
-) -> DataFrame:
+def two_way_effects(df: DataFrame, unit: str, item: str, value: str, weight: str) -> DataFrame:
     """One row per `unit`, with its distinct `items`, total `weight` and least-squares `effect`.
 
     Effects are only comparable among units that chains of shared items connect, so they are centred to a
@@ -35,9 +33,10 @@ def two_way_effects(
             F.sum(weight).alias("weight"), weighted_mean(value, weight).alias("value")
         )
     )
-    system = _net_of_unit_means(cells, "value")
-    items = system.orderBy("item").limit(max_direct_items + 1).collect()
-    solved = _solve_directly(cells, items) if len(items) <= max_direct_items else _solve_iteratively(cells, system)
+    effects, sets = concurrently(
+        df.sparkSession, lambda: _item_effects(cells), lambda: groups_by_shared_token(cells, "item", "unit")
+    )
+    solved = measured(effects.join(sets.selectExpr("item", "group_id AS connected_set"), "item"))
 
     units = (
         lookup_join(cells, solved, ["item"])
@@ -55,68 +54,45 @@ def two_way_effects(
     )
 
 
-def _net_of_unit_means(cells: DataFrame, column: str) -> DataFrame:
-    """Per item, its total weight and the weighted sum (`net`) of a column less each unit's own mean of it."""
-    means = cells.groupBy("unit").agg(weighted_mean(column, "weight").alias("unit_mean"))
-    return (
+def _item_effects(cells: DataFrame) -> DataFrame:
+    """Each item's `item_effect`, up to a constant in each connected set."""
+    means = cells.groupBy("unit").agg(weighted_mean("value", "weight").alias("unit_mean"))
+    system = (
         lookup_join(cells, means, ["unit"])
         .groupBy("item")
-        .agg(F.expr(f"sum(weight * ({column} - unit_mean)) AS net"), F.expr("sum(double(weight)) AS item_weight"))
+        .agg(F.expr("sum(weight * (value - unit_mean)) AS net"), F.expr("sum(double(weight)) AS item_weight"))
     )
-
-
-def _solve_directly(cells: DataFrame, system: list[Row]) -> DataFrame:
-    """The normal equations. What is collected grows with the checked number of items, not with the units."""
-    items = [row["item"] for row in system]
-    links = (
-        cells.groupBy("unit")
-        .agg(F.expr("collect_list(struct(item, weight)) AS cells"), F.expr("sqrt(sum(weight)) AS scale"))
-        .selectExpr("cells.item AS features", "transform(cells.weight, w -> w / scale) AS weights")
-        .mapInArrow(lambda batches: gram_entries(batches, items), "left bigint, right bigint, value double")
-        .groupBy("left", "right")
-        .agg(F.sum("value"))
-        .toArrow()
+    items = measured(number_rows(system, ["item"]).withColumn("number", F.col("position") - 1))
+    units = pin(
+        lookup_join(cells, items.select("item", "number"), ["item"])
+        .groupBy("unit")
+        .agg(F.expr("collect_list(struct(number, double(weight) AS weight)) AS cells"))
+        .selectExpr("cells.number AS items", "cells.weight AS weights")
     )
-    left, right, strength = (column.to_numpy() for column in links.columns)
-    adjacency = np.zeros((len(items), len(items)))
-    adjacency[left, right] = adjacency[right, left] = strength
-    laplacian = np.diag(adjacency.sum(axis=1)) - adjacency
+    sides = items.select("number", "net", "item_weight").toArrow().sort_by("number")
+    solution = _conjugate_gradients(units, sides["net"].to_numpy(), sides["item_weight"].to_numpy())
+    effects = cells.sparkSession.createDataFrame(pa.table({"number": sides["number"], "item_effect": solution}))
+    return items.join(effects, "number").select("item", "item_effect")
 
-    # Holding one item of each connected set at 0 makes the solution unique.
-    roots = component_roots(left, right, len(items))
-    free, effects = roots != np.arange(len(items)), np.zeros(len(items))
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], np.array([row["net"] for row in system])[free])
-    rows = zip(items, effects.tolist(), roots.tolist(), strict=True)
-    return local_table(cells.sparkSession, rows, "item string, item_effect double, connected_set bigint")
 
+def _times_laplacian(units: DataFrame, direction: np.ndarray) -> np.ndarray:
+    parts = units.mapInArrow(lambda batches: laplacian_product(batches, direction), "number bigint, net double")
+    numbers, sums = parts.groupBy("number").sum("net").toArrow().columns
+    return np.bincount(numbers.to_numpy(), sums.to_numpy(), len(direction))
 
-def _solve_iteratively(cells: DataFrame, system: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by each item's weight. Only scalars leave the cluster."""
 
-    def total(df: DataFrame, term: str) -> float:
-        return df.agg(F.expr(f"sum({term})")).collect()[0][0]
-
-    state = measured(
-        system.selectExpr(
-            "item", "item_weight", "0D AS item_effect", "net AS residual", "net / item_weight AS direction"
-        )
-    )
-    misfit = total(state, "residual * residual / item_weight")
+def _conjugate_gradients(units: DataFrame, residual: np.ndarray, item_weights: np.ndarray) -> np.ndarray:
+    """The item effects that account for `residual`, with each item's weight as the preconditioner."""
+    effects, direction = np.zeros(len(residual)), residual / item_weights
+    misfit = residual @ direction
     # The second term stops the search from chasing rounding noise where there is nothing to explain.
-    goal = RELATIVE_RESIDUAL**2 * (misfit + 1e-6 * total(state, "item_weight"))
+    goal = RELATIVE_RESIDUAL**2 * (misfit + 1e-3 * item_weights.sum())
     for _ in range(MAX_ITERATIONS):
         if misfit <= goal:
-            sets = groups_by_shared_token(cells, "item", "unit").selectExpr("item", "group_id AS connected_set")
-            return state.select("item", "item_effect").join(sets, "item")
-        along = lookup_join(cells, state.select("item", "direction"), ["item"])
-        state = measured(state.join(_net_of_unit_means(along, "direction").select("item", "net"), "item"))
-        step = misfit / total(state, "direction * net")
-        state = state.withColumns(
-            {
-                "item_effect": F.col("item_effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("net"),
-            }
-        ).drop("net")
-        previous, misfit = misfit, total(state, "residual * residual / item_weight")
-        state = state.withColumn("direction", F.expr("residual / item_weight") + misfit / previous * F.col("direction"))
+            return effects
+        change = _times_laplacian(units, direction)
+        step = misfit / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        previous, misfit = misfit, residual @ (residual / item_weights)
+        direction = residual / item_weights + misfit / previous * direction
     raise RuntimeError(f"The effects did not converge in {MAX_ITERATIONS} iterations")

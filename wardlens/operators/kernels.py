@@ -77,12 +77,23 @@ def matches_within_tile(tile: pa.Table, count: int) -> pa.Table:
     return pa.table(best_matches(rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])), count))
 
 
-def gram_entries(batches: Batches, features: list, chunk_size: int = 1024) -> Batches:
-    """The non-zero entries above the diagonal of the sum of each incoming vector's outer product with itself."""
-    columns, gram = pa.array(features), np.zeros((len(features), len(features)))
-    for vectors in batches:
-        for start in range(0, len(vectors), chunk_size):
-            chunk = _dense(vectors.slice(start, chunk_size), columns)
-            gram += chunk.T @ chunk
-    left, right = np.nonzero(np.triu(gram, 1))
-    yield pa.record_batch({"left": left, "right": right, "value": gram[left, right]})
+def laplacian_product(batches: Batches, direction: np.ndarray) -> Batches:
+    """Per item, the weighted sum over the incoming units of its `direction` less the unit's weighted mean of that."""
+    product = np.zeros(len(direction))
+    for units in batches:
+        items, weights = (units[name].flatten().to_numpy() for name in ("items", "weights"))
+        rows = np.repeat(np.arange(len(units)), units["items"].value_lengths())
+        means = np.bincount(rows, weights * direction[items]) / np.bincount(rows, weights)
+        np.add.at(product, items, weights * (direction[items] - means[rows]))
+    (items,) = product.nonzero()
+    yield pa.record_batch({"number": items, "net": product[items]})
+
+
+def join_lines(batches: Batches, lines_per_chunk: int = 1024) -> Batches:
+    """Each run of consecutive lines of one `url` and `block` as a single row, its `content` joined by line feeds."""
+    for lines in batches:
+        changes = pc.or_(*(pc.not_equal(lines[name][1:], lines[name][:-1]) for name in ("url", "block")))
+        starts = np.union1d(np.flatnonzero(changes) + 1, np.arange(0, len(lines), lines_per_chunk))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(lines)), lines["content"])
+        content = pc.binary_join(runs, pa.scalar(b"\n", lines["content"].type))
+        yield lines.drop_columns(["content"]).take(starts).append_column("content", content)

@@ -4,11 +4,12 @@ Vectors are sorted by a weighted min-hash signature, which puts those with the s
 side, and each is compared with one block of its neighbours in that order. Blocks have a fixed size, so a
 feature that most vectors share makes more blocks and not a larger one.
 
-The effort has no cap. Further orderings are added until an exact search for a sample of keys shows that the
-target quality is reached. The exact search also serves every key that is provably short of neighbours, and
-all keys once more orderings would cost as much as it does.
+The search is then refined, in steps of equal cost per key, until an exact search for a fixed sample of keys shows
+that the target quality is reached. Each step adds fresh orderings and tries the neighbours of each key's neighbours.
+A key that is provably short of neighbours is served by the heaviest holders of its own features.
 """
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import matches_within_blocks, matches_within_tile
-from wardlens.runtime import concurrently, pin
+from wardlens.runtime import concurrently, measured, pin
 
 BLOCK_SIZE = 256
 TILE_SIZE = 2048
-FIRST_ORDERINGS = 4
+ORDERINGS_PER_STEP = 4
+MAX_STEPS = 200
 AUDITED_KEYS = 400
 SIGNATURE_LENGTH = 6
 # A feature leads a signature with a chance that grows with this power of its weight.
@@ -29,7 +31,7 @@ SIGNATURE_POWER = 4
 
 
 def nearest_neighbours(
-    df: DataFrame, key: str, feature: str, weight: str, count: int, quality: float = 0.98, block_size: int = BLOCK_SIZE
+    df: DataFrame, key: str, feature: str, weight: str, count: int, quality: float = 0.96, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Up to `count` other keys per key: `key`, `peer`, `rank` and their exact, positive cosine `similarity`.
 
@@ -37,32 +39,56 @@ def nearest_neighbours(
     to at least `quality` times those of the true nearest neighbours.
     """
     vectors = pin(_unit_vectors(df, key, feature, weight))
-    size = vectors.count()
     sample = pin(vectors.orderBy(F.xxhash64("key"), "key").limit(AUDITED_KEYS))
 
     def on_sample(matches: DataFrame) -> float:
         audited = matches.join(F.broadcast(sample.select("key")), "key")
         return audited.agg(F.sum("similarity")).collect()[0][0] or 0.0
 
-    def search(orderings: range, *earlier: DataFrame) -> DataFrame:
-        return pin(_merge([_block_matches(vectors, orderings, block_size, count), *earlier], count))
+    def search(step: int, *more: DataFrame) -> DataFrame:
+        orderings = range(step * ORDERINGS_PER_STEP, (step + 1) * ORDERINGS_PER_STEP)
+        return measured(_merge([_block_matches(vectors, orderings, block_size, count), *more], count))
 
-    used = FIRST_ORDERINGS
     best, found = concurrently(
         df.sparkSession,
-        lambda: on_sample(_exact_matches(sample, AUDITED_KEYS, vectors, size, count)),
-        lambda: search(range(used)),
+        lambda: on_sample(_exact_matches(sample, vectors, count)),
+        lambda: _with_short_keys_served(search(0), vectors, count),
     )
-    while on_sample(found) < quality * best:
-        if 2 * used * block_size >= size:
-            return _exact_matches(vectors, size, vectors, size, count)
-        found, used = search(range(used, 2 * used), found), 2 * used
+    for step in itertools.count(1):
+        if on_sample(found) >= quality * best:
+            return found
+        if step == MAX_STEPS:
+            raise RuntimeError(f"The neighbours did not reach a quality of {quality} in {MAX_STEPS} steps")
+        found = search(step, found, _second_neighbours(found, vectors))
 
+
+def _second_neighbours(found: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each key's matches with the peers of its peers, and every match as seen from its other end."""
+    onward = found.selectExpr("key AS peer", "peer AS next")
+    pairs = lookup_join(found, onward, ["peer"]).selectExpr("key", "next AS peer")
+    return _scored(pairs, vectors).union(found.select("peer", "key", "similarity"))
+
+
+def _with_short_keys_served(found: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     served = found.groupBy("key").agg(F.count("*").alias("peers"))
     short = pin(vectors.join(served, "key", "left").where(f"coalesce(peers, 0) < least({count}, sure_peers)"))
-    if missing := short.count():
-        return found.join(short, "key", "anti").union(_exact_matches(short, missing, vectors, size, count))
-    return found
+    if short.isEmpty():
+        return found
+    # Spark cuts each task's holders of a feature down to the limit before it shuffles them.
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("weight"), "peer"))
+    holders = vectors.selectExpr("key AS peer", "inline(arrays_zip(features, weights)) AS (feature, weight)")
+    heaviest = holders.withColumn("place", place).where(F.col("place") <= count + 1)
+    pairs = lookup_join(short.selectExpr("key", "explode(features) AS feature"), heaviest, ["feature"])
+    return measured(_merge([found, _scored(pairs, vectors)], count))
+
+
+def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The distinct pairs of a `key` and another `peer` that share a feature, with their `similarity`."""
+    theirs = vectors.selectExpr("key AS peer", "map_from_arrays(features, weights) AS theirs")
+    ours = lookup_join(pairs.select("key", "peer").where("key != peer").distinct(), vectors, ["key"])
+    product = "aggregate(zip_with(features, weights, (f, w) -> w * coalesce(theirs[f], 0)), 0D, (a, b) -> a + b)"
+    both = lookup_join(ours, theirs, ["peer"], condition="arrays_overlap(features, map_keys(theirs))")
+    return both.selectExpr("key", "peer", f"{product} AS similarity")
 
 
 def _unit_vectors(df: DataFrame, key: str, feature: str, weight: str) -> DataFrame:
@@ -107,26 +133,19 @@ def _block_matches(vectors: DataFrame, orderings: range, block_size: int, count:
     )
 
 
-def _exact_matches(askers: DataFrame, asker_count: int, vectors: DataFrame, size: int, count: int) -> DataFrame:
-    """The true best matches of `askers`. Tiles of bounded size are scored apart and emit only their best."""
-    rows, columns = (max(1, math.ceil(total / TILE_SIZE)) for total in (asker_count, size))
-
-    def placed(side: DataFrame, asks: bool, row: str, column: str) -> DataFrame:
-        return side.selectExpr("key", "features", "weights", f"{asks} AS asks", f"{row} AS row", f"{column} AS column")
-
-    tiles = placed(askers, True, f"pmod(hash(key), {rows})", f"explode(sequence(0, {columns - 1}))").union(
-        placed(vectors, False, f"explode(sequence(0, {rows - 1}))", f"pmod(hash(key), {columns})")
-    )
-    scored = tiles.groupBy("row", "column").applyInArrow(
-        lambda tile: matches_within_tile(tile, count), _match_schema(vectors)
-    )
+def _exact_matches(sample: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    """The true best matches of the audited sample. Tiles of bounded size are scored apart and emit only their best."""
+    tiles = max(1, math.ceil(vectors.count() / TILE_SIZE))
+    askers = sample.selectExpr("*", "true AS asks", f"explode(sequence(0, {tiles - 1})) AS tile")
+    placed = askers.union(vectors.selectExpr("*", "false", f"pmod(hash(key), {tiles})"))
+    scored = placed.groupBy("tile").applyInArrow(lambda tile: matches_within_tile(tile, count), _match_schema(vectors))
     return _keep_best(scored, count)
 
 
 def _merge(searches: list[DataFrame], count: int) -> DataFrame:
-    """The best distinct matches of several searches, each of which holds only a few rows per key."""
-    pooled = union_drifting(searches).repartition("key")
-    return _keep_best(pooled.groupBy("key", "peer").agg(F.max("similarity").alias("similarity")), count)
+    """The best distinct matches of several searches. A key that many others point to is cut down task by task."""
+    distinct = union_drifting(searches).groupBy("key", "peer").agg(F.max("similarity").alias("similarity"))
+    return _keep_best(distinct, count)
 
 
 def _keep_best(matches: DataFrame, count: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime
+import shutil
 
 import pytest
 from pyspark.sql.types import StructType
@@ -35,13 +36,20 @@ def test_history_resumes_and_ignores_a_repeated_vintage(spark, roster, tmp_path)
     assert_same_rows(_periods(history.update_history(roster.where(roster.vintage == V3), str(tmp_path))), EXPECTED)
 
     table = history.history_table(spark, str(tmp_path))
-    written = table.commit_times()
+    written = table.commits()
     history.update_history(roster, str(tmp_path))
-    assert table.commit_times() == written
+    assert table.commits() == written
     history.merge_vintage(table, roster, D2)
     assert_same_rows(_periods(table.read()), EXPECTED)
 
 
+def test_a_copied_history_takes_the_next_vintage_alone(roster, tmp_path):
+    history.update_history(roster.where(roster.vintage < V3), str(tmp_path / "first"))
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    min(copy.rglob("_SUCCESS")).touch()
+    assert_same_rows(_periods(history.update_history(roster.where(roster.vintage == V3), str(copy))), EXPECTED)
+
+
 def test_a_stop_after_merging_a_late_vintage_is_repaired(spark, roster, tmp_path):
     history.update_history(roster.where(roster.vintage != V2), str(tmp_path))
     with pytest.raises(ValueError, match="must be merged again"):

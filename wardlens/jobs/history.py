@@ -11,7 +11,7 @@ from wardlens.functions.casts import snapshot_date
 from wardlens.operators.history import version_changes
 from wardlens.operators.snapshots import list_labels
 from wardlens.plans.staging import PROVIDER_SCHEMA
-from wardlens.sources.upserts import UpsertTable
+from wardlens.sources.upserts import NO_PARENT, UpsertTable
 
 HISTORY_SCHEMA = ", ".join(
     [
@@ -45,15 +45,17 @@ def update_history(roster: DataFrame, out_dir: str, redo_from: datetime.date | N
     """
     history = history_table(roster.sparkSession, out_dir)
     dates = list_labels(roster.select("vintage").distinct().select(snapshot_date("vintage").alias("date")), "date")
-    offered, merged_at = {_version(date): date for date in dates}, history.commit_times()
+    offered, commits = {_version(date): date for date in dates}, history.commits()
 
-    pending, previous_time = [], 0
-    for version in sorted(offered.keys() | merged_at.keys()):
-        # A version that is older than the one before it was left behind by a stopped run.
-        outdated = merged_at.get(version, -1) < previous_time
+    pending, parent = [], NO_PARENT
+    for version in sorted(offered.keys() | commits.keys()):
+        commit = commits.get(version)
+        # A version that was not derived from the one now before it was left behind by a stopped run.
+        outdated = commit is None or commit.parent != parent
         if pending or outdated or (redo_from is not None and version >= _version(redo_from)):
             pending.append(version)
-        previous_time = merged_at.get(version, 0)
+        else:
+            parent = commit.id
 
     if absent := [version for version in pending if version not in offered]:
         raise ValueError(f"The vintages {absent} must be merged again, but the roster does not hold them")

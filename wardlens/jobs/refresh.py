@@ -9,7 +9,7 @@ from wardlens.operators.snapshots import list_labels
 from wardlens.plans.warehouse import MODELS, Warehouse
 from wardlens.runtime import concurrently, local_table
 from wardlens.sources.raw import MEASURE_TABLES
-from wardlens.sources.storage import read_table, replace_partitions, table_path, write_table
+from wardlens.sources.storage import read_table, replace_partitions, table_path
 
 FACT_MODEL = MODELS["fct_quality"]
 
@@ -27,7 +27,7 @@ def refresh_facts(delivered: Warehouse, out_dir: str) -> DataFrame:
         spark, lambda: replace_partitions(facts, path, [partition]), lambda: _vintages_without_facts(delivered)
     )
     for date in emptied:
-        write_table(local_table(spark, [], facts.drop(partition).schema), f"{path}/{partition}={date}")
+        local_table(spark, [], facts.drop(partition).schema).write.parquet(f"{path}/{partition}={date}", "overwrite")
     return read_table(spark, path, facts.schema)
 
 

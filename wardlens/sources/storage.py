@@ -1,6 +1,8 @@
 """Parquet tables in a folder, on any file system that Spark can reach. Table `t` lies at `<folder>/t.parquet`."""
 
+import datetime
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from wardlens.runtime import local_table, run_each
 
 log = logging.getLogger(__name__)
 
+REPLACED_FOLDER = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,10 +33,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds since 1970."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all that it has to say."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    file_system.create(location).close()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -65,13 +75,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return stored.selectExpr(*map(identifier, schema.names))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or overwrite a table, and return it as stored."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), empty_partition: str = "") -> DataFrame:
+    """Create or overwrite a table, and return it as stored.
+
+    The rows are written beside the table and swapped in once they are complete, so a failed write leaves the earlier
+    table as it was. That table is then kept in the folder `_replaced`, for a rollback or a retention rule.
+    """
     spark = df.sparkSession
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
-    if partition_by and not any("=" in name for name in list_names(spark, path)):
+    folder, _, name = qualified(spark, path).rpartition("/")
+    stamp = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    staged = f"{folder}/_staged-{stamp}"
+    df.write.option("partitionOverwriteMode", "static").parquet(staged, partitionBy=list(partition_by) or None)
+    if partition_by and not any("=" in entry for entry in list_names(spark, staged)):
         # A partitioned write of no rows leaves no file that would keep the columns.
-        local_table(spark, [], df.schema).write.parquet(path, "append")
+        local_table(spark, [], df.schema).write.parquet(f"{staged}/{empty_partition}", "append")
+    if exists(spark, path):
+        _move(spark, path, f"{folder}/{REPLACED_FOLDER}/{stamp}-{name}")
+    _move(spark, staged, path)
+    spark.catalog.refreshByPath(path)
     log.info("Wrote %s", path)
     return read_table(spark, path, df.schema)
 

@@ -1,7 +1,9 @@
 """A Parquet table that takes upserts, for jobs that must be safe to stop and repeat."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +12,17 @@ from pyspark.sql.types import StructType
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
 from wardlens.runtime import local_table, pin
-from wardlens.sources.storage import exists, list_names, modified_at, read_table
+from wardlens.sources.storage import create_marker, exists, list_names, read_table
 
 FULL, CHANGES = "full", "changes"
+COMMIT_MARKER, NO_PARENT = "_commit", "none"
+
+
+class Commit(NamedTuple):
+    """One write of a version, and that of the version before it from which it was derived."""
+
+    id: str
+    parent: str
 
 
 @dataclass(frozen=True)
@@ -31,10 +41,10 @@ class UpsertTable:
     keys: Sequence[str]
     compact_every: int = 16
 
-    def commit_times(self) -> dict[int, int]:
-        """When each complete version was written."""
-        markers = {version: self._marker(version, kind) for version, kind in self._folders()}
-        return {version: modified_at(self.spark, path) for version, path in markers.items() if exists(self.spark, path)}
+    def commits(self) -> dict[int, Commit | None]:
+        """The commit of each complete version; None if a stop came before it was recorded."""
+        complete = [folder for folder in self._folders() if exists(self.spark, self._marker(*folder))]
+        return {version: self._commit(version, kind) for version, kind in complete}
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a version."""
@@ -92,6 +102,12 @@ class UpsertTable:
     def _load(self, version: int, kind: str) -> DataFrame:
         return read_table(self.spark, self._folder(version, kind), self.schema)
 
+    def _commit(self, version: int, kind: str) -> Commit | None:
+        names = (name.split("-") for name in list_names(self.spark, self._folder(version, kind)))
+        return next((Commit(*ids) for prefix, *ids in names if prefix == COMMIT_MARKER), None)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version, kind), "overwrite")
+        earlier, folder = self._chain(before=version), self._folder(version, kind)
+        parent = self._commit(*earlier[-1]) if earlier else None
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
+        create_marker(self.spark, f"{folder}/{COMMIT_MARKER}-{uuid.uuid4().hex}-{parent.id if parent else NO_PARENT}")

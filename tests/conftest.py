@@ -6,6 +6,7 @@ import pytest
 from tests import awkward
 from tests.support import write_raw
 from wardlens.session import build_session
+from wardlens.sources.deliveries import WHOLE_FILE_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -31,19 +32,34 @@ def split_spark(spark):
     return session
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """A session that reads all but the tiniest CSV files in blocks of a few lines."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    session.conf.set(WHOLE_FILE_SETTING, "3")
+    return session
+
+
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results. All hospitals, names and amounts in the tests are made up."""
 
 import collections
+import contextlib
 import csv
 import datetime
 import io
@@ -182,3 +183,23 @@ def final_plan(df):
     """The physical plan as it was run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextlib.contextmanager
+def rows_scanned(spark, data_dir):
+    """Count the rows that the queries of a `with` block read from each table of a folder, by Spark's own metrics."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    listed, counts = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava, collections.Counter()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    last = store.executionsList().last().executionId()
+    yield counts
+    bus.waitUntilEmpty()
+    for number in range(last + 1, store.executionsList().last().executionId() + 1):
+        if store.execution(number).isEmpty():
+            continue
+        values = dict(re.findall(r"\|(\d+) -> ([\d,]+)", store.executionMetrics(number).mkString("|", "|", "")))
+        for node in listed(store.planGraph(number).allNodes()):
+            if table := re.search(rf"^FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()):
+                (output,) = [metric for metric in listed(node.metrics()) if metric.name() == "number of output rows"]
+                counts[table[1]] += int(values.get(str(output.accumulatorId()), "0").replace(",", ""))

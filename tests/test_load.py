@@ -7,16 +7,30 @@ import random
 
 import pytest
 
-from tests.support import TABLE_OF_FILE, V1, V2, assert_same_rows, loaded_records, named_records, rows, write_tree
-from wardlens.analyses.files import profile_files
+from tests.support import (
+    TABLE_OF_FILE,
+    V1,
+    V2,
+    assert_same_rows,
+    decode,
+    loaded_records,
+    named_records,
+    rows,
+    write_tree,
+)
+from wardlens.analyses.files import encoding_report, profile_files
 from wardlens.jobs import load
 from wardlens.queries import files
-from wardlens.sources.deliveries import open_delivery
-from wardlens.sources.large_files import WHOLE_FILE_SETTING
+from wardlens.sources.deliveries import WHOLE_FILE_SETTING, open_delivery, open_texts
 from wardlens.sources.raw import CHARGES, FOOTNOTES, ROSTER, SURVEY, read_raw
 from wardlens.sources.stacking import csv_scan
 
 
+@pytest.fixture(params=["spark", "small_blocks"], ids=["whole", "in_blocks"])
+def reader(request):
+    return request.getfixturevalue(request.param)
+
+
 def _declared(records, table):
     return [[record.get(name.upper()) for name in table.schema.names] for record in records[table.name]]
 
@@ -78,9 +92,9 @@ def test_a_folder_tree_is_stacked_by_column_name(spark, tmp_path):
     ).columns == ["FOOTNOTE", "FOOTNOTE_TEXT", "VINTAGE"]
 
 
-def test_any_text_survives_a_load(spark, tmp_path):
+def test_any_text_survives_a_load(reader, tmp_path):
     chance, text = random.Random(9), io.StringIO(newline="")
-    alphabet = 'a ,""\n\r\t\\#é\U0001f3e5\0\ufeff\u2028'
+    alphabet = 'a ,""\n\r\t\\#é\U0001f3e5\0\ufeff\u2028\uffff'
     records = [
         ["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(chance.randint(1, 3))]
         for _ in range(4000)
@@ -89,10 +103,8 @@ def test_any_text_survives_a_load(spark, tmp_path):
     csv.writer(text, quoting=csv.QUOTE_ALL).writerows(records[1::2])
     content = (text.getvalue() + '5" pipe,a""b,c"').encode()
 
-    loaded = load.load_charges(spark, write_tree(tmp_path / "in", {"c_2024.csv": content}), str(tmp_path / "raw"))
-    assert rows(loaded[CHARGES.name].select("A", "B", "C")) == [
-        tuple(record.values()) for record in named_records(content)
-    ]
+    loaded = load.load_charges(reader, write_tree(tmp_path / "in", {"c_2024.csv": content}), str(tmp_path / "raw"))
+    assert_same_rows(loaded[CHARGES.name].select("A", "B", "C"), [record.values() for record in named_records(content)])
 
 
 def test_files_of_any_kind_can_be_scanned_without_loading_them(spark, tmp_path):
@@ -119,15 +131,18 @@ def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
         ("c_2024.csv", b"", "c_2024.csv has no header"),
         ("c_2024.csv", b"\xef\xbb\xbf\r\n\n", "c_2024.csv has no header"),
         ("c_2024.csv", b"A,B\n1,2\n1,2,\n", "c_2024.csv has a record with more fields"),
-        ("c_2024.csv", "A,B\n\uffff,2\n".encode(), "c_2024.csv holds the noncharacter"),
+        ("c_2024.csv", b'A,B,C\n1,2,"cut off', "c_2024.csv has a quote that is never closed"),
+        ("c_2024.csv", b'A,B\n"x""' + b"1,2\n" * 999, "c_2024.csv has a quote that is never closed"),
+        ("c_2024.csv", b'A,"B\n1,2\n', "c_2024.csv has a quote that is never closed"),
     ],
+    ids=lambda value: ascii(value[:30]),
 )
-def test_a_bad_file_fails_the_load_before_anything_is_overwritten(spark, tmp_path, name, content, complaint):
+def test_a_bad_file_fails_the_load_before_anything_is_overwritten(reader, tmp_path, name, content, complaint):
     stored = tmp_path / "raw" / f"{CHARGES.name}.parquet" / "earlier"
     write_tree(stored.parent, {stored.name: b"kept"})
     tree = write_tree(tmp_path / "in", {"good_2023.csv": b"A\n1\n", name: content})
     with pytest.raises(Exception, match=complaint):
-        load.load_charges(spark, tree, str(tmp_path / "raw"))
+        load.load_charges(reader, tree, str(tmp_path / "raw"))
     assert stored.read_bytes() == b"kept"
 
 
@@ -136,14 +151,6 @@ def test_an_empty_delivery_loads_nothing(spark, tmp_path):
     assert rows(load.audit_tables(spark, loaded)) == [("TOTAL", 0, None)]
 
 
-@pytest.fixture
-def small_blocks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    session.conf.set(WHOLE_FILE_SETTING, "15")
-    return session
-
-
 def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blocks, tmp_path):
     chance, contents = random.Random(5), {}
     values = ["plain", "a,b", 'say "x"', "two\nlines", "\n\n", "\r\n", "", "many\n" * 700]
@@ -154,7 +161,9 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
         contents[name] = text.getvalue().encode(encoding)
     contents["small_2024.csv"] = b"Right,Id\nr,1\n"
 
+    small_blocks.conf.set(WHOLE_FILE_SETTING, "15")
     pieces = open_delivery(small_blocks, write_tree(tmp_path, contents))
+    assert pieces.count() > 10
     stacked = load.stack_release_years(pieces)[CHARGES.name].select("ID", "LEFT", "RIGHT", "RELEASE_YEAR")
     expected = [
         (record["ID"], record.get("LEFT"), record["RIGHT"], name[-8:-4])
@@ -165,13 +174,27 @@ def test_large_files_are_split_between_tasks_even_inside_quoted_fields(small_blo
     assert_same_rows(profile_files(pieces).select("row_count", "column_count"), [(201, 3), (201, 3), (1, 2)])
 
 
-@pytest.mark.parametrize(
-    ("content", "complaint"),
-    [
-        (b'A,B\n5" pipe,x\n6" pipe,y\n', "quote inside an unquoted field"),
-        (b'A,B\n"never closed,x\n', "unmatched quote"),
-    ],
-)
-def test_a_large_file_that_cannot_be_split_safely_is_refused(small_blocks, tmp_path, content, complaint):
-    with pytest.raises(Exception, match=complaint):
-        open_delivery(small_blocks, write_tree(tmp_path, {"c_2024.csv": content}))
+AWKWARD_FILES = {
+    "carriage_returns.csv": b"A,B,C\r" + b'1,"two\nlines",3\r' * 200,
+    "no_line_feed.csv": b"A,B,C\r" + b"1,2,3\r" * 400,
+    "stray_quotes.csv": b"A,B,C\n" + b'5" a,"two\nlines",6" b\n5" pipe\n' * 100,
+    "broken_header.csv": b"\n" * 2000 + b'A,"B' + b"\r\n" * 1000 + b'",C\r\n1,2,3\r\n',
+    "quotes_at_line_starts.csv": b"A,B,C\n" + b'"\n","\n""\n",x\n' * 300,
+    "mark.csv": "﻿A,B,C\né,￿,3".encode(),
+    "mark_before_latin1.csv": b"\xef\xbb\xbfA,B,C\n" + b"1,2,3\n" * 400 + b"\xe9",
+}
+
+
+def test_the_size_of_a_file_changes_no_row_and_no_report(reader, tmp_path):
+    tree = write_tree(tmp_path, AWKWARD_FILES)
+    pieces, records = open_delivery(reader, tree), {name: named_records(data) for name, data in AWKWARD_FILES.items()}
+    scanned = csv_scan(pieces)
+    assert set(scanned.columns) == {"A", "B", "C", "Ï_A", "file_path"}
+    expected = [(*map(record.get, scanned.columns[:-1]), name) for name in records for record in records[name]]
+    assert_same_rows(scanned, expected)
+    assert dict(rows(profile_files(pieces).select("file_path", "row_count"))) == {n: len(r) for n, r in records.items()}
+    encodings = {"mark.csv": "utf-8-bom", "mark_before_latin1.csv": "latin-1"}
+    assert_same_rows(
+        encoding_report(open_texts(reader, tree)).select("file_path", "encoding", "byte_count", "char_count"),
+        [(name, encodings.get(name, "utf-8"), len(data), len(decode(data))) for name, data in AWKWARD_FILES.items()],
+    )

@@ -2,6 +2,7 @@
 
 import functools
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,10 +19,14 @@ from tests.support import (
     assert_same_rows,
     charge,
     duck,
+    final_plan,
     parse_csv,
     provider,
     read_file_rows,
+    rows,
+    rows_scanned,
     write_raw,
+    write_tree,
 )
 from wardlens.queries import streams
 from wardlens.sources.raw import MEASURE_TABLES, ROSTER, read_raw, read_raw_as_stored
@@ -83,7 +88,7 @@ def test_a_backlog_is_committed_in_steps_and_compacted(spark, tmp_path, monkeypa
     aggregates.PROVIDER_COSTS.start(spark, raw_dir, out_dir, Pace(bytes_per_batch=1)).awaitTermination()
 
     table = aggregates.PROVIDER_COSTS.table(spark, out_dir)
-    assert len(table.commit_times()) == 4
+    assert len(table.commits()) == 4
     assert_same_rows(table.read(), duck(raw_dir, "SELECT * FROM int_provider_costs"))
 
 
@@ -134,3 +139,36 @@ def test_ingest_takes_each_file_once_and_keeps_new_columns(spark, tmp_path, monk
         read_raw(spark, raw_dir, ROSTER).select("facility_id", "vintage"), [("01", V2), ("02", V1), ("03", V1)]
     )
     assert set(read_raw_as_stored(spark, raw_dir, ROSTER).columns) == {"FACILITY_ID", "STATE", "REVIEW_FLAG", "vintage"}
+
+
+def test_ingest_reads_a_batch_once_and_stores_it_by_vintage(spark, tiny_dir, tmp_path):
+    with rows_scanned(spark, tiny_dir) as scanned:
+        streams.stream_snapshot_ingest(spark, tiny_dir, str(tmp_path))
+    assert scanned["snapshot_files"] <= 2 * len(read_file_rows(tiny_dir, "snapshot_files"))
+    latest = read_raw(spark, str(tmp_path), ROSTER).where(f"vintage = '{V4}'")
+    assert re.search(rf"PartitionFilters: \[[^\]]*= {V4}", final_plan(latest))
+
+
+@pytest.mark.parametrize("delivery", ["folder", "table"])
+def test_ingest_splits_large_files_and_takes_each_once(small_blocks, tmp_path, delivery):
+    content, raw_dir = b"Facility ID,Address\n" + b'1,"two\nlines"\n' * 1500, str(tmp_path / "raw")
+    for number, vintage in enumerate([V2, V1], 1):
+        if delivery == "folder":
+            source = write_tree(tmp_path / "in", {f"{vintage}/{ROSTER.file_name}": content})
+        else:
+            file = {"file_id": number, "vintage": vintage, "file_name": ROSTER.file_name, "file_bytes": content}
+            source = append_files(tmp_path, "snapshot_files", [file])
+        ingest.start_snapshot_ingest(small_blocks, source, raw_dir).awaitTermination()
+        assert rows(ingest.audit_ingested_files(small_blocks, raw_dir).select("row_count")) == [(1500,)] * number
+    assert rows(read_raw(small_blocks, raw_dir, ROSTER).select("address").distinct()) == [("two\nlines",)]
+
+
+def test_ingest_refuses_a_file_of_no_bytes_until_it_is_corrected(spark, tmp_path):
+    def deliver(content):
+        folder = write_tree(tmp_path / "in", {f"{V1}/{ROSTER.file_name}": content})
+        ingest.start_snapshot_ingest(spark, folder, str(tmp_path / "raw")).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="has no header"):
+        deliver(b"")
+    deliver(b"Facility ID\n01\n")
+    assert rows(read_raw(spark, str(tmp_path / "raw"), ROSTER).select("facility_id")) == [("01",)]

@@ -7,7 +7,6 @@ from wardlens.functions.casts import try_date
 from wardlens.functions.csv_text import field_value, is_null_word
 from wardlens.functions.keys import normalize_key
 from wardlens.runtime import built_once
-from wardlens.sources.deliveries import decode_files
 from wardlens.sources.raw import SNAPSHOT_TABLES
 from wardlens.sources.stacking import header_fields, header_names, scan_records
 
@@ -44,7 +43,8 @@ def delivery_completeness(files: DataFrame, late_after_days: int = 30) -> DataFr
     A load silently skips a kind that one vintage lacks, and the mart then shows nulls for that domain.
     """
     delay = F.floor(F.unix_seconds("arrived_at") / 86_400) - F.unix_date(try_date("vintage"))
-    delivered = files.groupBy("vintage", "file_name").agg(
+    in_vintages = files.where(F.isnotnull("vintage"))
+    delivered = in_vintages.groupBy("vintage", "file_name").agg(
         F.count("*").alias("files"),
         F.count_if(delay > late_after_days).alias("late_files"),
         F.max(delay).alias("delay"),
@@ -63,27 +63,28 @@ def delivery_completeness(files: DataFrame, late_after_days: int = 30) -> DataFr
     )
 
 
-def encoding_report(files: DataFrame) -> DataFrame:
+def encoding_report(texts: DataFrame) -> DataFrame:
     """Each file's encoding, and its length in bytes, characters and characters beyond ASCII."""
-    return decode_files(files).select(
-        "file_id",
-        "encoding",
-        F.length("file_bytes").cast("bigint").alias("byte_count"),
-        F.length("text").cast("bigint").alias("char_count"),
-        F.length(F.regexp_replace("text", r"\p{ASCII}++", "")).cast("bigint").alias("non_ascii_count"),
+    return texts.groupBy("file_id", "file_path", "encoding", F.col("length").alias("byte_count")).agg(
+        F.sum(F.length("text")).alias("char_count"),
+        F.sum(F.length(F.regexp_replace("text", r"\p{ASCII}++", ""))).alias("non_ascii_count"),
     )
 
 
 def header_map(pieces: DataFrame, digit_prefix: str = "") -> DataFrame:
     """Each header field of each file, with its position from 1 and the column name that it loads as."""
     pairs = F.arrays_zip(header_fields().alias("raw_header"), header_names(digit_prefix).alias("column_name"))
-    fields = pieces.where("is_first").select("file_id", F.posexplode(pairs))
-    return fields.selectExpr("file_id", "pos + 1L AS position", "col.*")
+    fields = pieces.where("is_first").select("file_id", "file_path", F.posexplode(pairs))
+    return fields.selectExpr("file_id", "file_path", "pos + 1L AS position", "col.*")
 
 
 def file_keys(pieces: DataFrame, *keep: str) -> DataFrame:
-    """The `provider_key` of every record of the files that have a key column, whatever its header."""
-    keyed = pieces.withColumn("key_at", _key_position()).withColumn("body", F.expr("nvl2(key_at, body, '')"))
+    """The `provider_key` of every record of the files that have a key column, whatever its header.
+
+    Such a file without records gives a null key, so that an empty snapshot still counts.
+    """
+    # A filter would be pushed down and decode every file a second time; exploding drops the same files.
+    keyed = pieces.withColumn("key_at", F.explode(F.array_compact(F.array(_key_position()))))
     return (
         scan_records(keyed, "key_at", *keep)
         .withColumn("field", F.get("fields", "key_at"))
@@ -108,35 +109,32 @@ def profile_files(pieces: DataFrame) -> DataFrame:
 
     Files are measured one by one because, once stacked, a renamed column would look entirely null.
     """
-    cells = scan_records(pieces.withColumn("key_at", _key_position()), "file_id", "key_at").selectExpr(
-        "file_id", "key_at", "posexplode(fields) AS (position, field)"
-    )
-    field, position = F.col("field"), F.col("position")
-    key = F.when(position == F.col("key_at"), field_value(field))
-    # Besides the nulls, one cell per record is enough to count the records and their keys.
-    contents = (
-        cells.where(is_null_word(field) | (position == F.expr("coalesce(key_at, 0)")))
-        .select("file_id", "position", is_null_word(field).alias("is_null"), key.alias("key"))
-        .groupBy("file_id", "position")
+    file = ["file_id", "vintage", "file_name", "file_path", "width", "key_column"]
+    keyed = pieces.withColumns({"key_at": _key_position(), "key_column": key_header()})
+    nulls = F.array_compact(F.transform("fields", lambda field, position: F.when(is_null_word(field), position)))
+    # A record gives one row for each of its nulls, and one without a position for itself and its key.
+    positions = F.explode_outer(F.concat(F.array(F.lit(None)), nulls)).alias("position")
+    key = F.when(F.isnull("position"), field_value(F.col("field")))
+    return (
+        scan_records(keyed, *file, "key_at")
+        .select(*file, F.get("fields", "key_at").alias("field"), F.isnotnull("fields").alias("is_record"), positions)
+        .groupBy(*file, "position", normalize_key(key).alias("key"))
+        .agg(F.count_if("is_record").alias("records"))
+        .groupBy(file)
         .agg(
-            F.count("*").alias("cells"),
-            F.count_if("is_null").alias("nulls"),
-            F.count_distinct(normalize_key("key")).alias("keys"),
+            F.expr("sum(records) FILTER (WHERE position IS NULL) AS row_count"),
+            F.expr("max(records) FILTER (WHERE position IS NOT NULL) AS most_nulls"),
+            F.count("key").alias("distinct_keys"),
+        )
+        .selectExpr(
+            "file_id",
+            "vintage",
+            "file_name",
+            "row_count",
+            "bigint(width) AS column_count",
+            "key_column",
+            "distinct_keys",
+            "coalesce(round(try_divide(100D * most_nulls, row_count), 1), 0) AS worst_null_pct",
+            "file_path",
         )
-        .groupBy("file_id")
-        .agg(F.max("cells").alias("records"), F.max("nulls").alias("most_nulls"), F.max("keys").alias("keys"))
-    )
-    described = pieces.where("is_first").withColumns(
-        {"column_count": F.size(header_fields()), "key_column": key_header()}
-    )
-    return described.join(contents, "file_id", "left").selectExpr(
-        "file_id",
-        "vintage",
-        "file_name",
-        "coalesce(records, 0) AS row_count",
-        "bigint(column_count) AS column_count",
-        "key_column",
-        "coalesce(keys, 0) AS distinct_keys",
-        "coalesce(round(100D * most_nulls / records, 1), 0) AS worst_null_pct",
-        "file_path",
     )

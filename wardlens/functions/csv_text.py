@@ -33,11 +33,14 @@ NULL_WORDS = (
     "null",
 )
 
-# Atomic groups and possessive loops keep matching linear, and off the stack, however long a field is.
-FIELD = r'(?>(?:"[^"]*")*+[^,\r\n]*)'
+RECORDS_PER_RUN = 1024
+
+# A quote counts only at the start of a field or right after a closing one, and if never closed it runs to the end.
+# Possessive loops keep matching linear, and off the stack, however long a field is.
+FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\r\n]*+'
+CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 FIRST_RECORD = rf"^[\r\n]*+({RECORD})"
-ENDS_INSIDE_QUOTES = r'^(?:(?:"[^"]*+")++,|[^,"]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def detect_encoding(content: Column) -> Column:
@@ -73,6 +76,21 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
+def split_runs(text: Column | str) -> Column:
+    """A text cut into runs of whole records."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{RECORD}[\r\n]*+){{1,{RECORDS_PER_RUN}}}+"), 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """True if a text that starts with a record leaves a quoted field open."""
+    return text.contains('"') & ~text.rlike(rf"^(?:{CLOSED_FIELD}(?:[,\r\n]|\z))*+\z")
+
+
+def rest_of_record(text: Column | str) -> Column:
+    """For a text that starts inside a quoted field, its part up to the end of that record."""
+    return F.substr(first_record(F.concat(F.lit('"'), text)), F.lit(2))
+
+
 def split_fields(record: str) -> Column:
     """The fields of a record as they are written, quotes included."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
@@ -96,6 +114,6 @@ def field_value(field: Column) -> Column:
 
 
 def records_fit(text: Column | str, width: Column) -> Column:
-    """True if no record of the text has more than `width` fields."""
-    pattern = rf"^(?:{FIELD}(?:,{FIELD}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
+    """True if no record of the text has more than `width` fields, and no quote is left open."""
+    pattern = rf"^(?:{CLOSED_FIELD}(?:,{CLOSED_FIELD}){{0,%d}}+(?:[\r\n]++|\z))*+\z"
     return F.rlike(text, F.format_string(pattern, width - 1))

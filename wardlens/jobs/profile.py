@@ -57,9 +57,7 @@ def _compare_keys(rosters: DataFrame, charges: DataFrame | None) -> dict[str, Da
 
 
 def _key_set(pieces: DataFrame, label: str) -> DataFrame:
-    """The distinct keys per label. A null key stands for each keyed file, so that empty snapshots count."""
-    labels = pieces.groupBy(label).agg(F.count(files.key_header()).alias("keyed")).where("keyed > 0").select(label)
-    return pin(files.file_keys(pieces, label).unionByName(labels, allowMissingColumns=True).distinct())
+    return pin(files.file_keys(pieces, label).distinct())
 
 
 def _empty_if_present(spark: SparkSession, path: str) -> None:

@@ -10,7 +10,7 @@ from wardlens.jobs.profile import profile_deliveries
 from wardlens.operators.conform import stack_named
 from wardlens.operators.profile import text_volume
 from wardlens.runtime import scratch_folder
-from wardlens.sources.deliveries import open_delivery, read_file_table
+from wardlens.sources.deliveries import list_files, open_delivery, open_texts
 from wardlens.sources.raw import CHARGES, ROSTER, declared_columns, empty_raw
 from wardlens.sources.storage import table_path
 
@@ -28,23 +28,23 @@ def _pieces(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of file each vintage lacks, and how many of the others arrived late."""
-    return files.delivery_completeness(read_file_table(spark, table_path(data_dir, SNAPSHOT_FILES)))
+    return files.delivery_completeness(list_files(spark, table_path(data_dir, SNAPSHOT_FILES)))
 
 
 def file_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's encoding, decided for the file as a whole, with its byte and character counts."""
     reports = {
-        source: files.encoding_report(read_file_table(spark, table_path(data_dir, source)))
+        source: files.encoding_report(open_texts(spark, table_path(data_dir, source)))
         for source in (SNAPSHOT_FILES, CHARGE_FILES)
     }
-    return stack_named(reports, "source")
+    return stack_named(reports, "source").drop("file_path")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every CSV file, with the column name that it loads as."""
     prefixes = {SNAPSHOT_FILES: load.DIGIT_PREFIX, CHARGE_FILES: ""}
     maps = {source: files.header_map(_pieces(spark, data_dir, source), prefix) for source, prefix in prefixes.items()}
-    return stack_named(maps, "source")
+    return stack_named(maps, "source").drop("file_path")
 
 
 def stack_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:

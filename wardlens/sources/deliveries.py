@@ -8,6 +8,7 @@ Either kind opens as a DataFrame of *pieces*. A piece has its file's `file_id`,
 of ordinary size is one piece. A larger one is read block by block and becomes many, of which one `is_first`.
 """
 
+import datetime
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from wardlens.functions import csv_text
-from wardlens.runtime import local_table, pin, scratch_folder, spread
-from wardlens.sources.large_files import WHOLE_FILE_SETTING, cut_into_pieces
+from wardlens.runtime import pin, spread
+from wardlens.sources.large_files import FILE_COLUMNS, cut_into_pieces, read_chunks
 from wardlens.sources.storage import qualified, read_table
 
 FILE_TABLE_SCHEMA = (
@@ -27,39 +28,38 @@ FILE_TABLE_SCHEMA = (
     .add("arrived_at", TimestampType())
     .add("file_bytes", BinaryType())
 )
-FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
 
-# The size in bytes up to which one task holds a whole file, unless the session sets another.
+# The size in bytes up to which one task holds a whole file, unless the session sets another. It changes no result.
+WHOLE_FILE_SETTING = "spark.wardlens.wholeFileBytes"
 WHOLE_FILE_BYTES = 32 << 20
 
 CSV_TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+Period = tuple[datetime.datetime, datetime.datetime]
+
 
 def is_file_table(location: str) -> bool:
     """Whether a delivery is a table of files and not a folder tree."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def open_delivery(spark: SparkSession, location: str) -> DataFrame:
-    """The pieces of every CSV file in a folder tree or a file table."""
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The CSV files of a delivery in the shape of a file table. A folder's files of no bytes are left out."""
     if is_file_table(location):
-        return file_pieces(spread(read_file_table(spark, location), "file_id"))
-
-    whole_file_bytes = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    listing = spark.read.format("binaryFile").options(**CSV_TREE_OPTIONS).load(location)
-    files, labels = tree_files(listing, location), _path_labels(spark, location)
-    ordinary = files.where(F.col("length") <= whole_file_bytes)
-    pieces = file_pieces(ordinary.unionByName(_empty_files(listing).withColumns(labels)))
-    if files.where(F.col("length") > whole_file_bytes).isEmpty():
-        return pieces
-    lines = spark.read.options(**CSV_TREE_OPTIONS).text(location, lineSep="\n")
-    large = cut_into_pieces(lines.where(f"_metadata.file_size > {whole_file_bytes}"))
-    return pieces.unionByName(_stored_once(large.withColumns(labels).drop("url")))
+        return csv_files(read_table(spark, location, FILE_TABLE_SCHEMA))
+    return tree_files(_scan_tree(spark, location), location)
+
 
+def open_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The decoded `text` of every CSV file of a delivery, in one or more rows, with its `encoding` and `length`."""
+    whole, chunks = _read(spark, location)
+    return whole if chunks is None else whole.unionByName(chunks.select(whole.columns))
 
-def read_file_table(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files of a stored file table."""
-    return csv_files(read_table(spark, path, FILE_TABLE_SCHEMA))
+
+def open_delivery(spark: SparkSession, location: str, arrived: Period | None = None) -> DataFrame:
+    """The pieces of every CSV file in a folder tree or a file table, or of those that `arrived` within two times."""
+    whole, chunks = _read(spark, location, arrived)
+    return file_pieces(whole) if chunks is None else file_pieces(whole).unionByName(cut_into_pieces(chunks))
 
 
 def csv_files(file_table: DataFrame) -> DataFrame:
@@ -77,16 +77,19 @@ def tree_files(binary_scan: DataFrame, root: str) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Add each file's `encoding` and its decoded `text`."""
+    """Each file's `length`, `encoding` and decoded `text`, in place of its `file_bytes`."""
     content = F.col("file_bytes")
-    return files.withColumn("encoding", csv_text.detect_encoding(content)).withColumn(
-        "text", csv_text.decode_text(content, F.col("encoding"))
+    return files.withColumn("encoding", csv_text.detect_encoding(content)).select(
+        *FILE_COLUMNS,
+        F.length(content).cast("bigint").alias("length"),
+        "encoding",
+        csv_text.decode_text(content, F.col("encoding")).alias("text"),
     )
 
 
-def file_pieces(files: DataFrame) -> DataFrame:
-    """One piece for each file that is held in `file_bytes`."""
-    return decode_files(files).select(
+def file_pieces(decoded: DataFrame) -> DataFrame:
+    """One piece for each whole decoded file."""
+    return decoded.select(
         *FILE_COLUMNS,
         csv_text.first_record("text").alias("header"),
         csv_text.after_first_record("text").alias("body"),
@@ -94,6 +97,46 @@ def file_pieces(files: DataFrame) -> DataFrame:
     )
 
 
+def shorten_pieces(pieces: DataFrame) -> DataFrame:
+    """Cut the pieces that large rows of a file table give into runs of records, which tasks can share once stored."""
+    is_long = F.octet_length("body") > _whole_file_bytes(pieces.sparkSession)
+    bodies = F.when(is_long, csv_text.split_runs("body")).otherwise(F.array("body"))
+    return pieces.select("*", F.posexplode_outer(bodies)).selectExpr(
+        *FILE_COLUMNS, "header", "coalesce(col, '') AS body", "is_first AND coalesce(pos, 0) = 0 AS is_first"
+    )
+
+
+def _whole_file_bytes(spark: SparkSession) -> int:
+    # A file of nothing but a byte order mark has no line, so it must be read whole.
+    return max(int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES))), len(csv_text.BYTE_ORDER_MARK))
+
+
+def _scan_tree(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**CSV_TREE_OPTIONS).load(root)
+
+
+def _read(spark: SparkSession, location: str, arrived: Period | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The files that are decoded whole, and the chunks of the others if there are any."""
+
+    def in_time(column: str) -> Column:
+        return F.col(column).between(*arrived) if arrived else F.lit(True)
+
+    if is_file_table(location):
+        return decode_files(spread(list_files(spark, location).where(in_time("arrived_at")), "file_id")), None
+
+    scan, limit, labels = _scan_tree(spark, location), _whole_file_bytes(spark), _path_labels(spark, location)
+    files = tree_files(scan, location)
+    scanned, large = files.agg(F.count("*"), F.count_if(in_time("arrived_at") & (F.col("length") > limit))).first()
+    whole = files.where(in_time("arrived_at") & (F.col("length") <= limit))
+    if scanned < len(scan._jdf.inputFiles()):
+        whole = whole.unionByName(_empty_files(scan).withColumns(labels))
+    if not large:
+        return decode_files(whole), None
+    lines = spark.read.options(**CSV_TREE_OPTIONS).text(location, lineSep="\n")
+    lines = lines.where(in_time("_metadata.file_modification_time") & (F.col("_metadata.file_size") > limit))
+    return decode_files(whole), read_chunks(lines, labels)
+
+
 def _path_labels(spark: SparkSession, root: str) -> dict[str, Column]:
     """What a file's `url` below `root` says about it. Filters on these columns skip files unread."""
     depth = len(re.findall("[^/]+", qualified(spark, root)))
@@ -107,19 +150,15 @@ def _path_labels(spark: SparkSession, root: str) -> dict[str, Column]:
     }
 
 
-def _empty_files(listing: DataFrame) -> DataFrame:
+def _empty_files(scan: DataFrame) -> DataFrame:
     """Files of no bytes, which Spark lists but leaves out of its scans. They often mean a failed upload."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    # The listing stays in the JVM, which holds it already.
+    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dataset = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
     without_scheme = F.regexp_replace("url", "^[^/]+/+", "").alias("location")
-    listed = local_table(listing.sparkSession, [[url] for url in listing.inputFiles()], "url string")
-    scanned = listing.selectExpr("_metadata.file_path AS url").select(without_scheme)
-    return pin(listed.select("url", without_scheme).join(scanned, "location", "anti")).selectExpr(
+    listed = DataFrame(dataset.toDF(), spark).toDF("url").select("url", without_scheme)
+    scanned = scan.selectExpr("_metadata.file_path AS url").select(without_scheme)
+    return pin(listed.join(scanned, "location", "anti")).selectExpr(
         "url", "timestamp(NULL) AS arrived_at", "0L AS length", "X'' AS file_bytes"
     )
-
-
-def _stored_once(pieces: DataFrame) -> DataFrame:
-    """Keep the pieces of large files in the shared folder, since cutting them again would repeat a shuffle."""
-    path = scratch_folder(pieces.sparkSession, "pieces")
-    # Small row groups bound the text that a reader unpacks at once.
-    pieces.write.option("parquet.block.size", 8 << 20).partitionBy("file_name").parquet(path)
-    return read_table(pieces.sparkSession, path, pieces.schema)

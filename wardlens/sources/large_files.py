@@ -1,92 +1,128 @@
-"""Cutting CSV files that are too large for one task into pieces of whole records, block by block.
+"""Reading CSV files that are too large for one task, with the same result as if they were read whole.
 
-Spark's own CSV source gives a file to a single task as soon as quoted fields may hold line breaks. But a
-record that spans lines starts and ends on a line with an odd number of quotes. Counting those *odd lines* from
-the start of the file therefore tells each line whether it is part of such a record, and of which.
+Spark's own CSV source gives a file to a single task as soon as quoted fields may hold line breaks. Here a file is
+read as *chunks* of whole lines, by many tasks. A chunk starts either inside a quoted field or outside, and the one
+CSV grammar tells for both cases how it ends. Chaining those answers through the file gives each chunk its true
+start. Only a chunk that starts inside a field then has to hand the rest of that record to the chunk before it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import csv_text
-from wardlens.runtime import measured
+from wardlens.operators.joins import lookup_join
+from wardlens.operators.kernels import join_lines
+from wardlens.runtime import concurrently, measured, scratch_folder
+from wardlens.sources.storage import read_table
+
+FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
+
 
-WHOLE_FILE_SETTING = "spark.wardlens.wholeFileBytes"
-LINES_PER_PIECE = 1024
+def stored_by_kind(parts: DataFrame) -> DataFrame:
+    """Keep parts of files in the shared folder, so that many tasks can read them and each table only its own."""
+    path = scratch_folder(parts.sparkSession, "pieces")
+    # Small row groups bound the text that a reader unpacks at once.
+    sizes = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
+    parts.write.options(**sizes).partitionBy("file_name").parquet(path)
+    return read_table(parts.sparkSession, path, parts.schema)
 
-_BLOCK = ["url", "block"]
 
+def read_chunks(text_lines: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
+    """A scan of lines that end in LF as chunks of decoded `text`, with their file's `encoding` and `length`.
 
-def cut_into_pieces(text_lines: DataFrame) -> DataFrame:
-    """A text scan as pieces, each with its file's `url`, `arrived_at` and `header`, a `body` and `is_first`."""
+    `labels` derives the other file columns from the `url`. In the order of their `place`, the chunks of a file are
+    exactly its text. A chunk has an `edge` unless it is a run of whole records that can be parsed as it is.
+    """
     lines = text_lines.selectExpr(
         "_metadata.file_path AS url",
         "_metadata.file_modification_time AS arrived_at",
+        "_metadata.file_size AS length",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
         "binary(value) AS content",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-        r"value NOT IN ('', '\r') AS filled",
     )
-    blocks = measured(_describe_blocks(lines))
-
-    so_far = "OVER (PARTITION BY url, block ORDER BY line)"
-    placed = (
-        lines.join(blocks.drop("arrived_at", "header"), _BLOCK)
-        .withColumn("text", csv_text.decode_text(F.col("content"), F.col("encoding")))
-        .withColumns(
-            {
-                "odd_before": F.expr(f"odd_before + sum(odd) {so_far} - odd"),
-                "is_header": F.expr(f"has_header AND filled AND count_if(filled) {so_far} = 1"),
-            }
-        )
-        .withColumn("text", F.expr("IF(is_header, '', text)"))
-    )
-    in_long_record = F.expr("odd = 1 OR odd_before % 2 = 1")
-    stray_quote = F.expr("odd_before % 2 = 0") & ~F.col("text").rlike(csv_text.ENDS_INSIDE_QUOTES)
-    checked_text = _unless(stray_quote, "has a quote inside an unquoted field", F.col("text"))
+    # Quotes, commas and line ends are the same bytes in both encodings.
+    text = F.decode("content", "ISO-8859-1")
+    traits = {
+        "place": F.struct("block", F.monotonically_increasing_id().alias("number")),
+        "size": F.length("content"),
+        "is_utf8": F.is_valid_utf8(F.col("content").cast("string")),
+        "is_filled": csv_text.first_record(text) != "",
+        "opens": csv_text.ends_inside_quotes(text),
+        "stays_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
+        "can_end_record": F.length(csv_text.rest_of_record(text)) < F.length("content"),
+    }
+    joined = lines.mapInArrow(join_lines, lines.schema).withColumn("content", F.concat("content", F.lit(b"\n")))
+    chunks = stored_by_kind(joined.withColumns({**labels, **traits}).drop("url", "block"))
 
-    runs = _joined(placed.where(~in_long_record), "block", f"line DIV {LINES_PER_PIECE}")
-    long_records = _joined(placed.where(in_long_record).withColumn("text", checked_text), "odd_before DIV 2")
-    return runs.union(long_records).join(blocks.select(*_BLOCK, "arrived_at", "header"), _BLOCK).drop("block")
+    edges, files = concurrently(chunks.sparkSession, lambda: measured(_edges(chunks)), lambda: measured(_files(chunks)))
+    placed = lookup_join(chunks.join(edges, ["file_id", "place"], "left"), files, ["file_id"])
+    content = F.when(F.expr("edge.is_last AND lacks_line_end"), F.expr("substr(content, 1, size - 1)"))
+    content = content.otherwise(F.col("content"))
+    is_latin1 = F.col("encoding") == csv_text.LATIN1
+    mark = F.when(is_latin1 & F.expr("edge.is_first AND has_mark"), F.lit(csv_text.BYTE_ORDER_MARK)).otherwise(b"")
+    decoded = F.when(is_latin1, F.decode(F.concat(mark, content), "ISO-8859-1")).otherwise(content.cast("string"))
+    return placed.select(*FILE_COLUMNS, "length", "encoding", decoded.alias("text"), "place", "edge")
 
 
-def _joined(lines: DataFrame, *piece: str) -> DataFrame:
-    """The lines of each piece of each file as one `body`, with the `block` that it starts in."""
-    return (
-        lines.groupBy("url", *map(F.expr, piece))
-        .agg(
-            F.min("block").alias("first_block"),
-            F.expr(r"array_join(sort_array(collect_list(struct(block, line, text))).text, '\n') AS body"),
-            F.bool_or("is_header").alias("is_first"),
-        )
-        .selectExpr("url", "first_block AS block", "body", "is_first")
+def _files(chunks: DataFrame) -> DataFrame:
+    """Each file's encoding. The line reader hides a byte order mark and a missing last line end, but the size tells."""
+    unread = F.max("length") - F.sum("size")
+    has_mark = unread > 0
+    utf8 = F.when(has_mark, csv_text.UTF8_BOM).otherwise(csv_text.UTF8)
+    return chunks.groupBy("file_id").agg(
+        F.when(F.bool_and("is_utf8"), utf8).otherwise(csv_text.LATIN1).alias("encoding"),
+        has_mark.alias("has_mark"),
+        (F.pmod(unread, len(csv_text.BYTE_ORDER_MARK)) != 0).alias("lacks_line_end"),
     )
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """What each block must know of its whole file: encoding, header, and the odd lines before the block."""
-    blocks = lines.groupBy(*_BLOCK, "arrived_at").agg(
-        F.expr("bool_and(is_valid_utf8(string(content))) AS valid"),
-        F.expr("sum(odd) AS odd"),
-        F.expr("min(struct(block, line, odd, content)) FILTER (WHERE filled) AS first"),
+def _edges(chunks: DataFrame) -> DataFrame:
+    """The chunks that start or end inside quotes, end their file, or may hold its header. No text is read."""
+    file = Window.partitionBy("file_id").orderBy("place")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    # A chunk keeps the state, flips it, or sets it whatever it was. The last setter and the flips since then decide.
+    setting = F.expr("IF(opens = stays_open, int(opens) + flips, NULL)")
+    ends_inside = (F.coalesce(F.last(setting, ignorenulls=True).over(file), F.lit(0)) + F.col("flips")) % 2 == 1
+    edge = F.struct(
+        "starts_inside",
+        F.last(F.expr("IF(NOT starts_inside OR can_end_record, place, NULL)"), True).over(earlier).alias("continues"),
+        F.isnull(F.lag("place").over(file)).alias("is_first"),
+        F.isnull(F.lead("place").over(file)).alias("is_last"),
     )
-    file = Window.partitionBy("url")
-    described = blocks.select(
-        *_BLOCK,
-        "arrived_at",
-        F.when(F.bool_and("valid").over(file), csv_text.UTF8).otherwise(csv_text.LATIN1).alias("encoding"),
-        (F.sum("odd").over(file.orderBy("block")) - F.col("odd")).alias("odd_before"),
-        F.sum("odd").over(file).alias("odd_in_file"),
-        F.min("first").over(file).alias("first"),
+    return (
+        chunks.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(file))
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(file))
+        .withColumns({"edge": edge, "may_hold_header": F.count_if("is_filled").over(earlier) == 0})
+        .where("starts_inside OR ends_inside OR may_hold_header OR edge.is_last")
+        .select("file_id", "place", "edge")
     )
-    header = csv_text.first_record(csv_text.decode_text(F.col("first.content"), F.col("encoding")))
-    header = _unless(F.expr("first.odd = 1"), "has a line break in its header", F.coalesce(header, F.lit("")))
-    header = _unless(F.expr("odd_in_file % 2 = 1"), "has an unmatched quote", header)
-    located = described.withColumns({"header": header, "has_header": F.expr("block = first.block")})
-    return located.drop("odd_in_file", "first")
 
 
-def _unless(broken: Column, complaint: str, value: Column) -> Column:
-    message = f"%s {complaint}, so it cannot be split; raise {WHOLE_FILE_SETTING} to read it whole"
-    return F.when(broken, F.raise_error(F.format_string(message, "url"))).otherwise(value)
+def cut_into_pieces(chunks: DataFrame) -> DataFrame:
+    """Chunks as pieces: each has its file's `header` and a `body` of whole records, and one of a file `is_first`."""
+    handed_back = F.when(F.col("edge.starts_inside"), csv_text.rest_of_record("text")).otherwise("")
+    fragments = """inline(array(
+        struct(coalesce(edge.continues, place) AS piece, head AS fragment),
+        struct(place AS piece, substr(text, length(head) + 1) AS fragment)))"""
+    mended = stored_by_kind(
+        chunks.where("edge IS NOT NULL")
+        .withColumn("head", handed_back)
+        .selectExpr(*FILE_COLUMNS, "place", fragments)
+        .groupBy(*FILE_COLUMNS, "piece")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, fragment))).fragment, '') AS body"))
+    )
+    header = csv_text.first_record("body")
+    opening = F.min(F.struct((header == "").alias("is_blank"), "piece", header.alias("header")))
+    headers = measured(mended.groupBy("file_id").agg(opening.alias("opening")))
+
+    pieces = mended.union(chunks.where("edge IS NULL").select(*FILE_COLUMNS, "place", "text"))
+    is_first = F.expr("piece = opening.piece")
+    return lookup_join(pieces, headers, ["file_id"]).select(
+        *FILE_COLUMNS,
+        "opening.header",
+        F.when(is_first, csv_text.after_first_record("body")).otherwise(F.col("body")).alias("body"),
+        is_first.alias("is_first"),
+    )

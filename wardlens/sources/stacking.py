@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.csv_text import NULL_WORDS, records_fit, split_fields, split_records, unquote
+from wardlens.functions.csv_text import (
+    NULL_WORDS,
+    ends_inside_quotes,
+    records_fit,
+    split_fields,
+    split_records,
+    unquote,
+)
 from wardlens.functions.headers import column_names
 from wardlens.runtime import built_once
 
@@ -16,17 +23,24 @@ _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _NO_HEADER = "%s has no header"
 _LONG_RECORD = "%s has a record with more fields than its header"
-_NONCHARACTER = "%s holds the noncharacter U+FFFF, at which Spark's parser would cut its record short"
+_OPEN_QUOTE = "%s has a quote that is never closed"
 
 
 def _fail(complaint: str) -> Column:
     return F.raise_error(F.format_string(complaint, "file_path"))
 
 
+@built_once
+def _values(record: str) -> Column:
+    return F.transform(split_fields(record), unquote)
+
+
 @built_once
 def header_fields() -> Column:
     """The unquoted fields of a piece's header; none for a file without a header."""
-    return F.when(F.col("header") == "", F.array()).otherwise(F.transform(split_fields("header"), unquote))
+    header = F.col("header")
+    closed = F.when(ends_inside_quotes(header), _fail(_OPEN_QUOTE)).otherwise(_values("header"))
+    return F.when(header == "", F.array()).otherwise(closed)
 
 
 @built_once
@@ -39,17 +53,19 @@ def scan_records(pieces: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with the piece columns in `keep` and its `fields` as they are written.
 
     This suits a look at a few fields, as it needs no earlier pass and unquotes nothing. A record with fewer
-    fields than its header is filled up with empty ones. One with more fails the job.
+    fields than its header is filled up with empty ones. One with more fails the job, and so does an open quote.
+    A piece without records gives one row, with null `fields`.
     """
-    fields, lacking = F.col("fields"), F.expr("width - size(fields)")
+    body, fields, lacking = F.col("body"), F.col("fields"), F.expr("width - array_size(fields)")
+    closed = F.when(ends_inside_quotes(body), _fail(_OPEN_QUOTE)).otherwise(body)
     complete = (
-        F.when(lacking == 0, fields)
+        F.when(lacking < 0, _fail(_LONG_RECORD))
         .when(lacking > 0, F.concat(fields, F.array_repeat(F.lit(""), lacking)))
-        .otherwise(_fail(_LONG_RECORD))
+        .otherwise(fields)
     )
     return (
         pieces.withColumn("width", F.size(header_fields()))
-        .withColumn("record", F.explode(split_records("body")))
+        .withColumn("record", F.explode_outer(split_records(closed)))
         .withColumn("fields", split_fields("record"))
         .select(*keep, complete.alias("fields"))
     )
@@ -58,15 +74,15 @@ def scan_records(pieces: DataFrame, *keep: str) -> DataFrame:
 def validated_columns(pieces: DataFrame, table: Column, digit_prefix: str = "") -> dict[str, list[str]]:
     """The column names of each table, over all of its files, ordered by where files place them.
 
-    The same pass fails on a file without a header or with an overlong record, so that a bad delivery is
-    refused before any stored table is overwritten.
+    The same pass fails on a file without a header, with an overlong record or with an open quote, so that a bad
+    delivery is refused before any stored table is overwritten.
     """
     names = F.col("names")
     checked = (
         F.when(F.size(names) == 0, _fail(_NO_HEADER))
-        .when(~records_fit("body", F.size(names)), _fail(_LONG_RECORD))
-        .when(F.col("body").contains("\uffff"), _fail(_NONCHARACTER))
-        .otherwise(names)
+        .when(records_fit("body", F.size(names)), names)
+        .when(ends_inside_quotes(F.col("body")), _fail(_OPEN_QUOTE))
+        .otherwise(_fail(_LONG_RECORD))
     )
     found = (
         pieces.withColumn("names", header_names(digit_prefix))
@@ -97,12 +113,15 @@ def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str],
     padding = F.expr(f"repeat(',', {len(columns) + 1} - size(names))")
     schema = ", ".join(f"field_{position} string" for position in range(len(columns) + 1))
     null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
+    # Spark's parser takes U+FFFF for the end of its input, and would give what follows to the next record.
+    parsable = F.when(~F.col("record").contains("\uffff"), F.concat("record", "padding"))
+    fields = F.when(F.isnull("parsed"), _values("record")).otherwise(F.expr("array(parsed.*)"))
     return (
         pieces.withColumn("names", header_names(digit_prefix))
         .withColumns({"at": F.expr(f"array({positions})"), "padding": padding})
         .withColumn("record", F.explode(split_records("body")))
-        .withColumn("parsed", F.from_csv(F.concat("record", "padding"), schema, _DIALECT))
-        .selectExpr("array(parsed.*) AS fields", "at", *keep)
+        .withColumn("parsed", F.from_csv(parsable, schema, _DIALECT))
+        .select(fields.alias("fields"), "at", *keep)
         .selectExpr(*[f"get(fields, at[{index}]) AS `{name}`" for index, name in enumerate(wanted)], *keep)
         .selectExpr(*[f"IF(`{name}` IN ({null_words}), NULL, `{name}`) AS `{name}`" for name in wanted], *keep)
     )

@@ -1,7 +1,8 @@
 """Appending snapshot files to the raw tables as they arrive.
 
-Each batch writes its own `_batch` partition of each table, and a repeated batch redoes only the unfinished
-ones. Records carry the `_file_id` they came from, and a ledger lists every file taken in, also empty ones.
+Each batch writes its own `_batch` partition of each table, divided by vintage, and a repeated batch redoes only the
+unfinished ones. Records carry the `_file_id` they came from, and a ledger lists every file taken in, also those
+that hold only a header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,20 @@ from pyspark.sql.types import StructType
 
 from wardlens.jobs.load import snapshot_kinds, stack_vintages
 from wardlens.operators.conform import union_drifting
-from wardlens.runtime import local_table, run_each
+from wardlens.operators.joins import lookup_join
+from wardlens.runtime import local_table, pin, run_each, spread
 from wardlens.sources.deliveries import (
     CSV_TREE_OPTIONS,
     FILE_TABLE_SCHEMA,
     csv_files,
+    decode_files,
     file_pieces,
     is_file_table,
+    open_delivery,
+    shorten_pieces,
     tree_files,
 )
+from wardlens.sources.large_files import stored_by_kind
 from wardlens.sources.raw import SNAPSHOT_TABLES
 from wardlens.sources.storage import exists, read_table, table_path, write_table
 from wardlens.streaming.base import CATCH_UP, Pace, file_reader, read_stream, start
@@ -27,31 +33,44 @@ from wardlens.streaming.base import CATCH_UP, Pace, file_reader, read_stream, st
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LEDGER = "ingested_files"
 LEDGER_SCHEMA = "file_id bigint, table_name string, vintage string"
+NO_VINTAGE = "VINTAGE=__HIVE_DEFAULT_PARTITION__"
 
 
 def _arriving_files(spark: SparkSession, location: str, pace: Pace) -> DataFrame:
     if is_file_table(location):
         return csv_files(read_stream(spark, location, FILE_TABLE_SCHEMA, pace))
     reader = file_reader(spark, pace).format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**CSV_TREE_OPTIONS)
-    return tree_files(reader.load(location), location)
+    return tree_files(reader.load(location), location).select("file_id", "arrived_at")
+
+
+def _pieces_of(files: DataFrame, location: str) -> DataFrame:
+    """The pieces of a batch, laid out so that each table reads only its own."""
+    if is_file_table(location):
+        return stored_by_kind(shorten_pieces(file_pieces(decode_files(spread(files, "file_id")))))
+    # The stream only names a folder's new files. They are read as a load reads them, the large ones by many tasks.
+    named = pin(files)
+    first, last = (time[0].as_py() for time in named.agg(F.min("arrived_at"), F.max("arrived_at")).toArrow().columns)
+    pieces = open_delivery(files.sparkSession, location, arrived=(first, last))
+    # Spark shows a stream no file of zero bytes. Such a file has no time of arrival, and must not pass unnoticed.
+    marked = lookup_join(pieces, named.selectExpr("file_id", "true AS is_new"), ["file_id"], "left")
+    return marked.where("is_new OR arrived_at IS NULL")
 
 
 def start_snapshot_ingest(spark: SparkSession, location: str, raw_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Stream a growing delivery into the raw tables. Columns that only later files bring are kept.
 
-    A task holds one whole file at a time, so files of gigabytes are a case for the batch load. A
-    malformed file stops the stream before its batch writes anything; correct the file and start again.
+    A file that a load would refuse stops the stream before its batch writes anything; correct it and start again.
     """
 
     def append(files: DataFrame, batch_id: int) -> None:
-        pieces = file_pieces(files).withColumn("_file_id", F.col("file_id"))
-        ledger = snapshot_kinds(pieces).select("file_id", "table_name", "vintage")
+        pieces = _pieces_of(files, location).withColumn("_file_id", F.col("file_id"))
+        ledger = snapshot_kinds(pieces).where("is_first").select("file_id", "table_name", "vintage")
         tables = {**stack_vintages(pieces, keep=["_file_id"]), LEDGER: ledger}
 
         def write(name: str) -> None:
             path = f"{table_path(raw_dir, name)}/_batch={batch_id}"
             if not exists(spark, f"{path}/_SUCCESS"):
-                write_table(tables[name], path)
+                write_table(tables[name], path, [] if name == LEDGER else ["VINTAGE"], NO_VINTAGE)
 
         run_each(files.sparkSession, write, tables)
 

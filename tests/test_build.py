@@ -1,6 +1,9 @@
 import datetime
+import re
 from pathlib import Path
 
+import pytest
+
 from tests.support import (
     V3,
     V4,
@@ -8,18 +11,19 @@ from tests.support import (
     assert_same_rows,
     charge,
     duck,
+    final_plan,
     measure,
     provider,
     rows,
     write_loaded,
     write_raw,
 )
-from wardlens.jobs.build import build_gated
+from wardlens.jobs.build import build_gated, build_models
 from wardlens.jobs.end_to_end import load_and_build
 from wardlens.jobs.refresh import refresh_facts
 from wardlens.plans.warehouse import Warehouse
 from wardlens.queries import files, models
-from wardlens.sources.raw import INFECTIONS, ROSTER
+from wardlens.sources.raw import INFECTIONS, ROSTER, SNAPSHOT_TABLES
 
 
 def _data_files(folder):
@@ -117,3 +121,44 @@ def test_a_refresh_replaces_only_the_delivered_vintages(spark, tmp_path):
         assert load(attempt, spending_per_patient=[measure("1", "RIGHT", "1", V4)]) == [(V3, "OLD"), (V4, "RIGHT")]
     assert load("keyless", infections=[measure(None, "HAI", "1", V4)]) == [(V3, "OLD")]
     assert untouched and _data_files(f"{out_dir}/fct_quality.parquet/vintage_date={V3}") == untouched
+
+
+@pytest.mark.parametrize("table", SNAPSHOT_TABLES, ids=lambda table: table.name)
+def test_a_bad_label_in_any_table_stops_the_build_before_it_writes(spark, tmp_path, table):
+    raw_dir = write_raw(tmp_path / "raw", **{table.name: [{"vintage": V4}, {"vintage": "archive"}]})
+    for build in (build_models, build_gated):
+        with pytest.raises(Exception, match="'archive' is not a yyyy-MM-dd date"):
+            build(spark, raw_dir, str(tmp_path / "models"))
+    assert not (tmp_path / "models").exists()
+
+
+@pytest.mark.parametrize("label", ["archive", "2020-13-01"])
+def test_a_bad_survey_label_never_passes_for_a_vintage(spark, tmp_path, label):
+    survey = [{"facility_id": "1", "hcahps_measure_id": "H_STAR_RATING", "vintage": each} for each in (V4, label)]
+    with pytest.raises(Exception, match="is not a yyyy-MM-dd date"):
+        models.patient_experience_pivot(spark, write_raw(tmp_path, hcahps=survey)).collect()
+
+
+def test_a_failed_rebuild_leaves_the_last_good_table(spark, tmp_path):
+    def rebuild(label):
+        raw_dir = write_raw(tmp_path / label, infections=[measure("1", "HAI", "1", label)])
+        models.fct_quality(spark, raw_dir, str(tmp_path / "models"))
+
+    def stored(path):
+        return rows(spark.read.parquet(str(path)).select("vintage"))
+
+    rebuild(V3)
+    with pytest.raises(Exception, match="archive"):
+        rebuild("archive")
+    assert stored(tmp_path / "models/fct_quality.parquet") == [(V3,)]
+    rebuild(V4)
+    assert stored(tmp_path / "models/fct_quality.parquet") == [(V4,)]
+    assert [stored(path) for path in (tmp_path / "models/_replaced").iterdir()] == [[(V3,)]]
+
+
+def test_the_stored_facts_are_pruned_to_the_latest_vintage(spark, tiny_dir, tmp_path):
+    warehouse = build_models(spark, tiny_dir, str(tmp_path))
+    plan = final_plan(warehouse.outcomes())
+    assert re.search(r"PartitionFilters: \[[^\]]*vintage_date#\d+ = \w*Subquery", plan)
+    assert "ReadSchema: struct<>" in plan
+    assert dict(warehouse["fct_quality"].dtypes)["vintage"] == "string"

@@ -8,6 +8,8 @@ from tests.support import V1, V2, V3, V4, assert_same_rows, charge, measure, pro
 from wardlens.analyses import findings
 from wardlens.plans.staging import stg_provider
 from wardlens.plans.warehouse import Warehouse
+from wardlens.queries.findings import payment_by_charge_quartile
+from wardlens.queries.measures import stale_measurement_periods
 from wardlens.runtime import local_table, pin
 
 
@@ -151,3 +153,19 @@ def test_renamed_columns_merge_and_absent_ones_are_null(spark):
     assert rows(
         stg_provider(raw).select("city", "county", "overall_star_rating")
     ) == [("", None, None), ("New", None, None)]
+
+
+def test_the_paid_share_counts_all_payers(spark, tmp_path):
+    charges = [
+        charge("1", 10, 1000, avg_tot_pymt_amt="600", avg_mdcr_pymt_amt="400"),
+        charge("1", 30, 200, avg_tot_pymt_amt="200", avg_mdcr_pymt_amt="0"),
+    ]
+    raw_dir = write_raw(tmp_path, hospital_general_info=[provider("1")], inpatient_charges=charges)
+    assert_same_rows(payment_by_charge_quartile(spark, raw_dir), [(1, 1, 400.0, 300.0, 0.75, 0.25)])
+
+
+def test_a_provider_that_files_three_times_has_one_vote_on_the_usual_period(spark, tmp_path):
+    current = [measure(key, "HAI", "1", end_date="2024-12-31") for key in "12"]
+    ahead, behind = measure("3", "HAI", "1", end_date="2025-12-31"), measure("4", "HAI", "1", end_date="2024-12-21")
+    stale = stale_measurement_periods(spark, write_raw(tmp_path, infections=[*current, *[ahead] * 3, behind]))
+    assert rows(stale.select("provider_ccn", "days_behind")) == [("000004", 10)]

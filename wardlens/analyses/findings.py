@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import weighted_mean
 from wardlens.operators.joins import enrich_left, lookup_join
 from wardlens.operators.ranking import order_report, quantile_buckets
-from wardlens.operators.snapshots import latest_snapshot
 from wardlens.plans.marts import PROVIDER_ATTRIBUTES, QUALITY_METRICS, QUARTILES, charge_cohorts
+from wardlens.plans.staging import latest_vintage
 from wardlens.runtime import pin
 
 CHEAPEST, DEAREST = QUARTILES[0], QUARTILES[-1]
@@ -70,17 +70,27 @@ def case_mix_adjusted_findings(mart: DataFrame, charge_indexes: DataFrame) -> Da
     return _compare(cohorts, ["index_quartile"], ["avg_charge_index", *HEADLINE_MEANS])
 
 
-def payment_by_charge_quartile(mart: DataFrame) -> DataFrame:
-    """What each charge quartile bills and is paid per discharge: how much of a higher list price is ever paid."""
+def payment_by_charge_quartile(mart: DataFrame, costs: DataFrame) -> DataFrame:
+    """What each charge quartile bills and is paid per discharge: how much of a higher list price is ever paid.
+
+    `paid_share` counts all payers, and `medicare_share` the public insurer alone.
+    """
+    keys, totals = ["provider_ccn", "release_year"], ["total_submitted_charges", "total_payment"]
+    amounts = costs.select(*keys, *totals, "total_medicare_payment").dropna(subset=totals)
+
+    def ratio(amount: str, base: str) -> Column:
+        return F.try_divide(F.sum(amount), F.sum(base))
+
     quartiles = (
-        mart.dropna(subset=["weighted_avg_charge", "weighted_avg_medicare_payment"])
+        lookup_join(mart, amounts, keys)
         .groupBy("charge_quartile")
         .agg(
             F.count("*").alias("hospitals"),
-            weighted_mean("weighted_avg_charge", "total_discharges").alias("charge_per_discharge"),
-            weighted_mean("weighted_avg_medicare_payment", "total_discharges").alias("payment_per_discharge"),
+            ratio("total_submitted_charges", "total_discharges").alias("charge_per_discharge"),
+            ratio("total_payment", "total_discharges").alias("payment_per_discharge"),
+            ratio("total_payment", "total_submitted_charges").alias("paid_share"),
+            ratio("total_medicare_payment", "total_submitted_charges").alias("medicare_share"),
         )
-        .withColumn("paid_share", F.try_divide("payment_per_discharge", "charge_per_discharge"))
     )
     return order_report(quartiles, "charge_quartile")
 
@@ -127,7 +137,7 @@ def patient_experience_breakdown(mart: DataFrame, survey: DataFrame) -> DataFram
     counts per provider first, so a provider that is repeated on both never multiplies into those pairs.
     """
     ratings = (
-        latest_snapshot(survey, "vintage")
+        latest_vintage(survey)
         .where(F.col("measure_id").rlike(STAR_MEASURE))
         .groupBy("provider_ccn", "measure_name")
         .agg(F.sum(F.col("star_rating").cast("double")).alias("stars"), F.count("star_rating").alias("rated"))

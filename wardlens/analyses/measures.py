@@ -91,9 +91,9 @@ def stale_measurement_periods(measures: DataFrame) -> DataFrame:
     dated = measures.select("provider_ccn", *MEASURE, "vintage", "score", "measurement_end")
     usual = (
         dated.groupBy(*peers, "measurement_end")
-        .agg(F.count("measurement_end").alias("filings"))
+        .agg(F.count_distinct(F.nvl2("measurement_end", "provider_ccn", F.lit(None))).alias("providers"))
         .groupBy(peers)
-        .agg(F.max(F.struct("filings", "measurement_end"))["measurement_end"].alias("usual_end"))
+        .agg(F.max(F.struct("providers", "measurement_end"))["measurement_end"].alias("usual_end"))
     )
     return (
         lookup_join(dated, measured(usual), peers)

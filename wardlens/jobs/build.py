@@ -58,8 +58,9 @@ def publish(spark: SparkSession, warehouse: Warehouse, names: Sequence[str], out
 
 
 def build_models(spark: SparkSession, raw_dir: str, out_dir: str) -> Warehouse:
-    """Build and publish all models from the raw tables. No check holds one back."""
+    """Build and publish all models from the raw tables. No check holds one back, but a bad label stops all."""
     warehouse = Warehouse.open(spark, raw_dir)
+    warehouse.require_valid_vintages()
     for step in build_steps():
         publish(spark, warehouse, step, out_dir)
     return warehouse
@@ -145,6 +146,7 @@ def build_gated(spark: SparkSession, raw_dir: str, out_dir: str, checks: Sequenc
     The table that an earlier build left for a skipped model is not touched.
     """
     warehouse = Warehouse.open(spark, raw_dir)
+    warehouse.require_valid_vintages()
     built: dict[str, list[CheckResult]] = {}
 
     def is_sound(name: str) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.casts import snapshot_date
 from wardlens.learning.features import SIGNAL_VINTAGE, standard_scores
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import enrich_left, lookup_join
@@ -111,8 +112,9 @@ def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
 
 def suppression_bias_by_quartile(cohorts: DataFrame, facts: DataFrame, estimates: DataFrame) -> DataFrame:
     """Readmission and mortality per charge quartile, as reported and with suppressed scores filled in."""
-    reported = facts.select("provider_ccn", "measure_domain", "measure_id", "vintage", "score")
-    estimated = estimates.withColumnRenamed("estimated_score", "score").select(reported.columns)
+    reported = facts.select("provider_ccn", "measure_domain", "measure_id", "vintage_date", "vintage", "score")
+    dated = estimates.withColumn("vintage_date", snapshot_date("vintage"))
+    estimated = dated.withColumnRenamed("estimated_score", "score").select(reported.columns)
     versions = {"reported": reported, "completed": reported.union(estimated)}
     outcomes = [
         provider_outcome_metrics(scores).selectExpr(

@@ -26,18 +26,14 @@ def int_quality_measures(*staged: DataFrame) -> DataFrame:
 
 
 def int_provider_costs(charges: DataFrame) -> DataFrame:
-    """Charges per provider and year, weighted by discharges."""
-    return roll_up_costs(charges, F.count_distinct("drg_code"))
-
-
-def roll_up_costs(charges: DataFrame, drg_count: Column) -> DataFrame:
-    """The provider-year rollup, with `drg_count` as the aggregate that counts diagnosis groups.
+    """Charges per provider and year, weighted by discharges. It works on a stream as on a table.
 
     The amounts arrive as averages per discharge, so they are turned back into totals before they are
     combined. The plain mean is kept only to show how far it misleads.
     """
     totals = charges.groupBy("provider_ccn", "release_year").agg(
-        drg_count.alias("drg_count"),
+        # The set is bounded by the catalog of diagnosis groups, and is combined before the shuffle.
+        F.size(F.collect_set("drg_code")).cast("bigint").alias("drg_count"),
         F.sum("discharges").alias("total_discharges"),
         weighted_total("avg_submitted_charge", "discharges").alias("total_submitted_charges"),
         weighted_total("avg_medicare_payment", "discharges").alias("total_medicare_payment"),

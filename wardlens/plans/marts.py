@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import enrich_left, lookup_join
 from wardlens.operators.ranking import quantile_buckets
 from wardlens.operators.snapshots import first_seen, latest_snapshot
-from wardlens.plans.staging import COMPLICATIONS_DOMAIN, SPENDING_DOMAIN, VISITS_DOMAIN
+from wardlens.plans.staging import COMPLICATIONS_DOMAIN, SPENDING_DOMAIN, VISITS_DOMAIN, latest_vintage
 from wardlens.runtime import pin
 
 QUARTILES = (1, 2, 3, 4)
@@ -58,7 +58,7 @@ def rating_tier(rating: str = "overall_star_rating") -> Column:
 
 def dim_provider(roster: DataFrame) -> DataFrame:
     """The providers of the latest roster. Those that have left it are gone."""
-    return describe_providers(latest_snapshot(roster, "vintage"), first_seen(roster, "provider_ccn", "vintage_date"))
+    return describe_providers(latest_vintage(roster), first_seen(roster, "provider_ccn", "vintage_date"))
 
 
 def describe_providers(current: DataFrame, first_seen_dates: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def provider_outcome_metrics(facts: DataFrame) -> DataFrame:
     A domain that is missing from that vintage gives nulls, never older values.
     """
     return (
-        latest_snapshot(facts, "vintage")
+        latest_vintage(facts)
         .groupBy("provider_ccn")
         .agg(
             F.avg(select_scores(VISITS_DOMAIN, "READM")).alias("avg_readmission_rate"),
@@ -127,7 +127,7 @@ def survey_headlines() -> list[Column]:
 
 def patient_experience_pivot(survey: DataFrame) -> DataFrame:
     """The latest patient survey as one row per provider."""
-    return latest_snapshot(survey, "vintage").groupBy("provider_ccn").agg(*survey_headlines())
+    return latest_vintage(survey).groupBy("provider_ccn").agg(*survey_headlines())
 
 
 def charge_cohorts(costs: DataFrame, providers: DataFrame, within: Sequence[str] = ()) -> DataFrame:

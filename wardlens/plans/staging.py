@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.casts import snapshot_date
 from wardlens.functions.keys import clean_key
 from wardlens.operators.conform import conform_to_schema, merge_renamed_columns, require_keys, require_positive
+from wardlens.operators.snapshots import latest_label
 
 COMPLICATIONS_DOMAIN = "Complications & Deaths"
 VISITS_DOMAIN = "Unplanned Visits"
@@ -135,6 +136,15 @@ RAW_COLUMN_TYPES = {
 }
 
 
+def latest_vintage(model: DataFrame) -> DataFrame:
+    """A model's rows of its greatest vintage. Every label is read as a date, so a bad one fails the job.
+
+    Raw tables are partitioned by the label and the stored facts by the date, so the filter names both.
+    """
+    date = latest_label(model, "vintage_date")
+    return model.where((F.col("vintage") == date.cast("string")) & (F.col("vintage_date") == date))
+
+
 def _stage(
     raw: DataFrame, schema: Mapping[str, str], sources: Mapping[str, str], **constants: str | None
 ) -> DataFrame:

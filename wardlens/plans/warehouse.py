@@ -1,15 +1,18 @@
 """The models by name, and a warehouse that derives them from raw tables on demand."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.functions.casts import snapshot_date
+from wardlens.operators.conform import union_drifting
 from wardlens.plans import intermediate, marts, staging
 from wardlens.runtime import concurrently, pin
-from wardlens.sources.raw import RAW_TABLES, RawTable, empty_raw, read_raw
+from wardlens.sources.raw import RAW_TABLES, SNAPSHOT_TABLES, RawTable, empty_raw, read_raw
 
 
 @dataclass(frozen=True)
@@ -91,6 +94,11 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._locks)
 
+    def require_valid_vintages(self, tables: Sequence[RawTable] = SNAPSHOT_TABLES) -> None:
+        """Fail if any row of these raw tables has a label that is no date, whether or not a model would read it."""
+        labels = union_drifting(self[table.name].select("vintage") for table in tables).distinct()
+        labels.agg(F.max(snapshot_date("vintage"))).collect()
+
     def outcomes(self) -> DataFrame:
         """The latest outcome metrics per provider."""
         return marts.provider_outcome_metrics(self["fct_quality"])

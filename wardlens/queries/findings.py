@@ -33,7 +33,8 @@ def case_mix_adjusted_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_by_charge_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each charge quartile bills and is paid per discharge."""
-    return findings.payment_by_charge_quartile(_mart(spark, data_dir))
+    warehouse = Warehouse.open(spark, data_dir)
+    return findings.payment_by_charge_quartile(warehouse.provider_mart(), warehouse["int_provider_costs"])
 
 
 def safety_net_quality_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 WITH usual AS (
     SELECT DISTINCT ON (vintage, measure_domain, measure_id)
-           vintage, measure_domain, measure_id, measurement_end AS usual_end, count(*) AS filings
+           vintage, measure_domain, measure_id, measurement_end AS usual_end, count(DISTINCT provider_ccn) AS providers
     FROM int_quality_measures
     WHERE measurement_end IS NOT NULL
     GROUP BY ALL
-    ORDER BY filings DESC, usual_end DESC
+    ORDER BY providers DESC, usual_end DESC
 )
 SELECT provider_ccn, measure_domain, measure_id, vintage, score, measurement_end, usual_end,
        usual_end - measurement_end AS days_behind

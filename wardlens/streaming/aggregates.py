@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.plans.intermediate import roll_up_costs
+from wardlens.plans.intermediate import int_provider_costs
 from wardlens.plans.marts import survey_headlines
 from wardlens.plans.staging import stg_hcahps, stg_inpatient_charges
 from wardlens.sources.raw import CHARGES, SURVEY, RawTable, empty_raw
@@ -37,13 +37,8 @@ class RunningAggregate:
 
 
 def running_costs(raw_charges: DataFrame) -> DataFrame:
-    """The provider-year costs in a form that a stream can compute.
-
-    A stream cannot count distinct values, so the state keeps each provider-year's set of codes. That set is
-    bounded by the catalog of diagnosis groups, however many rows arrive, and is combined before the shuffle.
-    """
-    drg_count = F.size(F.collect_set("drg_code")).cast("bigint")
-    return roll_up_costs(stg_inpatient_charges(raw_charges), drg_count)
+    """The provider-year costs. The state keeps each one's totals and its set of diagnosis groups."""
+    return int_provider_costs(stg_inpatient_charges(raw_charges))
 
 
 def running_survey_pivot(raw_survey: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from tests.support import rows
+from tests.support import rows, rows_scanned
 from wardlens.operators import checks
-from wardlens.queries.checks import check_not_null
+from wardlens.queries.checks import check_not_null, data_test_report
 from wardlens.runtime import local_table
+from wardlens.sources.raw import RAW_TABLES, read_raw
 
 EXPECTED_FAILURES = {
     checks.NotNull("child", "name"): 2,
@@ -54,3 +55,10 @@ def test_violations_are_listed_with_their_check(spark, tables, results):
     assert len(listed) == sum(EXPECTED_FAILURES.values())
     (repeat,) = [json.loads(violation) for _, kind, _, violation in listed if kind == "unique_combination"]
     assert repeat == {"name": None, "stars": None, "occurrences": 2}
+
+
+def test_the_report_reads_no_raw_table_more_than_three_times(spark, tiny_dir):
+    with rows_scanned(spark, tiny_dir) as scanned:
+        assert data_test_report(spark, tiny_dir).count() == 33
+    passes = {name: scanned[name] / read_raw(spark, tiny_dir, table).count() for name, table in RAW_TABLES.items()}
+    assert all(1 <= count <= 3 for count in passes.values()), passes

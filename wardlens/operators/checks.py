@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
-from wardlens.runtime import concurrently, local_table
+from wardlens.runtime import local_table, run_each
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -49,10 +48,6 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row per failure."""
 
-    def failure_count(self) -> Column | None:
-        """An aggregate that counts the failures, for checks that can share one scan of their model."""
-        return None
-
 
 @dataclass(frozen=True)
 class ColumnCheck(Check):
@@ -76,9 +71,6 @@ class RowCheck(ColumnCheck):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.model].where(self.fails())
 
-    def failure_count(self) -> Column:
-        return F.count_if(self.fails())
-
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
@@ -113,26 +105,41 @@ class AcceptedValues(ColumnCheck):
     def accepts(self) -> Column:
         return F.col(self.column).isin(*self.values)
 
+    def fails(self) -> Column:
+        """True for the rows that hold such a value."""
+        return ~self.accepts()
+
     def violations(self, tables: Tables) -> DataFrame:
-        return count_values(tables[self.model].where(~self.accepts()), self.column)
+        return count_values(tables[self.model].where(self.fails()), self.column)
 
-    def failure_count(self) -> Column:
-        return F.count_distinct(F.when(~self.accepts(), F.col(self.column)))
+
+class KeyCheck:
+    """What the checks share that look for repeated values of their `columns`."""
+
+    def repeats(self) -> Column:
+        """True for the rows of `count_values` that fail."""
+        return F.col("occurrences") > 1
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return count_values(tables[self.model], *self.columns).where(self.repeats())
 
 
 @dataclass(frozen=True)
-class Unique(ColumnCheck):
+class Unique(KeyCheck, ColumnCheck):
     """Fails once for each non-null value that several rows hold."""
 
     check_type = "unique"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        filled = tables[self.model].where(F.isnotnull(self.column))
-        return count_values(filled, self.column).where("occurrences > 1")
+    @property
+    def columns(self) -> tuple[str]:
+        return (self.column,)
+
+    def repeats(self) -> Column:
+        return super().repeats() & F.isnotnull(self.column)
 
 
 @dataclass(frozen=True)
-class UniqueCombination(Check):
+class UniqueCombination(KeyCheck, Check):
     """Fails once for each combination of values that several rows hold. Nulls count as equal."""
 
     check_type = "unique_combination"
@@ -142,9 +149,6 @@ class UniqueCombination(Check):
     def column_name(self) -> str:
         return ",".join(self.columns)
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return count_values(tables[self.model], *self.columns).where("occurrences > 1")
-
 
 @dataclass(frozen=True)
 class Relationship(ColumnCheck):
@@ -175,26 +179,37 @@ class CheckResult(NamedTuple):
         return self.check.severity if self.failures else PASS
 
 
+def _count_in_one_pass(model: DataFrame, checks: Sequence[Check]) -> tuple[int, dict[Check, int]]:
+    """A model's number of rows, and the failures of those of its checks that a single pass settles."""
+    row_wise = [check for check in checks if isinstance(check, RowCheck | AcceptedValues)]
+    keyed = next((check for check in checks if isinstance(check, KeyCheck)), None)
+    counts = {"occurrences": F.count("*")} | {f"_failed{n}": F.count_if(c.fails()) for n, c in enumerate(row_wise)}
+    groups = model.groupBy(*keyed.columns if keyed else ()).agg(*[count.alias(name) for name, count in counts.items()])
+    rows, *failed_rows, repeated = groups.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)) for name in counts], F.count_if(keyed.repeats() if keyed else F.lit(False))
+    ).collect()[0]
+    # Unaccepted values count once each, so rows that hold any call for a pass of their own.
+    settled = {check: n for check, n in zip(row_wise, failed_rows, strict=True) if isinstance(check, RowCheck) or not n}
+    return rows, settled | ({keyed: repeated} if keyed else {})
+
+
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:
     """Count the failures of every check; a failing check does not stop the others.
 
-    The checks of a model that need no grouping or join share one scan, and all scans run side by side.
+    One pass over a model, grouped by its key, gives its row, null, range and uniqueness counts. All run side by side.
     """
-    counters = {check: counter for check in checks if (counter := check.failure_count()) is not None}
-
-    def scan_model(model: str) -> dict[str | Check, int]:
-        fused = [check for check in counters if check.model == model]
-        totals = tables[model].agg(F.count("*"), *[counters[check] for check in fused]).collect()[0]
-        return dict(zip([model, *fused], totals, strict=True))
 
-    def scan_alone(check: Check) -> dict[str | Check, int]:
-        return {check: check.violations(tables).count()}
+    def count(subject: str | Check) -> tuple[int, dict[Check, int]] | int:
+        if isinstance(subject, Check):
+            return subject.violations(tables).count()
+        return _count_in_one_pass(tables[subject], [check for check in checks if check.model == subject])
 
     # Models that come last in a build have the longest chains of jobs, so they start first.
-    scans = [partial(scan_model, model) for model in reversed(dict.fromkeys(check.model for check in checks))]
-    scans += [partial(scan_alone, check) for check in checks if check not in counters]
-    counts = ChainMap(*concurrently(spark, *scans))
-    return [CheckResult(check, counts[check.model], counts[check]) for check in checks]
+    models = list(reversed(dict.fromkeys(check.model for check in checks)))
+    counts = run_each(spark, count, [*[check for check in checks if len(check.needs) > 1], *models])
+    failures = ChainMap(counts, *[counts[model][1] for model in models])
+    failures.update(run_each(spark, count, [check for check in checks if check not in failures]))
+    return [CheckResult(check, counts[check.model][0], failures[check]) for check in checks]
 
 
 def verdict(results: Iterable[CheckResult]) -> str:

@@ -9,9 +9,10 @@ from wardlens.jobs.build import check_models
 from wardlens.operators import checks
 from wardlens.operators.conform import stack_named, union_drifting
 from wardlens.operators.profile import repeated_keys
-from wardlens.plans.rules import GRAINS, CheckType, checks_of_type
+from wardlens.plans.rules import GRAINS, REQUIRED_COLUMNS, CheckType, checks_of_type
 from wardlens.plans.warehouse import Warehouse
-from wardlens.runtime import local_table, scratch_folder
+from wardlens.runtime import concurrently, local_table, pin, scratch_folder
+from wardlens.sources.raw import SURVEY
 
 
 def _with_bare_mart(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -21,6 +22,24 @@ def _with_bare_mart(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _with_marts_computed(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The models, with each mart computed once and kept with just the columns that its checks read."""
+    warehouse = Warehouse.open(spark, data_dir)
+
+    def compute_providers() -> None:
+        # The dimension reads the roster three times, and its own checks once more.
+        for name in ("stg_provider", "dim_provider"):
+            warehouse[name] = pin(warehouse[name])
+        warehouse["mart_cost_vs_quality"] = warehouse.provider_mart()
+
+    def compute_facts() -> None:
+        checked = [*REQUIRED_COLUMNS["fct_quality"], "vintage_date"]
+        warehouse["fct_quality"] = pin(warehouse["fct_quality"].select(checked))
+
+    concurrently(spark, compute_providers, compute_facts, lambda: warehouse.require_valid_vintages([SURVEY]))
+    return warehouse
+
+
 def _per_check(declared: Iterable[CheckType], details: Callable[[CheckType], DataFrame]) -> DataFrame:
     return union_drifting(
         details(check).select(F.lit(check.model).alias("model"), F.lit(check.column_name).alias("column_name"), "*")
@@ -30,7 +49,7 @@ def _per_check(declared: Iterable[CheckType], details: Callable[[CheckType], Dat
 
 def data_test_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all 33 checks, store the report, and return each check's failures and status."""
-    return check_models(spark, Warehouse.open(spark, data_dir), out_dir or scratch_folder(spark, "checks")).report
+    return check_models(spark, _with_marts_computed(spark, data_dir), out_dir or scratch_folder(spark, "checks")).report
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

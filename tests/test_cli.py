@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import V3, V4, rows, write_tree
+from tests.support import V3, V4, provider, rows, write_raw, write_tree
 from wardlens.cli import main, query_catalog
 from wardlens.sources.raw import INFECTIONS, ROSTER
 
@@ -40,6 +40,12 @@ def test_failed_checks_set_the_exit_code(spark, home):
     assert main(["build", f"{home}/out/raw", f"{home}/gated", "--gate"]) == 1
 
 
+def test_the_accepted_vintages_are_a_setting(spark, tmp_path):
+    raw_dir = write_raw(tmp_path / "raw", hospital_general_info=[provider("1", "2027-03-01")])
+    assert main(["build", raw_dir, str(tmp_path), "--gate"]) == 1
+    assert main(["build", raw_dir, str(tmp_path), "--gate", "--vintages", f"{V4},2027-03-01"]) == 0
+
+
 def test_sql_sees_views_and_stored_marts(spark, home):
     statement = "SELECT quality_tier, score FROM dim_provider JOIN stg_infections USING (provider_ccn)"
     assert main(["sql", f"{home}/out/raw", f"{home}/out/models", statement, "--save", f"{home}/answer"]) == 0
@@ -56,6 +62,10 @@ def test_saving_never_overwrites_an_existing_path(home):
     ("arguments", "shown"),
     [
         ("profile {0}/snapshots {0}/profile --charges {0}/charges", "join_coverage"),
+        ("inspect encodings {0}/snapshots", "utf-8"),
+        ("inspect headers {0}/snapshots", "HOSPITAL_OVERALL_RATING"),
+        ("inspect keys {0}/charges", "000002"),
+        ("inspect completeness {0}/snapshots", "footnote_crosswalk"),
         ("load-snapshots {0}/snapshots {0}/raw", "TOTAL"),
         ("load-charges {0}/charges {0}/raw", "inpatient_charges"),
         ("analyse {0}/out/raw {0}/out/models {0}/findings", "safety_net_quality_gap"),

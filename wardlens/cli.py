@@ -7,19 +7,23 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens import queries
+from wardlens.analyses import files
 from wardlens.jobs import build, load
 from wardlens.jobs.end_to_end import run_end_to_end, write_findings
 from wardlens.jobs.history import history_table, update_history
 from wardlens.jobs.profile import profile_deliveries
 from wardlens.jobs.reconcile import reconcile_staging
 from wardlens.jobs.refresh import refresh_facts
+from wardlens.plans.rules import KNOWN_VINTAGES, checks_accepting
 from wardlens.plans.warehouse import Warehouse
 from wardlens.session import build_session
+from wardlens.sources.deliveries import list_files, open_delivery, open_texts
 from wardlens.sources.raw import read_all_as_stored, read_raw
 from wardlens.sources.storage import read_table
 from wardlens.streaming import aggregates, facts, ingest, providers
@@ -36,6 +40,15 @@ STREAMS = {
     "experience": aggregates.SURVEY_PIVOT.start,
 }
 
+# How each report on delivered files opens them, and what it makes of them.
+FILE_REPORTS = {
+    "encodings": (open_texts, files.encoding_report),
+    "headers": (open_delivery, partial(files.header_map, digit_prefix=load.DIGIT_PREFIX)),
+    "charge-headers": (open_delivery, files.header_map),
+    "keys": (open_delivery, files.provider_key_sets),
+    "completeness": (list_files, files.delivery_completeness),
+}
+
 UPSERTED_TABLES = {
     "providers": providers.dimension_table,
     "costs": aggregates.PROVIDER_COSTS.table,
@@ -90,6 +103,12 @@ def profile(spark: SparkSession, snapshots: str, out_dir: str, charges: str | No
     _show(profile_deliveries(spark, snapshots, charges, out_dir))
 
 
+def inspect_files(spark: SparkSession, name: str, delivery: str, save: str | None) -> None:
+    """Report the encodings, column names, provider keys or missing kinds of delivered files."""
+    open_files, report = FILE_REPORTS[name]
+    _show({name: _saved(report(open_files(spark, delivery)), save)})
+
+
 def load_snapshots(spark: SparkSession, snapshots: str, raw_dir: str) -> None:
     """Load snapshot files into their seven raw tables."""
     _show({"loaded": load.audit_tables(spark, load.load_snapshots(spark, snapshots, raw_dir))})
@@ -100,21 +119,21 @@ def load_charges(spark: SparkSession, charges: str, raw_dir: str) -> None:
     _show({"loaded": load.audit_tables(spark, load.load_charges(spark, charges, raw_dir))})
 
 
-def build_models(spark: SparkSession, raw_dir: str, models_dir: str, gate: bool) -> int:
+def build_models(spark: SparkSession, raw_dir: str, models_dir: str, gate: bool, vintages: Sequence[str]) -> int:
     """Build the models. With --gate, check each in turn and exit with 1 if an error-level check fails."""
     if not gate:
         build.build_models(spark, raw_dir, models_dir)
         _show({"models": build.describe_models(spark)})
         return 0
-    outcome = build.build_gated(spark, raw_dir, models_dir)
+    outcome = build.build_gated(spark, raw_dir, models_dir, checks_accepting(vintages))
     _show({"models": outcome.summary})
     return _verdict(outcome.checks)
 
 
-def check(spark: SparkSession, raw_dir: str, models_dir: str) -> int:
+def check(spark: SparkSession, raw_dir: str, models_dir: str, vintages: Sequence[str]) -> int:
     """Check built models and store the report and violations. Exits with 1 if an error-level check fails."""
     warehouse = build.attach(spark, raw_dir, models_dir)
-    run = build.check_models(spark, warehouse, models_dir)
+    run = build.check_models(spark, warehouse, models_dir, checks_accepting(vintages))
     build.store_violations(spark, warehouse, run, models_dir)
     return _verdict(run)
 
@@ -125,10 +144,15 @@ def analyse(spark: SparkSession, raw_dir: str, models_dir: str, out_dir: str) ->
 
 
 def run_all(
-    spark: SparkSession, snapshots: str, charges: str, out_dir: str, arrived_before: datetime.datetime | None
+    spark: SparkSession,
+    snapshots: str,
+    charges: str,
+    out_dir: str,
+    arrived_before: datetime.datetime | None,
+    vintages: Sequence[str],
 ) -> None:
     """Load, build, check and analyse in one go. Failed checks are shown but do not fail the run."""
-    run = run_end_to_end(spark, snapshots, charges, out_dir, arrived_before)
+    run = run_end_to_end(spark, snapshots, charges, out_dir, arrived_before, checks_accepting(vintages))
     _verdict(run.checks)
     _show(run.findings)
 
@@ -188,20 +212,31 @@ def _parser() -> argparse.ArgumentParser:
     command("profile", profile, "snapshots", "out_dir").add_argument("--charges", help=LOCATIONS["charges"])
     command("load-snapshots", load_snapshots, "snapshots", "raw_dir")
     command("load-charges", load_charges, "charges", "raw_dir")
-    command("build", build_models, "raw_dir", "models_dir").add_argument(
-        "--gate", action="store_true", help="skip the models downstream of a failed one"
-    )
-    command("check", check, "raw_dir", "models_dir")
+    building = command("build", build_models, "raw_dir", "models_dir")
+    building.add_argument("--gate", action="store_true", help="skip the models downstream of a failed one")
+    checking = command("check", check, "raw_dir", "models_dir")
     command("analyse", analyse, "raw_dir", "models_dir", "out_dir")
-    command("run", run_all, "snapshots", "charges", "out_dir").add_argument(
+    running = command("run", run_all, "snapshots", "charges", "out_dir")
+    running.add_argument(
         "--arrived-before", type=datetime.datetime.fromisoformat, help="ignore files that arrived from this time on"
     )
+    for arguments in (building, checking, running):
+        arguments.add_argument(
+            "--vintages",
+            type=lambda listed: listed.split(","),
+            default=",".join(KNOWN_VINTAGES),
+            help="the vintages that the checks accept (default: %(default)s)",
+        )
     command("refresh-facts", refresh, "raw_dir", "models_dir").add_argument("vintage", nargs="+", help="yyyy-MM-dd")
     command("history", history, "raw_dir", "out_dir").add_argument(
         "--redo-from", type=datetime.date.fromisoformat, help="merge this corrected vintage and all later ones again"
     )
     command("reconcile", reconcile, "raw_dir", "out_dir")
 
+    inspecting = command("inspect", inspect_files)
+    inspecting.add_argument("name", choices=FILE_REPORTS)
+    inspecting.add_argument("delivery", help=_DELIVERY)
+
     streaming = command("stream", stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("source", help="the delivery for 'files'; otherwise the folder of the raw tables")
@@ -222,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("data_dir", help="folder of the raw tables or the file tables")
     ad_hoc = command("sql", sql, "raw_dir", "models_dir")
     ad_hoc.add_argument("statement")
-    for arguments in (querying, ad_hoc):
+    for arguments in (inspecting, querying, ad_hoc):
         arguments.add_argument("--save", help="new path to write the whole result to, as Parquet")
     return parser
 

@@ -5,6 +5,7 @@ Every table is overwritten from the files, so late or corrected files only call
 """
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from wardlens.analyses import findings
 from wardlens.jobs.build import CheckRun, build_models, check_models
 from wardlens.jobs.load import load_raw_tables, write_raw_tables
+from wardlens.operators.checks import Check
+from wardlens.plans.rules import CHECKS
 from wardlens.plans.warehouse import Warehouse
 from wardlens.runtime import concurrently
 from wardlens.sources.deliveries import open_delivery
@@ -56,13 +59,18 @@ def write_findings(spark: SparkSession, warehouse: Warehouse, out_dir: str) -> d
 
 
 def run_end_to_end(
-    spark: SparkSession, snapshots: str, charges: str, out_dir: str, arrived_before: datetime.datetime | None = None
+    spark: SparkSession,
+    snapshots: str,
+    charges: str,
+    out_dir: str,
+    arrived_before: datetime.datetime | None = None,
+    checks: Sequence[Check] = CHECKS,
 ) -> Run:
     """Load, build, check and analyse. Failed checks are recorded but hold nothing back."""
     warehouse = load_and_build(spark, snapshots, charges, out_dir, arrived_before)
-    checks, analyses = concurrently(
+    checked, analyses = concurrently(
         spark,
-        lambda: check_models(spark, warehouse, f"{out_dir}/models"),
+        lambda: check_models(spark, warehouse, f"{out_dir}/models", checks),
         lambda: write_findings(spark, warehouse, f"{out_dir}/findings"),
     )
-    return Run(warehouse, checks, analyses)
+    return Run(warehouse, checked, analyses)

@@ -1,6 +1,7 @@
 """The 33 data checks declared on the models."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import TypeVar
 
 from wardlens.operators.checks import (
@@ -19,7 +20,7 @@ from wardlens.plans.warehouse import MEASURE_MODELS
 
 CheckType = TypeVar("CheckType", bound=Check)
 
-# The snapshots published so far. A new one has to be added here before a gated build accepts it.
+# The snapshots that the checks accept unless they are given others.
 KNOWN_VINTAGES = ("2023-01-06", "2024-01-31", "2025-02-19", "2026-02-25")
 
 MEASURE_DOMAINS = (
@@ -53,6 +54,8 @@ REQUIRED_COLUMNS = {
     "mart_cost_vs_quality": ("provider_ccn",),
 }
 
+VINTAGE_CHECK = AcceptedValues("stg_provider", "vintage", KNOWN_VINTAGES)
+
 CHECKS: Sequence[Check] = (
     *[NotNull(model, column) for model, columns in REQUIRED_COLUMNS.items() for column in columns],
     Unique("int_quality_measures", "quality_measure_key"),
@@ -60,7 +63,7 @@ CHECKS: Sequence[Check] = (
     Unique("dim_provider", "provider_ccn"),
     Unique("mart_cost_vs_quality", "provider_ccn"),
     *[UniqueCombination(model, GRAINS[model]) for model in ENFORCED_GRAINS],
-    AcceptedValues("stg_provider", "vintage", KNOWN_VINTAGES),
+    VINTAGE_CHECK,
     AcceptedValues("int_quality_measures", "measure_domain", MEASURE_DOMAINS),
     AcceptedValues("dim_provider", "quality_tier", QUALITY_TIERS),
     AcceptedValues("mart_cost_vs_quality", "charge_quartile", QUARTILES),
@@ -72,6 +75,11 @@ CHECKS: Sequence[Check] = (
 )
 
 
+def checks_accepting(vintages: Sequence[str]) -> list[Check]:
+    """The declared checks, with these as the accepted vintages."""
+    return [replace(check, values=tuple(vintages)) if check is VINTAGE_CHECK else check for check in CHECKS]
+
+
 def checks_of_type(check_type: type[CheckType]) -> list[CheckType]:
     """The declared checks of one type."""
     return [check for check in CHECKS if isinstance(check, check_type)]

@@ -80,7 +80,8 @@ def test_ordinal_slopes_equal_numerical_ones():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_recalls"), [(document_quality, "quality", (0.97, 0.99)), (document_toxicity, "toxic", (0.99, 0.85))]
+    ("query", "label", "least_recalls"),
+    [(document_quality, "quality", (0.97, 0.99)), (document_toxicity, "toxic", (0.99, 0.85))],
 )
 def test_held_out_accuracy(spark, medium_dir, query, label, least_recalls):
     truth = {row["doc_id"]: row[label] for row in stored(medium_dir, "labels")}
@@ -130,7 +131,8 @@ def test_severity_follows_four_grades_on_odd_rows(spark, graded):
 
 
 def test_without_labels_nothing_is_rejected_or_flagged(spark):
-    docs, nothing, no_labels = documents(spark, ["some text", None]), documents(spark, []), local_table(spark, [], LABELS)
+    docs, nothing = documents(spark, ["some text", None]), documents(spark, [])
+    no_labels = local_table(spark, [], LABELS)
     lenient, calm = quality.fit_quality_model(nothing, no_labels), toxicity.fit_severity_model(nothing, no_labels)
     assert quality.drop_low_quality(docs, lenient).count() == 2
     assert [row["expected_severity"] for row in records(toxicity.grade_toxicity(docs, calm))] == [0, 0]

@@ -57,7 +57,9 @@ def test_close_fingerprints_share_a_key(distance, segments):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \t\n", "One", "a b c", "É\u00a0é  X\x0by\x1cz \u212a", "a b c d e", "ab " * 70_000 + "c d e f g"], ids=len
+    "text",
+    ["", " \t\n", "One", "a b c", "É\u00a0é  X\x0by\x1cz \u212a", "a b c d e", "ab " * 70_000 + "c d e f g"],
+    ids=len,
 )
 def test_fingerprints_follow_their_definition(text):
     assert simhash(text.encode(), 4) % 2**64 == plain_simhash(text)

@@ -44,14 +44,14 @@ def test_the_ceiling_holds_and_is_tight(width):
 @pytest.mark.parametrize("part_rows", [40, 4096])
 def test_links_near_the_threshold_equal_full_precision(spark, part_rows):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(4, 16))[random.integers(4, size=700)] + 0.2 * random.normal(size=(700, 16)))
+    vectors = random.normal(size=(4, 16))[random.integers(4, size=700)] + 0.2 * random.normal(size=(700, 16))
     vectors = vectors.astype(np.float32).astype(float)
     vectors[600:] = vectors[0]
     labels, ids = (random.random(700) < 0.2).astype(int), random.permutation(700).tolist()
     norms = np.linalg.norm(vectors, axis=1)
     linked = (vectors @ vectors.T / np.outer(norms, norms) >= 0.98) & (labels[:, None] == labels)
     least = least_reachable(ids, lambda a, b: linked[a, b])
-    expected = [(key, n - 1, first, key == first) for key, n, first in zip(ids, linked.sum(1).tolist(), least, strict=True)]
+    expected = zip(ids, (linked.sum(axis=1) - 1).tolist(), least, np.equal(ids, least).tolist(), strict=True)
     rows = zip(ids, vectors.tolist(), labels.tolist(), strict=True)
     assert_same_rows(cosine_groups(local_table(spark, rows, EMBEDDINGS), part_rows=part_rows), expected)
 

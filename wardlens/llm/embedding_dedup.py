@@ -70,7 +70,7 @@ def _close_pairs(vectors: np.ndarray, first_part: int, threshold: float) -> Iter
 
 
 def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each linked `node` of a tile with the number of rows it `links` to there, and a `root` that it is connected to."""
+    """Each linked `node` of a tile with the number of rows it `links` to there, and a `root` connected to it."""
     tile = tile.sort_by("part")
     parts, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))

@@ -36,14 +36,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """0, followed by the result of folding `combine` from 0 through each element of an array of integers.
+def running(values: Column, step: Callable[[Column, Column], Column], start: Column | None = None) -> Column:
+    """`start`, which is 0 unless given, followed by the state after each `step` through an array.
 
-    Appending to an array copies it, so the results are gathered in chunks of about the square root of the length.
+    Appending to an array copies it, so the states are gathered in chunks of about the square root of the length.
     """
 
     def append(seen: Column, value: Column) -> Column:
-        return F.concat(seen, F.array(combine(F.element_at(seen, -1), value)))
+        return F.concat(seen, F.array(step(F.element_at(seen, -1), value)))
 
     def in_chunks(items: Column) -> Column:
         width = F.ceil(F.sqrt(F.size(items) + 1)).cast("int")
@@ -52,7 +52,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             chunk = F.aggregate(F.slice(items, first, width), F.array(F.element_at(seen, -1)), append)
             return F.concat(seen, F.slice(chunk, 2, width))
 
-        return F.aggregate(F.sequence(F.lit(1), F.size(items) + 1, width), F.array(F.lit(0).cast("bigint")), extend)
+        origin = F.lit(0).cast("bigint") if start is None else start
+        return F.aggregate(F.sequence(F.lit(1), F.size(items) + 1, width), F.array(origin), extend)
 
     return let(values, in_chunks)
 

@@ -36,6 +36,7 @@ class Ftrl:
     passes: int = 3
     mixes: int = 2
     shard_rows: int = 2000
+    shard_bytes: int = 16 << 20
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader, given adjusted sums of slopes `z` and sums of squared slopes `n`."""
@@ -96,7 +97,8 @@ def fit_linear(sample: DataFrame, problem: LinearProblem, settings: Ftrl) -> tup
     Examples are dealt and ordered by a hash of their content, so the layout of the input has no effect. Only one
     row per weight is collected.
     """
-    shards = math.ceil(sample.count() / settings.shard_rows)
+    rows, size = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = math.ceil(max(rows / settings.shard_rows, (size or 0) / settings.shard_bytes))
     state = np.zeros((2, problem.width + problem.intercepts))
     if shards:
         dealt = sample.withColumn("turn", F.xxhash64("text", "label")).withColumn("shard", F.pmod("turn", shards))

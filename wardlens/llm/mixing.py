@@ -95,15 +95,14 @@ def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, se
     """How many items of each kind are among `draws` taken without replacement from `total` items."""
 
     def state(taken: Column, wanted: Column, rest: Column) -> Column:
-        return F.struct(taken.alias("taken"), wanted.alias("wanted"), rest.alias("rest"))
+        return F.struct(taken, wanted, rest).cast("struct<taken: bigint, wanted: bigint, rest: bigint>")
 
     def step(so_far: Column, count: Column) -> Column:
-        taken, wanted, others = so_far["taken"], so_far["wanted"], so_far["rest"] - count
-        drawn = hypergeometric(count, others, wanted, F.xxhash64(seed, F.size(taken)))
-        return let(drawn, lambda number: state(F.concat(taken, F.array(number)), wanted - number, others))
+        wanted, others = so_far["wanted"], so_far["rest"] - count
+        drawn = hypergeometric(count, others, wanted, F.xxhash64(seed, others))
+        return let(drawn, lambda taken: state(taken, wanted - taken, others))
 
-    start = state(F.array().cast("array<bigint>"), draws.cast("bigint"), total.cast("bigint"))
-    return F.aggregate(counts, start, step)["taken"]
+    return F.slice(running(counts, step, state(F.lit(0), draws, total))["taken"], 2, F.size(counts))
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -133,7 +132,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _block_quotas(draws: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's target, as whole `passes` of `blocks` each and the `cut`: the last draw that one more pass takes."""
+    """Each source's target as whole `passes` of `blocks` each, and the last draw (`cut`) that one more pass takes."""
     order = measured(cumulative_weights(draws, ["source"], "draw", "size"))
     sizes = order.groupBy("source").agg(F.sum("weight_at").alias("source_size"))
     targets = capped_targets(sizes.join(weights, "source", "left").fillna({"weight": 0.0}), recipe)

@@ -68,7 +68,8 @@ def best_of_tile(queries: pa.Table, shard: pa.Table, count: int, integral: bool,
         pa.array(costs, pa.int64() if integral else pa.float64()),
         shard["key"].combine_chunks().take(pa.array(picks, pa.int64())),
     ]
-    best = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), pa.StructArray.from_arrays(columns, ["cost", "key"]))
+    entries = pa.StructArray.from_arrays(columns, ["cost", "key"])
+    best = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), entries)
     return pa.table({"query_id": queries["key"], "branch": queries["shard"], "best": best})
 
 

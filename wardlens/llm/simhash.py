@@ -24,6 +24,8 @@ from wardlens.runtime import measured
 SEED = 42
 PART_ROWS = 1024
 VOTES_AT_ONCE = 1 << 15
+# From so many fingerprints on, the buckets of 24-bit keys fill whole tiles. Both lengths find the same links.
+LONG_KEYS_FROM = 10**9
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -98,46 +100,34 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.isnull(key).alias("nameless"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
 
 
-def _groups(
-    docs: DataFrame, shingle_words: int, max_distance: int, key_segments: int, key: str, text: str
-) -> tuple[DataFrame, DataFrame]:
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:
     """Each row's `identity` and fingerprint (`node`), and each fingerprint's `leader`: its group's least identity."""
-    prints = measured(docs.select(_identity(key, text).alias("identity"), fingerprint(text, shingle_words).alias("node")))
+    prints = measured(docs.select(_identity(key, text), fingerprint(text, shingle_words)).toDF("identity", "node"))
     nodes = measured(prints.groupBy("node").agg(F.min("identity").alias("first")))
-    links = link_fingerprints(nodes, max_distance, key_segments)
+    links = link_fingerprints(nodes, max_distance, key_segments=3 if nodes.count() > LONG_KEYS_FROM else 2)
     return prints, least_of_component(nodes, links, F.col("first"), "leader")
 
 
 def simhash_groups(
-    docs: DataFrame,
-    shingle_words: int = 4,
-    max_distance: int = 4,
-    key_segments: int = 2,
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Each row's key, `fingerprint` and `component_id`: the least key that a chain of close fingerprints reaches.
 
-    No pair within `max_distance` bits is missed, whatever `key_segments` is (see `GolayKeys`). Null and blank texts
-    have fingerprint 0 and link like any other. Every input row gives a row, also a repeated one; a null key is a
-    group's id only if it has no other. Further columns are ignored.
+    No pair within `max_distance` bits is missed. Null and blank texts have fingerprint 0 and link like any other.
+    Every input row gives a row, also a repeated one; a null key is a group's id only if it has no other. Further
+    columns are ignored.
     """
-    prints, leaders = _groups(docs, shingle_words, max_distance, key_segments, key, text)
+    prints, leaders = _groups(docs, shingle_words, max_distance, key, text)
     return lookup_join(prints, leaders.drop("first"), ["node"]).select(
         F.col("identity.key").alias(key), F.col("node").alias("fingerprint"), F.col("leader.key").alias("component_id")
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = 4,
-    max_distance: int = 4,
-    key_segments: int = 2,
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each group of `simhash_groups`, that with the least key, once and with its columns unchanged."""
-    _, leaders = _groups(docs, shingle_words, max_distance, key_segments, key, text)
+    _, leaders = _groups(docs, shingle_words, max_distance, key, text)
     identity = free_name(docs, "identity")
     kept = leaders.where("first = leader").select(F.col("leader").alias(identity))
     distinct = docs.withColumn(identity, _identity(key, text)).dropDuplicates([identity])

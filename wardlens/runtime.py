@@ -45,6 +45,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = scratch_folder(spark, purpose)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, so later steps see the same rows after any executor loss."""
     shared_folder(df.sparkSession)
@@ -58,8 +68,8 @@ def measured(df: DataFrame) -> DataFrame:
     unmeasured, an aggregate of a large table counts as large, and the other side is shuffled in any case.
     Loops need this too: a checkpoint keeps its size estimate, which every further join multiplies.
     """
-    path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    path = temporary_folder(df.sparkSession, "step")
+    df.write.parquet(path, "append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import csv_text
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import join_lines
-from wardlens.runtime import concurrently, measured, scratch_folder
+from wardlens.runtime import concurrently, measured, temporary_folder
 from wardlens.sources.storage import read_table
 
 FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
@@ -22,10 +22,10 @@ FILE_COLUMNS = ("file_id", "file_path", "file_name", "vintage", "arrived_at")
 
 def stored_by_kind(parts: DataFrame) -> DataFrame:
     """Keep parts of files in the shared folder, so that many tasks can read them and each table only its own."""
-    path = scratch_folder(parts.sparkSession, "pieces")
+    path = temporary_folder(parts.sparkSession, "pieces")
     # Small row groups bound the text that a reader unpacks at once.
     sizes = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
-    parts.write.options(**sizes).partitionBy("file_name").parquet(path)
+    parts.write.options(**sizes).partitionBy("file_name").parquet(path, "append")
     return read_table(parts.sparkSession, path, parts.schema)
 
 

@@ -14,7 +14,7 @@ from tests.llm.support import (
     stored,
     with_clashing_columns,
 )
-from wardlens.llm import quality, toxicity
+from wardlens.llm import characters, quality, toxicity
 from wardlens.llm.features import Words
 from wardlens.llm.ftrl import Ftrl, follow_leader, sigmoid
 from wardlens.llm.queries import document_quality, document_toxicity
@@ -50,6 +50,13 @@ def test_features_of_nearly_empty_batches(texts):
     assert np.isfinite(quality.quality_features(texts).values).all()
 
 
+def test_windows_give_the_features_of_the_whole_text(monkeypatch):
+    texts = ["short", prose(1, 4000) + junk(2) * 30, ""]
+    whole = quality.quality_features(texts)
+    monkeypatch.setattr(characters, "WINDOW_CHARS", 5003)
+    assert np.array_equal(quality.quality_features(texts), whole)
+
+
 def test_updates_equal_the_published_algorithm():
     texts, labels, settings = [prose(1), junk(2), prose(3)], [1, 0, 1], Ftrl(passes=2)
     problem = quality.LOGISTIC_REGRESSION

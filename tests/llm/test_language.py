@@ -12,6 +12,7 @@ from tests.llm.support import (
     stored,
     with_clashing_columns,
 )
+from wardlens.llm import characters
 from wardlens.llm.language import fit_language_filters, identify_languages, letter_ngrams
 from wardlens.llm.queries import document_languages
 from wardlens.llm.sampling import labelled_sample
@@ -44,6 +45,13 @@ def test_odd_texts(spark, filters):
     assert_clashing_columns_survive(found)
 
 
+def test_windows_count_what_the_whole_text_holds(filters, monkeypatch):
+    texts = ["kalo", prose(1, 3000) + " 12, " + prose(2, 3000, SYLLABLES["cc"]), ""]
+    whole = np.column_stack(filters.corrected_hits(texts))
+    monkeypatch.setattr(characters, "WINDOW_CHARS", 5003)
+    assert np.allclose(np.column_stack(filters.corrected_hits(texts)), whole)
+
+
 def test_prediction_is_one_pass_without_a_shuffle(spark, filters):
     plan = physical_plan(identify_languages(documents(spark, ["kalo"]), filters))
     assert "Exchange" not in plan and plan.count("predict(") == 1
@@ -66,7 +74,7 @@ def test_false_positives_of_a_crowded_filter_are_taken_off(spark):
     crowded = fit_language_filters(documents(spark, [rich], ["rich"]), slot_bits=14)
     hits, totals = crowded.corrected_hits([rich, unrelated])
     assert crowded.false_positive_rates[0] > 0.5
-    assert totals[0] == sum(len(rows) for rows, _ in letter_ngrams([rich]))
+    assert totals[0] == sum(len(rows) for _, rows, _ in letter_ngrams([rich]))
     assert hits[:, 0] / totals == pytest.approx([1, 0], abs=0.04)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 17
+WINDOW_CHARS, OVERLAP_CHARS = 1 << 18, 1 << 12
 
 
 def slices_of_size(lengths: pa.Array, size: int) -> list[slice]:
@@ -24,6 +25,17 @@ def text_chunks(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
             yield texts[part].to_pylist()
 
 
+def windows(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Signed stretches of bounded length, whose counts of any short pattern add up to those of the whole texts.
+
+    A long text is covered by overlapping windows, and each overlap is taken off again.
+    """
+    for start in range(0, max(map(len, texts)) or 1, WINDOW_CHARS):
+        yield 1, [text[start : start + WINDOW_CHARS + OVERLAP_CHARS] for text in texts]
+        if start:
+            yield -1, [text[start : start + OVERLAP_CHARS] for text in texts]
+
+
 class Characters:
     """Texts laid end to end, each between two spaces of its own. `rows` tells which text a character is of."""
 

@@ -1,7 +1,7 @@
 """Hashed sparse features of the words in a batch of texts, and linear scores over them."""
 
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.llm.characters import Characters, high_bits, scramble, text_chunks
+from wardlens.llm.characters import Characters, high_bits, scramble, text_chunks, windows
 from wardlens.llm.expressions import text_or_empty
 
 SPACE, LOWER, UPPER, DIGIT, SYMBOL = 0, 1, 2, 4, 8
@@ -83,11 +83,22 @@ class Words:
         return self.rows[order - 1 :][whole], hashes[whole]
 
 
-def hashed_counts(occurrences: Iterable[Occurrences], bits: int) -> SparseRows:
-    """How often each text hits each of `2 ** bits` features."""
-    cells = np.concatenate([rows << bits | high_bits(hashes, bits) for rows, hashes in occurrences])
-    cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(cells >> bits, cells & (1 << bits) - 1, counts)
+def hashed_counts(
+    texts: list[str], ngrams_of: Callable[[Words], list[Occurrences]], bits: int
+) -> tuple[SparseRows, np.ndarray]:
+    """How often each text's n-grams hit each of `2 ** bits` features, and the texts' lengths in words."""
+    cells, counts, lengths = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(texts))
+    for sign, parts in windows(texts):
+        words = Words(parts)
+        lengths += sign * words.counts
+        hits = np.concatenate([rows << bits | high_bits(hashes, bits) for rows, hashes in ngrams_of(words)])
+        found, times = np.unique(hits, return_counts=True)
+        if len(cells):
+            found, places = np.unique(np.concatenate([cells, found]), return_inverse=True)
+            times = np.bincount(places, np.concatenate([counts, sign * times]))
+        cells, counts = found, times
+    cells, counts = cells[counts > 0], counts[counts > 0]
+    return SparseRows(cells >> bits, cells & (1 << bits) - 1, counts), lengths
 
 
 def linear_score(text: str, featurize: Featurizer, weights: np.ndarray) -> Column:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.characters import Characters, high_bits, scramble, text_chunks
+from wardlens.llm.characters import Characters, high_bits, scramble, text_chunks, windows
 from wardlens.llm.expressions import free_name, text_or_empty
 from wardlens.llm.sampling import labelled_sample
 from wardlens.runtime import measured
@@ -31,8 +31,15 @@ def _letter_code(character: str) -> int:
     return ord(character.lower()[0]) if character.isalpha() else 0
 
 
-def letter_ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the text number and hash of every n-gram. Case is folded, and a run of non-letters is one gap."""
+def letter_ngrams(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The text numbers and hashes of all n-grams, each lot with the sign of its window.
+
+    Case is folded, and a run of characters that are no letters is one gap.
+    """
+    return ((sign, rows, hashes) for sign, parts in windows(texts) for rows, hashes in _window_ngrams(parts))
+
+
+def _window_ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     characters = Characters(texts)
     codes, rows = characters.map(_letter_code, np.uint32), characters.rows
     wanted = np.concatenate([[True], ((codes[1:] | codes[:-1]) != 0) | (rows[1:] != rows[:-1])])
@@ -67,12 +74,12 @@ class LanguageFilters:
     def corrected_hits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The estimated number of each text's n-grams that each language holds, and the number that it has."""
         hits, totals = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
-        for rows, hashes in letter_ngrams(texts):
-            totals += np.bincount(rows, minlength=len(texts))
+        for sign, rows, hashes in letter_ngrams(texts):
+            totals += sign * np.bincount(rows, minlength=len(texts))
             slots = _slots(hashes, self.slot_bits)
             for number, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane[probed] for probed in slots])
-                hits[:, number] += _popcounts(rows, masks, len(texts))
+                hits[:, number] += sign * _popcounts(rows, masks, len(texts))
         hits = hits.reshape(len(texts), -1)[:, : len(self.languages)]
         rates = self.false_positive_rates
         return np.maximum(hits - totals[:, None] * rates, 0) / np.maximum(1 - rates, 1e-9), totals
@@ -92,9 +99,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for label in batch["label"].unique():
             for texts in text_chunks([batch["text"].filter(pc.equal(batch["label"], label))]):
-                hashes = np.concatenate([hashes for _, hashes in letter_ngrams(texts)])
-                ngrams, uses = np.unique(hashes.view(np.int64), return_counts=True)
-                yield pa.record_batch({"label": pa.repeat(label, len(uses)), "ngram": ngrams, "uses": uses})
+                for sign, _, hashes in letter_ngrams(texts):
+                    ngrams, uses = np.unique(hashes.view(np.int64), return_counts=True)
+                    yield pa.record_batch({"label": pa.repeat(label, len(uses)), "ngram": ngrams, "uses": sign * uses})
 
 
 def fit_language_filters(
@@ -111,7 +118,7 @@ def fit_language_filters(
     """
     sample = labelled_sample(docs, docs, language, max_rows, key, text, balanced=True)
     counted = sample.mapInArrow(_count_ngrams, "label string, ngram bigint, uses bigint")
-    counts = measured(counted.groupBy("label", "ngram").agg(F.sum("uses").alias("uses")))
+    counts = measured(counted.groupBy("label", "ngram").agg(F.sum("uses").alias("uses")).where("uses > 0"))
     totals = dict(sorted(counts.groupBy("label").sum("uses").collect()))
     planes = np.zeros((-(-len(totals) // 8), 1 << slot_bits), np.uint8)
 

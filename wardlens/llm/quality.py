@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.features import SparseRows, Words, hashed_counts, linear_score
+from wardlens.llm.features import Occurrences, SparseRows, Words, hashed_counts, linear_score
 from wardlens.llm.ftrl import Ftrl, LinearProblem, fit_linear, sigmoid
 from wardlens.llm.sampling import labelled_sample
 
@@ -23,15 +23,17 @@ class QualityModel:
     bias: float
 
 
+def _ngrams(words: Words) -> list[Occurrences]:
+    return [words.ngrams(codes, order) for codes in (words.spellings, words.shapes()) for order in (1, 2)]
+
+
 def quality_features(texts: list[str]) -> SparseRows:
     """Unigrams and bigrams of words, both by spelling and by shape, each valued by the root of its frequency.
 
     Shapes carry what was learned about shouting, symbols and stuttering over to words that training never saw.
     """
-    words = Words(texts)
-    ngrams = [words.ngrams(codes, order) for codes in (words.spellings, words.shapes()) for order in (1, 2)]
-    rows, features, counts = hashed_counts(ngrams, FEATURE_BITS)
-    return SparseRows(rows, features, np.sqrt(counts / words.counts[rows]))
+    (rows, features, counts), lengths = hashed_counts(texts, _ngrams, FEATURE_BITS)
+    return SparseRows(rows, features, np.sqrt(counts / lengths[rows]))
 
 
 def logistic_slopes(product: float, intercepts: np.ndarray, label: int) -> tuple[float, np.ndarray]:

@@ -32,8 +32,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the hashes of the text's shingles, repeats included."""
     # On bytes, lower() touches only A-Z and split() only ASCII white space.
     words = text.lower().split()
-    windows = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, windows), itertools.repeat(SEED)), ">u8")
+    shifted = [itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*shifted, strict=False))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(SEED)), ">u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), VOTES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + VOTES_AT_ONCE].view(np.uint8))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.characters import text_chunks
-from wardlens.llm.features import SparseRows, Words, hashed_counts, linear_score
+from wardlens.llm.features import Occurrences, SparseRows, Words, hashed_counts, linear_score
 from wardlens.llm.ftrl import Ftrl, LinearProblem, fit_linear, sigmoid
 from wardlens.llm.sampling import labelled_sample
 from wardlens.runtime import measured
@@ -27,12 +27,14 @@ LEAST_EVIDENCE = 6.0
 TRAINING = Ftrl(alpha=1.0)
 
 
+def _words_and_stems(words: Words) -> list[Occurrences]:
+    return [words.ngrams(codes, 1) for codes in (words.spellings, *map(words.stems, STEM_LENGTHS))]
+
+
 def _uses(texts: list[str]) -> tuple[SparseRows, np.ndarray]:
     """The root of how often each text uses each hashed word and stem, and the texts' lengths in words."""
-    words = Words(texts)
-    codes = [words.spellings, *map(words.stems, STEM_LENGTHS)]
-    rows, features, counts = hashed_counts([words.ngrams(code, 1) for code in codes], FEATURE_BITS)
-    return SparseRows(rows, features, np.sqrt(counts)), words.counts
+    (rows, features, counts), lengths = hashed_counts(texts, _words_and_stems, FEATURE_BITS)
+    return SparseRows(rows, features, np.sqrt(counts)), lengths
 
 
 @dataclass(frozen=True)

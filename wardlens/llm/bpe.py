@@ -11,8 +11,9 @@ from where either was cut, can be spliced at that token.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,10 @@ from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import Batches
 from wardlens.runtime import measured
 
+FORMS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded_text": "string"}
+
 LEAF_BYTES = 1 << 15
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 CHUNK_TOKENS = 1 << 20
 REMEMBERED_WORDS = 1 << 19
 FIRST_WINDOW = 32
@@ -126,7 +129,7 @@ class Encoder:
         return pa.array([self._known[word] for word in words], pa.large_binary())
 
     def encode_leaves(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. The tokenizer always splits before a space that opens a word, so words go one by one."""
+        """The ids of each text, word by word: the tokenizer always splits before a space that opens a word."""
         data, bounds = np.frombuffer(b"".join(texts.to_pylist()), np.uint8), _offsets(pc.binary_length(texts))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
@@ -172,57 +175,81 @@ class Encoder:
         return self.join(self.concatenate(leaves[: len(leaves) // 2]), self.concatenate(leaves[len(leaves) // 2 :]))
 
 
-def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES, text: str = "text"
-) -> DataFrame:
-    """Replace each whole text by its `token_ids`, exactly as the `tokenizers` library gives them.
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return _binaries(ids.flatten().to_numpy().astype("<u4"), 4 * _offsets(ids.value_lengths())).cast(pa.binary())
 
-    No special token is added, but one that is spelled out in a text gets its id. Null and empty texts have no ids.
-    Repeated rows stay, and a column named `token_ids` is replaced. Texts of one leaf are never shuffled, and copies
-    of a longer text are encoded once.
-    """
-    if leaf_bytes < 8:
-        raise ValueError(f"A leaf needs room for two characters, which {leaf_bytes} bytes may not be")
 
-    def encode(batches: Batches) -> Batches:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
-            for part in slices_of_size(pc.binary_length(batch["text"]), CHUNK_BYTES):
-                yield pa.record_batch({"row": batch["row"][part], "ids": encoder.encode_leaves(batch["text"][part])})
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and last none, for unknown ids."""
+    return pa.array([*vocabulary.pieces, b""], pa.large_binary())
+
+
+def _decoded(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    spelled = spellings.take(np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1))
+    offsets = _offsets(pc.binary_length(spelled))[_offsets(ids.value_lengths())]
+    contents = _binaries(spelled.buffers()[2] or b"", offsets)
+    return pa.array([content.as_py().decode(errors="replace") for content in contents], pa.string())
+
+
+def _in_forms(batches: Batches, vocabulary: Vocabulary, forms: Sequence[str]) -> Batches:
+    """Each `row` with the encoding of its `text`, or of the text whose `leaves` are encoded, in these forms."""
+    encoder, decode = None, partial(_decoded, spellings=_spellings(vocabulary))
+    makers = {"token_ids": lambda ids: ids, "token_bytes": _packed, "decoded_text": decode}
+    for batch in batches:
+        encoder = encoder or Encoder(vocabulary)
+        if "text" in batch.schema.names:
+            parts = slices_of_size(pc.binary_length(batch["text"]), CHUNK_BYTES)
+            encodings = (encoder.encode_leaves(batch["text"][part]) for part in parts)
+        else:
+            parts = [slice(row, row + 1) for row in range(len(batch))]
+            encodings = (pa.array([encoder.concatenate(tree.values)]) for tree in batch["leaves"])
+        for part, ids in zip(parts, encodings, strict=True):
+            yield pa.record_batch({"row": batch["row"][part], **{form: makers[form](ids) for form in forms}})
+
 
-    def encoded(leaves: DataFrame) -> DataFrame:
-        return leaves.mapInArrow(encode, leaves.select("row", F.lit(None).cast("array<int>").alias("ids")).schema)
+def _encoded(rows: DataFrame, vocabulary: Vocabulary, forms: Sequence[str]) -> DataFrame:
+    schema = rows.select("row", *[F.lit(None).cast(FORMS[form]).alias(form) for form in forms]).schema
+    return rows.mapInArrow(partial(_in_forms, vocabulary=vocabulary, forms=forms), schema)
 
-    @F.arrow_udf("array<binary>")
-    def leaves_of(texts: pa.Array) -> pa.Array:
-        return pa.array([halves(whole.as_py(), leaf_bytes) for whole in texts], pa.list_(pa.binary()))
 
-    @F.arrow_udf("array<int>")
-    def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for trees in batches:
-            encoder = encoder or Encoder(vocabulary)
-            yield pa.array([encoder.concatenate(tree.values) for tree in trees], pa.list_(pa.int32()))
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    forms: Sequence[str] = ("token_ids",),
+    leaf_bytes: int = LEAF_BYTES,
+    text: str = "text",
+) -> DataFrame:
+    """Replace each whole text by its encoding, exactly as the `tokenizers` library gives it, in one or more `forms`.
+
+    These are the array `token_ids`; `token_bytes`, the ids as little-endian unsigned 32-bit integers, as a training
+    file holds them; and `decoded_text`, what they decode to. No special token is added, but one that is spelled out in
+    a text gets its id. Null and empty texts have no ids. Repeated rows stay; columns named like a form are replaced.
 
-    others = [identifier(name) for name in docs.columns if name.lower() not in (text.lower(), "token_ids")]
+    Texts of one leaf are never shuffled, and the leaves of a longer text are encoded once for all of its copies.
+    """
+    if leaf_bytes < 8:
+        raise ValueError(f"A leaf needs room for two characters, which {leaf_bytes} bytes may not be")
     # The placeholder keeps the struct of the other columns from being empty.
-    row = F.struct(*others, F.lit(0).alias("token_ids"))
+    others = [identifier(name) for name in docs.columns if name.lower() not in (text.lower(), *forms)]
+    row = F.struct(*others, F.lit(0).alias(forms[0]))
     rows = docs.select(row.alias("row"), text_or_empty(text).cast("binary").alias("text"))
     is_long = F.length("text") > leaf_bytes
 
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for digest, whole in zip(batch["digest"], batch["text"], strict=True):
+                parts = halves(whole.as_py(), leaf_bytes)
+                places = [{"digest": digest.as_py(), "place": place} for place in range(len(parts))]
+                yield pa.record_batch({"row": places, "text": parts})
+
     long_rows = measured(rows.where(is_long).withColumn("digest", F.sha2("text", 256)))
-    leaves = long_rows.select("digest", F.posexplode(leaves_of("text")).alias("place", "text")).distinct()
-    in_order = F.sort_array(F.collect_list(F.struct("row.place", "ids")))["ids"]
-    trees = (
-        encoded(leaves.select(F.struct("digest", "place").alias("row"), "text"))
-        .groupBy("row.digest")
-        .agg(in_order.alias("leaves"))
-        .select("digest", concatenated("leaves").alias("ids"))
-    )
-    joined = lookup_join(long_rows.drop("text"), trees, ["digest"]).drop("digest")
-    results = encoded(rows.where(~is_long)).unionByName(joined)
-    return results.select(F.col("row").withField("token_ids", F.col("ids")).alias("row")).select("row.*")
+    leaves = long_rows.drop("row").mapInArrow(cut, "row struct<digest: string, place: bigint>, text binary").distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("row.place", "token_ids")))["token_ids"]
+    trees = _encoded(leaves, vocabulary, ["token_ids"]).groupBy("row.digest").agg(in_order.alias("leaves"))
+    joined = lookup_join(long_rows, trees, ["digest"]).select("row", "leaves")
+    results = _encoded(rows.where(~is_long), vocabulary, forms).union(_encoded(joined, vocabulary, forms))
+    return results.select(*[f"row.{name}" for name in others], *forms)
 
 
 def decoded(token_ids: str, vocabulary: Vocabulary) -> Column:
@@ -230,27 +257,11 @@ def decoded(token_ids: str, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids are skipped, bytes that form no character become U+FFFD, and a null array is the empty text.
     """
-    pieces = pa.array([*vocabulary.pieces, b""], pa.large_binary())
+    spellings = _spellings(vocabulary)
 
     @F.arrow_udf("string")
-    def decode(batch: pa.Array) -> pa.Array:
-        texts = []
-        for part in slices_of_size(pc.list_value_length(batch), CHUNK_TOKENS):
-            ids = batch[part].flatten().fill_null(-1).to_numpy()
-            spelled = pieces.take(np.where((ids >= 0) & (ids < len(pieces)), ids, len(pieces) - 1))
-            offsets = _offsets(pc.binary_length(spelled))[_offsets(pc.list_value_length(batch[part]))]
-            texts += [data.as_py().decode(errors="replace") for data in _binaries(spelled.buffers()[2] or b"", offsets)]
-        return pa.array(texts, pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield from (_decoded(ids[part], spellings) for part in slices_of_size(ids.value_lengths(), CHUNK_TOKENS))
 
     return decode(token_ids)
-
-
-def packed(token_ids: str) -> Column:
-    """Each array of ids as little-endian unsigned 32-bit integers, the layout of a training file. Null is empty."""
-
-    @F.arrow_udf("binary")
-    def pack(batch: pa.Array) -> pa.Array:
-        data = batch.flatten().to_numpy().astype("<u4")
-        return _binaries(data, 4 * _offsets(pc.list_value_length(batch))).cast(pa.binary())
-
-    return pack(token_ids)

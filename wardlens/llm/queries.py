@@ -133,17 +133,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_digests(vocabulary: bpe.Vocabulary) -> dict[str, Column]:
-    """The number of `token_ids`, and digests of them and of the text that they decode to."""
-    return {
-        "n_tokens": F.size("token_ids").cast("bigint"),
-        "ids_sha256": F.sha2(bpe.packed("token_ids"), 256),
-        "decoded_sha256": F.sha2(bpe.decoded("token_ids", vocabulary), 256),
+def with_token_digests(docs: DataFrame, *forms: str) -> DataFrame:
+    """Replace each text by these forms of its encoding, its number of tokens, and digests of ids and decoded text."""
+    digests = {
+        "n_tokens": F.expr("length(token_bytes) DIV 4"),
+        "ids_sha256": F.sha2("token_bytes", 256),
+        "decoded_sha256": F.sha2("decoded_text", 256),
     }
+    encoded = bpe.encode_texts(docs, standard_vocabulary(), [*forms, "token_bytes", "decoded_text"])
+    return encoded.withColumns(digests).drop("token_bytes", "decoded_text")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary()
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return bpe.encode_texts(docs, vocabulary).withColumns(token_digests(vocabulary)).drop("token_ids")
+    return with_token_digests(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.quoting import identifier
-from wardlens.llm.bpe import encode_texts
 from wardlens.llm.mixing import cyclic_weights, mix_sources
 from wardlens.llm.pii import fit_span_classifier, mask_personal_data
 from wardlens.llm.quality import drop_low_quality
-from wardlens.llm.queries import read_table, standard_vocabulary, token_digests, trained_quality_model
+from wardlens.llm.queries import read_table, trained_quality_model, with_token_digests
 from wardlens.llm.simhash import drop_near_duplicates
 from wardlens.runtime import measured
 
@@ -42,8 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, with their number, their digest and that of the text they decode to."""
-    vocabulary = standard_vocabulary()
-    return encode_texts(docs, vocabulary).withColumns(token_digests(vocabulary))
+    return with_token_digests(docs, "token_ids")
 
 
 STAGES = [

@@ -1,4 +1,4 @@
-"""Column expressions that several operators share. All of them run in the JVM."""
+"""Column expressions and small steps that several operators share. All of them run in the JVM."""
 
 import itertools
 from collections.abc import Callable
@@ -16,6 +16,12 @@ def free_name(df: DataFrame, stem: str) -> str:
     return next(name for number in itertools.count() if (name := f"_{stem}{number}") not in taken)
 
 
+def in_ranges(df: DataFrame, progress: Column) -> DataFrame:
+    """Range-partition by a number that is spread evenly from 0 to 1, which needs no sample and so no extra pass."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionById(tasks, F.least(F.floor(progress * tasks), F.lit(tasks - 1)).cast("int"))
+
+
 def text_or_empty(text: str) -> Column:
     """The text as valid UTF-8, and the empty text for null."""
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))

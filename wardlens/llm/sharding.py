@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.expressions import free_name, permuted
+from wardlens.llm.expressions import free_name, in_ranges, permuted
 from wardlens.runtime import measured
 
 PARTITION_ROWS = 4096
-# A shard is exchanged as runs of consecutive slots, about this many in all per shuffle partition.
-RUNS_PER_TASK = 8
 
 
 def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
@@ -90,7 +88,7 @@ class CommunicationMatrix:
 def _shuffled(scan: DataFrame, shards: int, seed: int, partition_rows: int) -> DataFrame:
     if shards < 1:
         raise ValueError(f"Need at least one shard, not {shards}")
-    spark, origin = scan.sparkSession, scan.metadataColumn("_metadata")
+    origin = scan.metadataColumn("_metadata")
     # One number per file, which is less than the listing that Spark holds anyway.
     sizes = dict(sorted(scan.select(origin["file_path"].alias("file")).groupBy("file").count().collect()))
     *starts, rows = itertools.accumulate(sizes.values(), initial=0)
@@ -111,8 +109,8 @@ def _shuffled(scan: DataFrame, shards: int, seed: int, partition_rows: int) -> D
     placed = scan.withColumn(sent, destinations(origin["file_path"], origin["row_index"])).withColumns(
         {"shard": shard, "slot": permuted(F.col(sent)["arrival"], size, F.xxhash64(F.lit(seed), shard))}
     )
-    run_rows = rows // (RUNS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
-    return placed.drop(sent).repartition("shard", F.expr(f"slot DIV {run_rows}")).sortWithinPartitions("shard", "slot")
+    progress = (F.col("shard") + F.col("slot") / (rows // shards + 1)) / shards
+    return in_ranges(placed.drop(sent), progress).sortWithinPartitions("shard", "slot")
 
 
 def shuffle_table(
@@ -120,9 +118,9 @@ def shuffle_table(
 ) -> DataFrame:
     """All rows of a Parquet table, each with its `shard` and its `slot`, which counts from 0 without gaps.
 
-    Shard sizes differ by at most one row, larger shards first. Each task's rows are ordered by shard and slot, ready
-    for `write.partitionBy("shard")`. Only a row's position counts, so nulls, long texts and repeated rows are placed
-    like any other. Columns named `shard` or `slot` are replaced.
+    Shard sizes differ by at most one row, larger shards first. The rows come ordered by shard and slot, ready for
+    `write.partitionBy("shard")`. Only a row's position counts, so nulls, long texts and repeated rows are placed like
+    any other. Columns named `shard` or `slot` are replaced.
     """
     return _shuffled(spark.read.parquet(path), shards, seed, partition_rows)
 

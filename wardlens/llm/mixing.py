@@ -14,14 +14,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.expressions import free_name, let, permuted, running, uniform, word_count
+from wardlens.llm.expressions import free_name, in_ranges, let, permuted, running, uniform, word_count
 from wardlens.operators.joins import lookup_join
 from wardlens.operators.ranking import cumulative_weights
 from wardlens.runtime import measured
 
-# A shard is shuffled in this many stretches of its order, so that it never has to fit one task.
-LANES = 1 << 16
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -180,14 +177,13 @@ def mix_sources(
     copies = plan["passes"] + F.when(F.col(drawn) <= plan["cut"], 1).otherwise(0)
     block = F.col("epoch") * plan["blocks"] + F.floor(F.col(drawn) * plan["blocks"])
     place = permuted(block, plan["quota"], F.xxhash64(F.lit(recipe.seed), plan["number"]))
-    rows = (
+    dealt = (
         lookup_join(docs.withColumns({box: boxed, drawn: draw}), measured(plans), [box])
         .where(copies > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1)))
         .withColumn("shard", let(place, lambda at: F.size(F.filter(plan["bounds"], lambda bound: bound <= at)) - 1))
         .withColumn("turn", uniform(drawn, "epoch"))
         .drop(box, plan_name, drawn)
-        .repartition("shard", F.floor(F.col("turn") * LANES))
-        .sortWithinPartitions("shard", "turn")
     )
+    rows = in_ranges(dealt, (F.col("shard") + F.col("turn")) / recipe.shards).sortWithinPartitions("shard", "turn")
     return Mixture(rows, quotas.select(F.col("source.name").alias("source"), "source_size", "target"))

@@ -243,7 +243,7 @@ LABELERS = (
     _by_kind("cue", 0.5, 0.01, lambda kind, span: span["before"].rlike(kind.cue)),
     _against("placeholder", "value", r"(?i)(\w)\1{6}|changeme|placeholder|your[_-]"),
     _against("institution", "value", rf"\b{_any_of(INSTITUTION_WORDS)}\b"),
-    _against("reference", "before", r"(?i)\b(?:commit|invoice|isbn|order|part|sku|version)(?: no\.?| number)?[ :#]+\z"),
+    _against("serial", "before", r"(?i)\b(?:commit|invoice|isbn|order|part|sku|version)(?: no\.?| number)?[ :#]+\z"),
 )
 
 # What the final classifier sees besides the votes: a field of the span, and a pattern that it may match.

@@ -26,7 +26,6 @@ from tokenizers import Tokenizer
 from wardlens.functions.quoting import identifier
 from wardlens.llm.characters import slices_of_size
 from wardlens.llm.expressions import text_or_empty
-from wardlens.operators.joins import lookup_join
 from wardlens.operators.kernels import Batches
 from wardlens.runtime import measured
 
@@ -226,7 +225,7 @@ def encode_texts(
     file holds them; and `decoded_text`, what they decode to. No special token is added, but one that is spelled out in
     a text gets its id. Null and empty texts have no ids. Repeated rows stay; columns named like a form are replaced.
 
-    Texts of one leaf are never shuffled, and the leaves of a longer text are encoded once for all of its copies.
+    Texts of one leaf are never shuffled. Longer ones are shuffled once as leaves and once as ids.
     """
     if leaf_bytes < 8:
         raise ValueError(f"A leaf needs room for two characters, which {leaf_bytes} bytes may not be")
@@ -238,16 +237,18 @@ def encode_texts(
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for digest, whole in zip(batch["digest"], batch["text"], strict=True):
+            for tree, whole in zip(batch["tree"], batch["text"], strict=True):
                 parts = halves(whole.as_py(), leaf_bytes)
-                places = [{"digest": digest.as_py(), "place": place} for place in range(len(parts))]
-                yield pa.record_batch({"row": places, "text": parts})
-
-    long_rows = measured(rows.where(is_long).withColumn("digest", F.sha2("text", 256)))
-    leaves = long_rows.drop("row").mapInArrow(cut, "row struct<digest: string, place: bigint>, text binary").distinct()
-    in_order = F.sort_array(F.collect_list(F.struct("row.place", "token_ids")))["token_ids"]
-    trees = _encoded(leaves, vocabulary, ["token_ids"]).groupBy("row.digest").agg(in_order.alias("leaves"))
-    joined = lookup_join(long_rows, trees, ["digest"]).select("row", "leaves")
+                places = pa.record_batch({"tree": pa.repeat(tree, len(parts)), "place": np.arange(len(parts))})
+                yield pa.record_batch({"row": places.to_struct_array(), "text": parts})
+
+    # The copies of a text in one partition share a tree. No tree has more, so the join below has no hot key.
+    trees = F.concat_ws(" ", F.sha2("text", 256), F.spark_partition_id())
+    long_rows = measured(rows.where(is_long).withColumn("tree", trees))
+    leaves = long_rows.drop("row").mapInArrow(cut, "row struct<tree: string, place: bigint>, text binary").distinct()
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token_ids")))["token_ids"].alias("leaves")
+    gathered = _encoded(leaves, vocabulary, ["token_ids"]).select("row.*", "token_ids").groupBy("tree").agg(in_order)
+    joined = long_rows.join(gathered, "tree").select("row", "leaves")
     results = _encoded(rows.where(~is_long), vocabulary, forms).union(_encoded(joined, vocabulary, forms))
     return results.select(*[f"row.{name}" for name in others], *forms)
 

@@ -20,7 +20,7 @@ from wardlens.operators.checks import (
 )
 from wardlens.plans.rules import CHECKS
 from wardlens.plans.warehouse import MODELS, Warehouse
-from wardlens.runtime import local_table, run_each
+from wardlens.runtime import concurrently, local_table, run_each
 from wardlens.sources.storage import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -57,10 +57,17 @@ def publish(spark: SparkSession, warehouse: Warehouse, names: Sequence[str], out
     run_each(spark, publish_one, names)
 
 
+def _open_for_build(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """Refuse bad labels before anything is published. The views are planned while that scan runs."""
+    warehouse = Warehouse.open(spark, raw_dir)
+    views = [name for name, model in MODELS.items() if model.materialization == "view"]
+    concurrently(spark, warehouse.require_valid_vintages, lambda: run_each(spark, warehouse.get, views))
+    return warehouse
+
+
 def build_models(spark: SparkSession, raw_dir: str, out_dir: str) -> Warehouse:
     """Build and publish all models from the raw tables. No check holds one back, but a bad label stops all."""
-    warehouse = Warehouse.open(spark, raw_dir)
-    warehouse.require_valid_vintages()
+    warehouse = _open_for_build(spark, raw_dir)
     for step in build_steps():
         publish(spark, warehouse, step, out_dir)
     return warehouse
@@ -145,8 +152,7 @@ def build_gated(spark: SparkSession, raw_dir: str, out_dir: str, checks: Sequenc
 
     The table that an earlier build left for a skipped model is not touched.
     """
-    warehouse = Warehouse.open(spark, raw_dir)
-    warehouse.require_valid_vintages()
+    warehouse = _open_for_build(spark, raw_dir)
     built: dict[str, list[CheckResult]] = {}
 
     def is_sound(name: str) -> bool:

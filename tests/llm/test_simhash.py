@@ -12,6 +12,7 @@ from tests.llm.support import (
     assert_clashing_columns_survive,
     documents,
     least_reachable,
+    physical_plan,
     prose,
     records,
     stored,
@@ -109,5 +110,11 @@ def test_odd_rows(spark):
     assert_clashing_columns_survive(records(kept))
 
 
+def test_texts_are_shuffled_once(split_spark, tiny_dir):
+    kept = drop_near_duplicates(split_spark.read.parquet(f"{tiny_dir}/documents.parquet"))
+    # One exchange is the documents', and the other that of the keys to keep.
+    assert len(re.findall("Exchange.*_identity", physical_plan(kept))) == 2
+
+
 def test_an_empty_table(spark):
     assert records(simhash_groups(documents(spark, []))) == records(drop_near_duplicates(documents(spark, []))) == []

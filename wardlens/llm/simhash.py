@@ -130,6 +130,7 @@ def drop_near_duplicates(
     """One row of each group of `simhash_groups`, that with the least key, once and with its columns unchanged."""
     _, leaders = _groups(docs, shingle_words, max_distance, key, text)
     identity = free_name(docs, "identity")
-    kept = leaders.where("first = leader").select(F.col("leader").alias(identity))
-    distinct = docs.withColumn(identity, _identity(key, text)).dropDuplicates([identity])
+    # As strings, both sides have one type, so the join reuses the shuffle that removed the repeats.
+    kept = leaders.where("first = leader").select(F.col("leader").cast("string").alias(identity))
+    distinct = docs.withColumn(identity, _identity(key, text).cast("string")).dropDuplicates([identity])
     return distinct.join(kept, identity, "left_semi").drop(identity)

@@ -180,7 +180,7 @@ AWKWARD_FILES = {
     "stray_quotes.csv": b"A,B,C\n" + b'5" a,"two\nlines",6" b\n5" pipe\n' * 100,
     "broken_header.csv": b"\n" * 2000 + b'A,"B' + b"\r\n" * 1000 + b'",C\r\n1,2,3\r\n',
     "quotes_at_line_starts.csv": b"A,B,C\n" + b'"\n","\n""\n",x\n' * 300,
-    "mark.csv": "﻿A,B,C\né,￿,3".encode(),
+    "mark.csv": "\ufeffA,B,C\né,\uffff,3".encode(),
     "mark_before_latin1.csv": b"\xef\xbb\xbfA,B,C\n" + b"1,2,3\n" * 400 + b"\xe9",
 }
 

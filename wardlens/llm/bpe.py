@@ -32,9 +32,9 @@ from wardlens.runtime import measured
 FORMS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded_text": "string"}
 
 LEAF_BYTES = 1 << 15
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 CHUNK_TOKENS = 1 << 20
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 FIRST_WINDOW = 32
 # The word pattern looks at no more than five characters around a split, of up to four bytes each.
 PATTERN_REACH = 20
@@ -205,6 +205,8 @@ def _in_forms(batches: Batches, vocabulary: Vocabulary, forms: Sequence[str]) ->
             encodings = (pa.array([encoder.concatenate(tree.values)]) for tree in batch["leaves"])
         for part, ids in zip(parts, encodings, strict=True):
             yield pa.record_batch({"row": batch["row"][part], **{form: makers[form](ids) for form in forms}})
+    # Spark keeps the worker for later stages, and Arrow would keep its freed buffers with it.
+    pa.default_memory_pool().release_unused()
 
 
 def _encoded(rows: DataFrame, vocabulary: Vocabulary, forms: Sequence[str]) -> DataFrame:

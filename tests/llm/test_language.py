@@ -15,7 +15,7 @@ from tests.llm.support import (
 from wardlens.llm import characters
 from wardlens.llm.language import fit_language_filters, identify_languages, letter_ngrams
 from wardlens.llm.queries import document_languages
-from wardlens.llm.sampling import labelled_sample
+from wardlens.llm.sampling import labelled_sample, shortlist
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "ne"), "bb": ("zu", "ßt", "wy", "xö"), "cc": ("да", "ну", "же", "語")}
 
@@ -82,3 +82,15 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = documents(spark, [str(number) for number in range(603)], ["hot"] * 600 + ["rare"] * 3)
     sample = labelled_sample(docs, docs, "lang", 40, "doc_id", "text", balanced=True)
     assert dict(sample.groupBy("label").count().collect()) == {"hot": 37, "rare": 3}
+
+
+@pytest.mark.parametrize(("balanced", "lists"), [(False, 1), (True, 2)])
+def test_the_keys_that_reach_one_task_do_not_grow_with_the_corpus(spark, balanced, lists):
+    known = spark.range(300_000).selectExpr("least(id, 200000) AS key", "id % 2 AS label")
+    assert 100 * lists < shortlist(known, 100, balanced).count() < 350 * lists
+
+
+def test_a_hot_key_neither_fills_nor_overflows_the_sample(spark):
+    docs = documents(spark, [f"{number:03}" for number in range(309)], ["aa"] * 309, ids=[9] * 300 + [*range(9)])
+    sample = labelled_sample(docs, docs, "lang", 10, "doc_id", "text")
+    assert sorted(row.text for row in sample.collect()) == ["000", *map(str, range(300, 309))]

@@ -7,6 +7,24 @@ from wardlens.llm.expressions import text_or_empty, uniform
 from wardlens.operators.joins import lookup_join
 from wardlens.runtime import measured
 
+# Keeps chance from leaving a very small sample short.
+SPARE_TURNS = 50
+
+
+def shortlist(known: DataFrame, max_rows: int, balanced: bool) -> DataFrame:
+    """Each distinct `key` and `label` that may be among the first `max_rows` drawn, with its expected `turn`.
+
+    A top-k sends k rows of every partition to one task. After this filter, that task gets about twice `max_rows`
+    in all, or per label if `balanced`, however many partitions there are.
+    """
+    keys = F.approx_count_distinct("key").alias("keys")
+    if balanced:
+        counted = lookup_join(known, measured(known.groupBy("label").agg(keys)), ["label"])
+    else:
+        counted = known.withColumn("keys", F.lit(known.agg(keys).first()[0]))
+    turns = counted.select("key", "label", (uniform("key") * F.col("keys")).alias("turn"))
+    return turns.where(F.col("turn") < 2 * max_rows + SPARE_TURNS).distinct()
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, key: str, text: str, balanced: bool = False
@@ -15,13 +33,11 @@ def labelled_sample(
 
     The documents are drawn by a hash of their key: uniformly or, if `balanced`, about equally many per label.
     Only the drawn keys are broadcast, so the corpus is scanned once and never shuffled. Rows with a null key or
-    label are no examples, a null text is empty, and copies of a text count once per label.
+    label are no examples, a null text is empty, and copies of a text count once per label. A repeated key is drawn
+    like any other, and gives the least of its texts.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).dropna()
-    turn = uniform("key")
-    if balanced:
-        known = lookup_join(known, measured(known.groupBy("label").count()), ["label"])
-        turn *= F.col("count")
-    drawn = known.orderBy(turn, "key", "label").limit(max_rows)
+    drawn = shortlist(known, max_rows, balanced).orderBy("turn", "key", "label").limit(max_rows)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn), "key")
-    return measured(texts.select(text_or_empty("text").alias("text"), "label").distinct())
+    examples = texts.groupBy("key", "label").agg(F.min(text_or_empty("text")).alias("text"))
+    return measured(examples.select("text", "label").distinct())

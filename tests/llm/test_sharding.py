@@ -1,5 +1,6 @@
 import collections
 import math
+import re
 import zlib
 
 import numpy as np
@@ -59,7 +60,8 @@ def test_every_order_within_a_shard_is_equally_likely(spark):
 
 def test_every_document_is_placed_once_with_its_text(spark, small_dir):
     shards = document_shards(spark, small_dir)
-    assert physical_plan(shards).count("Exchange") == 1
+    # The documents are exchanged once, and the files' first positions are broadcast.
+    assert re.findall(r"\w*Exchange", physical_plan(shards)) == ["Exchange", "BroadcastExchange"]
     assert_exact_shards(records(shards), 16)
     texts = {doc["doc_id"]: doc["text"].encode() for doc in stored(small_dir, "documents")}
     expected = [(key, len(text) + 1, zlib.crc32(text), "rows", None) for key, text in texts.items()]
@@ -78,6 +80,14 @@ def test_the_seed_decides_and_not_the_splits(spark, tmp_path):
     assert abs(first.corr("id", "slot")) < 0.03 and abs(first.corr("id", "shard")) < 0.03
 
 
+def test_files_too_many_to_broadcast_give_the_same_shards(spark, split_spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(0, 3000, 1, 12).write.parquet(path)
+    joined = shuffle_table(split_spark, path, 7, partition_rows=128)
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, shuffle_table(spark, path, 7, partition_rows=128))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [None, "", "x" * 3_000_000, *["same"] * 40], ids=[None, 1, 2, *[3] * 40])
     shuffled = shuffle_rows(with_clashing_columns(docs, "shard", "SLOT"), 4, partition_rows=8)

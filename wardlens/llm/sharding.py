@@ -3,13 +3,13 @@
 In a uniform shuffle, the numbers of rows that each source partition sends to each shard form a matrix with a
 multivariate hypergeometric law (Gustedt, "Efficient sampling of random permutations", 2008). Here that matrix is
 drawn first. Each partition then permutes its rows and deals them out by its counts, and each shard permutes what it
-receives. The rows cross the network once, and nothing is sampled or globally sorted.
+receives. The rows cross the network once, and are neither sampled nor globally sorted.
 
 Source partitions are fixed stretches of row positions in stored files, not Spark's splits, so a lost executor or
-another cluster size changes nothing.
+another cluster size changes nothing. The files' first positions are a table, which Spark broadcasts if it is below
+`spark.sql.autoBroadcastJoinThreshold`. Beyond that, the result is the same but the rows are shuffled a second time.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.expressions import free_name, in_ranges, permuted
+from wardlens.operators.joins import lookup_join
+from wardlens.operators.ranking import cumulative_weights
 from wardlens.runtime import measured
 
 PARTITION_ROWS = 4096
@@ -85,32 +87,37 @@ class CommunicationMatrix:
         return shards, arrivals
 
 
+def _with_positions(scan: DataFrame, position: str) -> tuple[DataFrame, int]:
+    """The rows of a file scan, numbered from 0 by file and place in the file, and how many they are."""
+    origin, file, first = scan.metadataColumn("_metadata"), free_name(scan, "file"), free_name(scan, "first")
+    sizes = cumulative_weights(scan.select(origin["file_path"].alias(file)), [], file)
+    files = measured(sizes.select(file, F.expr("weight_through - weight_at").alias(first), "group_weight"))
+    located = scan.withColumns({file: origin["file_path"], position: origin["row_index"]})
+    joined = lookup_join(located, files.drop("group_weight"), [file])
+    numbered = joined.withColumn(position, F.col(first) + F.col(position)).drop(file, first)
+    return numbered, files.agg(F.max("group_weight")).first()[0] or 0
+
+
 def _shuffled(scan: DataFrame, shards: int, seed: int, partition_rows: int) -> DataFrame:
     if shards < 1:
         raise ValueError(f"Need at least one shard, not {shards}")
-    origin = scan.metadataColumn("_metadata")
-    # One number per file, which is less than the listing that Spark holds anyway.
-    sizes = dict(sorted(scan.select(origin["file_path"].alias("file")).groupBy("file").count().collect()))
-    *starts, rows = itertools.accumulate(sizes.values(), initial=0)
-    first_rows = dict(zip(sizes, starts, strict=True))
+    position, sent = free_name(scan, "position"), free_name(scan, "sent")
+    numbered, rows = _with_positions(scan, position)
 
     @F.arrow_udf("shard int, arrival bigint")
-    def destinations(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def destinations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matrix = CommunicationMatrix(rows, shards, partition_rows, seed)
-        for files, indices in batches:
-            files = files.dictionary_encode()
-            offsets = np.array([first_rows[file] for file in files.dictionary.to_pylist()], np.int64)
-            dealt, arrivals = matrix.destinations(offsets[files.indices.to_numpy()] + indices.to_numpy())
+        for positions in batches:
+            dealt, arrivals = matrix.destinations(positions.to_numpy())
             yield pa.StructArray.from_arrays([pa.array(dealt, pa.int32()), pa.array(arrivals)], ["shard", "arrival"])
 
-    sent = free_name(scan, "sent")
     shard = F.col(sent)["shard"]
     size = (shard < rows % shards).cast("bigint") + rows // shards
-    placed = scan.withColumn(sent, destinations(origin["file_path"], origin["row_index"])).withColumns(
+    placed = numbered.withColumn(sent, destinations(position)).withColumns(
         {"shard": shard, "slot": permuted(F.col(sent)["arrival"], size, F.xxhash64(F.lit(seed), shard))}
     )
     progress = (F.col("shard") + F.col("slot") / (rows // shards + 1)) / shards
-    return in_ranges(placed.drop(sent), progress).sortWithinPartitions("shard", "slot")
+    return in_ranges(placed.drop(position, sent), progress).sortWithinPartitions("shard", "slot")
 
 
 def shuffle_table(

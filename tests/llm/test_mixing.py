@@ -80,6 +80,14 @@ def test_caps_cascade_past_a_hot_source(spark, tmp_path):
     assert_mixed_to_targets(records(source_mix(spark, str(tmp_path))), records(docs))
 
 
+def test_rows_that_share_an_id_are_reported_one_by_one(spark, tmp_path):
+    texts = ["a b", "a b", "c d e", "f", "g h", "word " * 90]
+    docs = documents(spark, texts, sources=[None] * 5 + ["x"], ids=[1, 1, 1, None, None, 2])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    capped = [(key, size, 10, 30.0, 3 * size) for key, size in [(1, 2), (1, 2), (1, 3), (None, 1), (None, 2)]]
+    assert_same_rows(source_mix(spark, str(tmp_path)), [*capped, (2, 90, 90, 70.0, 90)])
+
+
 def test_every_shard_gets_the_mix_whatever_the_layout(split_spark):
     docs = documents(split_spark, [prose(number, 10) for number in range(4000)], sources=list("aaab") * 1000)
     weights = local_table(split_spark, [("a", 1.0), ("b", 1.0), ("absent", 9.0)], "source string, weight double")

@@ -101,18 +101,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix with source weights 1, 2, 3, 1 and so on has `taken` from each document, and the targets."""
+    """The words that a mix with source weights 1, 2, 3, 1 and so on has `taken` from each document, and the targets.
+
+    Every row of `documents` gives a row, also one whose id is null or repeated.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixture = mix_sources(docs, cyclic_weights(docs))
-    source, words, none = F.struct("source").alias("source"), word_count("text"), F.lit(0)
-    offered = docs.select("doc_id", source, words.alias("size"), none.alias("taken"))
-    totals = (
-        offered.union(mixture.rows.select("doc_id", source, none, words))
-        .groupBy("doc_id", "source")
-        .agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    source = F.struct("source").alias("source")
+    row = F.struct("doc_id", "source", F.xxhash64("text").alias("digest")).alias("row")
+    copies = mixture.rows.groupBy(row).agg(F.size(F.collect_set("epoch")).alias("copies"))
+    offered = docs.select("doc_id", row, source, word_count("text").alias("size"))
+    targeted = lookup_join(offered, mixture.sources.select(source, "source_size", "target"), ["source"])
+    return lookup_join(targeted, copies, ["row"], "left").selectExpr(
+        "doc_id", "size", "source_size", "target", "size * coalesce(copies, 0) AS taken"
     )
-    targets = mixture.sources.select(source, "source_size", "target")
-    return lookup_join(totals, targets, ["source"]).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,16 @@ def test_joined_leaves_equal_the_whole_encoding(library, vocabulary, leaf_bytes)
         assert encoder.concatenate(leaves).tolist() == ids_of(library, text)
 
 
+def test_short_texts_side_by_side_split_into_the_words_of_the_library(library, vocabulary):
+    chance = random.Random(1)
+    parts = [*FRAGMENTS, *"'''  stmdrevlS1²٣", "'re", "'ve", "<|endoftext|>" * 2, "text|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(20_000)]
+    codes = [*range(0x3100), *range(0x3100, 0xD800, 97), *range(0xE000, 0x110000, 97)]
+    texts += [f"a{chr(code)}'s 1{chr(code)}.  {chr(code)}" for code in codes]
+    found = bpe.Encoder(vocabulary).encode_leaves(pa.array(texts, pa.binary())).to_pylist()
+    assert [text for text, ids in zip(texts, found, strict=True) if ids != ids_of(library, text)] == []
+
+
 def test_digests_equal_those_of_the_library(spark, small_dir, library):
     def digests(doc):
         ids = ids_of(library, doc["text"])

@@ -9,8 +9,10 @@ and where the tokenizer splits words depends on a few characters only. So two en
 from where either was cut, can be spliced at that token.
 """
 
+import itertools
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardlens.functions.quoting import identifier
+from wardlens.llm.bpe_words import WordMerger, WordSplitter
 from wardlens.llm.characters import slices_of_size
 from wardlens.llm.expressions import text_or_empty
 from wardlens.operators.kernels import Batches
@@ -34,23 +37,34 @@ FORMS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded_text": "st
 LEAF_BYTES = 1 << 15
 CHUNK_BYTES = 1 << 19
 CHUNK_TOKENS = 1 << 20
-REMEMBERED_WORDS = 1 << 18
+# Merging words side by side costs the square of their length, so longer ones are merged one by one, with a heap.
+SHORT_WORD_BYTES = 48
 FIRST_WINDOW = 32
 # The word pattern looks at no more than five characters around a split, of up to four bytes each.
 PATTERN_REACH = 20
-# The first UTF-8 bytes of all white space beyond ASCII.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # The bytes that a byte-level vocabulary spells as themselves. The others take the characters from 256 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON `definition`, the bytes of each id (`pieces`), and those of its `added` tokens."""
+    """A tokenizer's JSON `definition`, the bytes of each id (`pieces`), and those of its `added` tokens.
+
+    `byte_ids` has the id of each single byte, and `merges` the left, right and merged id of each merge, by rank.
+    """
 
     definition: str
     pieces: list[bytes]
     added: list[bytes]
+    byte_ids: np.ndarray
+    merges: np.ndarray
+
+
+def _merges(model: dict) -> np.ndarray:
+    """The ids of a model's merges. Files spell a merge as a pair or as one string, and a repeat overrides its rank."""
+    ranks = {tuple(pair.split(" ") if isinstance(pair, str) else pair): n for n, pair in enumerate(model["merges"])}
+    spellings = [(left, right, left + right) for left, right in sorted(ranks, key=ranks.get)]
+    return np.array([model["vocab"][token] for merge in spellings for token in merge], np.int32).reshape(-1, 3)
 
 
 def load_vocabulary(path: str | Path) -> Vocabulary:
@@ -61,23 +75,26 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
     model, splitter, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    byte_of = dict(enumerate([byte for byte in range(256) if byte not in PRINTABLE_BYTES], 256))
+    letter_of = {byte: chr(byte) for byte in range(256)} | {byte: chr(code) for code, byte in byte_of.items()}
     if (
         (model.get("type"), splitter.get("type"), parts["normalizer"]) != ("BPE", "ByteLevel", None)
+        or not all(letter in model["vocab"] for letter in letter_of.values())
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
         or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or len({token["normalized"] for token in added}) > 1
         or not all("!" <= character <= "~" for token in added for character in token["content"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
-    byte_of = dict(enumerate(others, 256))
     spellings = {number: token for token, number in model["vocab"].items()} | {t["id"]: t["content"] for t in added}
     pieces = [spellings.get(number, "").translate(byte_of).encode("latin-1") for number in range(max(spellings) + 1)]
-    return Vocabulary(definition, pieces, [token["content"].encode() for token in added])
+    byte_ids = np.array([model["vocab"][letter] for letter in letter_of.values()], np.int32)
+    return Vocabulary(definition, pieces, [token["content"].encode() for token in added], byte_ids, _merges(model))
 
 
-def _binaries(data: pa.Buffer | np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _binaries(data: bytes | pa.Buffer | np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
@@ -102,40 +119,49 @@ def halves(text: bytes, leaf_bytes: int) -> list[bytes]:
 
 
 class Encoder:
-    """One task's tokenizer, which remembers the ids of the words that it has seen."""
+    """One task's tokenizer. It merges short words together in NumPy, and leaves long ones to `tokenizers`."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # Spark gives a task one core, and the library would take all of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._pieces = vocabulary.pieces
+        self._definition, self._tokenizer = vocabulary.definition, None
+        self._splitter, self._merger = WordSplitter(), WordMerger(vocabulary.byte_ids, vocabulary.merges)
+        self._pieces, self._added = vocabulary.pieces, sorted(vocabulary.added, key=len, reverse=True)
+        self._added_pattern = re.compile(b"|".join(map(re.escape, self._added)) or b"(?!)")
         self._lengths = np.array([len(piece) for piece in vocabulary.pieces])
         self._margin = PATTERN_REACH + max(map(len, vocabulary.added), default=0)
-        self._opens_word = np.arange(256) > 0x20
-        self._opens_word[[*WIDE_SPACE_LEADS, *(token[0] for token in vocabulary.added)]] = False
-        self._known: dict[bytes, bytes] = {}
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), 1024):
-            some = new[start : start + 1024]
-            encodings = self._tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self._known.update(zip(some, [np.array(each.ids, np.int32).tobytes() for each in encodings], strict=True))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self._tokenizer is None:
+            # Spark gives a task one core, and the library would take all of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _word_ids(self, words: pa.DictionaryArray) -> pa.Array:
+        """The packed ids of each word. Equal words are encoded once."""
+        distinct, lengths = words.dictionary, pc.binary_length(words.dictionary).to_numpy()
+        is_added = pc.is_in(distinct, pa.array(self._added, distinct.type)).to_numpy(zero_copy_only=False)
+        singly = is_added | (lengths > SHORT_WORD_BYTES)
+        data = np.frombuffer(distinct.filter(~singly).buffers()[2] or b"", np.uint8, lengths[~singly].sum())
+        ids, counts = self._merger.encode(data, lengths[~singly])
+        others = [self._ids(word.decode()).tobytes() for word in distinct.filter(singly).to_pylist()]
+        packed = pa.concat_arrays([_binaries(ids, 4 * _offsets(pa.array(counts))), pa.array(others, distinct.type)])
+        places = np.where(singly, len(counts) + np.cumsum(singly), np.cumsum(~singly)) - 1
+        return packed.take(places.take(words.indices.to_numpy()))
+
+    def _word_cuts(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """Where the words of the texts between `bounds` start and end. An added token is a word, and parts its text."""
+        found = (self._added_pattern.finditer(data, *text) for text in itertools.pairwise(bounds.tolist()))
+        edges = np.array([edge for matches in found for match in matches for edge in match.span()], np.int64)
+        cuts = self._splitter.cuts(data, np.append(bounds, edges))
+        return np.union1d(cuts[np.searchsorted(edges, cuts) % 2 == 0], edges) if len(edges) else cuts
 
     def encode_leaves(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, word by word: the tokenizer always splits before a space that opens a word."""
-        data, bounds = np.frombuffer(b"".join(texts.to_pylist()), np.uint8), _offsets(pc.binary_length(texts))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._opens_word[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _binaries(data, cuts).dictionary_encode()
-        packed = self._word_ids(words.dictionary.to_pylist()).take(words.indices)
+        """The ids of each text."""
+        data, bounds = b"".join(texts.to_pylist()), _offsets(pc.binary_length(texts))
+        cuts = self._word_cuts(data, bounds)
+        packed = self._word_ids(_binaries(data, cuts).dictionary_encode())
         starts = _offsets(pc.binary_length(packed))[np.searchsorted(cuts, bounds)] // 4
         return pa.ListArray.from_arrays(starts, np.frombuffer(packed.buffers()[2] or b"", np.int32, starts[-1]))
 
@@ -158,7 +184,7 @@ class Encoder:
             data = b"".join([self._pieces[token] for token in [*before.tolist(), *after.tolist()]])
             # Tokens may cut a character, so the window can lose a few bytes at either end.
             text, skipped = data.decode(errors="ignore"), _character_start(data, 0)
-            window = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            window = self._ids(text)
             dropped = len(data) - skipped - len(text.encode())
             head = (0, 0) if reach >= len(left) else self._anchor(before, window, skipped)
             tail = (0, 0) if reach >= len(right) else self._anchor(after[::-1], window[::-1], dropped)

@@ -4,6 +4,7 @@ import collections
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -113,6 +114,16 @@ def test_files_of_any_kind_can_be_scanned_without_loading_them(spark, tmp_path):
     assert rows(csv_scan(pieces.where("file_name = 'absent.csv'"))) == []
 
 
+def test_a_wide_file_is_stacked_by_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    lines = [[f"C{number}" for number in range(30)], ["a", "NA", " "] * 10, ['"b,c"', '"NA"', "d"] * 9]
+    content = "\n".join(map(",".join, lines)).encode()
+    scanned = csv_scan(open_delivery(spark, write_tree(tmp_path, {"wide.csv": content})), keep=[])
+    assert_same_rows(scanned, [record.values() for record in named_records(content)])
+
+    scanned.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_reload_leaves_no_stale_rows(spark, tmp_path):
     raw_dir, header = str(tmp_path / "raw"), b"Rndrng_Prvdr_CCN\n"
     load.load_charges(

@@ -36,10 +36,12 @@ NULL_WORDS = (
 RECORDS_PER_RUN = 1024
 
 # A quote counts only at the start of a field or right after a closing one, and if never closed it runs to the end.
-# Possessive loops keep matching linear, and off the stack, however long a field is.
-FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\r\n]*+'
-CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
-RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+# Possessive loops keep matching linear, and off the stack, however long a field is. Over single characters they are
+# spelled as atomic groups, which Java runs in a tighter loop.
+FIELD = r'(?:"(?>[^"]*)(?:"|\z))*+(?>[^,\r\n]*)'
+CLOSED_FIELD = r'(?:"(?>[^"]*)")*+(?!")(?>[^,\r\n]*)'
+PLAIN_FIELDS = r'(?:[^"\r\n]*,)?+'
+RECORD = rf"(?=[^\r\n]){PLAIN_FIELDS}{FIELD}(?:,{PLAIN_FIELDS}{FIELD})*+"
 FIRST_RECORD = rf"^[\r\n]*+({RECORD})"
 
 

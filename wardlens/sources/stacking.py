@@ -112,18 +112,23 @@ def stack_files(pieces: DataFrame, columns: Sequence[str], keep: Sequence[str],
     # Spark's parser is several times slower on a record that is narrower than the schema.
     padding = F.expr(f"repeat(',', {len(columns) + 1} - size(names))")
     schema = ", ".join(f"field_{position} string" for position in range(len(columns) + 1))
-    null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
+    has_quotes = F.col("record").contains('"')
     # Spark's parser takes U+FFFF for the end of its input, and would give what follows to the next record.
-    parsable = F.when(~F.col("record").contains("\uffff"), F.concat("record", "padding"))
-    fields = F.when(F.isnull("parsed"), _values("record")).otherwise(F.expr("array(parsed.*)"))
+    parsable = F.when(has_quotes & ~F.col("record").contains("\uffff"), F.concat("record", "padding"))
+    fields = (
+        F.when(~has_quotes, F.split("record", ","))
+        .when(F.isnull("parsed"), _values("record"))
+        .otherwise(F.expr("array(parsed.*)"))
+    )
+    # A loop, because a test for each column makes the generated method too long for the JVM to compile.
+    values = F.transform(fields, lambda field: F.when(~field.isin(*NULL_WORDS), field))
     return (
         pieces.withColumn("names", header_names(digit_prefix))
         .withColumns({"at": F.expr(f"array({positions})"), "padding": padding})
         .withColumn("record", F.explode(split_records("body")))
         .withColumn("parsed", F.from_csv(parsable, schema, _DIALECT))
-        .select(fields.alias("fields"), "at", *keep)
-        .selectExpr(*[f"get(fields, at[{index}]) AS `{name}`" for index, name in enumerate(wanted)], *keep)
-        .selectExpr(*[f"IF(`{name}` IN ({null_words}), NULL, `{name}`) AS `{name}`" for name in wanted], *keep)
+        .select(values.alias("fields"), "at", *keep)
+        .selectExpr(*[f"get(fields, get(at, {index})) AS `{name}`" for index, name in enumerate(wanted)], *keep)
     )
 
 

@@ -58,6 +58,20 @@ def test_stars_are_learned_from_the_least_reported_of_hundreds_of_measures(spark
     assert len(rated) == 10 and _rmse(rated.actual_stars - rated.predicted_stars) < 0.05
 
 
+def test_more_providers_are_rated_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    keys = [(key, vintage) for key in range(1000) for vintage in (V3, V4)]
+    scores = [measure(str(key), f"M{n}", str(key % (n + 2)), vintage) for key, vintage in keys for n in range(10)]
+    roster = [provider(str(key), vintage, str(1 + key % 5)) for key, vintage in keys]
+    raw_dir = write_raw(tmp_path, hospital_general_info=roster, infections=scores)
+    session = spark.newSession()
+    session.conf.set("spark.wardlens.cellsPerTask", "500")
+
+    rated = learning.star_rating_model(session, raw_dir)
+
+    assert max(count for _, count in rows(rated.groupBy(F.spark_partition_id()).count())) <= 50
+    assert_same_rows(rated, learning.star_rating_model(spark, raw_dir))
+
+
 def test_exit_probabilities_rank_the_leavers_higher(spark, medium_dir):
     scored = learning.provider_exit_model(spark, medium_dir).toArrow()
     truth = f"SELECT provider_ccn, max(vintage) = '{V3}' FROM stg_provider GROUP BY 1 HAVING bool_or(vintage = '{V3}')"

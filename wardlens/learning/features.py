@@ -1,5 +1,6 @@
 """What the predictive models share: measures on one scale, and linear scoring inside the JVM."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -19,6 +20,10 @@ SIGNAL_VINTAGE = ["signal", "vintage"]
 # Standard scores are cut off here, so that a slipped decimal point cannot dominate a fit.
 MAX_Z = 4
 
+# About how many cells one task regroups by provider, unless the session sets another number. It changes no result.
+TASK_CELLS_SETTING = "spark.wardlens.cellsPerTask"
+TASK_CELLS = 500_000
+
 
 class StandardScores(NamedTuple):
     """Measures on one scale. A `signal` is a measure or survey item, whatever the case of its id."""
@@ -27,7 +32,17 @@ class StandardScores(NamedTuple):
     """Per provider, vintage and measure: its `value`, standard score `z`, `cases` behind it and `is_suppressed`."""
 
     norms: DataFrame
-    """Per vintage and signal: the `reported_count`, and the mean, deviation and range of the reported values."""
+    """Per vintage and signal: `cell_count`, `reported_count`, and the mean, deviation and range of the values."""
+
+    def partitions(self) -> int:
+        """How many partitions to regroup the cells in, equally many for every core.
+
+        Spark would size them by their compressed bytes, which are a small part of what sorting and grouping hold.
+        """
+        spark = self.cells.sparkSession
+        cores, share = spark.sparkContext.defaultParallelism, int(spark.conf.get(TASK_CELLS_SETTING, str(TASK_CELLS)))
+        (cells,) = self.norms.agg(F.sum("cell_count")).first()
+        return cores * math.ceil((cells or 1) / share / cores)
 
 
 def standard_scores(measures: DataFrame, survey: DataFrame) -> StandardScores:
@@ -46,6 +61,7 @@ def standard_scores(measures: DataFrame, survey: DataFrame) -> StandardScores:
     ).withColumn("signal", F.xxhash64("measure_domain", F.upper("measure_id")))
     norms = measured(
         cells.groupBy(SIGNAL_VINTAGE).agg(
+            F.count("*").alias("cell_count"),
             F.count("value").alias("reported_count"),
             F.avg("value").alias("reported_mean"),
             F.stddev_pop("value").alias("reported_deviation"),

@@ -27,10 +27,12 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
     )
     is_past = F.col("vintage") < F.lit(roster.agg(F.max("vintage")).collect()[0][0])
 
-    cells, norms = standard_scores(measures, survey)
-    seen = norms.where(is_past & (F.col("reported_count") > 0)).select("signal").distinct()
+    scores = standard_scores(measures, survey)
+    seen = scores.norms.where(is_past & (F.col("reported_count") > 0)).select("signal").distinct()
     slots = measured(number_rows(seen, ["signal"]).selectExpr("signal", f"int(position) - 1 + {len(DOMAINS)} AS slot"))
-    inputs = labels.join(_inputs(cells, slots), PROVIDER_VINTAGE, "left")
+    partitions = scores.partitions()
+    reported = _inputs(scores.cells, slots, partitions)
+    inputs = labels.repartition(partitions, *PROVIDER_VINTAGE).join(reported, PROVIDER_VINTAGE, "left")
     rows = pin(inputs.withColumn("inputs", F.coalesce("inputs", F.array())))
 
     training = rows.where(is_past & F.isnotnull("actual_stars"))
@@ -43,7 +45,7 @@ def predict_star_ratings(roster: DataFrame, measures: DataFrame, survey: DataFra
     return rows.where(~is_past).select("provider_ccn", "actual_stars", predicted.alias("predicted_stars"))
 
 
-def _inputs(cells: DataFrame, slots: DataFrame) -> DataFrame:
+def _inputs(cells: DataFrame, slots: DataFrame, partitions: int) -> DataFrame:
     """Per provider and vintage, its `inputs` as pairs of `slot` and value `z`: the domain means, then its measures.
 
     Cells are already one per measure, so combining them before the shuffle would save nothing.
@@ -52,7 +54,7 @@ def _inputs(cells: DataFrame, slots: DataFrame) -> DataFrame:
     own = "sort_array(collect_list(nvl2(slot, struct(slot, z), NULL)))"
     return (
         lookup_join(cells.where("value IS NOT NULL"), slots, ["signal"], "left")
-        .repartition(*PROVIDER_VINTAGE)
+        .repartition(partitions, *PROVIDER_VINTAGE)
         # Two spellings of an id fill one slot.
         .groupBy(*PROVIDER_VINTAGE, "measure_domain", "signal", "slot")
         .agg(F.avg("z").alias("z"))

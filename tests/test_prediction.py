@@ -1,13 +1,30 @@
 """The predictive models are judged on rows that they were not trained on."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import V1, V2, V3, V4, assert_same_rows, charge, duck, measure, provider, rows, write_raw
+from tests.support import (
+    V1,
+    V2,
+    V3,
+    V4,
+    assert_same_rows,
+    charge,
+    duck,
+    final_plan,
+    measure,
+    provider,
+    rows,
+    rows_scanned,
+    write_raw,
+)
 from wardlens.learning.exits import predict_exits
 from wardlens.learning.ratings import predict_star_ratings
-from wardlens.learning.suppressed import RIDGE, estimate_suppressed_scores
+from wardlens.learning.suppressed import EVIDENCE, RIDGE, estimate_suppressed_scores
+from wardlens.operators.statistics import least_squares
 from wardlens.plans.warehouse import Warehouse
 from wardlens.queries import learning
 
@@ -150,3 +167,29 @@ def test_filling_in_estimates_adds_the_hospitals_without_reported_scores(spark,
         (1, 1, None, None, 0, 12, 12, 0),
         (2, 1, None, None, 0, None, 12, 1),
     ]
+
+
+def test_both_versions_of_the_outcomes_share_their_passes_over_the_measures(spark, tmp_path):
+    keys = [str(key) for key in range(1, 21)]
+    raw_dir = write_raw(
+        tmp_path,
+        hospital_general_info=[provider(key) for key in keys],
+        inpatient_charges=[charge(key, 10, key) for key in keys],
+        complications_deaths=[measure(key, "MORT_A", key) for key in keys],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with rows_scanned(session, raw_dir) as scanned:
+        compared = rows(learning.suppression_bias_by_quartile(session, raw_dir))
+    assert compared == [(number, 5, None, None, 0, mean, mean, 0) for number, mean in enumerate([3, 8, 13, 18], 1)]
+    assert 1 <= scanned["complications_deaths"] / len(keys) <= 3
+
+
+def test_a_fit_on_all_the_evidence_is_aggregated_by_generated_code(spark):
+    evidence = [f"double(id % {period}) AS {name}" for period, name in zip([3, 5, 7, 11, 13], EVIDENCE, strict=True)]
+    cells = spark.range(200).selectExpr("id % 2 AS signal", "id < 100 AS early", *evidence)
+    fits = least_squares(cells.withColumn("z", F.expr("1 + 2 * rating")), ["signal", "early"], "z", EVIDENCE)
+
+    plan = final_plan(fits).split("== Initial Plan ==")[0]
+    assert plan.count("HashAggregate") == len(re.findall(r"\*\(\d+\) HashAggregate", plan)) == 2
+    assert_same_rows(fits.select("intercept", "rating_coef"), [(1, 2)] * 4)

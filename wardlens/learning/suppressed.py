@@ -10,7 +10,7 @@ from wardlens.operators.joins import enrich_left, lookup_join
 from wardlens.operators.ranking import order_report
 from wardlens.operators.statistics import least_squares
 from wardlens.plans.marts import provider_outcome_metrics
-from wardlens.plans.staging import EXPERIENCE_DOMAIN
+from wardlens.plans.staging import EXPERIENCE_DOMAIN, latest_vintage
 from wardlens.runtime import measured, pin
 
 EVIDENCE = ("other_years", "same_domain", "other_domains", "experience", "rating")
@@ -27,38 +27,45 @@ def estimate_suppressed_scores(roster: DataFrame, measures: DataFrame, survey: D
 
     `suppression_bias` is how far the measure's reported mean lies above its mean with all estimates filled in.
     """
-    scores = standard_scores(measures, survey)
-    cells = pin(_with_evidence(scores.cells, roster))
+    # Case counts are no evidence here, so their text is neither read nor parsed.
+    no_cases = F.lit(None).cast("bigint")
+    scores = standard_scores(
+        measures.withColumn("denominator", no_cases), survey.withColumn("completed_surveys", no_cases)
+    )
+    cells = pin(_with_evidence(scores.cells, roster, scores.partitions()))
     # Cells with and without another year's score get separate fits, as the other evidence weighs differently.
     regime = ["signal", "has_other_years"]
-    reported = cells.where("z IS NOT NULL")
-    blinded = reported.withColumns({"has_other_years": F.lit(False), "other_years": F.lit(0.0)})
-    fits = least_squares(reported.where("has_other_years").union(blinded), regime, "z", EVIDENCE, RIDGE)
+    # A cell with other years teaches both fits: as it is, and with those years hidden.
+    examples = (
+        cells.where("z IS NOT NULL")
+        .withColumn("has_other_years", F.expr("explode(IF(has_other_years, array(true, false), array(false)))"))
+        .withColumn("other_years", F.expr("IF(has_other_years, other_years, 0)"))
+    )
+    fits = least_squares(examples, regime, "z", EVIDENCE, RIDGE)
 
     z = "coalesce(intercept + " + " + ".join(f"{name}_coef * {name}" for name in EVIDENCE) + ", 0)"
     suppressed = lookup_join(cells.where("is_suppressed"), scores.norms, SIGNAL_VINTAGE)
-    estimates = lookup_join(suppressed, measured(fits), regime, "left").withColumn(
-        "estimated_score",
-        F.expr(f"greatest(reported_min, least(reported_max, reported_mean + reported_deviation * {z}))"),
+    cell = ["provider_ccn", "measure_domain", "measure_id", "vintage"]
+    context = ["other_years_scored", "other_measures_scored", "reported_mean"]
+    estimates = measured(
+        lookup_join(suppressed, measured(fits), regime, "left").selectExpr(
+            *cell,
+            f"greatest(reported_min, least(reported_max, reported_mean + reported_deviation * {z})) AS estimated_score",
+            "reported_deviation * sqrt(coalesce(residual_variance, 1)) AS standard_error",
+            *context,
+            "signal",
+            "reported_count",
+        )
     )
     bias = estimates.groupBy(SIGNAL_VINTAGE).agg(
         F.expr("sum(reported_mean - estimated_score) / (max(reported_count) + count(*)) AS suppression_bias")
     )
-    return lookup_join(estimates, measured(bias), SIGNAL_VINTAGE).selectExpr(
-        "provider_ccn",
-        "measure_domain",
-        "measure_id",
-        "vintage",
-        "estimated_score",
-        "reported_deviation * sqrt(coalesce(residual_variance, 1)) AS standard_error",
-        "other_years_scored",
-        "other_measures_scored",
-        "reported_mean",
-        "suppression_bias",
+    return lookup_join(estimates, measured(bias), SIGNAL_VINTAGE).select(
+        *cell, "estimated_score", "standard_error", *context, "suppression_bias"
     )
 
 
-def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
+def _with_evidence(cells: DataFrame, roster: DataFrame, partitions: int) -> DataFrame:
     """Each clinical cell with what is known of its provider apart from that cell."""
     is_survey = F.col("measure_domain") == EXPERIENCE_DOMAIN
     ratings = roster.where("overall_star_rating BETWEEN 1 AND 5").selectExpr(
@@ -68,6 +75,7 @@ def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
         union_drifting([cells.where(is_survey).select("provider_ccn", "z"), ratings])
         .groupBy("provider_ccn")
         .agg(F.expr("sum(z) / (count(z) + 1) AS experience"), F.avg("stars").alias("rating"))
+        .repartition(partitions, "provider_ccn")
     )
 
     # Cells are already one per measure and vintage, so these windows stay small even for a much-repeated provider.
@@ -75,7 +83,7 @@ def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
     circles = {"signal": nesting, "domain": nesting[:2], "provider": nesting[:1]}
     totals = (
         cells.where(~is_survey)
-        .repartition("provider_ccn")
+        .repartition(partitions, "provider_ccn")
         .sortWithinPartitions(nesting)
         .selectExpr(
             "*",
@@ -112,7 +120,9 @@ def _with_evidence(cells: DataFrame, roster: DataFrame) -> DataFrame:
 
 def suppression_bias_by_quartile(cohorts: DataFrame, facts: DataFrame, estimates: DataFrame) -> DataFrame:
     """Readmission and mortality per charge quartile, as reported and with suppressed scores filled in."""
-    reported = facts.select("provider_ccn", "measure_domain", "measure_id", "vintage_date", "vintage", "score")
+    history = facts.select("provider_ccn", "measure_domain", "measure_id", "vintage_date", "vintage", "score")
+    # Outcomes come from the latest vintage alone, so both versions share one stored copy of it.
+    reported = measured(latest_vintage(history))
     dated = estimates.withColumn("vintage_date", snapshot_date("vintage"))
     estimated = dated.withColumnRenamed("estimated_score", "score").select(reported.columns)
     versions = {"reported": reported, "completed": reported.union(estimated)}

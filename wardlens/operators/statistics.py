@@ -19,7 +19,7 @@ _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in
 
 def varies(column: str) -> str:
     """Aggregate, as SQL: whether a column's values differ by more than floating-point noise."""
-    return f"max({column}) - min({column}) > 1e-12 * max(abs({column}))"
+    return f"max({column}) - min({column}) > 1e-12 * greatest(abs(max({column})), abs(min({column})))"
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -58,15 +58,20 @@ def least_squares(
     the first are null if the fit is not unique. `ridge` is added to each feature's sum of squares.
     """
     names, last = [*features, target], len(features)
+
+    def covariance(i: int, j: int) -> str:
+        return f"var_pop({names[i]})" if i == j else f"covar_pop({names[i]}, {names[j]})"
+
+    # Spark is many times slower with over 100 running values, so each moment is taken in the form that keeps fewest.
     moments = (
         df.dropna(subset=names)
         .groupBy(*group)
         .agg(
             F.count("*").alias("observations"),
-            *[F.expr(f"avg({name}) AS mean_{i}") for i, name in enumerate(names)],
+            *[F.expr(f"sum(double({name})) / count(*) AS mean_{i}") for i, name in enumerate(names)],
             *[F.expr(f"{varies(name)} AS varies_{i}") for i, name in enumerate(names)],
             *[
-                F.expr(f"covar_pop({names[i]}, {names[j]}) AS cov_{i}_{j}")
+                F.expr(f"{covariance(i, j)} AS cov_{i}_{j}")
                 for i, j in combinations_with_replacement(range(len(names)), 2)
             ],
         )

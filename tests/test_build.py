@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import (
+    V2,
     V3,
     V4,
     append_files,
@@ -15,15 +16,19 @@ from tests.support import (
     measure,
     provider,
     rows,
+    rows_scanned,
     write_loaded,
     write_raw,
+    write_tree,
 )
 from wardlens.jobs.build import build_gated, build_models
 from wardlens.jobs.end_to_end import load_and_build
+from wardlens.jobs.load import write_raw_tables
 from wardlens.jobs.refresh import refresh_facts
 from wardlens.plans.warehouse import Warehouse
 from wardlens.queries import files, models
-from wardlens.sources.raw import INFECTIONS, ROSTER, SNAPSHOT_TABLES
+from wardlens.sources.raw import INFECTIONS, RAW_TABLES, ROSTER, SNAPSHOT_TABLES, read_raw
+from wardlens.sources.storage import partition_values
 
 
 def _data_files(folder):
@@ -37,6 +42,22 @@ def _raw(folder, roster):
     )
 
 
+def _partitioned(spark, flat_dir, folder):
+    """A copy of raw tables, laid out as a load leaves them."""
+    tables = {name: read_raw(spark, flat_dir, table) for name, table in RAW_TABLES.items()}
+    write_raw_tables(spark, tables, str(folder))
+    return str(folder)
+
+
+def _stars(key, stars, vintage):
+    return {
+        "facility_id": key,
+        "hcahps_measure_id": "H_STAR_RATING",
+        "patient_survey_star_rating": stars,
+        "vintage": vintage,
+    }
+
+
 def test_the_gate_stops_at_errors_but_not_at_warnings(spark, tmp_path):
     out_dir = str(tmp_path / "models")
     sound = build_gated(spark, _raw(tmp_path / "sound", [provider("1", stars="3")]), out_dir)
@@ -162,3 +183,57 @@ def test_the_stored_facts_are_pruned_to_the_latest_vintage(spark, tiny_dir, tmp_
     assert re.search(r"PartitionFilters: \[[^\]]*vintage_date#\d+ = \w*Subquery", plan)
     assert "ReadSchema: struct<>" in plan
     assert dict(warehouse["fct_quality"].dtypes)["vintage"] == "string"
+
+
+def test_a_build_reads_no_history_just_to_find_labels(spark, tmp_path):
+    session, history = spark.newSession(), 100
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    flat_dir = write_raw(
+        tmp_path / "flat",
+        hospital_general_info=[provider("1", V3)] * history + [provider("1")],
+        infections=[measure("1", "HAI", "1", V3)] * history + [measure("1", "HAI", "2")],
+        hcahps=[_stars("1", "1", V3)] * history + [_stars("1", "2", V4)],
+        inpatient_charges=[charge("1", 10, 100, "2023")] * history + [charge("1", 10, 200)],
+    )
+    folder = _partitioned(session, flat_dir, tmp_path / "tables")
+
+    with rows_scanned(session, folder) as scanned:
+        build_models(session, folder, folder)
+
+    passes = {"hospital_general_info": 1, "infections": 1, "hcahps": 0, "inpatient_charges": 0, "fct_quality": 0}
+    assert {name: scanned[name] // history for name in passes if scanned[name]} == passes
+
+
+def test_a_partition_without_usable_rows_is_not_the_latest(spark, tmp_path):
+    flat_dir = write_raw(
+        tmp_path / "flat",
+        hospital_general_info=[provider("2", V2), *[provider("1", V3)] * 2, provider(None, V4)],
+        spending_per_patient=[measure("1", "MSPB", "1", V2), measure("1", "MSPB", "2", V3), measure("1", None, "3")],
+        hcahps=[_stars("1", "4", V2), _stars(None, "5", V4)],
+        inpatient_charges=[charge("1", 10, 50, "2022"), charge("1", 10, 100, "2023"), charge("1", 0, 200, "2024")],
+    )
+    warehouse = build_models(spark, _partitioned(spark, flat_dir, tmp_path / "raw"), str(tmp_path / "models"))
+    columns = ["provider_ccn", "medicare_spending_ratio", "patient_experience_stars", "release_year"]
+    assert rows(warehouse["mart_cost_vs_quality"].select(columns)) == [("000001", 2.0, 4, 2023)] * 2
+
+
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "empty_dir"])
+def test_partitioned_raw_tables_give_the_same_marts(spark, request, tmp_path, data_dir):
+    flat_dir = request.getfixturevalue(data_dir)
+    warehouse = build_models(spark, _partitioned(spark, flat_dir, tmp_path / "raw"), str(tmp_path / "models"))
+    for name in ("dim_provider", "mart_cost_vs_quality"):
+        assert_same_rows(warehouse[name], Warehouse.open(spark, flat_dir)[name])
+
+
+@pytest.mark.parametrize("label", ["archive", "2020-02-30", "2020-1-1", ""])
+def test_a_badly_named_partition_stops_the_build_before_it_writes(spark, tmp_path, label):
+    flat_dir = write_raw(tmp_path / "flat", hcahps=[{"vintage": V4}, {"vintage": label}])
+    with pytest.raises(Exception, match="is not a yyyy-MM-dd date"):
+        build_models(spark, _partitioned(spark, flat_dir, tmp_path / "raw"), str(tmp_path / "models"))
+    assert not (tmp_path / "models").exists()
+
+
+@pytest.mark.parametrize("other, values", [("_SUCCESS", [V4]), ("part-0", []), (f"_batch=1/VINTAGE={V3}/part-0", [])])
+def test_partitions_are_named_only_if_they_hold_all_rows(spark, tmp_path, other, values):
+    table = write_tree(tmp_path, {f"VINTAGE={V4}/part-0": b"", other: b""})
+    assert partition_values(spark, table, "vintage") == values

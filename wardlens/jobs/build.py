Read labels from partition folders in rebuild_after_late_snapshot

Symptom: Each build read the whole history of the raw tables to validate their labels, and that of the roster, charges, survey and facts again to find the latest one.
Evidence: At ten times sf0.1 the query read 13,582,493 rows in 80 scans and 109 stages; 22 of those scans, with 8.2 million rows, only looked for labels.
Fix: A build takes the labels from the partition folders and looks for one usable row, newest partition first. Tables that are laid out otherwise or have an odd label are scanned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1881 -> 1678 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.36 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7701 -> 5882 s, shuffle 1.60 -> 1.60 GB, spill 3.77 -> 3.77 GB, read 20.26 -> 20.04 GB, longest task 68 -> 54 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1736 -> 1452 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.36 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -21,6 +21,7 @@ from wardlens.operators.checks import (
 from wardlens.plans.rules import CHECKS
 from wardlens.plans.warehouse import MODELS, Warehouse
 from wardlens.runtime import concurrently, local_table, run_each
+from wardlens.sources.raw import RAW_TABLES
 from wardlens.sources.storage import read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,8 @@ def build_steps() -> list[list[str]]:
 def store_model(warehouse: Warehouse, name: str, out_dir: str) -> DataFrame:
     """Create or overwrite a model's table. Models that are planned afterwards read the stored rows."""
     warehouse[name] = write_table(warehouse[name], table_path(out_dir, name), MODELS[name].partition_by)
+    if MODELS[name].partition_by:
+        warehouse.note_partitions(name, out_dir, MODELS[name].partition_by[0])
     return warehouse[name]
 
 
@@ -58,8 +61,9 @@ def publish(spark: SparkSession, warehouse: Warehouse, names: Sequence[str], out
 
 
 def _open_for_build(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """Refuse bad labels before anything is published. The views are planned while that scan runs."""
+    """Refuse bad labels before anything is published. The views are planned while any scan for them runs."""
     warehouse = Warehouse.open(spark, raw_dir)
+    run_each(spark, lambda table: warehouse.note_partitions(table.name, raw_dir, table.label), RAW_TABLES.values())
     views = [name for name, model in MODELS.items() if model.materialization == "view"]
     concurrently(spark, warehouse.require_valid_vintages, lambda: run_each(spark, warehouse.get, views))
     return warehouse

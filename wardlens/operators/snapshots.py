@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 MAX_LABELS = 100_000
 
 
-def latest_label(df: DataFrame, label: str) -> Column:
-    """The table's greatest label as a scalar subquery, which Spark can use to prune partitions and row groups."""
+def latest_label(df: DataFrame, label: str, partitions: Sequence[str] = ()) -> Column:
+    """The table's greatest label, in a form that Spark can use to prune partitions and row groups.
+
+    It is a scalar subquery over all rows, unless `partitions` names, in time order, every label by which the rows
+    are stored. Then it is enough to find one row, looking in the newest partition first.
+    """
+    for text in reversed(partitions):
+        value = F.lit(text).cast(df.schema[label].dataType)
+        if not df.where(F.col(label) == value).isEmpty():
+            return value
     return df.agg(F.max(label)).scalar()
 
 
-def latest_snapshot(df: DataFrame, label: str) -> DataFrame:
+def latest_snapshot(df: DataFrame, label: str, partitions: Sequence[str] = ()) -> DataFrame:
     """The rows of the greatest label in the whole table, not each key's own latest."""
-    return df.where(F.col(label) == latest_label(df, label))
+    return df.where(F.col(label) == latest_label(df, label, partitions))
 
 
 def first_seen(df: DataFrame, key: str, date: str) -> DataFrame:

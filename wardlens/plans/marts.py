@@ -1,4 +1,8 @@
-"""Marts: the provider dimension, the quality fact, and the table that sets charges beside quality."""
+"""Marts: the provider dimension, the quality fact, and the table that sets charges beside quality.
+
+The optional `vintages` and `years` name the partitions behind an input, as `latest_label` takes them. They save a
+pass over its history and change no result.
+"""
 
 from collections.abc import Sequence
 
@@ -56,9 +60,9 @@ def rating_tier(rating: str = "overall_star_rating") -> Column:
     return F.when(stars >= 4, high).when(stars == 3, average).when(stars <= 2, low).otherwise(not_rated)
 
 
-def dim_provider(roster: DataFrame) -> DataFrame:
+def dim_provider(roster: DataFrame, vintages: Sequence[str] = ()) -> DataFrame:
     """The providers of the latest roster. Those that have left it are gone."""
-    return describe_providers(latest_vintage(roster), first_seen(roster, "provider_ccn", "vintage_date"))
+    return describe_providers(latest_vintage(roster, vintages), first_seen(roster, "provider_ccn", "vintage_date"))
 
 
 def describe_providers(current: DataFrame, first_seen_dates: DataFrame) -> DataFrame:
@@ -95,13 +99,13 @@ def select_scores(domain: str, id_prefix: str = "") -> Column:
     return F.when((F.col("measure_domain") == domain) & F.col("measure_id").rlike(f"(?i)^{id_prefix}"), F.col("score"))
 
 
-def provider_outcome_metrics(facts: DataFrame) -> DataFrame:
+def provider_outcome_metrics(facts: DataFrame, vintages: Sequence[str] = ()) -> DataFrame:
     """Each provider's readmission, mortality and spending in the latest vintage, from one pass over the facts.
 
     A domain that is missing from that vintage gives nulls, never older values.
     """
     return (
-        latest_vintage(facts)
+        latest_vintage(facts, vintages)
         .groupBy("provider_ccn")
         .agg(
             F.avg(select_scores(VISITS_DOMAIN, "READM")).alias("avg_readmission_rate"),
@@ -125,9 +129,9 @@ def survey_headlines() -> list[Column]:
     ]
 
 
-def patient_experience_pivot(survey: DataFrame) -> DataFrame:
+def patient_experience_pivot(survey: DataFrame, vintages: Sequence[str] = ()) -> DataFrame:
     """The latest patient survey as one row per provider."""
-    return latest_vintage(survey).groupBy("provider_ccn").agg(*survey_headlines())
+    return latest_vintage(survey, vintages).groupBy("provider_ccn").agg(*survey_headlines())
 
 
 def charge_cohorts(costs: DataFrame, providers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -146,9 +150,9 @@ def charge_cohorts(costs: DataFrame, providers: DataFrame, within: Sequence[str]
     return quantile_buckets(pin(billing), order, len(QUARTILES), "charge_quartile", within)
 
 
-def latest_cohorts(costs: DataFrame, providers: DataFrame) -> DataFrame:
+def latest_cohorts(costs: DataFrame, providers: DataFrame, years: Sequence[str] = ()) -> DataFrame:
     """The charge cohorts of the latest year: the rows of the provider mart."""
-    return charge_cohorts(latest_snapshot(costs, "release_year"), providers)
+    return charge_cohorts(latest_snapshot(costs, "release_year", years), providers)
 
 
 def with_metrics(cohorts: DataFrame, *metrics: DataFrame) -> DataFrame:
@@ -158,7 +162,15 @@ def with_metrics(cohorts: DataFrame, *metrics: DataFrame) -> DataFrame:
     return mart.selectExpr(*[name for name in mart.columns if name not in last], *last)
 
 
-def mart_cost_vs_quality(costs: DataFrame, providers: DataFrame, facts: DataFrame, survey: DataFrame) -> DataFrame:
+def mart_cost_vs_quality(
+    costs: DataFrame,
+    providers: DataFrame,
+    facts: DataFrame,
+    survey: DataFrame,
+    years: Sequence[str] = (),
+    fact_vintages: Sequence[str] = (),
+    survey_vintages: Sequence[str] = (),
+) -> DataFrame:
     """Latest-year charges beside current ratings, outcomes and patient experience."""
-    metrics = provider_outcome_metrics(facts), patient_experience_pivot(survey)
-    return with_metrics(latest_cohorts(costs, providers), *metrics)
+    metrics = provider_outcome_metrics(facts, fact_vintages), patient_experience_pivot(survey, survey_vintages)
+    return with_metrics(latest_cohorts(costs, providers, years), *metrics)

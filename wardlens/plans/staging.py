@@ -3,7 +3,7 @@
 Repeated rows stay, because nothing in the files marks the right one; the data checks report them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,12 +136,12 @@ RAW_COLUMN_TYPES = {
 }
 
 
-def latest_vintage(model: DataFrame) -> DataFrame:
+def latest_vintage(model: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
     """A model's rows of its greatest vintage. Every label is read as a date, so a bad one fails the job.
 
     Raw tables are partitioned by the label and the stored facts by the date, so the filter names both.
     """
-    date = latest_label(model, "vintage_date")
+    date = latest_label(model, "vintage_date", partitions)
     return model.where((F.col("vintage") == date.cast("string")) & (F.col("vintage_date") == date))
 
 

@@ -1,5 +1,6 @@
 """The models by name, and a warehouse that derives them from raw tables on demand."""
 
+import datetime
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,16 +14,24 @@ from wardlens.operators.conform import union_drifting
 from wardlens.plans import intermediate, marts, staging
 from wardlens.runtime import concurrently, pin
 from wardlens.sources.raw import RAW_TABLES, SNAPSHOT_TABLES, RawTable, empty_raw, read_raw
+from wardlens.sources.storage import partition_values, table_path
+
+# How the labels that partition a table are spelled. In these forms they sort in time order.
+LABEL_FORMATS = {"vintage": "%Y-%m-%d", "vintage_date": "%Y-%m-%d", "release_year": "%Y"}
 
 
 @dataclass(frozen=True)
 class Model:
-    """A relation of the warehouse, named after the function that builds it from `inputs`."""
+    """A relation of the warehouse, named after the function that builds it from `inputs`.
+
+    After its inputs, that function gets the known partitions of each table in `latest_of`.
+    """
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    latest_of: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -49,20 +58,33 @@ MODELS = {
         Model("staging", staging.stg_inpatient_charges, ("inpatient_charges",)),
         Model("intermediate", intermediate.int_quality_measures, MEASURE_MODELS),
         Model("intermediate", intermediate.int_provider_costs, ("stg_inpatient_charges",)),
-        Model("marts", marts.dim_provider, ("stg_provider",)),
+        Model("marts", marts.dim_provider, ("stg_provider",), latest_of=("hospital_general_info",)),
         # Partitioned by the date and not the label, so that any reader gets `vintage` back as text.
         Model("marts", marts.fct_quality, ("int_quality_measures", "stg_footnotes"), ("vintage_date",)),
-        Model("marts", marts.mart_cost_vs_quality, ("int_provider_costs", "dim_provider", "fct_quality", "stg_hcahps")),
+        Model(
+            "marts",
+            marts.mart_cost_vs_quality,
+            ("int_provider_costs", "dim_provider", "fct_quality", "stg_hcahps"),
+            latest_of=("inpatient_charges", "fct_quality", "hcahps"),
+        ),
     )
 }
 
 
+def _is_spelled(label: str, form: str) -> bool:
+    try:
+        return datetime.datetime.strptime(label, form).strftime(form) == label
+    except ValueError:
+        return False
+
+
 class Warehouse(Mapping[str, DataFrame]):
     """Raw tables and models by name. A model is planned on first use, and only the inputs it needs are opened."""
 
     def __init__(self, open_raw: Callable[[RawTable], DataFrame]) -> None:
         self._open_raw = open_raw
         self._frames: dict[str, DataFrame] = {}
+        self._partitions: dict[str, list[str]] = {}
         self._locks = {name: threading.Lock() for name in (*RAW_TABLES, *MODELS)}
 
     @classmethod
@@ -79,7 +101,9 @@ class Warehouse(Mapping[str, DataFrame]):
     def _plan(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self._open_raw(RAW_TABLES[name])
-        return MODELS[name].build(*[self[source] for source in MODELS[name].inputs])
+        model = MODELS[name]
+        partitions = [self._partitions.get(table, ()) for table in model.latest_of]
+        return model.build(*[self[source] for source in model.inputs], *partitions)
 
     def __setitem__(self, name: str, stored: DataFrame) -> None:
         """Stand a stored table in for a model, so that the models built after it read the table."""
@@ -94,10 +118,20 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._locks)
 
+    def note_partitions(self, name: str, folder: str, label: str) -> None:
+        """Take a table's labels from the names of its partitions in `folder`, so that no scan has to find them.
+
+        A table that is laid out otherwise, or has an oddly spelled label, is still scanned.
+        """
+        labels = partition_values(self[name].sparkSession, table_path(folder, name), label)
+        if labels and label in LABEL_FORMATS and all(_is_spelled(text, LABEL_FORMATS[label]) for text in labels):
+            self._partitions[name] = sorted(labels)
+
     def require_valid_vintages(self, tables: Sequence[RawTable] = SNAPSHOT_TABLES) -> None:
         """Fail if any row of these raw tables has a label that is no date, whether or not a model would read it."""
-        labels = union_drifting(self[table.name].select("vintage") for table in tables).distinct()
-        labels.agg(F.max(snapshot_date("vintage"))).collect()
+        if unknown := [table for table in tables if table.name not in self._partitions]:
+            labels = union_drifting(self[table.name].select("vintage") for table in unknown).distinct()
+            labels.agg(F.max(snapshot_date("vintage"))).collect()
 
     def outcomes(self) -> DataFrame:
         """The latest outcome metrics per provider."""

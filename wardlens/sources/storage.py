@@ -59,6 +59,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of `column` as a table's folders spell them; none unless all of its rows lie in such folders."""
+    file_system, location = _locate(spark, path)
+    values = []
+    for status in file_system.listStatus(location) if file_system.exists(location) else []:
+        name, is_partition, value = status.getPath().getName().partition("=")
+        if is_partition and name.lower() == column.lower():
+            values.append(value)
+        elif is_partition or not name.startswith(("_", ".")):
+            return []
+    return values
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -203,3 +203,19 @@ def rows_scanned(spark, data_dir):
             if table := re.search(rf"^FileScan.*{re.escape(data_dir)}/(\w+)\.parquet", node.desc()):
                 (output,) = [metric for metric in listed(node.metrics()) if metric.name() == "number of output rows"]
                 counts[table[1]] += int(values.get(str(output.accumulatorId()), "0").replace(",", ""))
+
+
+@contextlib.contextmanager
+def shuffle_written(spark):
+    """Count the `rows` and `bytes` that the jobs of a `with` block write to shuffles, by Spark's own metrics."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, collections.Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, stages):
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())

@@ -2,8 +2,11 @@ import json
 
 import pytest
 
-from tests.support import rows, rows_scanned
+from tests.support import measure, rows, rows_scanned, shuffle_written, write_raw
+from wardlens.functions.keys import surrogate_key
 from wardlens.operators import checks
+from wardlens.plans.rules import checks_of_type
+from wardlens.plans.warehouse import Warehouse
 from wardlens.queries.checks import check_not_null, data_test_report
 from wardlens.runtime import local_table
 from wardlens.sources.raw import RAW_TABLES, read_raw
@@ -62,3 +65,40 @@ def test_the_report_reads_no_raw_table_more_than_three_times(spark, tiny_dir):
         assert data_test_report(spark, tiny_dir).count() == 33
     passes = {name: scanned[name] / read_raw(spark, tiny_dir, table).count() for name, table in RAW_TABLES.items()}
     assert all(1 <= count <= 3 for count in passes.values()), passes
+
+
+@pytest.mark.parametrize("model", ["int_quality_measures", "fct_quality"])
+def test_measure_keys_are_checked_without_shuffling_their_hashes(spark, tmp_path, model):
+    scores = [measure(str(key), f"HAI_{number}", "1") for key in range(500) for number in range(20)]
+    warehouse = Warehouse.open(spark, write_raw(tmp_path, infections=scores + scores[:3]))
+    (declared,) = [check for check in checks_of_type(checks.Unique) if check.model == model]
+
+    def shuffled_bytes(check):
+        with shuffle_written(spark) as written:
+            assert checks.run_checks(spark, warehouse, [check]) == [(check, 10_003, 3)]
+        return written["bytes"]
+
+    assert shuffled_bytes(declared) < shuffled_bytes(checks.Unique(model, declared.column)) / 2
+
+
+@pytest.mark.parametrize(
+    "hashed, others, failures",
+    [
+        ([], [], 0),
+        ([("a", "b")] * 3 + [("A", "b"), ("", "b")], [], 1),
+        ([("a-b", "c"), ("a", "b-c")], [], 1),
+        ([(None, None)] * 2 + [(None, "d"), ("<null>", "d"), ("a", "d")], [], 2),
+        ([("a", "b")], [("a", "b", None)] * 2, 0),
+        ([("a", "b")], [("a", "b", "x"), ("a", "b", "y")], 0),
+        ([("a", "b")] * 2, [("c", "d", "x"), ("e", "f", "x"), ("g", "h", "y"), ("i", "j", "y")], 3),
+    ],
+    ids=["empty", "repeats", "parts that join alike", "null parts", "null keys", "wrong keys", "repeated wrong keys"],
+)
+def test_a_surrogate_key_fails_as_any_unique_column_does(spark, hashed, others, failures):
+    sound = local_table(spark, hashed, "one string, two string").withColumn("key", surrogate_key("one", "two"))
+    tables = {"facts": sound.union(local_table(spark, others, "one string, two string, key string"))}
+    nulls = {"one": sum(one is None for one, _ in hashed), "key": sum(key is None for *_, key in others)}
+    for check in (checks.UniqueSurrogate("facts", "key", ("one", "two")), checks.Unique("facts", "key")):
+        results = checks.run_checks(spark, tables, [check, *[checks.NotNull("facts", name) for name in nulls]])
+        assert [result.failures for result in results] == [failures, *nulls.values()]
+        assert results[0].rows_checked == len(hashed) + len(others)

Shuffle key texts instead of their hashes in data_test_report

Symptom: The report wrote and read 354 MB of shuffle for 79 MB of input.
Evidence: At ten times sf0.1 the two uniqueness checks on quality_measure_key wrote 139 MB each: 4.1 million MD5 strings, which do not compress.
Fix: Repeats are counted on the text that the key is hashed from, and the checkpointed facts keep the key as its parts. If any key is not the hash of its parts, the column itself is counted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 672 s, shuffle 3.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 436 MB; at 6 GB of input CPU 3449 -> 2990 s, shuffle 21.48 -> 11.12 GB, spill 2.54 -> 1.89 GB, read 5.07 -> 5.07 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 991 -> 689 s, shuffle 3.31 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 436 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY_WIDTH = 6
+NULL_TOKEN = "<null>"
 
 # Unicode white space and the four ASCII separator controls.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -27,7 +28,12 @@ def normalize_key(column: Column | str, width: int = KEY_WIDTH) -> Column:
     return F.when(is_plain, F.lpad(column, width, "0")).otherwise(repaired)
 
 
-def surrogate_key(*columns: str, null_token: str = "<null>") -> Column:
-    """The hexadecimal MD5 of the columns joined by '-'. A null keeps its place as `null_token`."""
+def key_text(*columns: str, null_token: str = NULL_TOKEN) -> Column:
+    """The columns joined by '-'. A null keeps its place as `null_token`."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit(null_token)) for name in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    return F.concat_ws("-", *parts)
+
+
+def surrogate_key(*columns: str, null_token: str = NULL_TOKEN) -> Column:
+    """The hexadecimal MD5 of the columns' `key_text`."""
+    return F.md5(key_text(*columns, null_token=null_token))

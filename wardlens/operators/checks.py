@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.functions.keys import key_text, surrogate_key
 from wardlens.operators.conform import union_drifting
 from wardlens.operators.joins import lookup_join
 from wardlens.runtime import local_table, run_each
@@ -123,6 +124,14 @@ class KeyCheck:
     def violations(self, tables: Tables) -> DataFrame:
         return count_values(tables[self.model], *self.columns).where(self.repeats())
 
+    def grouped(self, model: DataFrame) -> GroupedData:
+        """The model's rows, with one group for each key."""
+        return model.groupBy(*self.columns)
+
+    def counts_from_groups(self, checks: Sequence[Check]) -> dict[Check, Column]:
+        """The checks that those groups settle, each with an aggregate of its failures; null if they cannot tell."""
+        return {self: F.count_if(self.repeats())}
+
 
 @dataclass(frozen=True)
 class Unique(KeyCheck, ColumnCheck):
@@ -138,6 +147,30 @@ class Unique(KeyCheck, ColumnCheck):
         return super().repeats() & F.isnotnull(self.column)
 
 
+@dataclass(frozen=True)
+class UniqueSurrogate(Unique):
+    """`Unique` for a column that should hold the `surrogate_key` of `parts`.
+
+    Hashes do not compress in a shuffle, so repeats are counted on the hashed text, and two texts are trusted not to
+    share an MD5. If any row lacks a part or holds another value than their hash, the column itself is counted.
+    """
+
+    parts: tuple[str, ...]
+
+    def grouped(self, model: DataFrame) -> GroupedData:
+        regular = F.col(self.column) == surrogate_key(*self.parts)
+        for part in self.parts:
+            regular &= F.isnotnull(part)
+        return model.withColumn("_key_text", F.when(regular, key_text(*self.parts))).groupBy("_key_text")
+
+    def counts_from_groups(self, checks: Sequence[Check]) -> dict[Check, Column]:
+        all_regular = F.count("_key_text") == F.count("*")
+        # Regular rows have a key and all of its parts, so no count of such nulls has to be kept for every key.
+        filled = [c for c in checks if isinstance(c, NotNull) and c.column in (self.column, *self.parts)]
+        failures = dict.fromkeys(filled, 0) | {self: F.count_if(F.col("occurrences") > 1)}
+        return {check: F.when(all_regular, count) for check, count in failures.items()}
+
+
 @dataclass(frozen=True)
 class UniqueCombination(KeyCheck, Check):
     """Fails once for each combination of values that several rows hold. Nulls count as equal."""
@@ -181,16 +214,17 @@ class CheckResult(NamedTuple):
 
 def _count_in_one_pass(model: DataFrame, checks: Sequence[Check]) -> tuple[int, dict[Check, int]]:
     """A model's number of rows, and the failures of those of its checks that a single pass settles."""
-    row_wise = [check for check in checks if isinstance(check, RowCheck | AcceptedValues)]
     keyed = next((check for check in checks if isinstance(check, KeyCheck)), None)
+    from_groups = keyed.counts_from_groups(checks) if keyed else {}
+    row_wise = [check for check in checks if isinstance(check, RowCheck | AcceptedValues) and check not in from_groups]
     counts = {"occurrences": F.count("*")} | {f"_failed{n}": F.count_if(c.fails()) for n, c in enumerate(row_wise)}
-    groups = model.groupBy(*keyed.columns if keyed else ()).agg(*[count.alias(name) for name, count in counts.items()])
-    rows, *failed_rows, repeated = groups.agg(
-        *[F.coalesce(F.sum(name), F.lit(0)) for name in counts], F.count_if(keyed.repeats() if keyed else F.lit(False))
-    ).collect()[0]
+    grouped = keyed.grouped(model) if keyed else model.groupBy()
+    groups = grouped.agg(*[count.alias(name) for name, count in counts.items()])
+    totals = [F.coalesce(F.sum(name), F.lit(0)) for name in counts]
+    rows, *failures = groups.agg(*totals, *from_groups.values()).collect()[0]
+    counted = {check: n for check, n in zip([*row_wise, *from_groups], failures, strict=True) if n is not None}
     # Unaccepted values count once each, so rows that hold any call for a pass of their own.
-    settled = {check: n for check, n in zip(row_wise, failed_rows, strict=True) if isinstance(check, RowCheck) or not n}
-    return rows, settled | ({keyed: repeated} if keyed else {})
+    return rows, {check: n for check, n in counted.items() if not (n and isinstance(check, AcceptedValues))}
 
 
 def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -> list[CheckResult]:

@@ -7,18 +7,25 @@ from wardlens.functions.arithmetic import div0, weighted_total
 from wardlens.functions.keys import surrogate_key
 from wardlens.operators.conform import union_drifting
 
+MEASURE_KEY_PARTS = ("provider_ccn", "measure_id", "vintage")
+
 
 def flag_suppressed(value: str, footnote: str) -> Column:
     """True where a value was withheld on purpose: it is missing, and a footnote says why."""
     return F.isnull(value) & F.isnotnull(footnote)
 
 
+def measure_key() -> Column:
+    """The `quality_measure_key` of a provider's measure in one vintage."""
+    return surrogate_key(*MEASURE_KEY_PARTS).alias("quality_measure_key")
+
+
 def int_quality_measures(*staged: DataFrame) -> DataFrame:
     """The staged measure sources stacked, with a surrogate key and the suppression flag."""
     measures = union_drifting(staged)
     before_period = measures.columns.index("measurement_start")
     return measures.select(
-        surrogate_key("provider_ccn", "measure_id", "vintage").alias("quality_measure_key"),
+        measure_key(),
         *measures.columns[:before_period],
         flag_suppressed("score", "footnote_code").alias("is_suppressed"),
         *measures.columns[before_period:],

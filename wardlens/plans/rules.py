@@ -13,8 +13,10 @@ from wardlens.operators.checks import (
     Relationship,
     Unique,
     UniqueCombination,
+    UniqueSurrogate,
 )
 from wardlens.plans import staging
+from wardlens.plans.intermediate import MEASURE_KEY_PARTS
 from wardlens.plans.marts import QUALITY_TIERS, QUARTILES
 from wardlens.plans.warehouse import MEASURE_MODELS
 
@@ -58,8 +60,8 @@ VINTAGE_CHECK = AcceptedValues("stg_provider", "vintage", KNOWN_VINTAGES)
 
 CHECKS: Sequence[Check] = (
     *[NotNull(model, column) for model, columns in REQUIRED_COLUMNS.items() for column in columns],
-    Unique("int_quality_measures", "quality_measure_key"),
-    Unique("fct_quality", "quality_measure_key"),
+    UniqueSurrogate("int_quality_measures", "quality_measure_key", MEASURE_KEY_PARTS),
+    UniqueSurrogate("fct_quality", "quality_measure_key", MEASURE_KEY_PARTS),
     Unique("dim_provider", "provider_ccn"),
     Unique("mart_cost_vs_quality", "provider_ccn"),
     *[UniqueCombination(model, GRAINS[model]) for model in ENFORCED_GRAINS],

@@ -9,6 +9,7 @@ from wardlens.jobs.build import check_models
 from wardlens.operators import checks
 from wardlens.operators.conform import stack_named, union_drifting
 from wardlens.operators.profile import repeated_keys
+from wardlens.plans.intermediate import MEASURE_KEY_PARTS, measure_key
 from wardlens.plans.rules import GRAINS, REQUIRED_COLUMNS, CheckType, checks_of_type
 from wardlens.plans.warehouse import Warehouse
 from wardlens.runtime import concurrently, local_table, pin, scratch_folder
@@ -33,8 +34,9 @@ def _with_marts_computed(spark: SparkSession, data_dir: str) -> Warehouse:
         warehouse["mart_cost_vs_quality"] = warehouse.provider_mart()
 
     def compute_facts() -> None:
-        checked = [*REQUIRED_COLUMNS["fct_quality"], "vintage_date"]
-        warehouse["fct_quality"] = pin(warehouse["fct_quality"].select(checked))
+        # The key is kept as the parts that it is hashed from, which take far less space.
+        checked = {*REQUIRED_COLUMNS["fct_quality"], *MEASURE_KEY_PARTS, "vintage_date"} - {"quality_measure_key"}
+        warehouse["fct_quality"] = pin(warehouse["fct_quality"].select(sorted(checked))).select("*", measure_key())
 
     concurrently(spark, compute_providers, compute_facts, lambda: warehouse.require_valid_vintages([SURVEY]))
     return warehouse

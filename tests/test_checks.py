@@ -102,3 +102,24 @@ def test_a_surrogate_key_fails_as_any_unique_column_does(spark, hashed, others,
         results = checks.run_checks(spark, tables, [check, *[checks.NotNull("facts", name) for name in nulls]])
         assert [result.failures for result in results] == [failures, *nulls.values()]
         assert results[0].rows_checked == len(hashed) + len(others)
+
+
+def test_orphans_are_counted_without_shuffling_every_row(split_spark):
+    tables = {
+        "child": split_spark.range(10_000, numPartitions=2).selectExpr("nullif(id % 10, 9) AS owner"),
+        "parent": split_spark.range(6, numPartitions=1),
+    }
+    check = checks.Relationship("child", "owner", "parent", "id")
+    with shuffle_written(split_spark) as written:
+        assert checks.run_checks(split_spark, tables, [check]) == [(check, 10_000, 3_000)]
+    assert 0 < written["rows"] < 100
+
+
+@pytest.mark.parametrize(
+    "links, orphans",
+    [([], 0), ([(None, None)] * 2, 0), ([(None, "a")] * 2, 2), ([("a", "a"), ("a", "A"), ("b", ""), ("c", "b")], 2)],
+)
+def test_the_count_of_orphans_equals_their_rows(spark, links, orphans):
+    tables = {"units": local_table(spark, links, "id string, owner string")}
+    check = checks.Relationship("units", "owner", "units", "id")
+    assert check.count_failures(tables) == check.violations(tables).count() == orphans

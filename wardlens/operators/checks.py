Count orphan facts per provider in data_test_report

Symptom: The relationship check shuffled and sorted every fact row only to count those whose provider is missing.
Evidence: At ten times sf0.1 its join took 4,103,384 fact rows and had the report's largest task, 68 MB.
Fix: Rows are counted per value first, the values are looked up in the parent, and the counts of the missing ones are added. A provider with many facts enters the join as one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 788 -> 672 s, shuffle 3.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 436 MB; at 6 GB of input CPU 3449 -> 2990 s, shuffle 21.48 -> 11.12 GB, spill 2.54 -> 1.89 GB, read 5.07 -> 5.07 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 991 -> 689 s, shuffle 3.31 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 235 -> 436 MB.

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import ChainMap
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -49,6 +49,10 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """One row per failure."""
 
+    def count_failures(self, tables: Tables) -> int:
+        """The number of violations."""
+        return self.violations(tables).count()
+
 
 @dataclass(frozen=True)
 class ColumnCheck(Check):
@@ -199,6 +203,12 @@ class Relationship(ColumnCheck):
         known = tables[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
         return lookup_join(tables[self.model].where(F.isnotnull(self.column)), known, [self.column], "anti")
 
+    def count_failures(self, tables: Tables) -> int:
+        # Rows with one value fail together, so each value is looked up once, with the number of its rows.
+        counted = ChainMap({"_values": count_values(tables[self.model], self.column)}, tables)
+        orphans = replace(self, model="_values").violations(counted)
+        return orphans.agg(F.sum("occurrences")).collect()[0][0] or 0
+
 
 class CheckResult(NamedTuple):
     """How a check went."""
@@ -235,7 +245,7 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
 
     def count(subject: str | Check) -> tuple[int, dict[Check, int]] | int:
         if isinstance(subject, Check):
-            return subject.violations(tables).count()
+            return subject.count_failures(tables)
         return _count_in_one_pass(tables[subject], [check for check in checks if check.model == subject])
 
     # Models that come last in a build have the longest chains of jobs, so they start first.

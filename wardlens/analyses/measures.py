@@ -18,8 +18,8 @@ HEAVY_SHARE = 0.015
 
 def settled_scores(measures: DataFrame) -> DataFrame:
     """One `score` per provider, measure and vintage: the greatest filed. Cells without any are left out."""
-    cells = measures.groupBy("provider_ccn", *MEASURE, "vintage")
-    return cells.agg(F.max("score").alias("score")).where("score IS NOT NULL")
+    cells = measures.where("score IS NOT NULL").groupBy("provider_ccn", *MEASURE, "vintage")
+    return cells.agg(F.max("score").alias("score"))
 
 
 def _provider_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
